@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.builders import write_dataset
 from threadmill.operators import joins
+from threadmill.sources.stores import Stores
 
 # A zone with daylight saving time, so that nothing passes by assuming UTC.
 AWKWARD_ZONE = "America/St_Johns"
@@ -44,3 +47,16 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def stores(spark, tmp_path) -> Stores:
+    """Empty stores, with the posts table created."""
+    stores = Stores.in_folder(spark, str(tmp_path))
+    stores.table.create()
+    return stores

@@ -16,7 +16,12 @@ from threadmill.functions.times import from_epoch_seconds
 from threadmill.operators.groups import first_per_key
 from threadmill.operators.joins import broadcast_bytes, broadcast_if_small, prefilter
 from threadmill.operators.messages import ARRIVAL, valid_messages
-from threadmill.operators.posts import SIGHTING_KEY, fetch_wire_posts, latest_sightings
+from threadmill.operators.posts import (
+    SIGHTING_KEY,
+    fetch_wire_posts,
+    latest_sightings,
+    with_stored_time,
+)
 from threadmill.schemas import POST_COLUMNS
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.scratch import Frozen
@@ -25,54 +30,79 @@ from threadmill.sources.tables import ParquetPostsTable
 log = logging.getLogger(__name__)
 
 
-def erase_authors(table: ParquetPostsTable, sightings: DataFrame) -> Frozen:
-    """Remove the name from posts whose latest sighting shows no author; returns their ids.
+class Changes:
+    """What a correction decided: ``rows`` of ``id``, ``outcome`` and new values, and their ``counts``."""
+
+    def __init__(self, rows: DataFrame, outcomes: Sequence[str]):
+        tallies = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}
+        frozen = Frozen(rows, id_bytes=broadcast_bytes("id"), **tallies)
+        self.rows = frozen.rows
+        self.id_bytes: int = frozen.metrics["id_bytes"]
+        self.counts = {outcome: frozen.metrics[outcome] for outcome in outcomes}
+
+    def having(self, outcome: str) -> DataFrame:
+        return self.rows.where(F.col("outcome") == outcome)
+
+    def apply(self, posts: DataFrame, *columns: str) -> DataFrame:
+        """The posts with the non-null new values set. Few changes leave the table unshuffled."""
+        new_values = self.rows.select("id", F.struct(*columns).alias("new"))
+        return (
+            posts.join(broadcast_if_small(new_values, self.id_bytes), "id", "left")
+            .withColumns({name: F.coalesce(f"new.{name}", name) for name in columns})
+            .drop("new")
+        )
+
+    def label(self, posts: DataFrame, how: str = "left") -> DataFrame:
+        """The posts with their ``outcome``."""
+        outcomes = broadcast_if_small(self.rows.select("id", "outcome"), self.id_bytes)
+        return posts.join(outcomes, "id", how)
+
+
+def erase_authors(table: ParquetPostsTable, sightings: DataFrame) -> Changes:
+    """Remove the name from posts whose latest sighting shows no author; these are ``erased``.
 
     The names remain in the table's superseded versions until the owner expires those.
     """
     flagged = sightings.withColumn("deleted", F.isnull("author"))
-    deleted = latest_sightings(flagged, "deleted").where("deleted").select("id")
-    named = table.read().where(has_named_author())
-    erased = Frozen(deleted.join(named, "id", "left_semi"), id_bytes=broadcast_bytes("id"))
-    if erased.count:
-        changes = erased.rows.withColumn("author", F.lit(DELETED_AUTHOR))
-        table.replace(_updated(table.read(), changes, ["author"], erased.metrics["id_bytes"]))
-    log.info("Erased the author of %d posts", erased.count)
-    return erased
+    deleted = latest_sightings(flagged, "deleted").where("deleted")
+    affected = deleted.join(table.read().where(has_named_author()), "id", "left_semi").select(
+        "id", F.lit("erased").alias("outcome"), F.lit(DELETED_AUTHOR).alias("author")
+    )
+    changes = Changes(affected, ["erased"])
+    if changes.counts["erased"]:
+        table.replace(changes.apply(table.read(), "author"))
+    log.info("Erased deleted authors: %s", changes.counts)
+    return changes
 
 
-def repair_times(table: ParquetPostsTable, messages: DataFrame, sightings: DataFrame) -> Frozen:
-    """Fill in missing creation times; returns each such post and what it was ``repaired_from``.
+def repair_times(table: ParquetPostsTable, messages: DataFrame, sightings: DataFrame) -> Changes:
+    """Fill in missing creation times; the outcome is their origin, or ``none`` if none was found.
 
-    The first message that has a time is preferred, since a load would have used it. Failing that,
-    the latest sighting with a time above 0 gives it.
+    The first message in the ``topic`` that has a time is preferred, since a load would have used
+    it. Failing that, the latest sighting in ``submissions`` with a time above 0 gives it.
     """
-    undated = Frozen(
-        table.read().where(F.isnull("created_utc")).select("id"), id_bytes=broadcast_bytes("id")
-    )
-    with undated:
-        ids, id_bytes = undated.rows, undated.metrics["id_bytes"]
+    undated = table.read().where(F.isnull("created_utc")).select("id")
+    with Frozen(undated, id_bytes=broadcast_bytes("id")) as frozen:
+        ids, id_bytes = frozen.rows, frozen.metrics["id_bytes"]
         sent = valid_messages(messages, ["created_utc"]).where(F.isnotnull("created_utc"))
         first_sent = first_per_key(prefilter(sent, ids, id_bytes), ["id"], ARRIVAL)
         seen = prefilter(sightings.where(F.col("created_utc") > 0), ids, id_bytes)
         last_seen = latest_sightings(seen, "created_utc")
-        candidates = ids.join(
-            first_sent.select("id", F.col("created_utc").alias("sent")), "id", "left"
-        ).join(last_seen.select("id", F.col("created_utc").alias("seen")), "id", "left")
-        origin = (
-            F.when(F.isnotnull("sent"), "topic")
-            .when(F.isnotnull("seen"), "submissions")
-            .otherwise("none")
+        origin = F.when(F.isnotnull("sent"), "topic").when(F.isnotnull("seen"), "submissions")
+        repairs = (
+            ids.join(first_sent.selectExpr("id", "created_utc AS sent"), "id", "left")
+            .join(last_seen.selectExpr("id", "created_utc AS seen"), "id", "left")
+            .select(
+                "id",
+                origin.otherwise("none").alias("outcome"),
+                F.coalesce("sent", from_epoch_seconds(F.col("seen"))).alias("created_utc"),
+            )
         )
-        time = F.coalesce("sent", from_epoch_seconds(F.col("seen")))
-        repairs = Frozen(
-            candidates.select("id", time.alias("created_utc"), origin.alias("repaired_from")),
-            repaired=F.count("created_utc"),
-        )
-    if repairs.metrics["repaired"]:
-        table.replace(_updated(table.read(), repairs.rows, ["created_utc"], id_bytes))
-    log.info("Repaired %d of %d missing times", repairs.metrics["repaired"], repairs.count)
-    return repairs
+        changes = Changes(repairs, ["topic", "submissions", "none"])
+    if changes.counts["topic"] or changes.counts["submissions"]:
+        table.replace(changes.apply(table.read(), "created_utc"))
+    log.info("Repaired missing times from: %s", changes.counts)
+    return changes
 
 
 def merge_sightings(
@@ -80,55 +110,36 @@ def merge_sightings(
     sightings: DataFrame,
     quarantine: Quarantine,
     forum_url: str = FORUM_URL,
-) -> Frozen:
-    """Refresh stored counts from each post's latest sighting, and insert posts that are not stored.
+) -> Changes:
+    """Refresh stored counts from each post's latest sighting, and add the posts that are not stored.
 
-    A null count in the sighting keeps the stored one. Returns the ids concerned with their
-    ``outcome``: ``updated``, ``inserted``, or ``rejected`` for a new post without a headline.
+    A null count in the sighting keeps the stored one. The outcomes are ``updated``, ``inserted``,
+    and ``rejected`` for a new post without a headline.
     """
-    outcomes = ("updated", "inserted", "rejected")
-    changes = Frozen(
-        _merge_outcomes(table.read(), sightings),
-        id_bytes=broadcast_bytes("id"),
-        **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes},
-    )
-    counts, id_bytes = changes.metrics, changes.metrics["id_bytes"]
-    updated, inserted, rejected = (changes.rows.where(F.col("outcome") == o) for o in outcomes)
-    if counts["rejected"]:
-        quarantine.add(rejected.withColumn("reject_reason", F.lit("missing_text")))
-    if counts["updated"] or counts["inserted"]:
-        refreshed = _updated(table.read(), updated, ["upvotes", "num_comments"], id_bytes)
-        added = fetch_wire_posts(inserted.select(SIGHTING_KEY), id_bytes, sightings, forum_url)
-        added = added.withColumn("created_utc", from_epoch_seconds(F.col("created_utc")))
+    changes = Changes(_merge_outcomes(table.read(), sightings), ["updated", "inserted", "rejected"])
+    if changes.counts["rejected"]:
+        quarantine.add(changes.having("rejected").withColumn("reject_reason", F.lit("missing_text")))
+    if changes.counts["updated"] or changes.counts["inserted"]:
+        refreshed = changes.apply(table.read(), "upvotes", "num_comments")
+        new = changes.having("inserted").select(SIGHTING_KEY)
+        added = with_stored_time(fetch_wire_posts(new, changes.id_bytes, sightings, forum_url))
         table.replace(refreshed.unionByName(added.select(*POST_COLUMNS)))
-    log.info("Merged sightings: %s", {outcome: counts[outcome] for outcome in outcomes})
+    log.info("Merged sightings: %s", changes.counts)
     return changes
 
 
 def _merge_outcomes(posts: DataFrame, sightings: DataFrame) -> DataFrame:
     flagged = sightings.withColumn("has_title", F.isnotnull("title"))
     latest = latest_sightings(flagged, "score", "num_comments", "has_title")
-    stored = posts.select("id", F.struct("upvotes", "num_comments").alias("stored"))
-    merged = latest.join(stored, "id", "left").withColumns(
+    counts = F.struct("upvotes", "num_comments")
+    merged = latest.join(posts.select("id", counts.alias("stored")), "id", "left").withColumns(
         {
             "upvotes": F.coalesce("score", "stored.upvotes"),
             "num_comments": F.coalesce("num_comments", "stored.num_comments"),
         }
     )
-    outcome = F.when(
-        F.isnull("stored"), F.when(F.col("has_title"), "inserted").otherwise("rejected")
-    ).when(~F.struct("upvotes", "num_comments").eqNullSafe(F.col("stored")), "updated")
+    if_new = F.when(F.col("has_title"), "inserted").otherwise("rejected")
+    differs = ~counts.eqNullSafe(F.col("stored"))
+    outcome = F.when(F.isnull("stored"), if_new).when(differs, "updated")
     changes = merged.select(*SIGHTING_KEY, "upvotes", "num_comments", outcome.alias("outcome"))
     return changes.where(F.isnotnull("outcome"))
-
-
-def _updated(
-    posts: DataFrame, changes: DataFrame, columns: Sequence[str], id_bytes: int
-) -> DataFrame:
-    """The posts with the non-null new values set. Few changes leave the table unshuffled."""
-    new_values = broadcast_if_small(changes.select("id", F.struct(*columns).alias("new")), id_bytes)
-    return (
-        posts.join(new_values, "id", "left")
-        .withColumns({name: F.coalesce(f"new.{name}", name) for name in columns})
-        .drop("new")
-    )

@@ -4,15 +4,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from threadmill.functions.links import FORUM_URL
-from threadmill.functions.times import from_epoch_seconds
 from threadmill.operators.joins import broadcast_bytes, prefilter
 from threadmill.operators.listings import Ranking, by_score, current_listing
 from threadmill.operators.marks import is_new, with_marks
 from threadmill.operators.messages import encode_posts
-from threadmill.operators.posts import SIGHTING_KEY, fetch_wire_posts
+from threadmill.operators.posts import SIGHTING_KEY, fetch_wire_posts, with_stored_time
 from threadmill.operators.rules import missing_required
 from threadmill.schemas import POST_COLUMNS
 from threadmill.sources.marks import MarkLog
@@ -100,6 +98,6 @@ def preview(
         fetch_wire_posts(frozen.rows, id_bytes, sightings, settings.forum_url)
         .where(missing_required().isNull())
         .join(stored_ids, "id", "left_anti")
-        .withColumn("created_utc", from_epoch_seconds(F.col("created_utc")))
+        .transform(with_stored_time)
         .select(*POST_COLUMNS, "listing_rank")
     )

@@ -44,10 +44,14 @@ def to_wire_posts(submissions: DataFrame, forum_url: str = FORUM_URL) -> DataFra
     )
 
 
+def with_stored_time(wire_posts: DataFrame) -> DataFrame:
+    """Turn the epoch seconds into the timestamp that the table holds."""
+    return wire_posts.withColumn("created_utc", from_epoch_seconds(F.col("created_utc")))
+
+
 def to_posts(submissions: DataFrame, forum_url: str = FORUM_URL) -> DataFrame:
     """Shape submissions as rows of the posts table."""
-    posts = to_wire_posts(submissions, forum_url)
-    return posts.withColumn("created_utc", from_epoch_seconds(F.col("created_utc")))
+    return with_stored_time(to_wire_posts(submissions, forum_url))
 
 
 def fetch_wire_posts(

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,16 +39,19 @@ AREAS = (
 _SQL = files("threadmill.plans") / "sql"
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of all areas, by name."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to call, in the order of their definition."""
     return {
         name: member
-        for area in AREAS
-        for name, member in vars(area).items()
-        if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def named_queries() -> dict[str, Query]:
+    return {name: query for area in AREAS for name, query in public_functions(area).items()}
+
+
 def equivalent_sql(name: str) -> str | None:
     """DuckDB SQL over the input tables with the query's result, or None if that is not fixed.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.jobs import corrections, exports
-from threadmill.operators.joins import broadcast_if_small
 from threadmill.operators.messages import message_text, parse_messages
 from threadmill.plans.sandbox import Sandbox
 from threadmill.reports.scores import score_history
@@ -19,8 +18,7 @@ def upsert_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     table = box.copy_posts()
     quarantine = Quarantine.for_sightings(spark, f"{box.folder}/rejected_sightings")
     changes = corrections.merge_sightings(table, box.data.sightings(), quarantine)
-    outcomes = broadcast_if_small(changes.rows.select("id", "outcome"), changes.metrics["id_bytes"])
-    return table.read().join(outcomes, "id", "left").fillna({"outcome": "unchanged"})
+    return changes.label(table.read()).fillna({"outcome": "unchanged"})
 
 
 def repair_missing_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +26,17 @@ def repair_missing_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     table = box.copy_posts()
     repairs = corrections.repair_times(table, box.data.messages(), box.data.sightings())
-    return table.read().select("id", "created_utc").join(repairs.rows.drop("created_utc"), "id")
+    repaired = repairs.label(table.read(), "inner")
+    return repaired.select("id", "created_utc", F.col("outcome").alias("repaired_from"))
 
 
 def erase_deleted_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove names that were deleted at the source; returns each post's author as now stored."""
     box = Sandbox(spark, data_dir)
     table = box.copy_posts()
-    erased = corrections.erase_authors(table, box.data.sightings()).rows
-    return (
-        table.read()
-        .join(erased.withColumn("erased", F.lit(True)), "id", "left")
-        .select("id", "author", F.isnotnull("erased").alias("erased"))
-    )
+    changes = corrections.erase_authors(table, box.data.sightings())
+    erased = F.isnotnull("outcome").alias("erased")
+    return changes.label(table.read()).select("id", "author", erased)
 
 
 def post_score_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,41 @@
 """The stores that one deployment keeps between runs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+from threadmill.sources.database import JdbcPostsTable, credentials
 from threadmill.sources.marks import MarkLog
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.tables import ParquetPostsTable, PostsTable
-from threadmill.sources.topics import FileTopic, Topic
+from threadmill.sources.topics import FileTopic, KafkaTopic, Topic
+
+# Session settings that start like this are passed on, without the prefix, to the Kafka connector.
+KAFKA_OPTION_PREFIX = "spark.threadmill.topic."
+
+
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """``kafka://host:port[,host:port]/name`` is a Kafka topic; anything else is a folder."""
+    if not location.startswith("kafka://"):
+        return FileTopic(spark, location)
+    servers, _, name = location.removeprefix("kafka://").partition("/")
+    if not (servers and name):
+        raise ValueError(f"Expected kafka://host:port/name, not {location}")
+    options = {
+        key.removeprefix(KAFKA_OPTION_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(KAFKA_OPTION_PREFIX)
+    }
+    return KafkaTopic(spark, servers, name, options)
+
+
+def open_table(spark: SparkSession, location: str) -> PostsTable:
+    """``jdbc:...[#name]`` is a database table; anything else is a folder."""
+    if not location.startswith("jdbc:"):
+        return ParquetPostsTable(spark, location)
+    url, _, name = location.partition("#")
+    return JdbcPostsTable(spark, url, name or "posts", credentials())
 
 
 @dataclass(frozen=True)
@@ -22,12 +49,18 @@ class Stores:
     progress: str
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """All five as subfolders of one folder."""
+    def at(
+        cls, spark: SparkSession, topic: str, marks: str, table: str, quarantine: str, progress: str
+    ) -> Self:
         return cls(
-            topic=FileTopic(spark, f"{folder}/topic"),
-            marks=MarkLog(spark, f"{folder}/marks"),
-            table=ParquetPostsTable(spark, f"{folder}/posts"),
-            quarantine=Quarantine.for_messages(spark, f"{folder}/quarantine"),
-            progress=f"{folder}/progress",
+            open_topic(spark, topic),
+            MarkLog(spark, marks),
+            open_table(spark, table),
+            Quarantine.for_messages(spark, quarantine),
+            progress,
         )
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """Each store in a subfolder of its own name."""
+        return cls.at(spark, *(f"{folder}/{store.name}" for store in fields(cls)))
