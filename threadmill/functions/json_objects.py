@@ -8,10 +8,8 @@ _DAMAGE = StructField("_damage", StringType())
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _REPORT_DAMAGE = {**_STANDARD_JSON, "columnNameOfCorruptRecord": _DAMAGE.name}
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-
-# From this size on, a double no longer keeps six decimal places.
-_SIX_PLACES_LIMIT = 2.0**32
+# Variant types that hold fractions as well as integers beyond 64 bits.
+_WIDE_NUMBER = r"DOUBLE|DECIMAL\((19|[23]\d),0\)"
 
 
 def encode_object(*columns: Column | str) -> Column:
@@ -29,46 +27,44 @@ def parse_object(text: Column, schema: StructType) -> Column:
     The result is a generator of exactly one row, to be selected under an alias. Filters on its
     fields then stay above it, where a plain expression would be parsed again for each of them.
     """
-    syntax_check = F.from_json(text, StructType([_DAMAGE]), _REPORT_DAMAGE)
+    is_well_formed = ~has_mistyped_field(F.from_json(text, StructType([_DAMAGE]), _REPORT_DAMAGE))
 
     def if_well_formed(parsed: Column) -> Column:
-        return F.when(parsed[_DAMAGE.name].isNull() | syntax_check[_DAMAGE.name].isNull(), parsed)
+        return F.when(~has_mistyped_field(parsed) | is_well_formed, parsed)
 
     attempt = F.from_json(text, StructType([*schema, _DAMAGE]), _REPORT_DAMAGE)
     return F.explode(F.transform(F.array(attempt), if_well_formed))
 
 
-def restore_digits(text: Column, key: str, parsed: Column) -> Column:
-    """A field that was parsed as a string, with six decimal places intact if it is a number.
+def has_mistyped_field(parsed: Column) -> Column:
+    """Whether ``parse_object`` left a field null because its value had another type."""
+    return parsed[_DAMAGE.name].isNotNull()
 
-    Parsing passes fractions through a double. Only very large numbers suffer from that, so only
-    those are fetched from the text again.
-    """
-    exact = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "string")
-    return F.coalesce(F.when(F.abs(parsed.try_cast("double")) >= _SIX_PLACES_LIMIT, exact), parsed)
+
+def field_text(text: Column, key: str) -> Column:
+    """One field of a JSON object as text, whatever its type. Numbers keep all their digits."""
+    return F.try_variant_get(F.try_parse_json(text), f"$.{key}", "string")
+
+
+def object_entries(text: Column) -> Column:
+    """A JSON object as a map from its top-level keys to variant values, else null."""
+    return F.from_json(text, "map<string,variant>", _STANDARD_JSON)
 
 
-def value_types(text: Column) -> Column:
-    """The distinct ``field_name`` and ``json_type`` of a JSON object's top-level keys, else null.
+def json_type(value: Column, text: Column, position: Column) -> Column:
+    """The JSON type of the ``object_entries`` value at this position, counted from 0, of the text.
 
-    Parsing into strings would confuse ``7`` with ``"7"``, so every string is first given a leading
-    ``s``. The first character of a parsed value then tells its type.
+    A number is an ``integer`` if it is written without fraction or exponent, else a ``float``.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    entries = F.map_entries(F.from_json(tagged, "map<string,string>", _STANDARD_JSON))
-    return F.array_distinct(F.transform(entries, _describe_tagged))
-
-
-def _describe_tagged(entry: Column) -> Column:
-    value = entry["value"]
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"^-?\d+$"), "integer")
+    kind = F.schema_of_variant(value)
+    written = F.get(F.map_values(F.from_json(text, "map<string,string>")), position)
+    return (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BIGINT", "integer")
+        .when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.rlike(_WIDE_NUMBER) & written.rlike(r"^-?\d+$"), "integer")
         .otherwise("float")
     )
-    name = F.substr(entry["key"], F.lit(2))
-    return F.struct(name.alias("field_name"), json_type.alias("json_type"))

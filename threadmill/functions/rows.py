@@ -1,4 +1,6 @@
-"""Where a row stands in the task that handles it."""
+"""Helpers that work on any row, whatever its columns mean."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,8 @@ def row_in_task() -> Column:
     """Counts a task's rows from 0. It may differ between evaluations, so write it before reuse."""
     # Spark documents the lower 33 bits as the record number within the partition.
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with a costly value computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), expression), 0)

@@ -28,3 +28,7 @@ def is_blank(text: Column) -> Column:
 def terms(text: Column | str) -> Column:
     """The runs of letters and numbers in the text, in lower case and in order."""
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), F.lower)
+
+
+def distinct_terms(text: Column | str) -> Column:
+    return F.array_distinct(terms(text))

@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadmill.functions.rows import using
+
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-# Epoch seconds to the microsecond, which a double cannot hold for distant years.
+# Epoch seconds to the microsecond. A double is as exact only within this distance of the epoch.
 EXACT_SECONDS = "decimal(19,6)"
+EXACT_DOUBLE_SECONDS = 2.0**32
 
 # Epoch seconds of 0001-01-01 and of 10000-01-01: the times that other tools can represent.
 _FIRST_SECOND = -62_135_596_800
@@ -20,12 +23,16 @@ _ISO_DATE_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """A number, or numeric text, as a timestamp rounded to microseconds.
+    """A number of epoch seconds as a timestamp, rounded to microseconds.
 
     Gives null outside the years 1 to 9999, which is where times sent in milliseconds end up.
     """
-    exact = seconds.try_cast(EXACT_SECONDS)
-    return F.when((exact >= _FIRST_SECOND) & (exact < _END_SECOND), F.timestamp_seconds(exact))
+    whole = seconds.cast("long")
+    # Only a fraction needs the slow way through a decimal.
+    time = F.when(seconds == whole, F.timestamp_seconds(whole)).otherwise(
+        F.timestamp_seconds(seconds.cast(EXACT_SECONDS))
+    )
+    return F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), time)
 
 
 def to_epoch_seconds(time: Column | str) -> Column:
@@ -33,8 +40,12 @@ def to_epoch_seconds(time: Column | str) -> Column:
     return (F.unix_micros(time).cast("decimal(19,0)") / MICROS_PER_SECOND).cast(EXACT_SECONDS)
 
 
-def from_iso_text(text: Column) -> Column:
-    """An ISO 8601 date-time as a timestamp, in UTC unless it has an offset; else null."""
+def from_text(text: Column) -> Column:
+    """Epoch seconds or an ISO 8601 date-time, in UTC unless it has an offset; else null."""
+    return F.coalesce(using(text.try_cast(EXACT_SECONDS), from_epoch_seconds), _from_iso_text(text))
+
+
+def _from_iso_text(text: Column) -> Column:
     minute, second, offset = (F.regexp_extract(text, _ISO_DATE_TIME, group) for group in (1, 2, 3))
     time = F.concat(
         minute,

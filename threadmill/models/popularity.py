@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import link_host
-from threadmill.functions.text import terms
+from threadmill.functions.text import distinct_terms
 from threadmill.functions.times import utc_hour
 from threadmill.sources.scratch import new_folder
 
@@ -74,7 +74,7 @@ def _with_features(posts: DataFrame, weights: int) -> DataFrame:
         "opening": F.get("words", 0),
     }
     named = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
-    described = posts.withColumn("words", F.array_distinct(terms("text")))
+    described = posts.withColumn("words", distinct_terms("text"))
     described = described.withColumn("traits", F.concat(named, "words"))
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights, binary=True)
     return hashing.transform(described)

@@ -3,55 +3,64 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import terms
+from threadmill.functions.text import distinct_terms
+from threadmill.operators.joins import broadcast_bytes, lookup
+from threadmill.sources.scratch import Frozen
 
-# The model has a weight per community and word and goes to every executor, so its size is bounded:
-# it knows the largest communities, and as many of the commonest words as then fit in 64 MB.
-_MOST_WEIGHTS = 2**23
-_MOST_COMMUNITIES = 2**11
-
-_SMOOTHING = 0.03
-
-# Given to every headline, so that there is a vocabulary even if no headline has a word.
-_START = "<start>"
+# Counted as further uses of every word, so that a word seen once or twice casts a weak vote.
+_UNSEEN_USES = 3
 
 
 @dataclass(frozen=True)
 class CommunityClassifier:
-    """Multinomial naive Bayes over the words of headlines. Untrained, it predicts null."""
+    """Each word votes for the community that it is most typical of, and the most votes win.
 
-    stages: PipelineModel | None = None
+    A vote weighs the share of the word's uses that fall in the community, times the logarithm of
+    how far that exceeds the community's share of all posts. Everyday words thus count for next to
+    nothing. The model is a table with a row per word, so it takes any number of words and
+    communities. Headlines without a known word go to the ``largest`` community.
+    """
+
+    votes: Frozen
+    largest: str | None
 
     @classmethod
     def fit(cls, posts: DataFrame) -> Self:
-        labelled = _with_words(posts.where(F.isnotnull("subreddit")))
-        sizes = labelled.groupBy("subreddit").count().orderBy(F.desc("count"), "subreddit")
-        communities = [row["subreddit"] for row in sizes.take(_MOST_COMMUNITIES)]
-        if not communities:
-            return cls()
-        words = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_MOST_WEIGHTS // len(communities)
-        ).fit(labelled)
-        labels = StringIndexerModel.from_labels(communities, "subreddit", "label", "skip")
-        bayes = NaiveBayes(smoothing=_SMOOTHING).fit(labels.transform(words.transform(labelled)))
-        names = IndexToString(
-            inputCol="prediction", outputCol="predicted_subreddit", labels=communities
+        labelled = posts.where(F.isnotnull("subreddit"))
+        sizes = Frozen(
+            labelled.groupBy("subreddit").agg(F.count("*").alias("posts")),
+            posts=F.sum("posts"),
+            largest=F.min_by("subreddit", F.struct(-F.col("posts"), "subreddit")),
+            bytes=broadcast_bytes("subreddit"),
         )
-        return cls(PipelineModel([words, bayes, names]))
+        words = labelled.select("subreddit", F.explode(distinct_terms("text")).alias("word"))
+        counted = words.groupBy("word", "subreddit").count()
+
+        uses, all_uses = F.col("count"), F.sum("count").over(Window.partitionBy("word"))
+        lift = (uses / all_uses) / (F.col("posts") / F.lit(sizes.metrics["posts"]))
+        # A decimal, so that the order in which votes are added up cannot change the winner.
+        vote = (uses / (all_uses + _UNSEEN_USES) * F.log(lift)).cast("decimal(8,6)")
+        with sizes:
+            sized = lookup(counted, sizes.rows, ["subreddit"], table_bytes=sizes.metrics["bytes"])
+            weighed = sized.select("word", F.col("subreddit").alias("choice"), vote.alias("vote"))
+            votes = Frozen(_strongest(weighed, ["word"]), bytes=broadcast_bytes("word", "choice"))
+        return cls(votes, sizes.metrics["largest"])
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Add ``predicted_subreddit``, from ``text`` alone."""
-        if self.stages is None:
-            return posts.withColumn("predicted_subreddit", F.lit(None).cast("string"))
-        predicted = self.stages.transform(_with_words(posts))
-        return predicted.select(*posts.columns, "predicted_subreddit")
+        """Replace ``text`` by ``predicted_subreddit``. The other columns must tell posts apart."""
+        post = [name for name in posts.columns if name != "text"]
+        words = posts.select(*post, F.explode_outer(distinct_terms("text")).alias("word"))
+        voted = lookup(words, self.votes.rows, ["word"], "left", self.votes.metrics["bytes"])
+        tallies = voted.groupBy(*post, "choice").agg(F.sum("vote").alias("vote"))
+        predicted = F.coalesce("choice", F.lit(self.largest)).alias("predicted_subreddit")
+        return _strongest(tallies, post).select(*post, predicted)
 
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("words", F.array_prepend(terms("text"), _START))
+def _strongest(votes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's ``choice`` with the greatest ``vote``, by name on ties; null if it has no vote."""
+    strongest_first = F.when(F.isnotnull("vote"), F.struct(-F.col("vote"), "choice"))
+    choice = F.min_by("choice", strongest_first)
+    return votes.groupBy(keys).agg(choice.alias("choice"), F.max("vote").alias("vote"))

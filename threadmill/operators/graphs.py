@@ -16,38 +16,27 @@ _HUB = "hub"
 _NODE_PREFIX = "node:"
 
 
-def find_roots(parents: DataFrame) -> tuple[DataFrame, int]:
+def find_roots(parents: DataFrame, parent_bytes: int) -> tuple[DataFrame, int]:
     """Follow each ``node``'s one ``parent`` to a node that has none.
 
-    Returns ``node``, ``root`` and ``depth``, and a bound on their broadcast size. Nodes in a ring,
-    or leading into one, are left out.
+    Returns ``node``, ``root`` and ``depth``. Like the input, they come with a bound on their
+    broadcast size. Nodes in a ring, or leading into one, are left out.
 
     Every node keeps a pointer to an ancestor and in each pass moves on to that ancestor's pointer,
     so a chain of length n takes at most log2(n) passes. As long as any chain is unfinished, each
     pass finishes some node of it: a pass that finishes none proves that only rings are left.
     """
-    pointers = _freeze_pointers(
-        parents.select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("long").alias("depth"),
-            F.lit(False).alias("finished"),
-        )
-    )
+    start = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
+    pointers = _hop(start, parent_bytes)
     while pointers.metrics["unfinished"]:
         with pointers as previous:
-            pointers = _freeze_pointers(_hop(previous.rows, previous.metrics["bytes"]))
+            pointers = _hop(previous.rows, previous.metrics["bytes"])
         if pointers.metrics["unfinished"] == previous.metrics["unfinished"]:
             break
     return pointers.rows.where("finished").drop("finished"), pointers.metrics["bytes"]
 
 
-def _freeze_pointers(pointers: DataFrame) -> Frozen:
-    unfinished = F.count_if(~F.col("finished"))
-    return Frozen(pointers, unfinished=unfinished, bytes=broadcast_bytes("node", "root"))
-
-
-def _hop(pointers: DataFrame, size: int) -> DataFrame:
+def _hop(pointers: DataFrame, size: int) -> Frozen:
     onward = pointers.selectExpr("node AS root", "struct(root, depth, finished) AS next")
     moving = pointers.where("NOT finished")
     for _ in range(_BROADCAST_HOPS if fits_broadcast(size) else 1):
@@ -57,7 +46,11 @@ def _hop(pointers: DataFrame, size: int) -> DataFrame:
             "depth + coalesce(next.depth, 0) AS depth",
             "coalesce(next.finished, true) AS finished",
         )
-    return pointers.where("finished").unionByName(moving)
+    return Frozen(
+        pointers.where("finished").unionByName(moving),
+        unfinished=F.count_if(~F.col("finished")),
+        bytes=broadcast_bytes("node", "root"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,13 +60,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node to its smallest neighbour and shrinks the resulting trees to their roots, so the graph
     loses at least half its nodes every two passes.
     """
-    merges = []
+    merges, merge_bytes = [], 0
     remaining = _freeze_edges(edges)
     while remaining.count or not merges:
         with remaining as graph:
             hooks = graph.rows.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-            roots, size = find_roots(hooks)
+            roots, size = find_roots(hooks, graph.metrics["bytes"])
             merges.append(roots.select("node", F.col("root").alias("parent")))
+            merge_bytes += size
             shrunk = graph.rows
             for end in ("a", "b"):
                 renamed = roots.select(F.col("node").alias(end), "root")
@@ -81,13 +75,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 shrunk = shrunk.withColumn(end, F.coalesce("root", end)).drop("root")
             remaining = _freeze_edges(shrunk)
     remaining.discard()
-    components, _ = find_roots(reduce(DataFrame.unionByName, merges))
+    components, _ = find_roots(reduce(DataFrame.unionByName, merges), merge_bytes)
     return components.select("node", F.col("root").alias("component"))
 
 
 def _freeze_edges(edges: DataFrame) -> Frozen:
     ordered = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return Frozen(ordered.where("a < b").distinct())
+    return Frozen(ordered.where("a < b").distinct(), bytes=broadcast_bytes("a", "b"))
 
 
 def page_rank(

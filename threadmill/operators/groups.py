@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import salt
+from threadmill.operators.joins import HotKeys
+from threadmill.operators.sequences import Order, rank_in_groups
 
 
 def first_per_key(
@@ -42,19 +43,14 @@ def _one_per_key(
     )
 
 
-def top_n(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str
-) -> DataFrame:
+def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
     The order must have no ties. Up to a threshold, Spark cuts every task's rows to ``n`` per group
-    before the shuffle. Beyond it, the same early cut is made in salted slices of each group.
+    before the shuffle. Beyond it, large groups are ranked by several tasks each.
     """
-
-    def cut(candidates: DataFrame, *slices: Column) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*keys, *slices).orderBy(*order))
-        return candidates.withColumn(rank, number).where(F.col(rank) <= n)
-
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, salt(rows))
-    return cut(rows)
+    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, number).where(F.col(rank) <= n)
+    ranked = rank_in_groups(rows, HotKeys.find(rows, keys), order, rank)
+    return ranked.where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("int"))

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators import bloom
+
 BROADCAST_BYTES = 64 * 2**20
 
 # What a row costs in a broadcast hash table, besides its text.
@@ -40,14 +42,20 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
 
 
 def prefilter(large: DataFrame, keys: DataFrame, measured_bytes: int) -> DataFrame:
-    """Cut a large table down to the given keys during its scan, if they are few enough to broadcast.
+    """Cut a large table down during its scan, keeping at least the rows that have the given keys.
 
-    Otherwise it is returned whole. Callers still join exactly afterwards; this only spares a small
-    batch the shuffle of everything that is stored.
+    Few keys are broadcast as they are, and many as a Bloom filter. If even that is too large, the
+    table stays whole. Callers still join exactly afterwards; this only spares a batch the shuffle
+    of everything that is stored.
     """
-    if not fits_broadcast(measured_bytes):
+    if fits_broadcast(measured_bytes):
+        return large.join(F.broadcast(keys), keys.columns, "left_semi").select(large.columns)
+    block_count = bloom.blocks_for(measured_bytes // _ROW_OVERHEAD_BYTES)
+    if not fits_broadcast(block_count * (bloom.BLOCK_BYTES + _ROW_OVERHEAD_BYTES)):
         return large
-    return large.join(F.broadcast(keys), keys.columns, "left_semi").select(large.columns)
+    blocks = F.broadcast(bloom.summarise(keys, block_count))
+    screened = bloom.screen(large, keys.columns, blocks, block_count)
+    return screened.where("maybe_known").select(large.columns)
 
 
 def salt_count(rows: DataFrame) -> int:

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.json_objects import encode_object, parse_object, restore_digits
+from threadmill.functions.json_objects import (
+    encode_object,
+    field_text,
+    has_mistyped_field,
+    parse_object,
+)
+from threadmill.functions.rows import using
 from threadmill.functions.times import (
-    EXACT_SECONDS,
+    EXACT_DOUBLE_SECONDS,
     from_epoch_seconds,
-    from_iso_text,
+    from_text,
     to_epoch_seconds,
 )
 from threadmill.operators.groups import first_per_key
@@ -40,8 +46,7 @@ def message_text() -> Column:
 
 def decode_wire_posts(messages: DataFrame) -> DataFrame:
     """The posts exactly as ``encode_posts`` sent them, with times still in epoch seconds."""
-    types = {name: MESSAGE[name].dataType for name in POST_COLUMNS} | {"created_utc": DOUBLE}
-    parsed = messages.select(parse_object(message_text(), schema_of(**types)).alias("post"))
+    parsed = messages.select(_wire_object(POST_COLUMNS).alias("post"))
     return parsed.select(*(f"post.{name}" for name in POST_COLUMNS))
 
 
@@ -53,23 +58,31 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = POST_COLUMNS) ->
     seconds or as ISO 8601 text. A mistyped count or time rejects nothing and is null. Fields that
     are not asked for are skipped without being converted.
     """
-    types = {name: MESSAGE[name].dataType for name in ("id", "text", *fields)}
-    as_sent = {name: STRING if kind == TIMESTAMP else kind for name, kind in types.items()}
-    parsed = messages.withColumn("_object", parse_object(message_text(), schema_of(**as_sent)))
-    parsed = parsed.select("*", *(f"_object.{name}" for name in types))
+    names = list(dict.fromkeys(("id", "text", *fields)))
+    parsed = messages.withColumn("_object", _wire_object(names))
+    parsed = parsed.selectExpr("*", *(f"_object.{name}" for name in names))
     derived = {
         "reject_reason": F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
         .when(F.isnull("_object"), "malformed")
         .otherwise(missing_required())
     }
-    if "created_utc" in types:
-        sent = F.col("created_utc")
-        seconds = restore_digits(message_text(), "created_utc", sent).try_cast(EXACT_SECONDS)
-        # As in parse_object, a one-row generator keeps later filters from repeating the work.
-        parsed = parsed.withColumn("_seconds", F.explode(F.array(seconds)))
-        numeric = from_epoch_seconds(F.col("_seconds"))
-        derived["created_utc"] = F.coalesce(numeric, from_iso_text(sent))
-    return parsed.withColumns(derived).drop("_object", "_seconds")
+    if "created_utc" in names:
+        derived["created_utc"] = _creation_time(F.col("_object"))
+    return parsed.withColumns(derived).drop("_object")
+
+
+def _wire_object(fields: Sequence[str]) -> Column:
+    types = {name: DOUBLE if name == "created_utc" else MESSAGE[name].dataType for name in fields}
+    return parse_object(message_text(), schema_of(**types))
+
+
+def _creation_time(wire_object: Column) -> Column:
+    """The time as a timestamp. Only text and very distant times are fetched from the message again."""
+    seconds = wire_object["created_utc"]
+    is_unusual = seconds.isNotNull() | has_mistyped_field(wire_object)
+    return F.when(F.abs(seconds) < EXACT_DOUBLE_SECONDS, from_epoch_seconds(seconds)).when(
+        is_unusual, using(field_text(message_text(), "created_utc"), from_text)
+    )
 
 
 def valid_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -7,8 +7,8 @@ from threadmill.functions.links import FORUM_URL, absolute_link, source_link
 from threadmill.functions.text import author_name
 from threadmill.functions.times import from_epoch_seconds
 from threadmill.operators.groups import last_per_key
-from threadmill.operators.joins import prefilter
-from threadmill.schemas import SUBMISSION
+from threadmill.operators.joins import fits_broadcast, prefilter
+from threadmill.schemas import SIGHTINGS, SUBMISSION
 
 SIGHTING_KEY = ["id", "fetched_at"]
 
@@ -59,8 +59,11 @@ def fetch_wire_posts(
 ) -> DataFrame:
     """Add the post to entries that name a sighting by ``id`` and ``fetched_at``.
 
-    Sightings are chosen from a few narrow columns; this second scan reads the wide ones. As long as
-    the entries, measured in ``id_bytes``, can be broadcast, only their rows get past the scan.
+    Sightings are chosen from a few narrow columns; this second scan reads the wide ones. Unless the
+    entries, measured in ``id_bytes``, are very many, only their rows get past the scan.
     """
-    wanted = prefilter(sightings, entries.select(SIGHTING_KEY), id_bytes)
-    return distinct_sightings(to_wire_posts(wanted, forum_url)).join(entries, SIGHTING_KEY)
+    if fits_broadcast(id_bytes):
+        wanted = sightings.select(SIGHTINGS.names).join(F.broadcast(entries), SIGHTING_KEY)
+        return distinct_sightings(to_wire_posts(wanted, forum_url))
+    likely = prefilter(sightings.select(SIGHTINGS.names), entries.select(SIGHTING_KEY), id_bytes)
+    return distinct_sightings(to_wire_posts(likely, forum_url)).join(entries, SIGHTING_KEY)

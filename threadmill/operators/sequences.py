@@ -18,6 +18,8 @@ from threadmill.sources.scratch import Frozen
 
 _BLOCKS_PER_PARTITION = 4
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -44,7 +46,7 @@ def greatest(value: Column | str) -> Fold:
 
 
 def split_hot_groups(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str]
+    rows: DataFrame, hot: HotKeys, order: Order
 ) -> tuple[DataFrame, Column | None]:
     """Cut the groups of hot keys into blocks of even size; returns the rows and their ``block``.
 
@@ -64,7 +66,7 @@ def split_hot_groups(
 def fold_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Order,
     block: Column | None,
     descending: bool = False,
     **folds: Fold,
@@ -76,7 +78,7 @@ def fold_preceding(
     all groups are.
     """
 
-    def preceding(partition: Sequence[str], sort: Sequence[str]) -> WindowSpec:
+    def preceding(partition: Sequence[str], sort: Order) -> WindowSpec:
         columns = [F.desc(name) for name in sort] if descending else sort
         window = Window.partitionBy(*partition).orderBy(*columns)
         return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -108,7 +110,15 @@ def fold_preceding(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], **metrics: Column) -> Frozen:
+def rank_in_groups(rows: DataFrame, hot: HotKeys, order: Order, rank: str) -> DataFrame:
+    """Number the rows of every group of ``hot.keys`` from 1, however large the group is."""
+    # Splitting reads the rows three times.
+    split, block = split_hot_groups(Frozen(rows).rows if hot else rows, hot, order)
+    counted = fold_preceding(split, hot.keys, order, block, _ahead=total(F.lit(1)))
+    return counted.select(*rows.columns, (F.col("_ahead") + 1).alias(rank))
+
+
+def number_rows(rows: DataFrame, order: Order, **metrics: Column) -> Frozen:
     """Freeze the rows with a ``number`` that counts them from 0 in the given order.
 
     The sort is spread over tasks, and only each task's row count is fetched to join them up.

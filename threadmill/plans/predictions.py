@@ -43,8 +43,8 @@ def classify_post_community(
     """The community predicted from the headline of each post that was not learned from."""
     posts = ForumData(spark, data_dir).posts()
     is_example = (F.isnotnull("subreddit") & (F.col("created_utc") < cut_off)).eqNullSafe(True)
-    predicted = CommunityClassifier.fit(posts.where(is_example)).predict(posts.where(~is_example))
-    return predicted.selectExpr("id", "subreddit AS actual_subreddit", "predicted_subreddit")
+    others = posts.where(~is_example).selectExpr("id", "subreddit AS actual_subreddit", "text")
+    return CommunityClassifier.fit(posts.where(is_example)).predict(others)
 
 
 def recommend_communities(

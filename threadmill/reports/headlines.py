@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import terms
+from threadmill.functions.text import distinct_terms
 from threadmill.functions.times import utc_week
 from threadmill.operators.groups import top_n
 
@@ -18,7 +18,7 @@ def trending_terms(posts: DataFrame, size: int = 20, min_posts: int = 3) -> Data
     week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     candidates = (
         dated.select(utc_week("created_utc").alias("week_start"), "text")
-        .select("week_start", F.explode(F.array_distinct(terms("text"))).alias("term"))
+        .select("week_start", F.explode(distinct_terms("text")).alias("term"))
         .groupBy("week_start", "term")
         .agg(F.count("*").alias("posts"))
         .withColumn("previous_posts", F.zeroifnull(F.sum("posts").over(week_before)))

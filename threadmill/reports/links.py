@@ -80,7 +80,7 @@ def crossposts(posts: DataFrame) -> DataFrame:
     addresses = posts.groupBy(F.col("url").alias("source_url")).agg(F.min("id").alias("parent"))
     edges = lookup(citing.select(F.col("id").alias("node"), link), addresses, ["source_url"])
     parents = Frozen(edges.drop("source_url"), bytes=broadcast_bytes("node", "parent"))
-    roots, root_bytes = find_roots(parents.rows)
+    roots, root_bytes = find_roots(parents.rows, parents.metrics["bytes"])
 
     sources = posts.select(F.col("id").alias("root"), link.alias("root_source_url"))
     sourced = lookup(roots, prefilter(sources, roots.select("root"), root_bytes), ["root"])

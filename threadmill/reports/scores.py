@@ -7,8 +7,13 @@ from threadmill.functions.times import HOUR, MICROS_PER_SECOND
 from threadmill.operators.joins import HotKeys, lookup, measure
 from threadmill.operators.listings import RANKED_COLUMNS, by_hotness, feed_limits
 from threadmill.operators.posts import SIGHTING_KEY, latest_sightings
-from threadmill.operators.sequences import fold_preceding, least, split_hot_groups, total
-from threadmill.sources.scratch import Frozen
+from threadmill.operators.sequences import (
+    fold_preceding,
+    least,
+    rank_in_groups,
+    split_hot_groups,
+    total,
+)
 
 AGE_STEP_HOURS = 6
 OLDEST_AGE_HOURS = 168
@@ -62,17 +67,9 @@ def hot_order(sightings: DataFrame, feeds: DataFrame) -> DataFrame:
     latest = latest_sightings(sightings, *RANKED_COLUMNS).withColumn("hot_score", by_hotness())
     limits = feed_limits(feeds)
     followed = lookup(latest, limits, ["subreddit"], table_bytes=measure(limits, "subreddit"))
-    coldness = F.coalesce(-F.col("hot_score"), F.lit(float("inf")))
-    posts, order = followed.withColumn("coldness", coldness), ["coldness", "id"]
     large = HotKeys.find(sightings, ["subreddit"])
-    posts, block = split_hot_groups(Frozen(posts).rows if large else posts, large, order)
-    rank = F.col("hotter") + 1
-    return fold_preceding(posts, ["subreddit"], order, block, hotter=total(F.lit(1))).select(
-        "subreddit",
-        rank.alias("hot_rank"),
-        "id",
-        "score",
-        "created_utc",
-        "hot_score",
-        (rank <= F.col("fetch_limit")).alias("within_limit"),
+    ranked = rank_in_groups(followed, large, [F.desc_nulls_last("hot_score"), "id"], "hot_rank")
+    within_limit = (F.col("hot_rank") <= F.col("fetch_limit")).alias("within_limit")
+    return ranked.select(
+        "subreddit", "hot_rank", "id", "score", "created_utc", "hot_score", within_limit
     )

@@ -1,15 +1,14 @@
 """Estimates from small summaries that merge, for questions too costly to answer exactly each day."""
 
 from datetime import date
-from functools import reduce
 from math import ceil
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import has_named_author
 from threadmill.functions.times import utc_date
+from threadmill.operators import bloom
 from threadmill.operators.joins import salt_count
 from threadmill.operators.messages import valid_messages
 from threadmill.reports.communities import placed
@@ -82,14 +81,20 @@ def frequent_links(messages: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked, most = ceil(12 / share), ceil(2 / share)
     links = valid_messages(messages, ["source_url"]).where(F.isnotnull("source_url"))
+    slice_number = F.pmod(F.spark_partition_id(), salt_count(links))
     return (
-        links.select("source_url", F.pmod(F.spark_partition_id(), salt_count(links)).alias("slice"))
+        links.select("source_url", slice_number.alias("slice"))
         .groupBy("slice")
         .agg(
             F.expr(f"approx_top_k_accumulate(source_url, {tracked}) AS sketch"),
             F.count("*").alias("total"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+        # Grouped by a constant, because combining no sketches at all is an error.
+        .groupBy(F.lit("all").alias("slices"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("total").alias("total"),
+        )
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .selectExpr("item AS source_url", "count AS messages")
@@ -97,55 +102,34 @@ def frequent_links(messages: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 class IdScreen:
-    """A saved Bloom filter over ids: an id that it does not know is surely not stored.
-
-    The filter is a table of 256-bit blocks. An id sets two bits in each word of one block, so
-    building is an aggregation, screening is a join, and no process ever holds the whole filter.
-    With 16 ids per block it takes 2.5 bytes per id and wrongly knows about 0.15 percent of others.
-    """
-
-    _IDS_PER_BLOCK = 16
-    _WORDS = ("word0", "word1", "word2", "word3")
+    """A saved Bloom filter of 2.5 bytes per id. An id that it does not know is surely new."""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = dict.fromkeys(("blocks", "block", *self._WORDS), LONG)
+        columns = dict.fromkeys(("block_count", "block", *bloom.WORDS), LONG)
         self.saved = VersionedFolder(spark, path, schema_of(**columns))
 
     def build(self, ids: DataFrame, capacity: int | None = None) -> None:
         """Summarise the ``id`` column, with room for ``capacity`` ids if more are to be added."""
-        expected = ids.count() if capacity is None else capacity
-        self._save(self._bits(ids.select("id"), expected // self._IDS_PER_BLOCK + 1))
+        block_count = bloom.blocks_for(ids.count() if capacity is None else capacity)
+        # An empty block that no id maps to keeps the size on record even if there are no ids yet.
+        spare = ids.sparkSession.range(-1, 0, numPartitions=1).toDF("block")
+        blocks = bloom.summarise(ids.select("id"), block_count)
+        self._save(blocks.unionByName(spare, allowMissingColumns=True), block_count)
 
     def add(self, ids: DataFrame) -> None:
         """Take in newly stored ids without reading the earlier ones again."""
-        added = self._bits(ids.select("id"), self._block_count()).drop("id")
-        self._save(self.saved.read().unionByName(added))
+        blocks, block_count = self._load()
+        added = bloom.summarise(ids.select("id"), block_count)
+        self._save(bloom.merge(blocks.unionByName(added)), block_count)
 
     def screen(self, ids: DataFrame) -> DataFrame:
         """Each distinct ``id``, and whether it is ``maybe_stored``."""
-        saved = self.saved.read().select("block", F.struct(*self._WORDS).alias("saved"))
-        hits = (F.col(f"saved.{w}").bitwiseAND(F.col(w)) == F.col(w) for w in self._WORDS)
-        return (
-            self._bits(ids.select("id").distinct(), self._block_count())
-            .join(saved, "block", "left")
-            .select("id", F.coalesce(reduce(and_, hits), F.lit(False)).alias("maybe_stored"))
-        )
-
-    def _block_count(self) -> int:
-        row = self.saved.read().select("blocks").first()
-        return row["blocks"] if row else 1
+        screened = bloom.screen(ids.select("id").distinct(), ["id"], *self._load())
+        return screened.withColumnRenamed("maybe_known", "maybe_stored")
 
-    def _bits(self, ids: DataFrame, blocks: int) -> DataFrame:
-        def bit(number: int) -> Column:
-            return F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, id), {6 * number}) & 63))")
-
-        return ids.select(
-            "id",
-            F.lit(blocks).cast("long").alias("blocks"),
-            F.pmod(F.xxhash64("id"), blocks).alias("block"),
-            *(bit(2 * n).bitwiseOR(bit(2 * n + 1)).alias(w) for n, w in enumerate(self._WORDS)),
-        )
+    def _load(self) -> tuple[DataFrame, int]:
+        saved = self.saved.read()
+        return saved.drop("block_count"), saved.first()["block_count"]
 
-    def _save(self, bits: DataFrame) -> None:
-        words = (F.bit_or(word).alias(word) for word in self._WORDS)
-        self.saved.replace(bits.groupBy("blocks", "block").agg(*words))
+    def _save(self, blocks: DataFrame, block_count: int) -> None:
+        self.saved.replace(blocks.withColumn("block_count", F.lit(block_count)))

@@ -28,32 +28,26 @@ def describe(table: ParquetPostsTable) -> DataFrame:
 
 def column_profile(posts: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and lengths per column, to catch columns that arrive empty."""
-    summaries = F.array(*(_column_summary(field) for field in posts.schema))
-    columns = posts.agg(summaries.alias("columns")).select(F.posexplode("columns"))
-    distinct = (
-        posts.select(F.posexplode(F.array(*(_exact_text(field) for field in posts.schema))))
-        .distinct()
-        .groupBy("pos")
-        .agg(F.count("col").alias("distinct_values"))
+    cells = F.posexplode(F.array(*(_exact_text(field) for field in posts.schema)))
+    counted = posts.select(cells.alias("position", "value")).groupBy("position", "value").count()
+    # Gives each column its row even if the table is empty.
+    blanks = posts.sparkSession.range(len(posts.columns), numPartitions=1).selectExpr(
+        "int(id) AS position", "string(NULL) AS value", "0L AS count"
     )
-    return columns.join(distinct, "pos", "left").select(
-        "col.column_name",
-        "col.total_rows",
-        "col.null_rows",
-        F.zeroifnull("distinct_values").alias("distinct_values"),
-        "col.empty_rows",
-        "col.max_length",
-    )
-
-
-def _column_summary(field: StructField) -> Column:
-    value, is_text = F.col(field.name), field.dataType == STRING
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("total_rows"),
-        F.count_if(value.isNull()).alias("null_rows"),
-        (F.count_if(value == "") if is_text else F.lit(None)).alias("empty_rows"),
-        (F.max(F.length(value)) if is_text else F.lit(None)).alias("max_length"),
+    position, value, rows = F.col("position"), F.col("value"), F.col("count")
+    is_text = F.lit([field.dataType == STRING for field in posts.schema])[position]
+    return (
+        counted.unionByName(blanks)
+        .groupBy(position)
+        .agg(
+            F.lit(posts.columns)[position].alias("column_name"),
+            F.sum(rows).alias("total_rows"),
+            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_rows"),
+            F.count(value).alias("distinct_values"),
+            F.when(is_text, F.sum(F.when(value == "", rows).otherwise(0))).alias("empty_rows"),
+            F.when(is_text, F.max(F.length(value))).alias("max_length"),
+        )
+        .drop("position")
     )
 
 

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.json_objects import value_types
+from threadmill.functions.json_objects import json_type, object_entries
 from threadmill.functions.times import DAY, MICROS_PER_SECOND, micros_between, utc_date
 from threadmill.operators.messages import (
     ARRIVAL,
@@ -117,9 +117,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def schema_census(messages: DataFrame) -> DataFrame:
     """The keys and value types that producers really send, and whether the table has the key."""
+    entries = F.posexplode(object_entries(message_text())).alias("position", "field_name", "value")
+    kind = json_type(F.col("value"), message_text(), F.col("position"))
     return (
-        messages.select("msg_timestamp", F.inline(value_types(message_text())))
-        .groupBy("field_name", "json_type")
+        messages.select("*", entries)
+        .groupBy("field_name", kind.alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_timestamp").alias("first_sent"),

@@ -1,6 +1,4 @@
-"""Folder operations on any file system that Spark can reach, and strict Parquet readers."""
-
-import re
+"""Folder operations on any file system that Spark can reach, and strict file readers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +17,19 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).options(**STRICT_READ).parquet(*paths)
 
 
+def read_records(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """CSV with a header or JSON lines, if the path or pattern ends that way; else Parquet.
+
+    A record that does not fit the schema fails the job. Times without an offset are UTC.
+    """
+    reader = spark.read.schema(schema).options(mode="FAILFAST", timeZone="UTC", **STRICT_READ)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False)
+    if path.endswith((".json", ".jsonl")):
+        return reader.json(path)
+    return read_parquet(spark, schema, path)
+
+
 def stream_parquet(
     spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -52,10 +63,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = ".*") -> list[str]:
-    """The sorted names in a folder that match a regular expression; none if it is absent."""
-    file_system, target = locate(spark, folder)
-    if not file_system.exists(target):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(target))
-    return sorted(name for name in names if re.fullmatch(pattern, name))
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, target = locate(spark, pattern)
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(target))
+    # Joined in the JVM, since fetching the paths one by one takes several calls for each.
+    listing = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(paths))
+    return sorted(listing.splitlines())

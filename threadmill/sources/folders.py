@@ -55,12 +55,12 @@ class _NumberedFolders:
         self.path = path
         self.schema = schema
 
-    def _complete(self) -> dict[int, str]:
-        return {
-            int(name.partition("-")[0]): f"{self.path}/{name}"
-            for name in files.names_in(self.spark, self.path, r"\d+-\w+")
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
-        }
+    def _complete(self, number: int | None = None) -> dict[int, str]:
+        """The complete folder of each number, or only of the given one."""
+        prefix = "[0-9]*" if number is None else f"{number:08d}"
+        markers = files.find(self.spark, f"{self.path}/{prefix}-*/_SUCCESS")
+        names = (marker.split("/")[-2] for marker in markers)
+        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -104,6 +104,9 @@ class VersionedFolder(_NumberedFolders):
 class BatchLog(_NumberedFolders):
     """What a stream wrote, one folder per micro-batch, so that a redone batch is not kept twice."""
 
+    def __contains__(self, batch_id: int) -> bool:
+        return bool(self._complete(batch_id))
+
     def batch_ids(self) -> list[int]:
         return sorted(self._complete())
 
@@ -120,7 +123,7 @@ class BatchLog(_NumberedFolders):
 
     def record(self, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
         """The batch's rows as written, computing them only if no earlier attempt completed."""
-        folder = self._complete().get(batch_id) or self._write(batch_id, compute())
+        folder = self._complete(batch_id).get(batch_id) or self._write(batch_id, compute())
         return files.read_parquet(self.spark, self.schema, folder)
 
 

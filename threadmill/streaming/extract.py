@@ -54,7 +54,7 @@ class ContinuousExtract:
             listings = poll_listings(polls, feeds, self._settings.ranking)
             return with_poll_marks(listings, saved_marks).where(above_mark)
 
-        is_redone = batch_id in self._entries.batch_ids()
+        is_redone = batch_id in self._entries
         entries = self._entries.record(batch_id, choose)
         if is_redone:
             entries = with_marks(entries.drop("mark"), saved_marks).where(above_mark)
