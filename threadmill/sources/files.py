@@ -66,8 +66,4 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, target = locate(spark, pattern)
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(target))
-    # Joined in the JVM, since fetching the paths one by one takes several calls for each.
-    listing = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(paths))
-    return sorted(listing.splitlines())
+    return sorted(match.getPath().toString() for match in file_system.globStatus(target) or ())
