@@ -40,7 +40,9 @@ BODIES = [
 # Minutes into a day, at and beside the boundaries of polls, sessions and windows.
 MINUTES = [0, 0, 10, 10.0000001, 30, 60, 60.0000001, 90, 360, 1439.9999999]
 DAYS = [0, 1, 2, 5, 8, 9, 15, 16, 17]
-DAMAGED = [None, b"", b" ", b"null", b"[]", b"7", b'"a"', b"{}", b"\x00\xff", b'{"id": "p1", "text":']
+DISTANT = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(1600, 1, 1, tzinfo=UTC)]
+TRUNCATED = b'{"id": "p1", "text":'
+DAMAGED = [None, b"", b" ", b"null", b"[]", b"7", b'"a"', b"{}", b"\x00\xff", TRUNCATED]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -99,7 +101,6 @@ class _Draw(Random):
 
     def post(self, post_id: str | None) -> dict:
         recent = self.time() - timedelta(weeks=self.choice([0, 0, 3]))
-        distant = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(1600, 1, 1, tzinfo=UTC)]
         return {
             "id": post_id,
             "text": self.headline(),
@@ -108,7 +109,7 @@ class _Draw(Random):
             "upvotes": self.choice(COUNTS),
             "downvotes": self.choice([None, 0]),
             "num_comments": self.choice([None, 2, 2**31 - 1]),
-            "created_utc": self.choice([None, None, None, *distant, *[recent] * 20]),
+            "created_utc": self.choice([None, None, None, *DISTANT, *[recent] * 20]),
             "url": self.choice([None, f"{FORUM}/p3", *[f"{FORUM}/{post_id}"] * 10]),
             "source_url": self.choice([self.choice(LINKS), f"{FORUM}/{self.choice(IDS)}"]),
         }
@@ -147,9 +148,8 @@ class _Draw(Random):
         for value in contents:
             partition = self.choice([0, 0, 1, 7])
             offsets[partition] = offsets.get(partition, 2**32) + self.choice([1] * 8 + [2, 20_000])
-            rows.append(
-                message(offsets[partition], value, msg_partition=partition, msg_timestamp=self.time())
-            )
+            envelope = {"msg_partition": partition, "msg_timestamp": self.time()}
+            rows.append(message(offsets[partition], value, **envelope))
         return rows
 
     def dump_lines(self) -> list[dict]:
@@ -159,7 +159,8 @@ class _Draw(Random):
             json.dumps(self.submission(self.post_id(), self.time()) | self.choice(oddities))
             for _ in range(120)
         ]
-        lines += ["", " \t", "<html>", '{"error": 429}', '{"id": "cut", "title": "t', *lines[:5]] * 2
+        damaged = ["", " \t", "<html>", '{"error": 429}', '{"id": "cut", "title": "t']
+        lines += [*damaged, *lines[:5]] * 2
         self.shuffle(lines)
         return [
             {"line_id": number, "dump_file": f"dumps/{number // 50}.jsonl", "raw_line": line}
@@ -177,7 +178,9 @@ class _Draw(Random):
         rows = [
             {
                 "subreddit": self.choice(["big", "big", "small", "tiny", "😀", "unfollowed"]),
-                "last_processed": self.choice([None, 0.0, at(days=self.choice(DAYS[:6])).timestamp()]),
+                "last_processed": self.choice(
+                    [None, 0.0, at(days=self.choice(DAYS[:6])).timestamp()]
+                ),
                 "saved_at": at(days=self.choice(DAYS[:3])),
             }
             for _ in range(24)

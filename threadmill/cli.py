@@ -12,27 +12,33 @@ from threadmill import commands
 from threadmill.jobs.extract import DEFAULTS, ExtractSettings
 from threadmill.operators.listings import RANKINGS
 from threadmill.plans.catalog import named_queries, public_functions
+from threadmill.reports.catalog import REPORTS
+from threadmill.sources.folders import save_table
 
 _OPTIONS = {
-    "sightings": {"help": "Parquet folder of polled submissions"},
-    "feeds": {"help": "Parquet folder of followed communities and their fetch limits"},
+    "sightings": {"help": "polled submissions: Parquet, or a path that ends in .jsonl"},
+    "feeds": {"help": "followed communities and their fetch limits: Parquet, .csv or .jsonl"},
     "topic": {"help": "a folder, or kafka://host:port/name"},
     "marks": {"help": "folder of the high-water marks"},
     "table": {"help": "a folder, or a JDBC URL with an optional #name"},
-    "quarantine": {"help": "folder for this command's rejected input"},
+    "quarantine": {"help": "folder for this kind of rejected input"},
     "progress": {"help": "folder for the load's saved progress"},
     "state": {"help": "folder for this stream's progress, state and results"},
-    "staged": {"help": "Parquet folder of parsed posts"},
+    "staged": {"help": "parsed posts: Parquet, .csv or .jsonl"},
     "dumps": {"help": "folder of JSON-lines files"},
+    "mark_file": {"help": "JSON object with the key last_processed, in epoch seconds"},
+    "community": {"help": "name of the community"},
+    "screen": {"help": "folder of the summary of stored ids"},
     "target": {"help": "folder to write to"},
     "data_dir": {"help": "folder with one <table>.parquet per input table"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "kind": {"choices": REPORTS, "metavar": "KIND", "help": "one of: %(choices)s"},
     "view": {"choices": commands.TOPIC_VIEWS},
     "catch_up": {"action": "store_true", "help": "do one run for each day of the poll history"},
     "ranking": {"choices": RANKINGS, "default": "score", "help": "order of a listing"},
     "lookback": {"type": float, "default": 0, "help": "seconds to reach below the marks"},
     "forum_url": {"default": DEFAULTS.forum_url, "help": "address that permalinks start with"},
-    "output": {"default": None, "help": "new Parquet folder for all rows; else a few are shown"},
+    "output": {"help": "folder whose table the rows replace; without it a few rows are shown"},
 }
 _SETTINGS_OPTIONS = ("ranking", "lookback", "forum_url")
 
@@ -44,21 +50,25 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         subparser = subparsers.add_parser(name.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for option in _option_names(command):
-            details = _OPTIONS[option]
-            required = details.keys().isdisjoint({"default", "action"})
-            subparser.add_argument(f"--{option.replace('_', '-')}", required=required, **details)
+        for option, required in _options_of(command).items():
+            flag = f"--{option.replace('_', '-')}"
+            subparser.add_argument(flag, required=required, **_OPTIONS[option])
     return parser
 
 
-def _option_names(command: Callable) -> list[str]:
+def _options_of(command: Callable) -> dict[str, bool]:
+    """The command's options, and whether each is required."""
     signature = inspect.signature(command)
-    names = [name for name in signature.parameters if name not in ("spark", "settings")]
+    options = {
+        name: parameter.default is parameter.empty
+        for name, parameter in signature.parameters.items()
+        if name not in ("spark", "settings")
+    }
     if "settings" in signature.parameters:
-        names.extend(_SETTINGS_OPTIONS)
+        options |= dict.fromkeys(_SETTINGS_OPTIONS, False)
     if signature.return_annotation is DataFrame:
-        names.append("output")
-    return names
+        options["output"] = False
+    return options
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,6 +84,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not isinstance(result, DataFrame):
         print(json.dumps(result))
     elif output:
-        result.write.parquet(output)
+        print(json.dumps({"location": save_table(result, output).location()}))
     else:
         result.show()

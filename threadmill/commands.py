@@ -1,7 +1,7 @@
 """Entry points: the jobs, with their stores given as locations.
 
-Each function is also a command of ``python -m threadmill`` and returns what that prints: the numbers
-of the run, or rows.
+Each function is also a command of ``python -m threadmill`` and returns what that prints: the
+numbers of the run, or rows.
 """
 
 from dataclasses import asdict
@@ -12,10 +12,14 @@ from threadmill import schemas
 from threadmill.jobs import corrections, exports, schedule
 from threadmill.jobs import extract as extracting
 from threadmill.jobs import load as loading
+from threadmill.jobs import marks as marking
 from threadmill.jobs.extract import DEFAULTS, ExtractSettings
+from threadmill.operators.messages import valid_messages
 from threadmill.plans.catalog import named_queries
+from threadmill.reports.catalog import REPORTS, inputs_of
+from threadmill.reports.sketches import IdScreen
 from threadmill.sources.dumps import read_dump_files
-from threadmill.sources.files import read_parquet, stream_parquet
+from threadmill.sources.files import read_records, stream_parquet
 from threadmill.sources.marks import MarkLog
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.stores import Stores, open_table, open_topic
@@ -23,6 +27,7 @@ from threadmill.sources.tables import ParquetPostsTable
 from threadmill.sources.topics import FileTopic
 from threadmill.streaming.alerts import RepostAlerts
 from threadmill.streaming.extract import ContinuousExtract
+from threadmill.streaming.health import TopicHealth
 from threadmill.streaming.lateness import LateMessages
 from threadmill.streaming.latest import LatestPosts
 from threadmill.streaming.load import load_topic
@@ -34,6 +39,7 @@ TOPIC_VIEWS = {
     "hosts": HostWatch,
     "author-sessions": AuthorSessions,
     "late-messages": LateMessages,
+    "health": TopicHealth,
 }
 
 
@@ -52,14 +58,15 @@ def extract(
     settings: ExtractSettings = DEFAULTS,
 ) -> dict:
     """Publish each feed's new top posts, then advance the marks."""
+    inputs = _polls(spark, sightings, feeds)
     stores = open_topic(spark, topic), MarkLog(spark, marks)
-    return {"published": extracting.run_extract(*_polls(spark, sightings, feeds), *stores, settings)}
+    return {"published": extracting.run_extract(*inputs, *stores, settings)}
 
 
 def load(spark: SparkSession, topic: str, table: str, quarantine: str, progress: str) -> dict:
     """Drain the topic into the posts table, inserting only new ids."""
-    rejected = Quarantine.for_messages(spark, quarantine)
-    return asdict(load_topic(open_topic(spark, topic), open_table(spark, table), rejected, progress))
+    stores = open_topic(spark, topic), open_table(spark, table)
+    return asdict(load_topic(*stores, Quarantine.for_messages(spark, quarantine), progress))
 
 
 def run(
@@ -78,10 +85,10 @@ def run(
     inputs = _polls(spark, sightings, feeds)
     stores = Stores.at(spark, topic, marks, table, quarantine, progress)
     if catch_up:
-        _, report = schedule.catch_up(*inputs, stores, settings)
+        _, totals = schedule.catch_up(*inputs, stores, settings)
     else:
-        report = schedule.run_once(*inputs, stores, settings)
-    return {"published": report.published, **asdict(report.load)}
+        totals = schedule.run_once(*inputs, stores, settings)
+    return {"published": totals.published, **asdict(totals.load)}
 
 
 def preview(
@@ -106,28 +113,53 @@ def follow_polls(
     state: str,
     settings: ExtractSettings = DEFAULTS,
 ) -> DataFrame:
-    """Publish the new posts of every poll that has landed since the last call."""
+    """Publish the new posts of every poll that has landed as Parquet since the last call."""
     job = ContinuousExtract(spark, state, open_topic(spark, topic), MarkLog(spark, marks), settings)
-    polls = stream_parquet(spark, schemas.SIGHTINGS, sightings)
-    job.run(polls, read_parquet(spark, schemas.FEEDS, feeds))
+    job.run(stream_parquet(spark, schemas.SIGHTINGS, sightings), _feeds(spark, feeds))
     return job.read()
 
 
+def import_mark(spark: SparkSession, mark_file: str, community: str, marks: str) -> dict:
+    """Take over one community's mark from a JSON file."""
+    return {"saved": marking.import_mark(mark_file, community, MarkLog(spark, marks))}
+
+
+def unblock_marks(spark: SparkSession, marks: str, target: str) -> dict:
+    """Write a new folder of marks without those that lay in the future when they were saved."""
+    return {"kept": marking.drop_future_marks(MarkLog(spark, marks).read(), MarkLog(spark, target))}
+
+
 def import_staged(spark: SparkSession, staged: str, table: str, quarantine: str) -> dict:
     """Append a parsed batch under the table's rules."""
-    batch = read_parquet(spark, schemas.STAGED_POSTS, staged)
+    batch = read_records(spark, schemas.STAGED_POSTS, staged)
     rejected = Quarantine.for_staged_posts(spark, quarantine)
     return asdict(loading.import_staged(batch, open_table(spark, table), rejected))
 
 
+def scan_dumps(spark: SparkSession, dumps: str, quarantine: str) -> DataFrame:
+    """Read the submissions in archived JSON-lines dumps, and set damaged lines aside."""
+    rejected = Quarantine.for_dump_lines(spark, quarantine)
+    return loading.scan_dumps(read_dump_files(spark, dumps), rejected)
+
+
 def backfill(
-    spark: SparkSession, dumps: str, table: str, quarantine: str, forum_url: str = DEFAULTS.forum_url
+    spark: SparkSession,
+    dumps: str,
+    table: str,
+    quarantine: str,
+    forum_url: str = DEFAULTS.forum_url,
 ) -> dict:
     """Fill holes in the table from archived JSON-lines dumps."""
     lines, rejected = read_dump_files(spark, dumps), Quarantine.for_dump_lines(spark, quarantine)
     return asdict(loading.backfill(lines, open_table(spark, table), rejected, forum_url))
 
 
+def recover(spark: SparkSession, sightings: str, table: str, quarantine: str) -> dict:
+    """Load the quarantined messages that only lack a text, wherever a headline can be found."""
+    stores = open_table(spark, table), Quarantine.for_messages(spark, quarantine)
+    return asdict(loading.recover_quarantined(_sightings(spark, sightings), *stores))
+
+
 def merge_sightings(
     spark: SparkSession,
     sightings: str,
@@ -147,8 +179,23 @@ def repair_times(spark: SparkSession, table: str, topic: str, sightings: str) ->
 
 
 def erase_authors(spark: SparkSession, table: str, sightings: str) -> dict:
-    """Remove from a Parquet table the author names that were deleted at the source."""
-    return corrections.erase_authors(_rewritable(spark, table), _sightings(spark, sightings)).counts
+    """Remove deleted authors' names from a Parquet table, and list the versions left to expire."""
+    posts = _rewritable(spark, table)
+    changes = corrections.erase_authors(posts, _sightings(spark, sightings))
+    return {**changes.counts, "superseded": posts.superseded()}
+
+
+def compact_table(spark: SparkSession, table: str) -> dict:
+    """Rewrite a Parquet table into few large files, and list the versions left to expire."""
+    posts = _rewritable(spark, table)
+    exports.compact_table(posts)
+    return {"location": posts.location(), "superseded": posts.superseded()}
+
+
+def compact_topic(spark: SparkSession, topic: str, target: str) -> dict:
+    """Write a new topic folder with one message per post."""
+    kept = exports.compact_topic(open_topic(spark, topic).read(), FileTopic(spark, target))
+    return {"kept": kept.count}
 
 
 def export(spark: SparkSession, table: str, target: str) -> dict:
@@ -162,9 +209,16 @@ def republish(spark: SparkSession, table: str, topic: str) -> dict:
     return {"published": exports.republish(posts, open_topic(spark, topic))}
 
 
-def compact(spark: SparkSession, topic: str, target: str) -> dict:
-    """Write a new topic folder with one message per post."""
-    return {"kept": exports.compact(open_topic(spark, topic).read(), FileTopic(spark, target)).count}
+def summarise_ids(spark: SparkSession, table: str, screen: str) -> dict:
+    """Save a compact summary of the stored ids."""
+    summary = IdScreen(spark, screen)
+    summary.build(open_table(spark, table).read())
+    return {"location": summary.saved.location()}
+
+
+def screen_ids(spark: SparkSession, topic: str, screen: str) -> DataFrame:
+    """Tell from the saved summary alone which ids in the topic are surely not stored."""
+    return IdScreen(spark, screen).screen(valid_messages(open_topic(spark, topic).read()))
 
 
 def watch(spark: SparkSession, view: str, topic: str, state: str) -> DataFrame:
@@ -175,7 +229,7 @@ def watch(spark: SparkSession, view: str, topic: str, state: str) -> DataFrame:
 
 
 def check_delivery(spark: SparkSession, sightings: str, topic: str, state: str) -> DataFrame:
-    """Match new sightings with the messages that followed them."""
+    """Match newly landed Parquet sightings with the messages that followed them."""
     job = DeliveryCheck(spark, state)
     polls = stream_parquet(spark, schemas.SIGHTINGS, sightings)
     job.run(polls, open_topic(spark, topic).read_stream())
@@ -189,21 +243,51 @@ def alert_reposts(spark: SparkSession, topic: str, table: str, state: str) -> Da
     return job.read()
 
 
+def report(
+    spark: SparkSession,
+    kind: str,
+    sightings: str | None = None,
+    feeds: str | None = None,
+    marks: str | None = None,
+    topic: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Run a report on live stores. Only the locations that it reads are needed."""
+    sources = {
+        "sightings": (sightings, lambda: _sightings(spark, sightings)),
+        "feeds": (feeds, lambda: _feeds(spark, feeds)),
+        "marks": (marks, lambda: MarkLog(spark, marks).read()),
+        "messages": (topic, lambda: open_topic(spark, topic).read()),
+        "posts": (table, lambda: open_table(spark, table).read()),
+    }
+    inputs = {}
+    for name in inputs_of(REPORTS[kind]):
+        location, read = sources[name]
+        if location is None:
+            raise ValueError(f"{kind} needs the location of the {name}")
+        inputs[name] = read()
+    return REPORTS[kind](**inputs)
+
+
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a named query on a folder of forum tables."""
+    """Try a named query on a folder of forum tables, which stays unchanged."""
     return named_queries()[name](spark, data_dir)
 
 
 def _sightings(spark: SparkSession, location: str) -> DataFrame:
-    return read_parquet(spark, schemas.SIGHTINGS, location)
+    return read_records(spark, schemas.SIGHTINGS, location)
+
+
+def _feeds(spark: SparkSession, location: str) -> DataFrame:
+    return read_records(spark, schemas.FEEDS, location)
 
 
 def _polls(spark: SparkSession, sightings: str, feeds: str) -> tuple[DataFrame, DataFrame]:
-    return _sightings(spark, sightings), read_parquet(spark, schemas.FEEDS, feeds)
+    return _sightings(spark, sightings), _feeds(spark, feeds)
 
 
 def _rewritable(spark: SparkSession, location: str) -> ParquetPostsTable:
     table = open_table(spark, location)
     if not isinstance(table, ParquetPostsTable):
-        raise ValueError("Corrections write a new version of a Parquet table; a database has none")
+        raise ValueError("This writes a new version of a Parquet table; a database has none")
     return table

@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 
 class Changes:
-    """What a correction decided: ``rows`` of ``id``, ``outcome`` and new values, and their ``counts``."""
+    """A correction's ``rows`` of ``id``, ``outcome`` and new values, and their ``counts``."""
 
     def __init__(self, rows: DataFrame, outcomes: Sequence[str]):
         tallies = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}
@@ -111,14 +111,15 @@ def merge_sightings(
     quarantine: Quarantine,
     forum_url: str = FORUM_URL,
 ) -> Changes:
-    """Refresh stored counts from each post's latest sighting, and add the posts that are not stored.
+    """Refresh stored counts from each post's latest sighting, and add the unstored posts.
 
     A null count in the sighting keeps the stored one. The outcomes are ``updated``, ``inserted``,
     and ``rejected`` for a new post without a headline.
     """
     changes = Changes(_merge_outcomes(table.read(), sightings), ["updated", "inserted", "rejected"])
     if changes.counts["rejected"]:
-        quarantine.add(changes.having("rejected").withColumn("reject_reason", F.lit("missing_text")))
+        rejected = changes.having("rejected")
+        quarantine.add(rejected.withColumn("reject_reason", F.lit("missing_text")))
     if changes.counts["updated"] or changes.counts["inserted"]:
         refreshed = changes.apply(table.read(), "upvotes", "num_comments")
         new = changes.having("inserted").select(SIGHTING_KEY)

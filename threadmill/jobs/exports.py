@@ -13,6 +13,7 @@ from threadmill.operators.rules import is_accepted
 from threadmill.schemas import ENVELOPE, POSTS, STRING
 from threadmill.sources.folders import VersionedFolder
 from threadmill.sources.scratch import Frozen
+from threadmill.sources.tables import ParquetPostsTable
 from threadmill.sources.topics import FileTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,16 @@ def republish(posts: DataFrame, topic: Topic) -> int:
     return published
 
 
-def compact(messages: DataFrame, target: FileTopic) -> Frozen:
+def compact_table(table: ParquetPostsTable) -> None:
+    """Write the table's next version in few large files, ordered by creation time.
+
+    Every load leaves small files behind. In order, scans of a period skip all the other files.
+    """
+    order = ("created_utc", "id")
+    table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def compact_topic(messages: DataFrame, target: FileTopic) -> Frozen:
     """Write a new topic with only the message that a load would use for each post, unchanged.
 
     Returns the kept messages, each with its ``id`` and the number of valid ``copies_dropped``.

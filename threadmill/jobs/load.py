@@ -1,4 +1,4 @@
-"""Inserting a batch of posts under the table's rules. Every way into the table goes through here."""
+"""Inserting a batch of posts under the table's rules, wherever the batch comes from."""
 
 import logging
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from threadmill.functions.links import FORUM_URL
 from threadmill.operators.dumps import parse_dump_lines
 from threadmill.operators.groups import first_per_key
-from threadmill.operators.joins import broadcast_bytes, prefilter
+from threadmill.operators.joins import broadcast_bytes, fits_broadcast, lookup, measure, prefilter
 from threadmill.operators.messages import ARRIVAL, parse_messages
-from threadmill.operators.posts import to_posts
+from threadmill.operators.posts import latest_sightings, to_posts
 from threadmill.operators.rules import align_to_table, is_accepted, missing_required
-from threadmill.schemas import POST_COLUMNS, SUBMISSION
+from threadmill.schemas import ENVELOPE, MESSAGE, POST_COLUMNS, SUBMISSION
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.scratch import Frozen
 from threadmill.sources.tables import PostsTable
@@ -93,6 +93,24 @@ def backfill(
     return load_posts(posts, ["landing_order"], table, quarantine)
 
 
+def recover_quarantined(
+    sightings: DataFrame, table: PostsTable, quarantine: Quarantine
+) -> LoadReport:
+    """Load the quarantined messages that lack only their text, wherever a headline can be found.
+
+    The message's own surplus title is preferred, and then the latest one sighted. The quarantine
+    keeps all its rows, as the record of what was sent.
+    """
+    textless = quarantine.read().where(F.col("reject_reason") == "missing_text")
+    ids = textless.select("id").distinct()
+    titled = prefilter(sightings.where(F.isnotnull("title")), ids, measure(ids, "id"))
+    headlines = latest_sightings(titled, "title").selectExpr("id", "title AS sighted_title")
+    parsed = parse_messages(textless.select(ENVELOPE.names), MESSAGE.names).drop("reject_reason")
+    mended = lookup(parsed, headlines, ["id"], "left")
+    mended = mended.withColumn("text", F.coalesce("title", "sighted_title"))
+    return load_posts(mended, ARRIVAL, table, quarantine)
+
+
 def _check(batch: DataFrame, table: PostsTable) -> DataFrame:
     given = ["reject_reason"] if "reject_reason" in batch.columns else []
     reason = F.coalesce(*given, missing_required(), F.when(~table.can_store(), "unstorable"))
@@ -103,9 +121,17 @@ def _insert_new(
     accepted: DataFrame, arrival: Sequence[str], id_bytes: int, table: PostsTable
 ) -> tuple[int, int]:
     """Returns the number of posts inserted, and of the rows that carried their ids."""
-    firsts = first_per_key(accepted, ["id"], arrival, F.count("*").alias("copies"))
     stored = prefilter(table.read().select("id"), accepted.select("id"), id_bytes)
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["id"], arrival, F.count("*").alias("copies"))
+
+    if fits_broadcast(id_bytes):
+        # These stored ids are all in the batch, so they are as few. Their posts are never shuffled.
+        new = firsts(accepted.join(F.broadcast(stored), "id", "left_anti"))
+    else:
+        # Copies collapse first, so that an id sent very often cannot skew the join.
+        new = firsts(accepted).join(stored, "id", "left_anti")
     carried = Observation()
-    new = firsts.join(stored, "id", "left_anti").observe(carried, F.sum("copies").alias("copies"))
-    inserted = table.append(new)
+    inserted = table.append(new.observe(carried, F.sum("copies").alias("copies")))
     return inserted, carried.get["copies"] or 0

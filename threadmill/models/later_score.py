@@ -24,9 +24,9 @@ _HIGHEST_LOG_SCORE = log1p(2**31 - 1)
 
 
 def first_and_later(sightings: DataFrame) -> DataFrame:
-    """Each post's first scored sighting, with ``later_score`` and ``later_at`` if it was seen again."""
-    scored = sightings.where(F.isnotnull("score"))
-    firsts = first_per_key(scored.select(*SIGHTING_KEY, "score", "created_utc"), ["id"], ["fetched_at"])
+    """Each post's first scored sighting, with ``later_score`` and ``later_at`` if seen again."""
+    scored = sightings.where(F.isnotnull("score")).select(*SIGHTING_KEY, "score", "created_utc")
+    firsts = first_per_key(scored, ["id"], ["fetched_at"])
     again = scored.selectExpr("id", "fetched_at AS later_at", "score AS later_score")
     late_enough = micros_between("fetched_at", "later_at") >= LATER_HOURS * HOUR * MICROS_PER_SECOND
     return (

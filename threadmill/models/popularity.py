@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.links import link_host
 from threadmill.functions.text import distinct_terms
 from threadmill.functions.times import utc_hour
-from threadmill.sources.scratch import new_folder
+from threadmill.sources.scratch import Frozen, new_folder
 
 POPULAR_UPVOTES = 100
 
@@ -40,32 +40,36 @@ class PopularityModel:
 
     @classmethod
     def fit(cls, posts: DataFrame) -> Self:
-        labelled = posts.where(F.isnotnull("upvotes")).withColumn("label", is_popular().cast("int"))
-        count, rate = labelled.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
-        if rate in (0, 1):
-            return cls(rate)
-        regression = LogisticRegression(
-            regParam=_SHRINKAGE / count,
-            standardization=False,
-            maxIter=_ITERATIONS,
-            aggregationDepth=3,
-        )
-        weights = min(2 ** (count.bit_length() + 2), _MOST_WEIGHTS)
+        described = _with_traits(posts.where(F.isnotnull("upvotes")))
+        labelled = described.select("traits", is_popular().cast("int").alias("label"))
+        with Frozen(labelled, rate=F.avg("label")) as examples:
+            rate = examples.metrics["rate"] or 0.0
+            if rate in (0, 1):
+                return cls(rate)
+            regression = LogisticRegression(
+                regParam=_SHRINKAGE / examples.count,
+                standardization=False,
+                maxIter=_ITERATIONS,
+                aggregationDepth=3,
+            )
+            weights = min(2 ** (examples.count.bit_length() + 2), _MOST_WEIGHTS)
+            fitted = regression.fit(_with_features(examples.rows, weights))
         # A freshly fitted model refers to its session, which cannot be sent to executors once it
         # has observed metrics. A saved and loaded one does not.
         path = f"{new_folder(posts.sparkSession)}/model"
-        regression.fit(_with_features(labelled, weights)).save(path)
+        fitted.save(path)
         return cls(rate, LogisticRegressionModel.load(path))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``p_popular``. A post's own counts are never looked at."""
         if self.regression is None:
             return posts.withColumn("p_popular", F.lit(self.base_rate))
-        scored = self.regression.transform(_with_features(posts, self.regression.numFeatures))
-        return scored.select(*posts.columns, vector_to_array("probability")[1].alias("p_popular"))
+        features = _with_features(_with_traits(posts), self.regression.numFeatures)
+        probability = vector_to_array("probability")[1].alias("p_popular")
+        return self.regression.transform(features).select(*posts.columns, probability)
 
 
-def _with_features(posts: DataFrame, weights: int) -> DataFrame:
+def _with_traits(posts: DataFrame) -> DataFrame:
     traits = {
         "community": F.col("subreddit"),
         "author": F.col("author"),
@@ -75,6 +79,9 @@ def _with_features(posts: DataFrame, weights: int) -> DataFrame:
     }
     named = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
     described = posts.withColumn("words", distinct_terms("text"))
-    described = described.withColumn("traits", F.concat(named, "words"))
+    return described.withColumn("traits", F.concat(named, "words"))
+
+
+def _with_features(described: DataFrame, weights: int) -> DataFrame:
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights, binary=True)
     return hashing.transform(described)

@@ -30,11 +30,12 @@ def suggest_communities(posts: DataFrame, count: int = 5) -> DataFrame:
     communities = author_sets(posts)
     own = communities.memberships.selectExpr("member", "name", "true AS is_own")
     votes = _neighbour_votes(communities).unionByName(_popularity_votes(communities, count))
+    # Summed as decimals, so that the order of addition cannot break a tie.
+    exact_vote = F.col("vote").cast("decimal(8,7)")
     candidates = (
         votes.unionByName(own, allowMissingColumns=True)
         .groupBy(F.col("member").alias("author"), F.col("name").alias("subreddit"))
-        # Summed as decimals, so that the order of addition cannot break a tie.
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("votes"), F.count("is_own").alias("own"))
+        .agg(F.sum(exact_vote).alias("votes"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)
     )
     best = top_n(candidates, ["author"], [F.desc("votes"), "subreddit"], count, "suggestion_rank")
@@ -47,14 +48,14 @@ def _neighbour_votes(communities: Sets) -> DataFrame:
         communities.nearest(_NEIGHBOURS).select("name", "neighbour", vote.alias("vote")),
         bytes=broadcast_bytes("name", "neighbour"),
     )
-    votes = lookup(communities.memberships, model.rows, ["name"], table_bytes=model.metrics["bytes"])
+    votes = lookup(communities.memberships, model.rows, ["name"], "inner", model.metrics["bytes"])
     return votes.selectExpr("member", "neighbour AS name", "vote")
 
 
 def _popularity_votes(communities: Sets, count: int) -> DataFrame:
-    by_size = number_rows(communities.sizes(), [F.desc("size"), "name"])
+    by_size, _ = number_rows(communities.sizes(), [F.desc("size"), "name"])
     known = communities.memberships.groupBy("member").count()
-    last_place = F.least(F.col("count") + count, F.lit(by_size.count)) - 1
+    last_place = F.least(F.col("count") + count, F.lit(communities.count)) - 1
     places = known.select("member", F.explode(F.sequence(F.lit(0), last_place)).alias("number"))
-    votes = lookup(places, by_size.rows, ["number"], table_bytes=communities.name_bytes)
+    votes = lookup(places, by_size, ["number"], table_bytes=communities.name_bytes)
     return votes.select("member", "name", (_POPULARITY_VOTE / (F.col("number") + 1)).alias("vote"))

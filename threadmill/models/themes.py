@@ -1,89 +1,140 @@
-"""Discovering the themes of headlines without labels."""
+"""Discovering the themes of headlines without labels.
 
+A headline is too short to say much about several themes, so themes are learned as a mixture of
+unigrams: as if each headline drew all its words from one theme. Every pass of expectation
+maximisation reads all posts. Tasks share out their words among the themes, Spark adds up the
+shares, and only the model, whose size is fixed, is fetched.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import terms
+from threadmill.functions.text import distinct_terms
+from threadmill.sources.scratch import Frozen
 
-_VOCABULARY = 10_000
+# Words are hashed into at most this many slots: half a megabyte per theme, for any vocabulary.
+_MOST_SLOTS = 2**17
 
-# Words in a greater share of headlines than this belong to no theme in particular.
-_COMMON_SHARE = 0.05
-_RAREST_POSTS = 3
+# Counted as further uses of every known word in every theme, so that no word rules a theme out.
+_UNSEEN_USES = 0.1
 
-_UPDATES = 20
-_FEWEST_POSTS_PER_UPDATE = 3_000
+_MIXING_STEPS = 4
 _NAMING_WORDS = 8
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """Latent Dirichlet allocation. ``names`` holds each theme's most telling words.
-
-    If the headlines have no words to tell themes apart by, there is one theme without a name.
-    """
+    """``weights`` has a row of word probabilities per theme, ``names`` its most telling words."""
 
-    names: tuple[str, ...] = ("",)
-    stages: PipelineModel | None = None
+    weights: np.ndarray
+    names: tuple[str, ...]
 
     @classmethod
-    def fit(
-        cls, posts: DataFrame, themes: int = 12, common_share: float = _COMMON_SHARE, seed: int = 1
-    ) -> Self:
-        """Learn in small updates that, on a large table, add up to one pass over the posts."""
-        headlines = _with_words(posts.select("text"))
-        count = posts.count()
-        commonest = (
-            headlines.select(F.explode(F.array_distinct("words")).alias("word"))
-            .groupBy("word")
-            .count()
-            .where(F.col("count").between(_RAREST_POSTS, common_share * count))
-            .orderBy(F.desc("count"), "word")
-        )
-        vocabulary = [row["word"] for row in commonest.take(_VOCABULARY)]
-        if not vocabulary:
-            return cls()
-        counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        share_per_update = min(1.0, max(1 / _UPDATES, _FEWEST_POSTS_PER_UPDATE / count))
-        allocation = LDA(
-            k=themes,
-            maxIter=_UPDATES,
-            subsamplingRate=share_per_update,
-            learningOffset=1.0,
-            seed=seed,
-        ).fit(counting.transform(headlines))
-        described = allocation.describeTopics(_NAMING_WORDS).orderBy("topic").collect()
-        names = (" ".join(vocabulary[word] for word in row["termIndices"]) for row in described)
-        return cls(tuple(names), PipelineModel([counting, allocation]))
+    def fit(cls, posts: DataFrame, themes: int = 16, passes: int = 10, seed: int = 1) -> Self:
+        words = posts.select(distinct_terms("text").alias("words"))
+        with Frozen(words.withColumn("hashes", F.transform("words", _hash))) as headlines:
+            slots = min(2 ** (headlines.count.bit_length() + 4), _MOST_SLOTS)
+            weights = np.random.default_rng(seed).exponential(size=(themes, slots))
+            sizes = np.ones(themes)
+            for _ in range(passes):
+                uses = _expected_uses(headlines.rows, weights, sizes)
+                smoothed = uses + _UNSEEN_USES * uses.any(axis=0)
+                sizes = smoothed.sum(axis=1) + 1
+                # A word that was never seen weighs the same in all themes.
+                weights = np.where(smoothed > 0, smoothed / sizes[:, None], 1 / slots)
+            return cls(weights.astype(np.float32), _names(headlines.rows, weights, uses))
 
     def assign(self, posts: DataFrame) -> DataFrame:
-        """Each post's ``theme_mix``, which adds up to 1, and its main theme, numbered from 0.
+        """Each post's ``theme_mix``, the share of its words that each theme accounts for.
 
-        A headline without a known word gets an even mix and no main theme.
+        The mix adds up to 1. The ``theme`` with the greatest share is numbered from 0. A headline
+        without words gets an even mix and no such theme.
         """
-        if self.stages is None:
-            mixed = posts.withColumn("mix", F.array(F.lit(0.0)))
-        else:
-            mixed = self.stages.transform(_with_words(posts))
-            mixed = mixed.withColumn("mix", vector_to_array("topicDistribution"))
-        share = F.nullif(F.array_max("mix"), F.lit(0.0))
-        theme = (F.array_position("mix", share) - 1).cast("int")
-        even = F.array_repeat(F.lit(1 / len(self.names)), len(self.names))
+        hashed = posts.select("id", F.transform(distinct_terms("text"), _hash).alias("hashes"))
+        mixed = hashed.mapInArrow(_mixer(self.weights), "id string, theme int, mix array<double>")
         return mixed.select(
             "id",
-            theme.alias("theme"),
-            F.get(F.lit(list(self.names)), theme).alias("theme_words"),
-            share.alias("theme_share"),
-            F.when(share.isNull(), even).otherwise(F.col("mix")).alias("theme_mix"),
+            "theme",
+            F.get(F.lit(list(self.names)), "theme").alias("theme_words"),
+            F.get("mix", "theme").alias("theme_share"),
+            F.col("mix").alias("theme_mix"),
         )
 
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("words", terms("text"))
+def _hash(word: Column) -> Column:
+    return F.pmod(F.hash(word), _MOST_SLOTS)
+
+
+def _expected_uses(headlines: DataFrame, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each theme uses each word, if headlines are shared out by the given model."""
+    themes, slots = weights.shape
+    columns = [f"theme{number}" for number in range(themes)]
+    log_weights, log_sizes = np.log(weights).astype(np.float32), np.log(sizes)
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros((themes, slots))
+        for batch in batches:
+            word = batch["hashes"].flatten().to_numpy().astype(np.intp) % slots
+            post = batch["hashes"].value_parent_indices().to_numpy()
+            fit = np.array([np.bincount(post, row[word], len(batch)) for row in log_weights])
+            fit = fit + log_sizes[:, None]
+            odds = np.exp(fit - fit.max(axis=0))
+            for theme, chance in enumerate(odds / odds.sum(axis=0)):
+                uses[theme] += np.bincount(word, chance[post], slots)
+        used = np.flatnonzero(uses.any(axis=0))
+        yield pa.record_batch([used, *uses[:, used]], ["slot", *columns])
+
+    schema = ", ".join(["slot long", *(f"{name} double" for name in columns)])
+    shares = headlines.select("hashes").mapInArrow(share_out, schema)
+    slot, *sums = shares.groupBy("slot").sum(*columns).toArrow().columns
+    totals = np.zeros((themes, slots))
+    totals[:, slot.to_numpy()] = [column.to_numpy() for column in sums]
+    return totals
+
+
+def _mixer(weights: np.ndarray):
+    themes, slots = weights.shape
+
+    def mix_themes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = batch["hashes"].flatten().to_numpy().astype(np.intp) % slots
+            post = batch["hashes"].value_parent_indices().to_numpy()
+            wordless = batch["hashes"].value_lengths().to_numpy() == 0
+            mix = np.ones((themes, len(batch)))
+            for _ in range(_MIXING_STEPS):
+                explained = sum(mix[theme][post] * weights[theme][word] for theme in range(themes))
+                mix *= [np.bincount(post, row[word] / explained, len(batch)) for row in weights]
+                mix[:, wordless] = 1
+                mix /= mix.sum(axis=0)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * themes
+            main = pa.array(mix.argmax(axis=0), pa.int32(), mask=wordless)
+            mixes = pa.ListArray.from_arrays(offsets, mix.T.ravel())
+            yield pa.record_batch([batch["id"], main, mixes], ["id", "theme", "mix"])
+
+    return mix_themes
+
+
+def _names(headlines: DataFrame, weights: np.ndarray, uses: np.ndarray) -> tuple[str, ...]:
+    """For each theme, the words that it uses both often and far more than other themes do."""
+    telling = uses * np.log(weights / weights.mean(axis=0))
+    best = np.argsort(-telling, axis=1)[:, :_NAMING_WORDS]
+    slot = _hash(F.col("word")) % weights.shape[1]
+    commonest = dict(
+        headlines.select(F.explode("words").alias("word"))
+        .where(slot.isin(np.unique(best).tolist()))
+        .groupBy("word")
+        .count()
+        .groupBy(slot)
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .take(best.size)
+    )
+    return tuple(
+        " ".join(commonest[slot] for slot in chosen if telling[theme, slot] > 0)
+        for theme, chosen in enumerate(best)
+    )

@@ -18,6 +18,7 @@ _ROW_OVERHEAD_BYTES = 48
 HOT_KEY_ROWS = 8_000
 PROBE_FRACTION = 0.01
 
+_SALTS_PER_PARTITION = 4
 _MOST_SALTS = 1_024
 
 
@@ -58,9 +59,13 @@ def prefilter(large: DataFrame, keys: DataFrame, measured_bytes: int) -> DataFra
     return screened.where("maybe_known").select(large.columns)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_count(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(4 * partitions, _MOST_SALTS)
+    """The number of slices that a hot key is spread over."""
+    return min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
 
 
 def salt(rows: DataFrame) -> Column:
@@ -80,7 +85,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Estimate from a probe of the key columns which keys outweigh one salt's share of the rows.
+        """Estimate from a probe which keys outweigh one salt's share of the rows.
 
         No more keys than there are salts can do so, which bounds what is fetched here.
         """

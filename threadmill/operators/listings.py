@@ -60,12 +60,16 @@ def daily_sightings(sightings: DataFrame) -> DataFrame:
     return last_per_key(dated, ["id", "run_date"], ["fetched_at"])
 
 
-def current_listing(sightings: DataFrame, feeds: DataFrame, ranking: Ranking = by_score) -> DataFrame:
+def current_listing(
+    sightings: DataFrame, feeds: DataFrame, ranking: Ranking = by_score
+) -> DataFrame:
     """One listing per feed, from each post's latest sighting."""
     return _cut_to_feeds(latest_sightings(sightings, *RANKED_COLUMNS), feeds, [], ranking)
 
 
-def daily_listings(sightings: DataFrame, feeds: DataFrame, ranking: Ranking = by_score) -> DataFrame:
+def daily_listings(
+    sightings: DataFrame, feeds: DataFrame, ranking: Ranking = by_score
+) -> DataFrame:
     """One listing per feed and ``run_date``."""
     return _cut_to_feeds(daily_sightings(sightings), feeds, ["run_date"], ranking)
 
@@ -79,7 +83,7 @@ def poll_listings(sightings: DataFrame, feeds: DataFrame, ranking: Ranking = by_
 def _cut_to_feeds(
     sightings: DataFrame, feeds: DataFrame, run: Sequence[str], ranking: Ranking
 ) -> DataFrame:
-    """Rank up to the largest fetch limit, which Spark can apply early, then up to each feed's own."""
+    """Cut at the largest fetch limit, which Spark can apply early, and then at each feed's own."""
     limits = feed_limits(feeds)
     largest, size = limits.agg(F.max("fetch_limit"), broadcast_bytes("subreddit")).first()
     largest = max(largest or 0, 1)

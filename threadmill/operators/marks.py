@@ -1,10 +1,10 @@
 """High-water marks: a community's newest published creation time, in epoch seconds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import MINUTE, period_number
-from threadmill.operators.sequences import fold_preceding, greatest
+from threadmill.operators.sequences import OrderedGroups, greatest
 
 
 def with_marks(rows: DataFrame, saved_marks: DataFrame, name: str = "mark") -> DataFrame:
@@ -14,44 +14,38 @@ def with_marks(rows: DataFrame, saved_marks: DataFrame, name: str = "mark") -> D
 
 
 def with_daily_marks(listings: DataFrame, saved_marks: DataFrame | None = None) -> DataFrame:
-    """Add to daily listings the ``mark`` that each day's run starts from.
+    """Add to daily listings the ``mark`` that each day's run starts from."""
+    return _with_run_marks(listings, OrderedGroups(["subreddit"], ["run_date"]), saved_marks)
+
+
+def with_poll_marks(listings: DataFrame, saved_marks: DataFrame | None = None) -> DataFrame:
+    """As ``with_daily_marks``, with a run per poll. A community may have any number of polls."""
+    minute = F.coalesce(period_number("fetched_at", MINUTE), F.lit(-(2**63)))
+    polls = OrderedGroups(["subreddit"], ["fetched_at"], block=minute)
+    return _with_run_marks(listings, polls, saved_marks)
+
+
+def _with_run_marks(
+    listings: DataFrame, runs: OrderedGroups, saved_marks: DataFrame | None
+) -> DataFrame:
+    """Work out the marks of all runs at once, from one row per run.
 
     A run raises the mark to the newest post that it publishes, and what it leaves out is no newer
-    than the mark. So the mark is simply the newest post of all earlier listings, and no day has to
-    wait for the one before. A community's window holds at most its fetch limit for each day.
-    """
-    if saved_marks is None:
-        listings = listings.withColumn("mark", F.lit(0.0))
-    else:
-        listings = with_marks(listings, saved_marks)
-    earlier_days = (
-        Window.partitionBy("subreddit")
-        .orderBy(F.unix_date("run_date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return listings.withColumn("mark", F.greatest("mark", F.max("created_utc").over(earlier_days)))
-
-
-def with_poll_marks(listings: DataFrame, saved_marks: DataFrame) -> DataFrame:
-    """As ``with_daily_marks``, with a run per poll. A community may have any number of polls.
-
-    The saved marks take part as one more poll, without a time, which sorts before all others.
+    than the mark. So the mark is simply the newest post of all earlier listings, and no run has to
+    wait for the one before. Saved marks join in as a run without a time, which sorts first.
     """
-    poll = ["subreddit", "fetched_at"]
-    saved = saved_marks.select("subreddit", F.col("last_processed").alias("created_utc"))
-    seen = listings.select(*poll, "created_utc").unionByName(saved, allowMissingColumns=True)
-    polls = fold_preceding(
-        seen.groupBy(poll).agg(F.max("created_utc").alias("newest")),
-        keys=["subreddit"],
-        order=["fetched_at"],
-        block=F.coalesce(period_number("fetched_at", MINUTE), F.lit(-(2**63))),
-        mark=greatest("newest"),
-    )
-    return listings.join(polls.select(*poll, F.zeroifnull("mark").alias("mark")), poll)
+    run = [*runs.keys, *runs.order]
+    seen = listings.select(*run, "created_utc")
+    if saved_marks is not None:
+        saved = saved_marks.select("subreddit", F.col("last_processed").alias("created_utc"))
+        seen = seen.unionByName(saved, allowMissingColumns=True)
+    newest = seen.groupBy(run).agg(F.max("created_utc").alias("newest"))
+    marks = runs.preceding(newest, mark=greatest("newest"))
+    return listings.join(marks.select(*run, F.zeroifnull("mark").alias("mark")), run, "left")
 
 
 def is_new(lookback_seconds: Column | float = 0) -> Column:
-    """Whether a listed post is published: it must be strictly newer than ``mark`` less the lookback.
+    """Whether a listed post is strictly newer than ``mark`` less the lookback, and so published.
 
     Without a lookback, a post that reaches the listing after a newer one is lost for good.
     """

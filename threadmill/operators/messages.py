@@ -20,7 +20,8 @@ from threadmill.functions.times import (
 )
 from threadmill.operators.groups import first_per_key
 from threadmill.operators.rules import is_accepted, missing_required
-from threadmill.schemas import DOUBLE, MESSAGE, POST_COLUMNS, STRING, TIMESTAMP, schema_of
+from threadmill.operators.sequences import OrderedGroups
+from threadmill.schemas import DOUBLE, MESSAGE, POST_COLUMNS, TIMESTAMP, schema_of
 
 # The order in which messages count as having arrived.
 ARRIVAL = ("msg_timestamp", "msg_partition", "msg_offset")
@@ -40,7 +41,7 @@ def encode_posts(posts: DataFrame, sent_at: Column | None = None) -> DataFrame:
 
 
 def message_text() -> Column:
-    """The message as text. Unlike ``decode``, the cast lets bad bytes pass, to be replaced later."""
+    """The message as text. Unlike ``decode``, a cast leaves bad bytes to be replaced later."""
     return F.col("msg_value").cast("string")
 
 
@@ -77,7 +78,7 @@ def _wire_object(fields: Sequence[str]) -> Column:
 
 
 def _creation_time(wire_object: Column) -> Column:
-    """The time as a timestamp. Only text and very distant times are fetched from the message again."""
+    """The time as a timestamp. Only text and very distant times are parsed a second time."""
     seconds = wire_object["created_utc"]
     is_unusual = seconds.isNotNull() | has_mistyped_field(wire_object)
     return F.when(F.abs(seconds) < EXACT_DOUBLE_SECONDS, from_epoch_seconds(seconds)).when(
@@ -96,6 +97,7 @@ def first_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame
     return first_per_key(valid_messages(messages, fields), ["id"], ARRIVAL)
 
 
-def offset_block() -> Column:
-    """Cuts a topic partition into blocks of consecutive messages, for ``fold_preceding``."""
-    return F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
+def in_offset_order() -> OrderedGroups:
+    """The messages of each topic partition, cut into blocks of consecutive offsets."""
+    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
+    return OrderedGroups(["msg_partition"], ["msg_offset"], block)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import broadcast_bytes, lookup, salt
+from threadmill.operators.joins import lookup, measure, salt, shuffle_partitions
 from threadmill.operators.sequences import number_rows
 from threadmill.sources.scratch import Frozen
 
@@ -30,16 +30,15 @@ class Sets:
     def __init__(self, memberships: DataFrame):
         self.memberships = Frozen(memberships.select("name", "member").distinct()).rows
         sizes = self.memberships.groupBy("name").agg(F.count("*").alias("size"))
-        by_name = number_rows(sizes, ["name"], bytes=broadcast_bytes("name"))
-        self._numbered = by_name.rows.withColumn("number", F.col("number").cast("int"))
-        self.count = by_name.count
-        self.name_bytes = by_name.metrics["bytes"]
+        by_name, self.count = number_rows(sizes, ["name"])
+        self._numbered = by_name.withColumn("number", F.col("number").cast("int"))
+        self.name_bytes = measure(by_name, "name")
 
     def sizes(self) -> DataFrame:
         return self._numbered.select("name", "size")
 
     def nearest(self, k: int) -> DataFrame:
-        """The ``k`` sets most like each set, with their ``rank``, ``shared`` members and ``jaccard``.
+        """The ``k`` sets most like each set, with ``rank``, ``shared`` members and ``jaccard``.
 
         Ties go to the smaller name, and sets with nothing in common are no neighbours.
         """
@@ -49,6 +48,8 @@ class Sets:
         return (
             profiles.select("*", salt(profiles).alias("salt"))
             .withColumn("tile", F.explode(touched_tiles))
+            # A fixed number of tasks, since a tile costs far more than its few bytes suggest.
+            .repartition(shuffle_partitions(profiles), "tile", "salt")
             .groupBy("tile", "salt")
             .applyInArrow(_tile_adder(self.count, tiles, TILE_CELLS), _PARTIAL_ROW)
             .groupBy("number")

@@ -45,7 +45,7 @@ def values_at(histogram: DataFrame, keys: Sequence[str], **positions: Position)
             }
         )
     )
-    holds_position = ((position - F.col("before")).between(1, weight) for position in wanted.values())
+    holds_position = ((place - F.col("before")).between(1, weight) for place in wanted.values())
     chosen = bands.where(reduce(or_, holds_position)).drop("weight")
 
     in_band = Window.partitionBy(*keys, "band").orderBy(value)

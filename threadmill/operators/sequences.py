@@ -1,11 +1,11 @@
 """Running values over ordered groups that may be too large for one task.
 
 A window sends a whole group to one task. Here a group is cut into blocks of consecutive rows: each
-block is folded by its own window, and what earlier blocks contribute comes from one summary row
+block is folded by its own window, and what the other blocks contribute comes from one summary row
 per block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadmill.functions.rows import row_in_task
-from threadmill.operators.joins import HotKeys
+from threadmill.operators.joins import HotKeys, shuffle_partitions
 from threadmill.sources.scratch import Frozen
 
 _BLOCKS_PER_PARTITION = 4
@@ -31,102 +31,113 @@ class Fold:
 
 
 def total(value: Column | str) -> Fold:
-    """The sum of the preceding values, 0 if there are none."""
+    """The sum of the values, 0 if there are none."""
     return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
 
 def least(value: Column | str) -> Fold:
-    """The least preceding value. Of a struct that starts with the order, that is the first row."""
+    """The least value. Of a struct that starts with the order, that is the earliest row."""
     return Fold(value, F.min, F.least)
 
 
 def greatest(value: Column | str) -> Fold:
-    """The greatest preceding value. Of a struct that starts with the order, the previous row."""
+    """The greatest value. Of a struct that starts with the order, that is the latest row."""
     return Fold(value, F.max, F.greatest)
 
 
-def split_hot_groups(
-    rows: DataFrame, hot: HotKeys, order: Order
-) -> tuple[DataFrame, Column | None]:
-    """Cut the groups of hot keys into blocks of even size; returns the rows and their ``block``.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Like a window specification, with an optional ``block`` that spreads a group over tasks.
 
-    The cuts follow the data, so they work however the order values are bunched. Spark picks them
-    anew on each evaluation, which is why the blocks are frozen before they are used twice.
+    Keys and block must not be null, and the block must never fall along the order. Rows that tie
+    in the order are taken in any sequence.
     """
-    if not hot:
-        return rows, None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.where(hot.is_hot()).repartitionByRange(
-        _BLOCKS_PER_PARTITION * partitions, *hot.keys, *order
-    )
-    blocks = Frozen(ranges.withColumn("block", F.spark_partition_id())).rows
-    return rows.where(~hot.is_hot()).unionByName(blocks, allowMissingColumns=True), F.col("block")
 
-
-def fold_preceding(
+    keys: Sequence[str]
+    order: Order
+    block: Column | None = None
+
+    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column per fold, taken over the rows before each row in its group."""
+        return self._fold(rows, folds, backwards=False)
+
+    def following(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """As ``preceding``, over the rows after each row. The order must be column names."""
+        return self._fold(rows, folds, backwards=True)
+
+    def _fold(self, rows: DataFrame, folds: Mapping[str, Fold], backwards: bool) -> DataFrame:
+        # A frame that reaches to a group's end takes quadratic time, so the sort turns instead.
+        def so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+            window = Window.partitionBy(*keys).orderBy(*map(F.desc, order) if backwards else order)
+            return window.rowsBetween(Window.unboundedPreceding, -1)
+
+        def folded(keys: Sequence[str], carried: Callable[[str], Column]) -> dict[str, Column]:
+            window = so_far(keys, self.order)
+            return {
+                name: fold.merge(fold.aggregate(fold.value).over(window), carried(name))
+                for name, fold in folds.items()
+            }
+
+        if self.block is None:
+            return rows.withColumns(folded(self.keys, lambda _: F.lit(None)))
+
+        block_keys = [*self.keys, "_block"]
+        blocked = rows.withColumn("_block", self.block)
+        summaries = blocked.groupBy(block_keys).agg(
+            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        )
+        other_blocks = so_far(self.keys, ["_block"])
+        carry = F.struct(
+            *(fold.aggregate(name).over(other_blocks).alias(name) for name, fold in folds.items())
+        )
+        return (
+            blocked.join(summaries.select(*block_keys, carry.alias("_carry")), block_keys, "left")
+            .withColumns(folded(block_keys, lambda name: F.col(f"_carry.{name}")))
+            .select(*rows.columns, *folds)
+        )
+
+
+def over_groups(
     rows: DataFrame,
-    keys: Sequence[str],
+    hot: HotKeys,
     order: Order,
-    block: Column | None,
-    descending: bool = False,
-    **folds: Fold,
+    compute: Callable[[DataFrame, OrderedGroups], DataFrame],
 ) -> DataFrame:
-    """Add a column per fold, taken over the rows that precede each row in its group.
+    """Apply ``compute`` to the groups of ``hot.keys``: to small ones whole, to hot ones in blocks.
 
-    Keys must not be null, and the order must have no ties. ``block`` must never fall as the order
-    columns rise. It may be null throughout a group that is small enough to stay whole, or None if
-    all groups are.
+    The cuts between blocks follow the data, so they work however the order values are bunched.
+    Spark picks them anew on each evaluation, which is why the blocks are frozen before use.
     """
-
-    def preceding(partition: Sequence[str], sort: Order) -> WindowSpec:
-        columns = [F.desc(name) for name in sort] if descending else sort
-        window = Window.partitionBy(*partition).orderBy(*columns)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    def folded(window: WindowSpec, carried: Callable[[str], Column]) -> dict[str, Column]:
-        return {
-            name: fold.merge(fold.aggregate(fold.value).over(window), carried(name))
-            for name, fold in folds.items()
-        }
-
-    if block is None:
-        return rows.withColumns(folded(preceding(keys, order), lambda _: F.lit(None)))
-
-    block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    summaries = (
-        blocked.where(F.col("_block").isNotNull())
-        .groupBy(block_keys)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-    )
-    earlier_blocks = preceding(keys, ["_block"])
-    carry = F.struct(
-        *(fold.aggregate(name).over(earlier_blocks).alias(name) for name, fold in folds.items())
-    )
-    return (
-        blocked.join(summaries.select(*block_keys, carry.alias("_carry")), block_keys, "left")
-        .withColumns(folded(preceding(block_keys, order), lambda name: F.col(f"_carry.{name}")))
-        .select(*rows.columns, *folds)
-    )
+    whole = OrderedGroups(hot.keys, order)
+    if not hot:
+        return compute(rows, whole)
+    block_count = _BLOCKS_PER_PARTITION * shuffle_partitions(rows)
+    ranges = rows.where(hot.is_hot()).repartitionByRange(block_count, *hot.keys, *order)
+    blocks = Frozen(ranges.withColumn("_range", F.spark_partition_id())).rows
+    in_blocks = compute(blocks, OrderedGroups(hot.keys, order, F.col("_range"))).drop("_range")
+    return compute(rows.where(~hot.is_hot()), whole).unionByName(in_blocks)
 
 
 def rank_in_groups(rows: DataFrame, hot: HotKeys, order: Order, rank: str) -> DataFrame:
     """Number the rows of every group of ``hot.keys`` from 1, however large the group is."""
+
+    def ranked(part: DataFrame, groups: OrderedGroups) -> DataFrame:
+        counted = groups.preceding(part, _ahead=total(F.lit(1)))
+        return counted.select(*rows.columns, (F.col("_ahead") + 1).alias(rank))
+
     # Splitting reads the rows three times.
-    split, block = split_hot_groups(Frozen(rows).rows if hot else rows, hot, order)
-    counted = fold_preceding(split, hot.keys, order, block, _ahead=total(F.lit(1)))
-    return counted.select(*rows.columns, (F.col("_ahead") + 1).alias(rank))
+    return over_groups(Frozen(rows).rows if hot else rows, hot, order, ranked)
 
 
-def number_rows(rows: DataFrame, order: Order, **metrics: Column) -> Frozen:
-    """Freeze the rows with a ``number`` that counts them from 0 in the given order.
+def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with a ``number`` that counts them from 0 in the given order, and their count.
 
     The sort is spread over tasks, and only each task's row count is fetched to join them up.
     """
     place = {"_task": F.spark_partition_id(), "_row": row_in_task()}
-    frozen = Frozen(rows.orderBy(*order).withColumns(place), **metrics)
-    sizes = dict(frozen.rows.groupBy("_task").count().collect())
-    starts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
+    placed = Frozen(rows.orderBy(*order).withColumns(place), last_task=F.max("_task"))
+    last_task = placed.metrics["last_task"] or 0
+    sizes = dict(placed.rows.groupBy("_task").count().collect()) if last_task else {}
+    starts = accumulate((sizes.get(task, 0) for task in range(last_task)), initial=0)
     number = F.lit(list(starts))[F.col("_task")] + F.col("_row")
-    frozen.rows = frozen.rows.withColumn("number", number).drop(*place)
-    return frozen
+    return placed.rows.withColumn("number", number).drop(*place), placed.count

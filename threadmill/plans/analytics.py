@@ -11,7 +11,7 @@ from threadmill.sources.scratch import new_folder
 def community_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily summary of each community's posts, authors and engagement; returns it."""
     summary = communities.daily_activity(ForumData(spark, data_dir).posts())
-    return save_table(summary, new_folder(spark))
+    return save_table(summary, new_folder(spark)).read()
 
 
 def top_posts_per_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from threadmill.sources.scratch import new_folder
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save daily author sketches; returns each community's daily and 28-day distinct authors."""
     daily = sketches.daily_author_sketches(ForumData(spark, data_dir).posts())
-    return sketches.trailing_authors(save_table(daily, new_folder(spark)))
+    return sketches.trailing_authors(save_table(daily, new_folder(spark)).read())
 
 
 def approx_upvote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.jobs.extract import preview, run_extract
-from threadmill.operators.listings import current_listing, daily_listings
+from threadmill.jobs.extract import DEFAULTS, ExtractSettings, preview, run_extract
+from threadmill.operators.listings import by_hotness, current_listing, daily_listings
 from threadmill.operators.marks import is_new, with_marks
 from threadmill.operators.messages import decode_wire_posts
 from threadmill.operators.posts import distinct_sightings, to_posts
@@ -38,11 +38,19 @@ def preview_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(data.sightings(), data.feeds(), data.marks(), data.posts())
 
 
-def extract_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_and_publish(
+    spark: SparkSession, data_dir: str, settings: ExtractSettings = DEFAULTS
+) -> DataFrame:
     """Run the extract from the saved marks into an empty topic; returns the posts in that topic."""
     box = Sandbox(spark, data_dir)
-    run_extract(box.data.sightings(), box.data.feeds(), box.stores.topic, box.copy_marks())
-    return decode_wire_posts(box.stores.topic.read())
+    topic, marks = box.stores.topic, box.copy_marks()
+    run_extract(box.data.sightings(), box.data.feeds(), topic, marks, settings)
+    return decode_wire_posts(topic.read())
+
+
+def publish_hot_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extract on listings in hot order, where old favourites use up fewer ranks."""
+    return extract_and_publish(spark, data_dir, ExtractSettings(ranking=by_hotness))
 
 
 def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:

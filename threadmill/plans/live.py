@@ -7,6 +7,7 @@ from threadmill.sources.datasets import ForumData
 from threadmill.sources.scratch import new_folder
 from threadmill.streaming.alerts import RepostAlerts
 from threadmill.streaming.extract import ContinuousExtract
+from threadmill.streaming.health import TopicHealth
 from threadmill.streaming.lateness import LateMessages
 from threadmill.streaming.latest import LatestPosts
 from threadmill.streaming.views import AuthorSessions, DeliveryCheck, HostWatch, HourlyActivity
@@ -45,6 +46,11 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_topic(LateMessages, spark, data_dir)
 
 
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, bytes and rejects per partition and hour, to spot stalls and broken producers."""
+    return _follow_topic(TopicHealth, spark, data_dir)
+
+
 def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sighting, the messages that followed it within an hour."""
     data = ForumData(spark, data_dir)

@@ -42,7 +42,7 @@ def erase_deleted_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versioned history of each post's score and comment count; returns it."""
     box = Sandbox(spark, data_dir)
-    return save_table(score_history(box.data.sightings()), f"{box.folder}/score_history")
+    return save_table(score_history(box.data.sightings()), f"{box.folder}/score_history").read()
 
 
 def export_posts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def export_posts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed an empty topic from the table; returns its messages, parsed, with their number of keys."""
+    """Seed an empty topic from the table; returns its parsed messages and their number of keys."""
     box = Sandbox(spark, data_dir)
     exports.republish(box.data.posts(), box.stores.topic)
     key_count = F.size(F.json_object_keys(message_text())).alias("key_count")
@@ -62,7 +62,7 @@ def republish_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a topic with one message per post; returns the position and size of each kept one."""
     box = Sandbox(spark, data_dir)
-    kept = exports.compact(box.data.messages(), box.stores.topic).rows
+    kept = exports.compact_topic(box.data.messages(), box.stores.topic).rows
     value_bytes = F.octet_length("msg_value").alias("value_bytes")
     return kept.select(
         "id", "msg_partition", "msg_offset", "msg_timestamp", value_bytes, "copies_dropped"

@@ -61,6 +61,12 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.missed_days(data.sightings(), data.feeds())
 
 
+def unfollowed_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sighted communities without a feed, with any feed that differs only in case."""
+    data = ForumData(spark, data_dir)
+    return polling.unfollowed(data.sightings(), data.feeds())
+
+
 def late_posts_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that daily runs lose because they are first listed at or below the mark."""
     data = ForumData(spark, data_dir)

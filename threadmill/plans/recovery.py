@@ -1,4 +1,4 @@
-"""Recovery drills: stop a job at its worst moment, run it again, and show what is stored."""
+"""Getting back what damage has cost, and drills that stop a job at its worst moment."""
 
 import logging
 from collections.abc import Iterator
@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.jobs.extract import run_extract
-from threadmill.operators.marks import with_marks
+from threadmill.jobs.load import recover_quarantined
+from threadmill.jobs.marks import drop_future_marks
+from threadmill.operators.joins import broadcast_bytes, prefilter
+from threadmill.operators.listings import current_listing
+from threadmill.operators.marks import is_new, with_marks
 from threadmill.operators.messages import decode_wire_posts
 from threadmill.plans.sandbox import Sandbox
 from threadmill.sources.marks import MarkLog
+from threadmill.sources.scratch import Frozen
 from threadmill.streaming.load import load_topic
 
 log = logging.getLogger(__name__)
@@ -87,7 +92,10 @@ def resume_load_after_stop(
 
 
 def retry_publish_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an extract between publishing and saving marks, retry it and load; returns each post's fate."""
+    """Stop an extract between publishing and saving marks, retry it, and load the topic.
+
+    Returns each post's copies in the topic, its rows in the table, and its community's final mark.
+    """
     box = Sandbox(spark, data_dir)
     sightings, feeds, topic = box.data.sightings(), box.data.feeds(), box.stores.topic
     table, marks = box.copy_posts(), box.copy_marks()
@@ -98,13 +106,44 @@ def retry_publish_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     run_extract(sightings, feeds, topic, marks)
     box.load(topic)
 
-    sent = decode_wire_posts(topic.read()).groupBy("id", "subreddit").agg(F.count("*").alias("copies"))
-    stored = table.read().groupBy("id").count()
+    copies = decode_wire_posts(topic.read()).groupBy("id", "subreddit")
+    sent = Frozen(copies.agg(F.count("*").alias("copies")), id_bytes=broadcast_bytes("id"))
+    stored = prefilter(table.read(), sent.rows.select("id"), sent.metrics["id_bytes"])
+    stored = stored.groupBy("id").count()
     added = table.appended_since(before).select("id", F.lit(True).alias("added"))
     return (
-        with_marks(sent, marks.read(), "final_mark")
+        with_marks(sent.rows, marks.read(), "final_mark")
         .join(stored.withColumnRenamed("count", "stored_rows"), "id", "left")
         .join(added, "id", "left")
         .select("id", "subreddit", "copies", "stored_rows", "added", "final_mark")
         .fillna({"stored_rows": 0, "added": False})
     )
+
+
+def recover_quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic, then mend the rejects that only lack a text; returns the posts so gained."""
+    box = Sandbox(spark, data_dir)
+    table = box.copy_posts()
+    box.load(box.data.topic())
+    loaded = table.read()
+    recover_quarantined(box.data.sightings(), table, box.stores.quarantine)
+    return table.appended_since(loaded)
+
+
+def unblock_future_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the marks without impossible ones; returns the communities that these blocked.
+
+    ``released`` counts the listed posts that only the blocking mark kept from being published.
+    """
+    box = Sandbox(spark, data_dir)
+    saved, marks = box.data.marks(), box.stores.marks
+    drop_future_marks(saved, marks)
+    before = saved.groupBy("subreddit").agg(F.max("last_processed").alias("blocking_mark"))
+    released = is_new() & (F.col("created_utc") <= F.col("blocking_mark"))
+    return (
+        with_marks(before, marks.read())
+        .where(F.col("mark") < F.col("blocking_mark"))
+        .join(current_listing(box.data.sightings(), box.data.feeds()), "subreddit", "left")
+        .groupBy("subreddit", "blocking_mark", "mark")
+        .agg(F.count_if(released).alias("released"))
+    )

@@ -1,18 +1,9 @@
-WITH scored AS (
-    SELECT
-        *,
-        coalesce(upvotes, 0)::DOUBLE AS votes,
-        round_even(1e7 * (
-            sign(votes) * log10(greatest(abs(votes), 1)) + (created_seconds - 1134028003) / 45000
-        ), 0) / 1e7 AS hot_score
-    FROM latest_posts JOIN feeds USING (subreddit)
-)
 SELECT
     subreddit,
-    row_number() OVER (PARTITION BY subreddit ORDER BY hot_score DESC NULLS LAST, id) AS hot_rank,
+    hot_rank,
     id,
     upvotes AS score,
     created_seconds AS created_utc,
     hot_score,
-    hot_rank <= coalesce(fetch_limit, 10) AS within_limit
-FROM scored
+    hot_rank <= fetch_limit AS within_limit
+FROM hot_ranks

@@ -47,19 +47,15 @@ def weekly_digest(posts: DataFrame, size: int = 10) -> DataFrame:
 
 
 def hour_profile(posts: DataFrame) -> DataFrame:
-    """Posts and exact median upvotes per community and UTC hour, with totals over either and both."""
+    """Posts and exact median upvotes per community and UTC hour, with totals over each."""
+    levels = (["subreddit", "utc_hour"], ["subreddit"], ["utc_hour"], [])
     grains = F.lit(["community_hour", "community", "hour", "all"])
     keys = ["grain", "subreddit", "utc_hour"]
     histogram = Frozen(
         placed(posts)
         .groupBy("subreddit", utc_hour("created_utc").alias("utc_hour"), "upvotes")
         .count()
-        .groupingSets(
-            [[*by, "upvotes"] for by in (["subreddit", "utc_hour"], ["subreddit"], ["utc_hour"], [])],
-            "upvotes",
-            "subreddit",
-            "utc_hour",
-        )
+        .groupingSets([[*level, "upvotes"] for level in levels], "upvotes", "subreddit", "utc_hour")
         .agg(grains[F.grouping_id()].alias("grain"), F.sum("count").alias("weight"))
         .fillna({"subreddit": ALL_COMMUNITIES, "utc_hour": ALL_HOURS})
         .withColumnRenamed("upvotes", "value")
@@ -88,7 +84,7 @@ def author_overlap(posts: DataFrame, neighbours: int = 10) -> DataFrame:
 
 
 def citations(posts: DataFrame) -> DataFrame:
-    """How often, as ``weight``, posts in a ``source`` community cite posts in another ``target``."""
+    """How often, as ``weight``, posts of a ``source`` community cite those of a ``target``."""
 
     def per_link(link: str, community: str) -> DataFrame:
         return (

@@ -14,7 +14,7 @@ from threadmill.operators.joins import (
     prefilter,
 )
 from threadmill.operators.posts import latest_sightings
-from threadmill.operators.sequences import fold_preceding, greatest, least, split_hot_groups, total
+from threadmill.operators.sequences import OrderedGroups, greatest, least, over_groups, total
 from threadmill.sources.scratch import Frozen
 
 
@@ -45,19 +45,17 @@ def host_stats(posts: DataFrame) -> DataFrame:
 
 
 def reposts(posts: DataFrame) -> DataFrame:
-    """The posts that cite a link posted before, with the original and the time since its last use."""
+    """Posts that cite a link posted before, with the original and the time since its last use."""
     link, order = F.col("source_url"), ["created_utc", "id"]
     citing = posts.where(F.isnotnull("created_utc") & (link != "") & ~link.eqNullSafe(F.col("url")))
     citing = citing.select("source_url", *order)
-    citing, block = split_hot_groups(citing, HotKeys.find(citing, ["source_url"]), order)
-    sequenced = fold_preceding(
-        citing,
-        ["source_url"],
-        order,
-        block,
-        repost_no=total(F.lit(1)),
-        original=least(F.struct(*order)),
-        previous=greatest(F.struct(*order)),
+    return over_groups(citing, HotKeys.find(citing, ["source_url"]), order, _later_uses)
+
+
+def _later_uses(citing: DataFrame, by_link: OrderedGroups) -> DataFrame:
+    post = F.struct(*by_link.order)
+    sequenced = by_link.preceding(
+        citing, repost_no=total(F.lit(1)), original=least(post), previous=greatest(post)
     )
     since_previous = whole_seconds_between("previous.created_utc", "created_utc")
     return sequenced.where(F.col("repost_no") > 0).select(

@@ -28,7 +28,7 @@ def late_posts(sightings: DataFrame, feeds: DataFrame) -> DataFrame:
 def lookback_costs(
     sightings: DataFrame, feeds: DataFrame, lookbacks: Sequence[int] = LOOKBACKS
 ) -> DataFrame:
-    """Per community and lookback, the messages that daily runs send and the posts that they lose."""
+    """Per community and lookback, the messages that daily runs send and the posts they lose."""
     sent = (
         F.struct(
             F.lit(seconds).alias("lookback_seconds"), F.count_if(is_new(seconds)).alias("sent")
@@ -78,7 +78,7 @@ def limit_coverage(sightings: DataFrame, limits: Sequence[int] = CANDIDATE_LIMIT
 
 
 def turnover(sightings: DataFrame, feeds: DataFrame) -> DataFrame:
-    """How many posts entered, stayed in and left each listing since the community's previous one."""
+    """How many posts entered, stayed in and left each listing since the feed's previous one."""
     days = Window.partitionBy("subreddit").orderBy(F.unix_date("run_date"))
     earlier_days = days.rangeBetween(Window.unboundedPreceding, -1)
     same_post = Window.partitionBy("subreddit", "id").orderBy("run_date")
@@ -139,6 +139,7 @@ def mark_status(marks: DataFrame, feeds: DataFrame, sightings: DataFrame) -> Dat
 
     A mark that is ``ahead`` of every sighting silently blocks the community.
     """
+    # A community has one saved mark per run, however many posts it has.
     earlier_saves = (
         Window.partitionBy("subreddit")
         .orderBy(F.unix_micros("saved_at"))
@@ -165,3 +166,19 @@ def mark_status(marks: DataFrame, feeds: DataFrame, sightings: DataFrame) -> Dat
         .select("subreddit", "followed", mark, "regressions", newest_seen, status.alias("status"))
         .fillna({"followed": False, "regressions": 0})
     )
+
+
+def unfollowed(sightings: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The sighted communities that no feed follows, and so whose posts are never published.
+
+    Feeds match exactly. ``similar_feed`` names one that differs only in case, a likely mistake.
+    """
+    folded = F.lower("subreddit")
+    spellings = feeds.groupBy(folded.alias("folded")).agg(F.min("subreddit").alias("similar_feed"))
+    return (
+        sightings.groupBy("subreddit")
+        .agg(F.count_distinct("id").alias("posts"), F.max("fetched_at").alias("last_seen"))
+        .join(feeds, "subreddit", "left_anti")
+        .join(spellings, folded == F.col("folded"), "left")
+        .drop("folded")
+    )

@@ -7,32 +7,31 @@ from threadmill.functions.times import HOUR, MICROS_PER_SECOND
 from threadmill.operators.joins import HotKeys, lookup, measure
 from threadmill.operators.listings import RANKED_COLUMNS, by_hotness, feed_limits
 from threadmill.operators.posts import SIGHTING_KEY, latest_sightings
-from threadmill.operators.sequences import (
-    fold_preceding,
-    least,
-    rank_in_groups,
-    split_hot_groups,
-    total,
-)
+from threadmill.operators.sequences import OrderedGroups, least, over_groups, rank_in_groups, total
 
 AGE_STEP_HOURS = 6
 OLDEST_AGE_HOURS = 168
 
+_COUNTS = ("score", "num_comments")
+
 
 def score_history(sightings: DataFrame) -> DataFrame:
-    """One row per stretch of sightings in which a post's score and comment count stood still."""
-    counts = ["score", "num_comments"]
-    hot = HotKeys.find(sightings, ["id"])
-    seen = sightings.select(*SIGHTING_KEY, *counts).distinct()
-    seen, block = split_hot_groups(seen, hot, ["fetched_at"])
-    by_post = {"keys": ["id"], "order": ["fetched_at"], "block": block}
+    """One row per stretch of sightings in which a post's score and comment count stood still.
+
+    A version is valid from its first sighting until the next version's, so any past moment finds
+    exactly one row. The current version has no ``valid_to``.
+    """
+    seen = sightings.select(*SIGHTING_KEY, *_COUNTS).distinct()
+    return over_groups(seen, HotKeys.find(sightings, ["id"]), ["fetched_at"], _versions)
+
 
-    sighting = F.struct("fetched_at", F.struct(*counts).alias("counts"))
-    seen = fold_preceding(seen, **by_post, descending=True, next=least(sighting))
-    changes_next = ~F.struct(*counts).eqNullSafe(F.col("next.counts"))
+def _versions(seen: DataFrame, by_post: OrderedGroups) -> DataFrame:
+    counts = F.struct(*_COUNTS)
+    seen = by_post.following(seen, next=least(F.struct("fetched_at", counts.alias("counts"))))
+    changes_next = ~counts.eqNullSafe(F.col("next.counts"))
     seen = seen.withColumn("valid_to", F.when(changes_next, F.col("next.fetched_at"))).drop("next")
-    seen = fold_preceding(seen, **by_post, ended=total(F.isnotnull("valid_to").cast("int")))
-    return seen.groupBy("id", (F.col("ended") + 1).cast("int").alias("version"), *counts).agg(
+    seen = by_post.preceding(seen, ended=total(F.isnotnull("valid_to").cast("int")))
+    return seen.groupBy("id", (F.col("ended") + 1).cast("int").alias("version"), *_COUNTS).agg(
         F.min("fetched_at").alias("valid_from"),
         F.max("valid_to").alias("valid_to"),
         F.count("*").alias("sightings"),

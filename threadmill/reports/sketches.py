@@ -1,4 +1,4 @@
-"""Estimates from small summaries that merge, for questions too costly to answer exactly each day."""
+"""Estimates from small summaries that merge, for questions too costly to answer exactly."""
 
 from datetime import date
 from math import ceil

@@ -10,15 +10,15 @@ from threadmill.functions.times import DAY, MICROS_PER_SECOND, micros_between, u
 from threadmill.operators.messages import (
     ARRIVAL,
     first_messages,
+    in_offset_order,
     message_text,
-    offset_block,
     parse_messages,
     valid_messages,
 )
 from threadmill.operators.posts import SIGHTING_KEY
 from threadmill.operators.quantiles import nearest_rank, values_at
 from threadmill.operators.rules import is_accepted
-from threadmill.operators.sequences import fold_preceding, greatest
+from threadmill.operators.sequences import greatest
 from threadmill.schemas import POST_COLUMNS
 from threadmill.sources.scratch import Frozen
 
@@ -97,13 +97,8 @@ def reconcile(sightings: DataFrame, messages: DataFrame, posts: DataFrame) -> Da
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two retained messages of a partition."""
-    neighbours = fold_preceding(
-        messages.select(*ARRIVAL),
-        keys=["msg_partition"],
-        order=["msg_offset"],
-        block=offset_block(),
-        previous=greatest(F.struct("msg_offset", "msg_timestamp")),
-    )
+    previous = greatest(F.struct("msg_offset", "msg_timestamp"))
+    neighbours = in_offset_order().preceding(messages.select(*ARRIVAL), previous=previous)
     lower, higher = F.col("previous.msg_offset"), F.col("msg_offset")
     return neighbours.where(higher - lower > 1).select(
         "msg_partition",

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,17 +27,23 @@ MAX_ID_BYTES = 2_000
 
 _WRITE_ATTEMPTS = 3
 
+# A large insert may lock the whole table; the other connections then wait instead of failing.
+_TRIAL_DERBY_SETTINGS = {"derby.locks.waitTimeout": "-1", "derby.storage.pageCacheSize": "4000"}
+
 
 @dataclass(frozen=True)
 class Dialect:
-    """How one kind of database holds the posts without altering a value."""
+    """How one kind of database holds the posts without altering a value.
+
+    ``cuts_query`` lists, in the database's own order, ids that cut ``{table}`` into ``{parts}``.
+    """
 
     jdbc_class: str
     column_types: Mapping[str, str]
     id_type: str
     primary_key: str
     table_exists_state: str
-    numbered_ids: str
+    cuts_query: str
     stores_nul: bool
     write_time: Callable[[str], Column] = F.col
     read_time: Callable[[str], Column] = F.col
@@ -62,7 +69,12 @@ DIALECTS = {
         id_type="TEXT",
         primary_key='PRIMARY KEY ("id")',
         table_exists_state="42P07",
-        numbered_ids='SELECT "id", ROW_NUMBER() OVER (ORDER BY "id") AS n FROM {table}',
+        cuts_query="""
+            SELECT MIN("id") FROM (
+                SELECT "id", NTILE({parts}) OVER (ORDER BY "id") AS part
+                FROM {table} TABLESAMPLE SYSTEM (1)
+            ) probe WHERE part > 1 GROUP BY part ORDER BY 1
+        """,
         stores_nul=False,
     ),
     # Derby ignores trailing blanks when it compares, so the key includes the id's length. Its
@@ -74,9 +86,11 @@ DIALECTS = {
         id_type=f"VARCHAR({MAX_ID_BYTES})",
         primary_key='id_length GENERATED ALWAYS AS (LENGTH("id")), PRIMARY KEY ("id", id_length)',
         table_exists_state="X0Y32",
-        numbered_ids=(
-            'SELECT "id", ROW_NUMBER() OVER () AS n FROM (SELECT "id" FROM {table} ORDER BY "id") s'
-        ),
+        cuts_query="""
+            SELECT "id" FROM (
+                SELECT "id", ROW_NUMBER() OVER () AS n FROM (SELECT "id" FROM {table} ORDER BY 1) s
+            ) numbered WHERE MOD(n, (SELECT COUNT(*) / {parts} + 1 FROM {table})) = 0 ORDER BY 1
+        """,
         stores_nul=True,
         write_time=F.unix_micros,
         read_time=F.timestamp_micros,
@@ -113,6 +127,9 @@ class JdbcPostsTable:
                 if error.java_exception.getSQLState() != self.dialect.table_exists_state:
                     raise
 
+    def require(self) -> None:
+        self._values(f'SELECT "id" FROM {self._table} WHERE 1 = 0')
+
     def read(self) -> DataFrame:
         """Read in parallel, one range of the primary key per connection."""
         # Filters stay in Spark, because a database may compare text less exactly.
@@ -158,11 +175,9 @@ class JdbcPostsTable:
         ranges.write.jdbc(self.url, self._table, "append", self._options(batchsize="5000"))
 
     def _key_ranges(self) -> list[str]:
-        """Conditions that split the table evenly, in the database's own order of ids."""
-        (stored,) = self._values(f"SELECT COUNT(*) FROM {self._table}")
-        step = int(stored) // self.connections + 1
-        numbered = self.dialect.numbered_ids.format(table=self._table)
-        cuts = self._values(f'SELECT "id" FROM ({numbered}) t WHERE MOD(n, {step}) = 0 ORDER BY 1')
+        """Conditions that split the table about evenly, and together cover every id once."""
+        query = self.dialect.cuts_query.format(table=self._table, parts=self.connections)
+        cuts = self._values(query)
         below = ["1 = 0", *(f'"id" < {_literal(cut)}' for cut in cuts), "1 = 1"]
         return [f"NOT ({start}) AND {end}" for start, end in pairwise(below)]
 
@@ -211,13 +226,13 @@ def trial_table(spark: SparkSession) -> JdbcPostsTable:
     url = spark.conf.get(TRIAL_URL_SETTING, None)
     if url:
         return JdbcPostsTable(spark, url, f"posts_trial_{uuid.uuid4().hex[:12]}", credentials())
-    if not scratch.runs_in_one_process(spark):
+    folder = urlsplit(scratch.new_folder(spark))
+    if not scratch.runs_in_one_process(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"Set {TRIAL_URL_SETTING} to a database that all executors can reach")
-    folder = scratch.new_folder(spark).removeprefix("file:")
-    system = spark._jvm.java.lang.System
-    if system.getProperty("derby.stream.error.file") is None:
-        system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return JdbcPostsTable(spark, f"jdbc:derby:{folder}/database;create=true")
+    settings = {**_TRIAL_DERBY_SETTINGS, "derby.stream.error.file": f"{folder.path}/derby.log"}
+    for key, value in settings.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(key, value)
+    return JdbcPostsTable(spark, f"jdbc:derby:{folder.path}/database;create=true")
 
 
 def _quoted(name: str) -> str:

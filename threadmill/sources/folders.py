@@ -127,8 +127,8 @@ class BatchLog(_NumberedFolders):
         return files.read_parquet(self.spark, self.schema, folder)
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the derived table at the path with these rows, and read it back."""
+def save_table(rows: DataFrame, path: str) -> VersionedFolder:
+    """Replace the derived table at the path with these rows."""
     table = VersionedFolder(rows.sparkSession, path, rows.schema)
     table.replace(rows)
-    return table.read()
+    return table

@@ -16,6 +16,9 @@ class PostsTable(Protocol):
     def create(self) -> None:
         """Create the table if it is absent, and leave an existing one alone."""
 
+    def require(self) -> None:
+        """Fail unless the table exists, without reading its rows."""
+
     def read(self) -> DataFrame:
         """The stored posts. A missing or unreadable table is an error, never an empty result."""
 
@@ -42,6 +45,9 @@ class ParquetPostsTable(VersionedFolder):
             raise FileExistsError(f"{self.path} holds other data; import that into a new table")
         self.replace(empty_table(self.spark, POSTS))
 
+    def require(self) -> None:
+        self.location()
+
     def stored_schema(self) -> StructType:
         """The columns and rules that the table's own files declare."""
         return self.spark.read.parquet(self.location()).schema

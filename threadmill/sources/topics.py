@@ -39,7 +39,7 @@ class Topic(Protocol):
         """All retained messages in their envelopes."""
 
     def read_stream(self) -> DataFrame:
-        """The messages in their envelopes, from the earliest one that saved progress has not seen."""
+        """The messages in their envelopes, from the first that saved progress has not seen."""
 
 
 @dataclass(frozen=True)

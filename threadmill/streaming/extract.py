@@ -9,6 +9,7 @@ from threadmill.operators.marks import is_new, with_marks, with_poll_marks
 from threadmill.schemas import DOUBLE, STRING, TIMESTAMP, schema_of
 from threadmill.sources.folders import BatchLog
 from threadmill.sources.marks import MarkLog
+from threadmill.sources.scratch import Frozen
 from threadmill.sources.topics import Topic
 from threadmill.streaming.runner import drain
 
@@ -49,14 +50,12 @@ class ContinuousExtract:
     def _publish(self, polls: DataFrame, batch_id: int, feeds: DataFrame) -> None:
         saved_marks = self._marks.read()
         above_mark = is_new(self._settings.lookback_seconds)
-
-        def choose() -> DataFrame:
-            listings = poll_listings(polls, feeds, self._settings.ranking)
-            return with_poll_marks(listings, saved_marks).where(above_mark)
-
-        is_redone = batch_id in self._entries
-        entries = self._entries.record(batch_id, choose)
-        if is_redone:
-            entries = with_marks(entries.drop("mark"), saved_marks).where(above_mark)
+        if batch_id in self._entries:
+            chosen = self._entries.read([batch_id]).drop("mark")
+            entries = with_marks(chosen, saved_marks).where(above_mark)
+        else:
+            with Frozen(poll_listings(polls, feeds, self._settings.ranking)) as listings:
+                marked = with_poll_marks(listings.rows, saved_marks)
+                entries = self._entries.record(batch_id, lambda: marked.where(above_mark))
         polled_at = F.col("fetched_at")
         publish_entries(entries, polls, self._topic, self._marks, self._settings, polled_at)

@@ -9,8 +9,8 @@ from threadmill.functions.times import (
     micros_between,
     whole_seconds_between,
 )
-from threadmill.operators.messages import offset_block
-from threadmill.operators.sequences import fold_preceding, greatest
+from threadmill.operators.messages import in_offset_order
+from threadmill.operators.sequences import greatest
 from threadmill.schemas import INT, LONG, TIMESTAMP, schema_of
 from threadmill.sources.folders import BatchLog
 from threadmill.streaming.runner import drain
@@ -49,12 +49,6 @@ class LateMessages:
 
     def _find_late(self, positions: DataFrame) -> DataFrame:
         times = ("msg_timestamp", "newest_before")
-        compared = fold_preceding(
-            positions,
-            keys=["msg_partition"],
-            order=["msg_offset"],
-            block=offset_block(),
-            newest_before=greatest("msg_timestamp"),
-        )
+        compared = in_offset_order().preceding(positions, newest_before=greatest("msg_timestamp"))
         late = compared.where(micros_between(*times) > self._tolerance_micros)
         return late.withColumn("seconds_late", whole_seconds_between(*times))

@@ -16,7 +16,7 @@ _ROWS = StructType([*POSTS, *(ENVELOPE[name] for name in ARRIVAL)])
 
 
 class LatestPosts:
-    """Micro-batches only log their changes; ``merge`` folds all waiting ones into the table at once.
+    """Micro-batches only log their changes; ``merge`` folds all waiting ones into the table.
 
     Version n of the table holds the batches before batch n, so a merge is never done twice.
     """

@@ -33,6 +33,6 @@ def load_topic(
             on_batch(reports[-1])
 
     # A missing table fails the run even if no message is waiting.
-    table.read()
+    table.require()
     drain(topic.read_stream(), progress, load_batch)
     return sum(reports, LoadReport())

@@ -26,7 +26,7 @@ from threadmill.functions.times import (
 from threadmill.operators.groups import first_per_key
 from threadmill.operators.joins import HotKeys, broadcast_bytes, lookup, prefilter
 from threadmill.operators.messages import ARRIVAL, valid_messages
-from threadmill.operators.sequences import fold_preceding, least, split_hot_groups, total
+from threadmill.operators.sequences import OrderedGroups, least, over_groups, total
 from threadmill.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
 from threadmill.sources.folders import BatchLog
 from threadmill.streaming.runner import drain
@@ -53,11 +53,11 @@ class LiveView(ABC):
 
     @abstractmethod
     def _condense(self, batch: DataFrame) -> DataFrame:
-        """The facts in a micro-batch. An aggregation, so that copies collapse before the shuffle."""
+        """The facts in a micro-batch. An aggregation, so copies collapse before the shuffle."""
 
     @abstractmethod
     def _conclude(self, facts: DataFrame) -> DataFrame:
-        """A batch's results, from its own facts, marked ``is_new``, and at least those they affect."""
+        """A batch's results, from its facts, marked ``is_new``, and at least those they affect."""
 
     def _follow(self, stream: DataFrame) -> None:
         drain(stream, self._progress, self._process)
@@ -145,7 +145,8 @@ class HostWatch(LiveView):
     def run(self, messages: DataFrame) -> None:
         slot = F.unix_micros(period_start("msg_timestamp", self._SLIDE))
         cited = valid_messages(messages, ["source_url"])
-        self._follow(cited.select("id", link_host("source_url").alias("host"), slot.alias("micros")))
+        host = link_host("source_url")
+        self._follow(cited.select("id", host.alias("host"), slot.alias("micros")))
 
     def read(self, min_posts: int = 3) -> DataFrame:
         return (
@@ -266,23 +267,19 @@ class DeliveryCheck(LiveView):
         readings = F.when(F.isnull("subreddit"), F.array(micros)).otherwise(
             F.array(micros, micros + reach + 1)
         )
+        timeline = facts.drop("is_new").withColumn("instant", F.explode(readings))
         # At the same instant, readings sort before messages.
         order = ["instant", "messages"]
-        timeline = facts.drop("is_new").withColumn("instant", F.explode(readings))
-        timeline, block = split_hot_groups(timeline, HotKeys.find(facts, ["id"]), order)
-        timeline = fold_preceding(
-            timeline,
-            ["id"],
-            order,
-            block,
-            descending=True,
-            to_come=total("messages"),
-            next_sent=least(F.when(F.isnull("subreddit"), micros)),
-        )
+        return over_groups(timeline, HotKeys.find(facts, ["id"]), order, self._read_off)
+
+    @staticmethod
+    def _read_off(timeline: DataFrame, by_post: OrderedGroups) -> DataFrame:
+        sent = F.when(F.isnull("subreddit"), F.col("micros"))
         matched = F.max("to_come") - F.min("to_come")
         return (
-            timeline.where(F.isnotnull("subreddit"))
-            .groupBy("id", F.timestamp_micros(micros).alias("fetched_at"), "subreddit")
+            by_post.following(timeline, to_come=total("messages"), next_sent=least(sent))
+            .where(F.isnotnull("subreddit"))
+            .groupBy("id", F.timestamp_micros("micros").alias("fetched_at"), "subreddit")
             .agg(
                 matched.alias("messages"),
                 F.when(matched > 0, F.timestamp_micros(F.min("next_sent"))).alias("first_sent"),
