@@ -7,7 +7,7 @@ import json
 from datetime import UTC, datetime, timedelta
 from random import Random
 
-from tests.builders import at, message
+from tests.builders import at, message, sighting
 
 FORUM = "https://www.forum.example"
 IDS = [f"p{number}" for number in range(70)] + ["", " p1", "p1 ", "P1", "12", "é", "～", "😀"]
@@ -41,6 +41,7 @@ BODIES = [
 MINUTES = [0, 0, 10, 10.0000001, 30, 60, 60.0000001, 90, 360, 1439.9999999]
 DAYS = [0, 1, 2, 5, 8, 9, 15, 16, 17]
 DISTANT = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(1600, 1, 1, tzinfo=UTC)]
+TEXTLESS = [{"id": "titled"}, {"id": "titled", "title": "t"}, {"id": "sighted"}, {"id": "unknown"}]
 TRUNCATED = b'{"id": "p1", "text":'
 DAMAGED = [None, b"", b" ", b"null", b"[]", b"7", b'"a"', b"{}", b"\x00\xff", TRUNCATED]
 
@@ -48,8 +49,11 @@ DAMAGED = [None, b"", b" ", b"null", b"[]", b"7", b'"a"', b"{}", b"\x00\xff", TR
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     return {
-        "submissions": draw.sightings(),
-        "topic_messages": draw.messages(),
+        "submissions": [*draw.sightings(), sighting("sighted")],
+        "topic_messages": [
+            *draw.messages(),
+            *(message(offset, value, msg_partition=9) for offset, value in enumerate(TEXTLESS)),
+        ],
         "posts": draw.posts(),
         "dump_lines": draw.dump_lines(),
         "staged_posts": draw.staged_posts(),

@@ -1,12 +1,13 @@
 """Small rows and tables for tests. All names, links and texts in them are made up."""
 
 import json
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,7 +41,7 @@ def post(post_id: str, **columns) -> dict:
 
 def message(offset: int, value: dict | str | bytes | None, **envelope) -> dict:
     if isinstance(value, dict):
-        value = json.dumps(value)
+        value = json.dumps(value, default=datetime.timestamp)
     usual = {"msg_partition": 0, "topic": "t", "msg_timestamp": START, "timestamp_type": 0}
     payload = value.encode() if isinstance(value, str) else value
     return {"msg_offset": offset, "msg_value": payload, **usual, **envelope}
@@ -85,3 +86,10 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 
 def values(result: DataFrame, column: str) -> list:
     return [value for (value,) in tuples(result, column)]
+
+
+def evaluate(spark: SparkSession, expression: Column, data_type: str, inputs: Iterable) -> list:
+    """The expression's result for each input, which it sees as the column ``x``."""
+    rows = frame(spark, f"number int, x {data_type}", list(enumerate(inputs)))
+    results = rows.select("number", expression.alias("result")).toArrow()
+    return results.sort_by("number")["result"].to_pylist()

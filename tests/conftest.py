@@ -6,26 +6,37 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
-from threadmill.operators import joins
+from tests.conditions import large_data_paths
 from threadmill.sources.stores import Stores
 
 # A zone with daylight saving time, so that nothing passes by assuming UTC.
 AWKWARD_ZONE = "America/St_Johns"
 
+# Tests are many small jobs, so their time goes into compiling rather than into running.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Duser.timezone={AWKWARD_ZONE}",
+    "spark.sql.session.timeZone": AWKWARD_ZONE,
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("threadmill-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Duser.timezone={AWKWARD_ZONE}")
-        .config("spark.sql.session.timeZone", AWKWARD_ZONE)
-        .config("spark.sql.shuffle.partitions", "8")
+        .config(map=SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -39,14 +50,16 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small data down the paths meant for large data: nothing is broadcast, keys are hot."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test once on the paths meant for small data, and once on those for large data."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.fixture(scope="session")

@@ -1,39 +1,69 @@
 """Every named query against its plain SQL: on sample data, on awkward rows and on no rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import write_dataset
 from tests.comparing import assert_same_result, run_sql
+from tests.conditions import large_data_paths
 from threadmill.plans.catalog import equivalent_sql, named_queries
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("empty"))
-
-
 def check(spark, name: str, data_dir: str) -> int:
+    """Compare the query with its SQL, if it has any, and return its number of rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name not in WITH_SQL:
+        return result.toArrow().num_rows
     expected = run_sql(data_dir, equivalent_sql(name))
-    assert_same_result(QUERIES[name](spark, data_dir), expected)
+    assert_same_result(result, expected)
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, data_root, name):
-    assert check(spark, name, str(data_root / "sf0.01")) > 0
+def check_side_by_side(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the selected checks of a class together, since one small query leaves cores idle."""
+    selected = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, data_root):
+        yield from check_side_by_side(request, spark, str(data_root / "sf0.01"))
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, checks, name):
+        assert checks[name].result() > 0
+
+
+class TestOnAwkwardRowsAsIfLarge:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_dir):
+        with large_data_paths(spark):
+            yield from check_side_by_side(request, spark, awkward_dir)
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, checks, name):
+        assert checks[name].result() > 0
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert check(spark, name, awkward_dir) > 0
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, tmp_path_factory):
+        empty_dir = write_dataset(tmp_path_factory.mktemp("empty"))
+        yield from check_side_by_side(request, spark, empty_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_has_rows_only_for_columns(self, checks, name):
+        per_column = name in ("create_posts_table", "posts_column_profile")
+        assert checks[name].result() == (10 if per_column else 0)

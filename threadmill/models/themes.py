@@ -24,6 +24,9 @@ _MOST_SLOTS = 2**17
 # Counted as further uses of every known word in every theme, so that no word rules a theme out.
 _UNSEEN_USES = 0.1
 
+# Early passes trust the model only this far, lest a chance start lock two themes together.
+_FIRST_CONFIDENCE = 0.4
+
 _MIXING_STEPS = 4
 _NAMING_WORDS = 8
 
@@ -41,13 +44,12 @@ class ThemeModel:
         with Frozen(words.withColumn("hashes", F.transform("words", _hash))) as headlines:
             slots = min(2 ** (headlines.count.bit_length() + 4), _MOST_SLOTS)
             weights = np.random.default_rng(seed).exponential(size=(themes, slots))
-            sizes = np.ones(themes)
-            for _ in range(passes):
-                uses = _expected_uses(headlines.rows, weights, sizes)
+            for confidence in np.linspace(_FIRST_CONFIDENCE, 1, passes):
+                uses = _expected_uses(headlines.rows, confidence * np.log(weights))
                 smoothed = uses + _UNSEEN_USES * uses.any(axis=0)
-                sizes = smoothed.sum(axis=1) + 1
+                sizes = smoothed.sum(axis=1, keepdims=True) + 1
                 # A word that was never seen weighs the same in all themes.
-                weights = np.where(smoothed > 0, smoothed / sizes[:, None], 1 / slots)
+                weights = np.where(smoothed > 0, smoothed / sizes, 1 / slots)
             return cls(weights.astype(np.float32), _names(headlines.rows, weights, uses))
 
     def assign(self, posts: DataFrame) -> DataFrame:
@@ -71,11 +73,11 @@ def _hash(word: Column) -> Column:
     return F.pmod(F.hash(word), _MOST_SLOTS)
 
 
-def _expected_uses(headlines: DataFrame, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _expected_uses(headlines: DataFrame, log_weights: np.ndarray) -> np.ndarray:
     """How often each theme uses each word, if headlines are shared out by the given model."""
-    themes, slots = weights.shape
+    themes, slots = log_weights.shape
     columns = [f"theme{number}" for number in range(themes)]
-    log_weights, log_sizes = np.log(weights).astype(np.float32), np.log(sizes)
+    log_weights = log_weights.astype(np.float32)
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros((themes, slots))
@@ -83,7 +85,6 @@ def _expected_uses(headlines: DataFrame, weights: np.ndarray, sizes: np.ndarray)
             word = batch["hashes"].flatten().to_numpy().astype(np.intp) % slots
             post = batch["hashes"].value_parent_indices().to_numpy()
             fit = np.array([np.bincount(post, row[word], len(batch)) for row in log_weights])
-            fit = fit + log_sizes[:, None]
             odds = np.exp(fit - fit.max(axis=0))
             for theme, chance in enumerate(odds / odds.sum(axis=0)):
                 uses[theme] += np.bincount(word, chance[post], slots)
