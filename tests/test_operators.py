@@ -126,17 +126,16 @@ def test_rows_are_numbered_across_tasks(spark, skewed):
     assert tuples(numbered, "number", "key", "place") == [(n, *row) for n, row in in_order]
 
 
-def test_exact_percentiles(spark):
+def test_exact_percentiles_skip_nulls(spark, either_size):
     draw = Random(2)
     numbers = [-(2**63), 2**63 - 1, 0, *range(10**15, 10**15 + 50), *range(-40, 40)]
     rows = [(draw.choice("aaabc"), draw.choice(numbers)) for _ in range(500)] + [("one", 7)]
-    histogram = [(*row, weight) for row, weight in Counter(rows).items()]
     positions = {f"p{percent}": nearest_rank(percent) for percent in (1, 50, 95, 100)}
-    weighted = frame(spark, "key string, value long, weight long", histogram)
-    assert tuples(values_at(weighted, ["key"], **positions)) == [
+    with_nulls = frame(spark, "key string, value long", rows + [("a", None), ("unknown", None)] * 9)
+    assert tuples(values_at(with_nulls, ["key"], **positions)) == [
         (key, *(sorted(group)[ceil(p * len(group) / 100) - 1][1] for p in (1, 50, 95, 100)))
         for key, group in groups_of(rows).items()
-    ]
+    ] + [("unknown", None, None, None, None)]
 
 
 def test_roots_of_long_chains_and_none_for_rings(spark, either_size):

@@ -20,7 +20,7 @@ _OPTIONS = {
     "feeds": {"help": "followed communities and their fetch limits: Parquet, .csv or .jsonl"},
     "topic": {"help": "a folder, or kafka://host:port/name"},
     "marks": {"help": "folder of the high-water marks"},
-    "table": {"help": "a folder, or a JDBC URL with an optional #name"},
+    "table": {"help": "a folder, catalog:name[#buckets], or jdbc:url[#name]"},
     "quarantine": {"help": "folder for this kind of rejected input"},
     "progress": {"help": "folder for the load's saved progress"},
     "state": {"help": "folder for this stream's progress, state and results"},

@@ -289,5 +289,5 @@ def _polls(spark: SparkSession, sightings: str, feeds: str) -> tuple[DataFrame,
 def _rewritable(spark: SparkSession, location: str) -> ParquetPostsTable:
     table = open_table(spark, location)
     if not isinstance(table, ParquetPostsTable):
-        raise ValueError("This writes a new version of a Parquet table; a database has none")
+        raise ValueError("This writes a new version of the table, which only a folder can have")
     return table

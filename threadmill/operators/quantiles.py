@@ -1,14 +1,13 @@
 """Exact order statistics per group, without sorting or collecting a whole group in one task."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values within about 1.6 percent of each other share a band. All 64-bit integers need under 6,000.
-_BANDS_PER_E_FOLD = 64
+from threadmill.operators.joins import HotKeys
+from threadmill.operators.sequences import OrderedGroups, over_groups, total
+from threadmill.sources.scratch import Frozen
 
 Position = Callable[[Column], Column]
 
@@ -23,40 +22,24 @@ def upper_middle(n: Column) -> Column:
     return F.call_function("div", n, F.lit(2)) + 1
 
 
-def values_at(histogram: DataFrame, keys: Sequence[str], **positions: Position) -> DataFrame:
-    """One row per group with the values at the given positions of its ascending order, from 1.
+def values_at(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, **positions: Position
+) -> DataFrame:
+    """One row per group with each ``value`` at the given positions of its ascending order.
 
-    The histogram has one row per group and non-null numeric ``value``, which occurs ``weight``
-    times. Counts per band of values tell which bands hold the positions; only those are sorted.
+    Positions count from 1 and skip nulls. Equal values are merged into one row before anything is
+    sorted, so further aggregates see each distinct ``value`` once, with its ``weight`` in rows.
     """
-    value, weight = F.col("value"), F.col("weight")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_E_FOLD)
-    banded = histogram.select(*keys, value, weight, band.alias("band"))
-    wanted = {name: position(F.col("n")) for name, position in positions.items()}
-
-    group = Window.partitionBy(*keys)
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumns(
-            {
-                "before": F.sum(weight).over(group.orderBy("band")) - weight,
-                "n": F.sum(weight).over(group),
-            }
-        )
-    )
-    holds_position = ((place - F.col("before")).between(1, weight) for place in wanted.values())
-    chosen = bands.where(reduce(or_, holds_position)).drop("weight")
-
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
-    return (
-        banded.join(chosen, [*keys, "band"])
-        .withColumn("reached", F.col("before") + F.sum(weight).over(in_band))
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(F.col("reached") >= position, value)).alias(name)
-                for name, position in wanted.items()
-            )
-        )
-    )
+    histogram = Frozen(rows.groupBy(*keys, "value").agg(F.count("*").alias("weight"))).rows
+    known = F.when(F.isnotnull("value"), F.col("weight"))
+    reached = F.col("before") + known
+    found = [
+        F.min(F.when(reached >= position(F.col("n")), F.col("value"))).alias(name)
+        for name, position in positions.items()
+    ]
+
+    def pick(part: DataFrame, by_value: OrderedGroups) -> DataFrame:
+        counted = by_value.preceding(by_value.overall(part, n=total(known)), before=total(known))
+        return counted.groupBy(*keys).agg(*found, *aggregates)
+
+    return over_groups(histogram, HotKeys.find(histogram, keys), ["value"], pick)

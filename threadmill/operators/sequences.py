@@ -6,7 +6,7 @@ per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,6 +29,9 @@ class Fold:
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        return self.merge(self.aggregate(self.value).over(window), F.lit(None))
+
 
 def total(value: Column | str) -> Fold:
     """The sum of the values, 0 if there are none."""
@@ -59,42 +62,50 @@ class OrderedGroups:
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold, taken over the rows before each row in its group."""
-        return self._fold(rows, folds, backwards=False)
+        return self._running(rows, folds, backwards=False)
 
     def following(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """As ``preceding``, over the rows after each row. The order must be column names."""
-        return self._fold(rows, folds, backwards=True)
+        return self._running(rows, folds, backwards=True)
+
+    def overall(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column per fold, taken over each row's whole group."""
+        group = Window.partitionBy(*self.keys)
+        if self.block is None:
+            return rows.withColumns({name: fold.over(group) for name, fold in folds.items()})
+        return self._with_carry(rows, folds, group).select(*rows.columns, "_carry.*")
 
-    def _fold(self, rows: DataFrame, folds: Mapping[str, Fold], backwards: bool) -> DataFrame:
+    def _running(self, rows: DataFrame, folds: Mapping[str, Fold], backwards: bool) -> DataFrame:
         # A frame that reaches to a group's end takes quadratic time, so the sort turns instead.
         def so_far(keys: Sequence[str], order: Order) -> WindowSpec:
             window = Window.partitionBy(*keys).orderBy(*map(F.desc, order) if backwards else order)
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        def folded(keys: Sequence[str], carried: Callable[[str], Column]) -> dict[str, Column]:
-            window = so_far(keys, self.order)
-            return {
-                name: fold.merge(fold.aggregate(fold.value).over(window), carried(name))
-                for name, fold in folds.items()
-            }
-
         if self.block is None:
-            return rows.withColumns(folded(self.keys, lambda _: F.lit(None)))
+            in_group = so_far(self.keys, self.order)
+            return rows.withColumns({name: fold.over(in_group) for name, fold in folds.items()})
+        in_block = so_far([*self.keys, "_block"], self.order)
+        merged = (
+            fold.merge(fold.over(in_block), F.col(f"_carry.{name}")).alias(name)
+            for name, fold in folds.items()
+        )
+        carrying = self._with_carry(rows, folds, so_far(self.keys, ["_block"]))
+        return carrying.select(*rows.columns, *merged)
 
+    def _with_carry(
+        self, rows: DataFrame, folds: Mapping[str, Fold], blocks: WindowSpec
+    ) -> DataFrame:
+        """Add each row's ``_block`` and, as ``_carry``, the folds over a window of whole blocks."""
         block_keys = [*self.keys, "_block"]
         blocked = rows.withColumn("_block", self.block)
         summaries = blocked.groupBy(block_keys).agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
-        other_blocks = so_far(self.keys, ["_block"])
         carry = F.struct(
-            *(fold.aggregate(name).over(other_blocks).alias(name) for name, fold in folds.items())
-        )
-        return (
-            blocked.join(summaries.select(*block_keys, carry.alias("_carry")), block_keys, "left")
-            .withColumns(folded(block_keys, lambda name: F.col(f"_carry.{name}")))
-            .select(*rows.columns, *folds)
+            *(replace(fold, value=name).over(blocks).alias(name) for name, fold in folds.items())
         )
+        carries = summaries.select(*block_keys, carry.alias("_carry"))
+        return blocked.join(carries, block_keys, "left")
 
 
 def over_groups(

@@ -48,26 +48,24 @@ def weekly_digest(posts: DataFrame, size: int = 10) -> DataFrame:
 
 def hour_profile(posts: DataFrame) -> DataFrame:
     """Posts and exact median upvotes per community and UTC hour, with totals over each."""
-    levels = (["subreddit", "utc_hour"], ["subreddit"], ["utc_hour"], [])
-    grains = F.lit(["community_hour", "community", "hour", "all"])
+    community, hour = F.col("subreddit"), utc_hour("created_utc")
+    grains = {
+        "community_hour": (community, hour),
+        "community": (community, F.lit(ALL_HOURS)),
+        "hour": (F.lit(ALL_COMMUNITIES), hour),
+        "all": (F.lit(ALL_COMMUNITIES), F.lit(ALL_HOURS)),
+    }
+    groups = (
+        F.struct(F.lit(grain).alias("grain"), where.alias("subreddit"), when.alias("utc_hour"))
+        for grain, (where, when) in grains.items()
+    )
+    scores = placed(posts).select(F.inline(F.array(*groups)), F.col("upvotes").alias("value"))
     keys = ["grain", "subreddit", "utc_hour"]
-    histogram = Frozen(
-        placed(posts)
-        .groupBy("subreddit", utc_hour("created_utc").alias("utc_hour"), "upvotes")
-        .count()
-        .groupingSets([[*level, "upvotes"] for level in levels], "upvotes", "subreddit", "utc_hour")
-        .agg(grains[F.grouping_id()].alias("grain"), F.sum("count").alias("weight"))
-        .fillna({"subreddit": ALL_COMMUNITIES, "utc_hour": ALL_HOURS})
-        .withColumnRenamed("upvotes", "value")
-    ).rows
-    known = histogram.where(F.isnotnull("value"))
-    middle = values_at(known, keys, lower=nearest_rank(50), upper=upper_middle)
-    median = (F.col("lower").cast("double") + F.col("upper")) / 2
-    return (
-        histogram.groupBy(keys)
-        .agg(F.sum("weight").alias("posts"))
-        .join(middle.select(*keys, median.alias("median_upvotes")), keys, "left")
+    middle = values_at(
+        scores, keys, F.sum("weight").alias("posts"), lower=nearest_rank(50), upper=upper_middle
     )
+    median = (F.col("lower").cast("double") + F.col("upper")) / 2
+    return middle.select(*keys, "posts", median.alias("median_upvotes"))
 
 
 def author_sets(posts: DataFrame) -> Sets:

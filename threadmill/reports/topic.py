@@ -20,7 +20,6 @@ from threadmill.operators.quantiles import nearest_rank, values_at
 from threadmill.operators.rules import is_accepted
 from threadmill.operators.sequences import greatest
 from threadmill.schemas import POST_COLUMNS
-from threadmill.sources.scratch import Frozen
 
 
 def outcome_counts(messages: DataFrame, posts: DataFrame) -> DataFrame:
@@ -128,23 +127,22 @@ def schema_census(messages: DataFrame) -> DataFrame:
 
 def publish_delays(messages: DataFrame) -> DataFrame:
     """Per community, exact percentiles of the time from a post's creation to its first message."""
-    delay = micros_between("created_utc", "msg_timestamp")
-    histogram = Frozen(
+    delays = (
         first_messages(messages, ["subreddit", "created_utc"])
         .where(F.isnotnull("subreddit") & F.isnotnull("created_utc"))
-        .groupBy("subreddit", delay.alias("value"))
-        .agg(F.count("*").alias("weight"))
-    ).rows
+        .withColumn("value", micros_between("created_utc", "msg_timestamp"))
+    )
     is_slow = F.col("value") > DAY * MICROS_PER_SECOND
-    totals = histogram.groupBy("subreddit").agg(
+    in_micros = values_at(
+        delays,
+        ["subreddit"],
         F.sum("weight").alias("posts"),
         F.max("value").alias("max"),
         F.sum(F.when(is_slow, F.col("weight")).otherwise(0)).alias("over_one_day"),
+        p50=nearest_rank(50),
+        p95=nearest_rank(95),
     )
-    percentiles = values_at(histogram, ["subreddit"], p50=nearest_rank(50), p95=nearest_rank(95))
     in_seconds = (
         (F.col(name) / MICROS_PER_SECOND).alias(f"{name}_seconds") for name in ("p50", "p95", "max")
     )
-    return totals.join(percentiles, "subreddit").select(
-        "subreddit", "posts", *in_seconds, "over_one_day"
-    )
+    return in_micros.select("subreddit", "posts", *in_seconds, "over_one_day")

@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 from threadmill.sources.database import JdbcPostsTable, credentials
 from threadmill.sources.marks import MarkLog
 from threadmill.sources.quarantine import Quarantine
-from threadmill.sources.tables import ParquetPostsTable, PostsTable
+from threadmill.sources.tables import (
+    DEFAULT_BUCKETS,
+    CatalogPostsTable,
+    ParquetPostsTable,
+    PostsTable,
+)
 from threadmill.sources.topics import FileTopic, KafkaTopic, Topic
 
 # Session settings that start like this are passed on, without the prefix, to the Kafka connector.
@@ -31,11 +36,14 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 
 
 def open_table(spark: SparkSession, location: str) -> PostsTable:
-    """``jdbc:...[#name]`` is a database table; anything else is a folder."""
-    if not location.startswith("jdbc:"):
-        return ParquetPostsTable(spark, location)
-    url, _, name = location.partition("#")
-    return JdbcPostsTable(spark, url, name or "posts", credentials())
+    """Open ``jdbc:...[#name]`` in a database, ``catalog:name[#buckets]``, or else a folder."""
+    address, _, detail = location.partition("#")
+    if address.startswith("jdbc:"):
+        return JdbcPostsTable(spark, address, detail or "posts", credentials())
+    if address.startswith("catalog:"):
+        name = address.removeprefix("catalog:")
+        return CatalogPostsTable(spark, name, int(detail or DEFAULT_BUCKETS))
+    return ParquetPostsTable(spark, location)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,19 @@
-"""The posts table: what a load needs from it, and its Parquet form."""
+"""The posts table: what a load needs from it, and its forms in a folder and in a catalog."""
 
+from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.schemas import POSTS
+from threadmill.schemas import POST_COLUMNS, POSTS
 from threadmill.sources import files
 from threadmill.sources.folders import VersionedFolder, append_parquet, empty_table
 
+DEFAULT_BUCKETS = 1_024
+
 
 class PostsTable(Protocol):
     def create(self) -> None:
@@ -64,3 +67,37 @@ class ParquetPostsTable(VersionedFolder):
         if not new_files:
             return empty_table(self.spark, POSTS)
         return files.read_parquet(self.spark, POSTS, *map(unquote, sorted(new_files)))
+
+
+@dataclass(frozen=True)
+class CatalogPostsTable:
+    """Posts in a table of the session's catalog, which this class creates bucketed by id.
+
+    A batch of any size then finds its stored ids bucket by bucket, and the table is never shuffled.
+    Each load leaves a file per bucket, so this form suits few, large loads.
+    """
+
+    spark: SparkSession
+    name: str
+    buckets: int = DEFAULT_BUCKETS
+
+    def create(self) -> None:
+        writer = empty_table(self.spark, POSTS).write.format("parquet").mode("ignore")
+        writer.bucketBy(self.buckets, "id").sortBy("id").saveAsTable(self.name)
+
+    def require(self) -> None:
+        self.spark.catalog.getTable(self.name)
+
+    def read(self) -> DataFrame:
+        # Sessions remember a table's files, and a stream appends through a session of its own.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.read.options(**files.STRICT_READ).table(self.name).select(*POST_COLUMNS)
+
+    def can_store(self) -> Column:
+        return F.lit(True)
+
+    def append(self, posts: DataFrame) -> int:
+        written = Observation()
+        by_bucket = posts.repartition(self.buckets, "id").to(self.spark.table(self.name).schema)
+        by_bucket.observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
+        return written.get["rows"]
