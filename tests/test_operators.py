@@ -120,8 +120,8 @@ def test_prefilter_keeps_every_match(spark, monkeypatch, allowed_bytes, most_kep
 
 def test_rows_are_numbered_across_tasks(spark, skewed):
     with session_settings(spark, NO_MERGED_TASKS):
-        numbered, count = number_rows(frame(spark, SCHEMA, skewed), ["key", "place"])
-    assert count == len(skewed)
+        numbered, written = number_rows(frame(spark, SCHEMA, skewed), ["key", "place"])
+    assert written.count == len(skewed)
     in_order = enumerate(sorted(row[:2] for row in skewed))
     assert tuples(numbered, "number", "key", "place") == [(n, *row) for n, row in in_order]
 
@@ -176,8 +176,10 @@ def test_page_rank_solves_its_equations(spark):
     assert [rank for _, rank in tuples(ranks)] == pytest.approx(expected, abs=1e-10)
 
 
-def test_nearest_sets_are_exact_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(overlap, "TILE_CELLS", 100)
+@pytest.mark.parametrize("short", [1, 4, 100], ids=["all long", "some long", "all short"])
+def test_nearest_sets_are_exact_however_profiles_are_handled(spark, monkeypatch, short):
+    monkeypatch.setattr(overlap, "SHORT_PROFILE", short)
+    monkeypatch.setattr(overlap, "TILE_CELLS", 60)
     draw = Random(5)
     sets = {f"s{n:02d}": {"bot", *map(str, draw.sample(range(30), n % 7))} for n in range(25)}
     sets["apart"] = {"hermit"}

@@ -18,7 +18,7 @@ _ROW_OVERHEAD_BYTES = 48
 HOT_KEY_ROWS = 8_000
 PROBE_FRACTION = 0.01
 
-_SALTS_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 4
 _MOST_SALTS = 1_024
 
 
@@ -65,7 +65,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def salt_count(rows: DataFrame) -> int:
     """The number of slices that a hot key is spread over."""
-    return min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
 
 
 def salt(rows: DataFrame) -> Column:
@@ -82,6 +82,7 @@ class HotKeys:
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
+    estimated_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -94,11 +95,16 @@ class HotKeys:
         sizes = probe.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         largest = dict(sizes.orderBy(F.desc("count")).take(salts + 1))
         total = largest.pop(None, 0)
-        return cls(tuple(keys), tuple(key for key, size in largest.items() if size * salts > total))
+        hot = {key: size for key, size in largest.items() if size * salts > total}
+        return cls(tuple(keys), tuple(hot), round(sum(hot.values()) / PROBE_FRACTION))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def block_count(self, partitions: int) -> int:
+        """How many blocks to cut the hot rows into: enough for all tasks, unless they get tiny."""
+        return _SLICES_PER_PARTITION * min(partitions, self.estimated_rows // HOT_KEY_ROWS + 1)
+
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{value}L" for value in self.hashes)
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if self else "false")

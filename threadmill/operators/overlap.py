@@ -1,8 +1,9 @@
-"""The exact nearest neighbours of sets by Jaccard similarity, without a row per pair.
+"""The exact nearest neighbours of sets by Jaccard similarity, whatever the busiest member does.
 
-A self-join on the member would turn a member of k sets into k * k rows. Here the matrix of shared
-members is cut into tiles of rows. Tasks add members up into a tile of fixed size, the partial rows
-of one set are merged, and only its best neighbours leave the task.
+A self-join on the member would turn a member of n sets into n * n rows. Here members with the same
+sets are merged into one profile first, and only short profiles are counted up pair by pair. A long
+profile stays one row. It is sent to each tile of sets that it touches and added to the counts
+inside that task, from which only each set's best neighbours come out.
 """
 
 from collections.abc import Iterator
@@ -13,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import lookup, measure, salt, shuffle_partitions
+from threadmill.operators.groups import top_n
+from threadmill.operators.joins import broadcast_bytes, lookup, shuffle_partitions
 from threadmill.operators.sequences import number_rows
 from threadmill.sources.scratch import Frozen
 
-# The counters that a task holds at once: 32 MB.
-TILE_CELLS = 2**22
+# A profile of more sets than this is long. The result is the same for any value.
+SHORT_PROFILE = 256
 
-_PARTIAL_ROW = "number int, others array<int>, sizes array<bigint>, shared array<bigint>"
-_NEIGHBOURS = "number int, other int, rank int, shared bigint, jaccard double"
+# The counts that a task holds at once: 64 MB.
+TILE_CELLS = 2**23
+
+_COUNTS = "number int, size bigint, other int, other_size bigint, shared bigint"
 
 
 class Sets:
@@ -30,9 +34,10 @@ class Sets:
     def __init__(self, memberships: DataFrame):
         self.memberships = Frozen(memberships.select("name", "member").distinct()).rows
         sizes = self.memberships.groupBy("name").agg(F.count("*").alias("size"))
-        by_name, self.count = number_rows(sizes, ["name"])
+        by_name, written = number_rows(sizes, ["name"], bytes=broadcast_bytes("name"))
         self._numbered = by_name.withColumn("number", F.col("number").cast("int"))
-        self.name_bytes = measure(by_name, "name")
+        self.count = written.count
+        self.name_bytes = written.metrics["bytes"]
 
     def sizes(self) -> DataFrame:
         return self._numbered.select("name", "size")
@@ -42,22 +47,17 @@ class Sets:
 
         Ties go to the smaller name, and sets with nothing in common are no neighbours.
         """
-        tiles = max(1, min(ceil(self.count**2 / TILE_CELLS), self.count))
-        profiles = self._profiles()
-        touched_tiles = F.array_distinct(F.transform("sets.number", lambda number: number % tiles))
-        return (
-            profiles.select("*", salt(profiles).alias("salt"))
-            .withColumn("tile", F.explode(touched_tiles))
-            # A fixed number of tasks, since a tile costs far more than its few bytes suggest.
-            .repartition(shuffle_partitions(profiles), "tile", "salt")
-            .groupBy("tile", "salt")
-            .applyInArrow(_tile_adder(self.count, tiles, TILE_CELLS), _PARTIAL_ROW)
-            .groupBy("number")
-            .applyInArrow(_row_merger(self.count, k), _NEIGHBOURS)
-            .join(self._numbered, "number")
-            .join(self._numbered.selectExpr("number AS other", "name AS neighbour"), "other")
-            .select("name", "size", "neighbour", "rank", "shared", "jaccard")
-        )
+        is_long = F.size("sets") > SHORT_PROFILE
+        profiles = Frozen(self._profiles(), long=F.count_if(is_long))
+        counts = _count_shared(profiles.rows.where(~is_long))
+        if profiles.metrics["long"]:
+            counts = self._add_long_profiles(counts, profiles.rows.where(is_long), k)
+        similar = counts.withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
+        best = top_n(similar, ["number"], [F.desc("jaccard"), "other"], k, "rank")
+        for number, name in (("number", "name"), ("other", "neighbour")):
+            names = self._numbered.select(F.col("number").alias(number), F.col("name").alias(name))
+            best = best.join(names, number)
+        return best.select("name", "size", "neighbour", "rank", "shared", "jaccard")
 
     def _profiles(self) -> DataFrame:
         """Each combination of several sets, and how many ``members`` are in exactly those.
@@ -73,63 +73,61 @@ class Sets:
             .agg(F.count("*").alias("members"))
         )
 
-
-def _tile_adder(set_count: int, tiles: int, chunk_cells: int):
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((ceil(set_count / tiles), set_count), np.int64)
-        sizes = np.zeros(set_count, np.int64)
-        for batch in batches:
-            tile = batch["tile"][0].as_py()
-            numbers, set_sizes = (field.to_numpy() for field in batch["sets"].flatten().flatten())
-            sizes[numbers] = set_sizes
-            lengths = batch["sets"].value_lengths().to_numpy()
-            starts = np.cumsum(lengths) - lengths
-            members = batch["members"].to_numpy()
-            in_tile = numbers % tiles == tile
-            rows = numbers[in_tile] // tiles
-            profiles = np.repeat(np.arange(len(lengths)), lengths)[in_tile]
-            cuts = np.flatnonzero(np.diff(np.cumsum(lengths[profiles]) // chunk_cells)) + 1
-            for row, profile in zip(np.split(rows, cuts), np.split(profiles, cuts), strict=True):
-                width = lengths[profile]
-                shift = np.repeat(starts[profile] - (np.cumsum(width) - width), width)
-                cells = (np.repeat(row, width), numbers[np.arange(width.sum()) + shift])
-                np.add.at(shared, cells, np.repeat(members[profile], width))
-        rows, others = np.nonzero(shared)
-        filled, starts = np.unique(rows, return_index=True)
-        offsets = np.append(starts, len(rows)).astype(np.int32)
-        lists = {
-            "others": others.astype(np.int32),
-            "sizes": sizes[others],
-            "shared": shared[rows, others],
-        }
-        yield pa.record_batch(
-            {"number": (filled * tiles + tile).astype(np.int32)}
-            | {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
+    def _add_long_profiles(self, counts: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+        """The complete counts of each set's ``k`` best neighbours."""
+        tasks = shuffle_partitions(counts)
+        tiles = min(max(ceil(self.count**2 / TILE_CELLS), tasks), self.count)
+        touched = F.array_distinct(F.transform("sets.number", lambda number: number % tiles))
+        return (
+            counts.withColumn("tile", F.col("number") % tiles)
+            .unionByName(profiles.withColumn("tile", F.explode(touched)), allowMissingColumns=True)
+            # A fixed number of tasks, since a tile costs far more than its few bytes suggest.
+            .repartition(tasks, "tile")
+            .groupBy("tile")
+            .applyInArrow(_tile_search(self.count, tiles, k), _COUNTS)
         )
 
-    return add_up
+
+def _count_shared(short_profiles: DataFrame) -> DataFrame:
+    return (
+        short_profiles.select("*", F.inline("sets"))
+        .select("number", "size", "members", F.inline("sets").alias("other", "other_size"))
+        .where(F.col("number") != F.col("other"))
+        .groupBy("number", "size", "other", "other_size")
+        .agg(F.sum("members").alias("shared"))
+    )
 
 
-def _row_merger(set_count: int, k: int):
+def _tile_search(set_count: int, tiles: int, k: int):
     def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, sizes = np.zeros((2, set_count), np.int64)
+        names = ["number", "size", "other", "other_size", "shared"]
+        shared = np.zeros((ceil(set_count / tiles), set_count), np.int64)
+        sizes = np.zeros(set_count, np.int64)
         for batch in batches:
-            number = batch["number"][0].as_py()
-            others = batch["others"].flatten().to_numpy()
-            sizes[others] = batch["sizes"].flatten().to_numpy()
-            np.add.at(shared, others, batch["shared"].flatten().to_numpy())
-        shared[number] = 0
-        others = np.flatnonzero(shared)
-        jaccard = shared[others] / (sizes[number] + sizes[others] - shared[others])
-        best = np.argsort(-jaccard, kind="stable")[:k]
-        yield pa.record_batch(
-            {
-                "number": np.full(len(best), number, np.int32),
-                "other": others[best].astype(np.int32),
-                "rank": np.arange(1, len(best) + 1, dtype=np.int32),
-                "shared": shared[others[best]],
-                "jaccard": jaccard[best],
-            }
-        )
+            tile = batch["tile"][0].as_py()
+            number, size, other, other_size, count = (
+                batch[name].drop_null().to_numpy() for name in names
+            )
+            sizes[number], sizes[other] = size, other_size
+            shared[number // tiles, other] += count
+            profiles = batch["sets"].drop_null(), batch["members"].drop_null()
+            for sets, members in zip(*profiles, strict=True):
+                numbers, set_sizes = (field.to_numpy() for field in sets.values.flatten())
+                sizes[numbers] = set_sizes
+                rows = numbers[numbers % tiles == tile] // tiles
+                shared[np.ix_(rows, numbers)] += members.as_py()
+
+        best = []
+        for number, row in zip(range(tile, set_count, tiles), shared, strict=False):
+            row[number] = 0
+            others = np.flatnonzero(row)
+            jaccard = row[others] / (sizes[number] + sizes[others] - row[others])
+            if len(others) > k:
+                is_near = jaccard >= np.partition(jaccard, -k)[-k]
+                others, jaccard = others[is_near], jaccard[is_near]
+            best += [(number, other) for other in others[np.argsort(-jaccard, kind="stable")[:k]]]
+        number, other = np.array(best, np.int32).reshape(-1, 2).T
+        count = shared[number // tiles, other]
+        yield pa.record_batch([number, sizes[number], other, sizes[other], count], names)
 
     return keep_best

@@ -16,8 +16,6 @@ from threadmill.functions.rows import row_in_task
 from threadmill.operators.joins import HotKeys, shuffle_partitions
 from threadmill.sources.scratch import Frozen
 
-_BLOCKS_PER_PARTITION = 4
-
 Order = Sequence[Column | str]
 
 
@@ -122,7 +120,7 @@ def over_groups(
     whole = OrderedGroups(hot.keys, order)
     if not hot:
         return compute(rows, whole)
-    block_count = _BLOCKS_PER_PARTITION * shuffle_partitions(rows)
+    block_count = hot.block_count(shuffle_partitions(rows))
     ranges = rows.where(hot.is_hot()).repartitionByRange(block_count, *hot.keys, *order)
     blocks = Frozen(ranges.withColumn("_range", F.spark_partition_id())).rows
     in_blocks = compute(blocks, OrderedGroups(hot.keys, order, F.col("_range"))).drop("_range")
@@ -140,15 +138,15 @@ def rank_in_groups(rows: DataFrame, hot: HotKeys, order: Order, rank: str) -> Da
     return over_groups(Frozen(rows).rows if hot else rows, hot, order, ranked)
 
 
-def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
-    """The rows with a ``number`` that counts them from 0 in the given order, and their count.
+def number_rows(rows: DataFrame, order: Order, **metrics: Column) -> tuple[DataFrame, Frozen]:
+    """The rows with a ``number`` that counts them from 0 in order, and the frozen copy behind them.
 
     The sort is spread over tasks, and only each task's row count is fetched to join them up.
     """
     place = {"_task": F.spark_partition_id(), "_row": row_in_task()}
-    placed = Frozen(rows.orderBy(*order).withColumns(place), last_task=F.max("_task"))
+    placed = Frozen(rows.orderBy(*order).withColumns(place), last_task=F.max("_task"), **metrics)
     last_task = placed.metrics["last_task"] or 0
-    sizes = dict(placed.rows.groupBy("_task").count().collect()) if last_task else {}
+    sizes = dict(placed.rows.groupBy("_task").count().take(last_task + 1)) if last_task else {}
     starts = accumulate((sizes.get(task, 0) for task in range(last_task)), initial=0)
     number = F.lit(list(starts))[F.col("_task")] + F.col("_row")
-    return placed.rows.withColumn("number", number).drop(*place), placed.count
+    return placed.rows.withColumn("number", number).drop(*place), placed

@@ -27,8 +27,12 @@ MAX_ID_BYTES = 2_000
 
 _WRITE_ATTEMPTS = 3
 
-# A large insert may lock the whole table; the other connections then wait instead of failing.
-_TRIAL_DERBY_SETTINGS = {"derby.locks.waitTimeout": "-1", "derby.storage.pageCacheSize": "4000"}
+_TRIAL_DERBY_SETTINGS = {
+    # A large insert may lock the whole table; the other connections then wait instead of failing.
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.pageCacheSize": "4000",
+}
 
 
 @dataclass(frozen=True)
