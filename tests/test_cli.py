@@ -19,7 +19,7 @@ LOAD = "--topic ~/topic --table ~/table --quarantine ~/rejects --progress ~/prog
 @pytest.fixture
 def threadmill(spark, tmp_path, capsys):
     """Run a command line in which ``~`` is the test's folder, and return what it printed."""
-    (tmp_path / "feeds.csv").write_text("subreddit,fetch_limit\na,1000\n")
+    (tmp_path / "feeds.csv").write_text("subreddit,fetch_limit\na,1000\na,1\n")
     seen = [sighting("p", permalink="/p"), sighting("untitled", title=None)]
     land(tmp_path / "polls", SIGHTINGS, seen)
 

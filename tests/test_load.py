@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,14 @@ def test_progress_skips_old_messages_and_a_replay_adds_nothing(stores, tmp_path)
     ]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_loaded(stores):
+    send(stores, message(0, post("a")))
+    load(stores)
+    send(stores, message(1, post("b")))
+    os.utime(max(Path(stores.topic.path).iterdir()), (0, at().timestamp()))
+    assert load(stores) == LoadReport(inserted=1)
+
+
 @pytest.mark.parametrize("stop", ["quarantine", "table", "progress"])
 def test_a_restart_completes_a_load_that_stopped_before_any_write(stores, stop):
     send(stores, message(0, post("a")), message(1, None))

@@ -45,6 +45,13 @@ def test_a_failed_replacement_leaves_the_earlier_version(spark, stores):
     assert table.superseded() == [earlier]
 
 
+def test_a_table_outlasts_an_append_that_removed_the_success_file(spark, stores):
+    stores.table.append(frame(spark, POSTS, [post("kept")]))
+    Path(stores.table.location(), "_SUCCESS").unlink()
+    stores.table.create()
+    assert values(stores.table.read(), "id") == ["kept"]
+
+
 def test_saving_a_table_again_replaces_its_rows(spark, tmp_path):
     path = str(tmp_path / "a folder with spaces")
     save_table(spark.range(3), path)

@@ -14,6 +14,8 @@ from threadmill.jobs import extract as extracting
 from threadmill.jobs import load as loading
 from threadmill.jobs import marks as marking
 from threadmill.jobs.extract import DEFAULTS, ExtractSettings
+from threadmill.operators.groups import last_per_key
+from threadmill.operators.listings import feed_limits
 from threadmill.operators.messages import valid_messages
 from threadmill.plans.catalog import named_queries
 from threadmill.reports.catalog import REPORTS, inputs_of
@@ -279,7 +281,9 @@ def _sightings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, location: str) -> DataFrame:
-    return read_records(spark, schemas.FEEDS, location)
+    """A list kept by hand may name a community twice; its greater limit counts."""
+    limits = feed_limits(read_records(spark, schemas.FEEDS, location))
+    return last_per_key(limits, ["subreddit"], ["fetch_limit"])
 
 
 def _polls(spark: SparkSession, sightings: str, feeds: str) -> tuple[DataFrame, DataFrame]:

@@ -55,8 +55,8 @@ def catch_up(
     keeps the version of a post that the earliest run published. Returns the daily listings, each
     entry with the ``mark`` that its run started from, and the totals.
     """
-    listings = daily_listings(sightings, feeds, settings.ranking)
-    marked = Frozen(with_daily_marks(listings, stores.marks.read())).rows
+    listings = Frozen(daily_listings(sightings, feeds, settings.ranking)).rows
+    marked = with_daily_marks(listings, stores.marks.read())
 
     def extract() -> int:
         entries = marked.where(is_new(settings.lookback_seconds))

@@ -69,6 +69,11 @@ class ThemeModel:
         )
 
 
+def discover_themes(posts: DataFrame) -> DataFrame:
+    """Learn the themes of these posts, and give each of them its mix."""
+    return ThemeModel.fit(posts).assign(posts)
+
+
 def _hash(word: Column) -> Column:
     return F.pmod(F.hash(word), _MOST_SLOTS)
 

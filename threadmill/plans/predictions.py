@@ -9,7 +9,7 @@ from threadmill.models.later_score import LaterScoreModel, first_and_later
 from threadmill.models.popularity import PopularityModel, is_popular
 from threadmill.models.routing import CommunityClassifier
 from threadmill.models.suggestions import suggest_communities
-from threadmill.models.themes import ThemeModel
+from threadmill.models.themes import discover_themes
 from threadmill.sources.datasets import ForumData
 from threadmill.sources.scratch import Frozen
 
@@ -57,5 +57,4 @@ def recommend_communities(
 
 def discover_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's main theme and mix of themes, learned from all headlines."""
-    posts = ForumData(spark, data_dir).posts()
-    return ThemeModel.fit(posts).assign(posts)
+    return discover_themes(ForumData(spark, data_dir).posts())

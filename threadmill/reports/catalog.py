@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from threadmill.models.suggestions import suggest_communities
+from threadmill.models.themes import discover_themes
 from threadmill.reports import (
     authors,
     communities,
@@ -54,6 +56,8 @@ REPORTS: dict[str, Report] = {
     "daily_author_sketches": sketches.daily_author_sketches,
     "approx_upvote_quantiles": sketches.upvote_quantiles,
     "approx_frequent_links": sketches.frequent_links,
+    "recommend_communities": suggest_communities,
+    "discover_title_topics": discover_themes,
 }
 
 

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 # read as empty, it would lose messages or let stored ids in again.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# By default a stream silently skips a file that lands with a date a week behind the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows at the paths, as of now: files that land later do not show in the result.
@@ -40,7 +43,7 @@ def stream_parquet(
     if file_system.getFileStatus(target).isFile():
         # A file stream takes folders and patterns only, so the file is named by a pattern.
         path = f"{target.getParent().toString()}/{{{target.getName()}}}"
-    reader = spark.readStream.schema(schema).options(**STRICT_READ)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **STRICT_READ)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -63,6 +66,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if there is one already."""
+    file_system, target = locate(spark, path)
+    file_system.create(target, False).close()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, target = locate(spark, pattern)

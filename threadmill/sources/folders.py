@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from threadmill.sources import files
 
-_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Not Spark's _SUCCESS file, which committers for object stores remove when an append starts.
+_MARKER = "_COMPLETE"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,7 +49,7 @@ class AppendOnlyFolder:
 
 
 class _NumberedFolders:
-    """Subfolders named ``<number>-<attempt>``, which count once Spark has marked them complete."""
+    """Subfolders named ``<number>-<attempt>``, which count once they are marked complete."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -58,14 +59,15 @@ class _NumberedFolders:
     def _complete(self, number: int | None = None) -> dict[int, str]:
         """The complete folder of each number, or only of the given one."""
         prefix = "[0-9]*" if number is None else f"{number:08d}"
-        markers = files.find(self.spark, f"{self.path}/{prefix}-*/_SUCCESS")
+        markers = files.find(self.spark, f"{self.path}/{prefix}-*/{_MARKER}")
         names = (marker.split("/")[-2] for marker in markers)
         return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*self.schema.names).to(self.schema).write
-        writer.options(**_SUCCESS_MARKER).partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).parquet(folder)
+        files.make_marker(self.spark, f"{folder}/{_MARKER}")
         return folder
 
 
