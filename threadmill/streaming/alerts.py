@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.groups import first_per_key
-from threadmill.operators.joins import HotKeys, broadcast_bytes, fits_broadcast
+from threadmill.operators.joins import broadcast_bytes, lookup, prefilter
 from threadmill.operators.messages import valid_messages
 from threadmill.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
-from threadmill.sources.folders import AppendOnlyFolder
+from threadmill.sources.folders import BatchLog
 from threadmill.sources.scratch import Frozen
-from threadmill.streaming.runner import run_available
+from threadmill.streaming.runner import drain
 
 _ALERTS = schema_of(
     msg_partition=INT,
@@ -22,29 +22,38 @@ _ALERTS = schema_of(
 
 
 class RepostAlerts:
-    """A join of the stream with each link's first stored post. Spark's file sink keeps a record of
-    finished batches, so every alert is written once, also across a restart.
+    """Joins the stream with each link's first stored post, and writes every alert once.
+
+    A plain join of stream and table would shuffle the whole table for every micro-batch. Here the
+    batch's links filter the table during its scan, and a link that floods the batch is salted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._alerts = AppendOnlyFolder(spark, f"{folder}/alerts", _ALERTS)
+        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS)
         self._progress = f"{folder}/progress"
 
     def run(self, messages: DataFrame, posts: DataFrame) -> None:
-        citing = posts.where((F.col("source_url") != "") & F.isnotnull("created_utc")).selectExpr(
-            "source_url", "id AS original_id", "created_utc AS original_created"
-        )
-        firsts = first_per_key(citing, ["source_url"], ["original_created", "original_id"])
-        arriving = valid_messages(messages, ["source_url", "created_utc"])
-        with Frozen(firsts, bytes=broadcast_bytes("source_url", "original_id")) as originals:
-            if fits_broadcast(originals.metrics["bytes"]):
-                matched = arriving.join(F.broadcast(originals.rows), "source_url")
-            else:
-                # Links known to be popular are salted; adaptive execution splits sudden ones.
-                matched = HotKeys.find(citing, ["source_url"]).join(arriving, originals.rows)
-            alerts = matched.where("original_id != id AND original_created < created_utc")
-            writer = alerts.select(_ALERTS.names).writeStream.format("parquet")
-            run_available(writer.option("path", self._alerts.path), self._progress)
+        def alert(batch: DataFrame, batch_id: int) -> None:
+            with Frozen(batch, link_bytes=broadcast_bytes("source_url")) as arrived:
+                self._alerts.record(batch_id, lambda: _reposts(arrived, posts))
+
+        arriving = _citing(valid_messages(messages, ["source_url", "created_utc"]))
+        drain(arriving, self._progress, alert)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
+
+
+def _citing(posts: DataFrame) -> DataFrame:
+    return posts.where((F.col("source_url") != "") & F.isnotnull("created_utc"))
+
+
+def _reposts(arrived: Frozen, posts: DataFrame) -> DataFrame:
+    link = ["source_url"]
+    stored = _citing(posts).selectExpr(
+        *link, "id AS original_id", "created_utc AS original_created"
+    )
+    same_links = prefilter(stored, arrived.rows.select(link), arrived.metrics["link_bytes"])
+    originals = first_per_key(same_links, link, ["original_created", "original_id"])
+    matched = lookup(arrived.rows, originals, link)
+    return matched.where("original_id != id AND original_created < created_utc")
