@@ -66,7 +66,7 @@ def land(folder: Path, schema: StructType, rows: list[dict]) -> str:
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with the given rows; the other tables are empty."""
+    """Add a file to every table of a data folder: with the given rows, or else empty."""
     for name, schema in SCHEMAS.items():
         land(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)

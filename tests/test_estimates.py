@@ -38,7 +38,11 @@ STORED = SENT[:40_000] + awkward_tables()["posts"]
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
     messages = [message(*numbered) for numbered in enumerate([*SENT, None, {"source_url": "x"}])]
-    return write_dataset(tmp_path_factory.mktemp("many"), posts=STORED, topic_messages=messages)
+    folder = tmp_path_factory.mktemp("many")
+    # Several files, so that the sketches of several tasks have to be merged.
+    for part in range(6):
+        write_dataset(folder, posts=STORED[part::6], topic_messages=messages[part::6])
+    return str(folder)
 
 
 def authors_by_day() -> dict[tuple, list[str]]:

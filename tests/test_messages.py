@@ -1,13 +1,15 @@
 """The message format. All messages are made up, and many are damaged on purpose."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import frame, message, post, records, values
+from tests.builders import frame, message, post, records, tuples, values
 from threadmill.operators.messages import encode_posts, parse_messages
+from threadmill.reports.topic import schema_census
 from threadmill.schemas import ENVELOPE, MESSAGE, POST_COLUMNS, POSTS
 
 VALUES_OF = {
@@ -20,9 +22,12 @@ ANY_POST = st.fixed_dictionaries(
 )
 
 
+def as_topic(spark, contents):
+    return frame(spark, ENVELOPE, [message(*numbered) for numbered in enumerate(contents)])
+
+
 def parse(spark, contents) -> list[dict]:
-    messages = frame(spark, ENVELOPE, [message(*numbered) for numbered in enumerate(contents)])
-    return records(parse_messages(messages, MESSAGE.names).orderBy("msg_offset"))
+    return records(parse_messages(as_topic(spark, contents), MESSAGE.names).orderBy("msg_offset"))
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -67,6 +72,31 @@ def test_a_truncated_message_gives_no_fields(spark):
     assert [parsed[name] for name in MESSAGE.names] == [None] * len(MESSAGE)
 
 
+def test_broken_syntax_is_told_from_a_mistyped_field_wherever_it_is(spark):
+    def keys_of(text: str) -> list[str] | None:
+        try:
+            return list(json.JSONDecoder().raw_decode(text)[0])
+        except ValueError:
+            return None
+
+    whole = json.dumps({"upvotes": "7", "id": "a", "extra": [1, {"b": None}], "text": 'é "t"'})
+    cut_short = [whole[:end] for end in range(1, len(whole) + 1)]
+    with_a_hole = [whole[:hole] + whole[hole + 1 :] for hole in range(1, len(whole))]
+    contents = cut_short + with_a_hole
+    expected = [keys_of(text) for text in contents]
+    is_malformed = [row["reject_reason"] == "malformed" for row in parse(spark, contents)]
+    assert is_malformed == [keys is None for keys in expected]
+    census = schema_census(as_topic(spark, contents)).groupBy("field_name").sum("messages")
+    assert dict(tuples(census)) == Counter(key for keys in expected for key in keys or ())
+
+
+def test_the_census_tells_integers_from_floats_by_their_notation(spark):
+    notations = {"7": "integer", "-0": "integer", "9" * 25: "integer", "9" * 50: "integer"}
+    notations |= {"7.0": "float", "7e0": "float", "1e400": "float", "9" * 25 + ".0": "float"}
+    topic = as_topic(spark, [f'{{"{number}": {number}}}' for number in notations])
+    assert dict(tuples(schema_census(topic), "field_name", "json_type")) == notations
+
+
 def test_a_mistyped_count_is_null_and_spares_the_other_fields(spark):
     counts = ["7", "", 7.0, 2**31, 10**30, True, [7], {"num_comments": 1}]
     rows = parse(spark, [{"upvotes": count} | post("a", num_comments=3) for count in counts])

@@ -71,6 +71,8 @@ def test_the_later_sighting_is_the_first_after_twenty_hours(spark):
     assert tuples(pairs, "id", "score", "later_score") == [("once", 1, None), ("p", -4, 6)]
     untrained = LaterScoreModel.fit(pairs.where("id = 'once'"))
     assert values(untrained.predict(pairs), "predicted_score") == [-4, 1]
+    from_one_example = LaterScoreModel.fit(pairs).predict(pairs.where("id = 'p'"))
+    assert values(from_one_example, "predicted_score") == pytest.approx([6])
 
 
 def test_predicted_scores_are_finite_on_awkward_rows(spark, awkward_dir):
@@ -93,6 +95,12 @@ def test_unknown_headlines_go_to_the_largest_community(spark, either_size):
     assert dict(tuples(model.predict(asked))) == texts
 
 
+def test_no_community_is_predicted_without_examples(spark):
+    posts = frame(spark, POSTS, [post("a")])
+    predicted = CommunityClassifier.fit(posts).predict(posts.select("id", "text"))
+    assert tuples(predicted) == [("a", None)]
+
+
 def test_suggestions_beat_the_most_popular_communities(spark, data_root):
     posts = pd.read_parquet(data_root / "sf0.1" / "posts.parquet")
     is_earlier = pd.to_datetime(posts["created_utc"], utc=True) < POSTS_CUT_OFF
