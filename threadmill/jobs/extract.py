@@ -94,10 +94,10 @@ def preview(
     )
     id_bytes = frozen.metrics["id_bytes"]
     stored_ids = prefilter(stored.select("id"), frozen.rows.select("id"), id_bytes)
+    unstored = frozen.rows.join(stored_ids, "id", "left_anti")
     return (
-        fetch_wire_posts(frozen.rows, id_bytes, sightings, settings.forum_url)
+        fetch_wire_posts(unstored, id_bytes, sightings, settings.forum_url)
         .where(missing_required().isNull())
-        .join(stored_ids, "id", "left_anti")
         .transform(with_stored_time)
         .select(*POST_COLUMNS, "listing_rank")
     )

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import link_host
 from threadmill.functions.text import distinct_terms
 from threadmill.functions.times import utc_hour
-from threadmill.sources.scratch import Frozen, new_folder
+from threadmill.sources.scratch import Frozen
 
 POPULAR_UPVOTES = 100
 
@@ -36,7 +36,8 @@ class PopularityModel:
     """
 
     base_rate: float
-    regression: LogisticRegressionModel | None = None
+    weights: DenseVector | None = None
+    intercept: float = 0.0
 
     @classmethod
     def fit(cls, posts: DataFrame) -> Self:
@@ -52,21 +53,20 @@ class PopularityModel:
                 maxIter=_ITERATIONS,
                 aggregationDepth=3,
             )
-            weights = min(2 ** (examples.count.bit_length() + 2), _MOST_WEIGHTS)
-            fitted = regression.fit(_with_features(examples.rows, weights))
-        # A freshly fitted model refers to its session, which cannot be sent to executors once it
-        # has observed metrics. A saved and loaded one does not.
-        path = f"{new_folder(posts.sparkSession)}/model"
-        fitted.save(path)
-        return cls(rate, LogisticRegressionModel.load(path))
+            size = min(2 ** (examples.count.bit_length() + 2), _MOST_WEIGHTS)
+            fitted = regression.fit(_with_features(examples.rows, size))
+        # Spark's model keeps its weights sparse and would walk through all of them for each post.
+        return cls(rate, DenseVector(fitted.coefficients.toArray()), fitted.intercept)
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``p_popular``. A post's own counts are never looked at."""
-        if self.regression is None:
+        if self.weights is None:
             return posts.withColumn("p_popular", F.lit(self.base_rate))
-        features = _with_features(_with_traits(posts), self.regression.numFeatures)
-        probability = vector_to_array("probability")[1].alias("p_popular")
-        return self.regression.transform(features).select(*posts.columns, probability)
+        weighing = ElementwiseProduct(scalingVec=self.weights, inputCol="features", outputCol="own")
+        weighed = weighing.transform(_with_features(_with_traits(posts), len(self.weights)))
+        own_weights = F.unwrap_udt("own")["values"]
+        log_odds = F.aggregate(own_weights, F.lit(self.intercept), lambda left, right: left + right)
+        return weighed.select(*posts.columns, (1 / (1 + F.exp(-log_odds))).alias("p_popular"))
 
 
 def _with_traits(posts: DataFrame) -> DataFrame:
@@ -82,6 +82,6 @@ def _with_traits(posts: DataFrame) -> DataFrame:
     return described.withColumn("traits", F.concat(named, "words"))
 
 
-def _with_features(described: DataFrame, weights: int) -> DataFrame:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights, binary=True)
+def _with_features(described: DataFrame, size: int) -> DataFrame:
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=size, binary=True)
     return hashing.transform(described)

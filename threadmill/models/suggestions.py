@@ -10,9 +10,6 @@ from threadmill.operators.sequences import number_rows
 from threadmill.reports.communities import author_sets
 from threadmill.sources.scratch import Frozen
 
-# The size of the neighbourhood model: how many similar communities each one votes for.
-_NEIGHBOURS = 20
-
 # Counted as further authors of every community, so that a tiny one casts weak votes.
 _UNSEEN_AUTHORS = 5
 
@@ -20,42 +17,52 @@ _UNSEEN_AUTHORS = 5
 _POPULARITY_VOTE = 0.05
 
 
-def suggest_communities(posts: DataFrame, count: int = 5) -> DataFrame:
+def suggest_communities(posts: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
     """For each author, the best ``count`` communities in which they have not posted.
 
-    Each of an author's communities votes for its nearest neighbours with the share of its authors
-    who post there too. The largest communities get a small vote from everyone, enough of them to
-    fill the list whatever the author already knows.
+    This is a k-nearest-neighbour model: each of an author's communities votes for its exact nearest
+    ``neighbours`` with the share of its authors who post there too. The largest communities get a
+    small vote from everyone, enough of them to fill the list whatever the author already knows.
+
+    Authors of the same communities share a ``taste``, whose suggestions are worked out only once.
     """
     communities = author_sets(posts)
-    own = communities.memberships.selectExpr("member", "name", "true AS is_own")
-    votes = _neighbour_votes(communities).unionByName(_popularity_votes(communities, count))
+    authors = Frozen(
+        communities.memberships.groupBy(F.col("member").alias("author"))
+        .agg(F.sort_array(F.collect_list("name")).alias("own"))
+        .withColumn("taste", F.unhex(F.sha2(F.to_json("own"), 256)))
+    ).rows
+    tastes = authors.select("taste", "own").distinct()
+    own = tastes.select("taste", F.explode("own").alias("name"))
+
     # Summed as decimals, so that the order of addition cannot break a tie.
     exact_vote = F.col("vote").cast("decimal(8,7)")
     candidates = (
-        votes.unionByName(own, allowMissingColumns=True)
-        .groupBy(F.col("member").alias("author"), F.col("name").alias("subreddit"))
+        _neighbour_votes(own, communities, neighbours)
+        .unionByName(_popularity_votes(tastes, communities, count))
+        .unionByName(own.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+        .groupBy("taste", F.col("name").alias("subreddit"))
         .agg(F.sum(exact_vote).alias("votes"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)
     )
-    best = top_n(candidates, ["author"], [F.desc("votes"), "subreddit"], count, "suggestion_rank")
-    return best.select("author", "suggestion_rank", "subreddit")
+    best = top_n(candidates, ["taste"], [F.desc("votes"), "subreddit"], count, "suggestion_rank")
+    suggested = lookup(authors.drop("own"), best, ["taste"])
+    return suggested.select("author", "suggestion_rank", "subreddit")
 
 
-def _neighbour_votes(communities: Sets) -> DataFrame:
+def _neighbour_votes(own: DataFrame, communities: Sets, neighbours: int) -> DataFrame:
     vote = F.col("shared") / (F.col("size") + _UNSEEN_AUTHORS)
     model = Frozen(
-        communities.nearest(_NEIGHBOURS).select("name", "neighbour", vote.alias("vote")),
+        communities.nearest(neighbours).select("name", "neighbour", vote.alias("vote")),
         bytes=broadcast_bytes("name", "neighbour"),
     )
-    votes = lookup(communities.memberships, model.rows, ["name"], "inner", model.metrics["bytes"])
-    return votes.selectExpr("member", "neighbour AS name", "vote")
+    votes = lookup(own, model.rows, ["name"], table_bytes=model.metrics["bytes"])
+    return votes.selectExpr("taste", "neighbour AS name", "vote")
 
 
-def _popularity_votes(communities: Sets, count: int) -> DataFrame:
+def _popularity_votes(tastes: DataFrame, communities: Sets, count: int) -> DataFrame:
     by_size, _ = number_rows(communities.sizes(), [F.desc("size"), "name"])
-    known = communities.memberships.groupBy("member").count()
-    last_place = F.least(F.col("count") + count, F.lit(communities.count)) - 1
-    places = known.select("member", F.explode(F.sequence(F.lit(0), last_place)).alias("number"))
+    last_place = F.least(F.size("own") + count, F.lit(communities.count)).cast("long") - 1
+    places = tastes.select("taste", F.explode(F.sequence(F.lit(0), last_place)).alias("number"))
     votes = lookup(places, by_size, ["number"], table_bytes=communities.name_bytes)
-    return votes.select("member", "name", (_POPULARITY_VOTE / (F.col("number") + 1)).alias("vote"))
+    return votes.select("taste", "name", (_POPULARITY_VOTE / (F.col("number") + 1)).alias("vote"))

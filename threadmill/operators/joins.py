@@ -112,7 +112,8 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join, spreading the ``rows`` of each hot key over salts and copying its ``table`` rows.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys are known by their
+        hashes, so the key columns must have the same types on both sides.
         """
         if not self:
             return rows.join(table, list(self.keys), how)

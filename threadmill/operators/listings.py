@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import utc_date
 from threadmill.operators.groups import last_per_key, top_n
-from threadmill.operators.joins import broadcast_bytes, fits_broadcast
+from threadmill.operators.joins import broadcast_bytes, lookup
 from threadmill.operators.posts import SIGHTING_KEY, latest_sightings
 
 DEFAULT_FETCH_LIMIT = 10
@@ -86,11 +86,6 @@ def _cut_to_feeds(
     """Cut at the largest fetch limit, which Spark can apply early, and then at each feed's own."""
     limits = feed_limits(feeds)
     largest, size = limits.agg(F.max("fetch_limit"), broadcast_bytes("subreddit")).first()
-    largest = max(largest or 0, 1)
-    if fits_broadcast(size):
-        followed = sightings.join(F.broadcast(limits), "subreddit")
-        ranked = rank_sightings(followed, run, largest, ranking)
-    else:
-        # A shuffle join has to wait until the cut has made large communities small.
-        ranked = rank_sightings(sightings, run, largest, ranking).join(limits, "subreddit")
+    followed = lookup(sightings, limits, ["subreddit"], table_bytes=size)
+    ranked = rank_sightings(followed, run, max(largest or 0, 1), ranking)
     return ranked.where(F.col("listing_rank") <= F.col("fetch_limit")).drop("fetch_limit")
