@@ -1,8 +1,10 @@
 """Putting jobs under the conditions that they have to withstand."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,6 +42,27 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_outputs(spark: SparkSession) -> Iterator[None]:
+    """Forget all shuffle outputs once during each job, as the loss of every executor would."""
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    finished, struck = Event(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.005):
+            if running := set(spark.sparkContext.statusTracker().getActiveJobsIds()) - struck:
+                struck.update(running)
+                outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+            striking.result()
+
+
 def break_next(store: object, method: str, times: int = 1) -> None:
     """Make the next calls of one object's method raise ``Outage``."""
     working, failures = getattr(store, method), iter(range(times))
