@@ -105,6 +105,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
         assert largest_task_share(lookup(frame(spark, SCHEMA, skewed), table, ["key"])) < 0.3
 
 
+def test_a_salted_lookup_spreads_copies_of_one_row(spark, as_if_large):
+    copies = spark.range(3_200, numPartitions=32).selectExpr("if(id < 0, 'rare', 'hot') AS key")
+    table = frame(spark, "key string, label int", [("hot", 1)])
+    with session_settings(spark, NO_MERGED_TASKS):
+        assert largest_task_share(lookup(copies, table, ["key"])) < 0.3
+
+
 @pytest.mark.parametrize(
     ("allowed_bytes", "most_kept"),
     [(10**6, 1_000), (10**4, 1_100), (0, 10_000)],

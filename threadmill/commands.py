@@ -128,7 +128,8 @@ def import_mark(spark: SparkSession, mark_file: str, community: str, marks: str)
 
 def unblock_marks(spark: SparkSession, marks: str, target: str) -> dict:
     """Write a new folder of marks without those that lay in the future when they were saved."""
-    return {"kept": marking.drop_future_marks(MarkLog(spark, marks).read(), MarkLog(spark, target))}
+    saved = read_records(spark, schemas.MARKS, marks)
+    return {"kept": marking.drop_future_marks(saved, MarkLog(spark, target))}
 
 
 def import_staged(spark: SparkSession, staged: str, table: str, quarantine: str) -> dict:

@@ -18,8 +18,11 @@ _ROW_OVERHEAD_BYTES = 48
 HOT_KEY_ROWS = 8_000
 PROBE_FRACTION = 0.01
 
-_SLICES_PER_PARTITION = 4
+# Salts and blocks reach tasks by their hash, so it takes several per task to load all evenly.
+_SALTS_PER_PARTITION = 16
+_BLOCKS_PER_PARTITION = 4
 _MOST_SALTS = 1_024
+_MOST_HOT_KEYS = 1_024
 
 
 def broadcast_bytes(*text_columns: str) -> Column:
@@ -65,12 +68,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def salt_count(rows: DataFrame) -> int:
     """The number of slices that a hot key is spread over."""
-    return min(_SLICES_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
+    return min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
 
 
-def salt(rows: DataFrame) -> Column:
-    """A slice number from the row's own values, so that a retried task gives the same one."""
-    return F.pmod(F.xxhash64(*rows.columns), salt_count(rows)).cast("int")
+def _salt(rows: DataFrame) -> Column:
+    """A slice number that a retried task gives again. The task's number spreads exact copies."""
+    number = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    return F.pmod(number, salt_count(rows)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -86,16 +90,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Estimate from a probe which keys outweigh one salt's share of the rows.
+        """Estimate from a probe which keys hold more than one block's share of the rows.
 
-        No more keys than there are salts can do so, which bounds what is fetched here.
+        Of n even shares, no more than n keys can exceed one, which bounds what is fetched here.
         """
-        salts = salt_count(rows)
+        shares = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_HOT_KEYS)
         probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=1)
         sizes = probe.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        largest = dict(sizes.orderBy(F.desc("count")).take(salts + 1))
+        largest = dict(sizes.orderBy(F.desc("count")).take(shares + 1))
         total = largest.pop(None, 0)
-        hot = {key: size for key, size in largest.items() if size * salts > total}
+        hot = {key: size for key, size in largest.items() if size * shares > total}
         return cls(tuple(keys), tuple(hot), round(sum(hot.values()) / PROBE_FRACTION))
 
     def __bool__(self) -> bool:
@@ -103,7 +107,7 @@ class HotKeys:
 
     def block_count(self, partitions: int) -> int:
         """How many blocks to cut the hot rows into: enough for all tasks, unless they get tiny."""
-        return _SLICES_PER_PARTITION * min(partitions, self.estimated_rows // HOT_KEY_ROWS + 1)
+        return _BLOCKS_PER_PARTITION * min(partitions, self.estimated_rows // HOT_KEY_ROWS + 1)
 
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{value}L" for value in self.hashes)
@@ -118,7 +122,7 @@ class HotKeys:
         if not self:
             return rows.join(table, list(self.keys), how)
         hot = self.is_hot()
-        salted = rows.withColumn("_salt", F.when(hot, salt(rows)).otherwise(0))
+        salted = rows.withColumn("_salt", F.when(hot, _salt(rows)).otherwise(0))
         last_salt = F.when(hot, salt_count(rows) - 1).otherwise(0)
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
