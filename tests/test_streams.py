@@ -124,11 +124,20 @@ def test_latest_posts_read_the_same_before_and_after_a_merge(spark, state, send,
     assert_same_result(latest.read(), expected("stream_upsert_latest"))
 
 
-def test_a_late_post_joins_two_sessions(spark, state, send):
-    def posted(minute: int) -> dict:
-        created = at(minutes=minute).timestamp()
-        return message(minute, post(f"p{minute}", author="ann", created_utc=created))
+def posted(minute: int, post_id: str | None = None) -> dict:
+    written = post(post_id or f"p{minute}", author="ann", created_utc=at(minutes=minute))
+    return message(minute, written)
+
+
+def test_a_session_keeps_its_start_however_long_ago_that_was(spark, state, send):
+    sessions = AuthorSessions(spark, str(state))
+    sessions.run(send([posted(minute, "redated") for minute in (0, 100, 130, 160)]))
+    assert sessions.read().isEmpty()
+    sessions.run(send([posted(190)]))
+    assert tuples(sessions.read()) == [("ann", at(minutes=100), at(minutes=190), 2)]
+
 
+def test_a_late_post_joins_two_sessions(spark, state, send):
     sessions = AuthorSessions(spark, str(state))
     sessions.run(send([posted(minute) for minute in (0, 30, 90, 100)]))
     assert values(sessions.read(), "posts") == [2, 2]

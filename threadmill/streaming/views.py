@@ -7,6 +7,7 @@ same keys it logs its part of the result. Reading a view only combines the logge
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from threadmill.functions.times import (
     period_start,
 )
 from threadmill.operators.groups import first_per_key
-from threadmill.operators.joins import HotKeys, broadcast_bytes, lookup, prefilter
+from threadmill.operators.joins import HotKeys, broadcast_bytes, lookup, measure, prefilter
 from threadmill.operators.messages import ARRIVAL, valid_messages
 from threadmill.operators.sequences import OrderedGroups, least, over_groups, total
 from threadmill.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
@@ -70,14 +71,17 @@ class LiveView(ABC):
         facts = new.withColumn("is_new", F.lit(True))
         if batch_id == 0:
             return facts
-        earlier = self._facts.read(range(batch_id))
+        earlier = self._affected(self._facts.read(range(batch_id)), new)
+        return facts.unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+    def _affected(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """At least those of the earlier facts that the new ones bear on."""
         reach = (self.REACH or 0) * MICROS_PER_SECOND
         bounds = [F.min("micros") - reach, F.max("micros") + reach] if reach else []
         size, *span = new.agg(broadcast_bytes(self.KEY), *bounds).first()
         if span:
             earlier = earlier.where(F.col("micros").between(*span))
-        earlier = prefilter(earlier, new.select(self.KEY), size)
-        return facts.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        return prefilter(earlier, new.select(self.KEY), size)
 
 
 class HourlyActivity(LiveView):
@@ -177,7 +181,8 @@ class HostWatch(LiveView):
 class AuthorSessions(LiveView):
     """Bursts of at least two posts by one author, with no pause of more than half an hour.
 
-    A late post may join two sessions, so a batch works out its authors' sessions afresh.
+    A late post may join two sessions, so a batch works out afresh each author's sessions from the
+    first one that it can touch. What even the busiest author posted before that is not shuffled.
     """
 
     _GAP = 30 * MINUTE
@@ -201,13 +206,25 @@ class AuthorSessions(LiveView):
         return (
             self._results.read()
             .withColumn("covered_to", F.max("last_post").over(earlier))
-            .where("covered_to IS NULL OR covered_to < last_post")
+            .where("posts > 1 AND (covered_to IS NULL OR covered_to < last_post)")
             .drop("covered_to")
         )
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
+    def _affected(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        gap_before = F.unix_micros(F.min("created_utc")) - self._GAP * MICROS_PER_SECOND
+        reach = new.groupBy("author").agg(F.timestamp_micros(gap_before).alias("since"))
+        by_author = partial(lookup, keys=["author"], table_bytes=measure(reach, "author"))
+        touched = by_author(self._results.read(), reach).where("last_post >= since")
+        starts = (
+            reach.unionByName(touched.selectExpr("author", "first_post AS since"))
+            .groupBy("author")
+            .agg(F.min("since").alias("since"))
+        )
+        return by_author(earlier, starts).where("created_utc >= since").drop("since")
+
     def _conclude(self, facts: DataFrame) -> DataFrame:
         # No session can end inside a slot as long as the gap, so the window that finds the pauses
         # needs only one row per slot, however much an author posts.
@@ -225,7 +242,8 @@ class AuthorSessions(LiveView):
             lookup(slotted, sessions, ["author", "slot"])
             .groupBy("author", "session")
             .agg(*span, F.count_distinct("id").alias("posts"), F.bool_or("is_new").alias("grew"))
-            .where("grew AND posts > 1")
+            # One post sent with several times is no burst yet, but its span must be on record.
+            .where("grew AND (posts > 1 OR first_post < last_post)")
         )
 
 
