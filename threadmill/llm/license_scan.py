@@ -155,7 +155,9 @@ def _containment_join(
     """The pairs of block and template with enough ``containment``, once per shared prefix token."""
     needed = F.expr(f"(size * {min_percent} + 99) DIV 100")
     prefix = F.slice("template_tokens", 1, (F.col("size") - needed + 1).cast("int"))
-    prefixes = templates.select("template", needed.alias("needed"), F.explode(prefix).alias("token"))
+    prefixes = templates.select(
+        "template", needed.alias("needed"), F.explode(prefix).alias("token")
+    )
     probes = blocks.select("*", F.posexplode("tokens").alias("place", "token"))
     candidates = (
         lookup(probes, prefixes, ["token"], table_bytes=template_bytes)

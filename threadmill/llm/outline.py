@@ -40,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _STATE_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)[-_]*(?:body|content|text)\b")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -179,7 +180,8 @@ class _Reader(HTMLParser):
 
 
 def _element(tag: str, attributes: dict, parent: Subtree, first: int) -> Subtree:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))).lower()
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+    names = names and _CAMEL_HUMP.sub("-", names).lower()
     is_article = tag == "article" or bool(names and _ARTICLE_NAME.search(names))
     is_furniture = tag in _FURNITURE and not (tag == "header" and parent.in_article)
     if names and tag not in ("html", "body", "main"):

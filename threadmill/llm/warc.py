@@ -1,8 +1,8 @@
 """WARC 1.1 records as rows.
 
-A record is its ``head`` and its ``payload``, both binary. The head is everything before the payload,
-byte for byte: the WARC header and, if the block is an HTTP message, the HTTP header. A revisit
-record has the payload that it refers to, or null where that is unknown.
+A record is its ``head`` and its ``payload``, both binary. The head is everything before the
+payload, byte for byte: the WARC header and, if the block is an HTTP message, the HTTP header. A
+revisit record has the payload that it refers to, or null where that is unknown.
 """
 
 from datetime import UTC, datetime

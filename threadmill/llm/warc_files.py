@@ -29,7 +29,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for address in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for address in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
             with open_file(address) as file:
                 stream = pa.input_stream(file, "gzip" if address.endswith(".gz") else None)
                 for head, payload in _records(io.BufferedReader(stream)):
@@ -41,7 +41,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(path)
-    return listing.select("path").mapInArrow(read, "head binary, payload binary")
+    return listing.select("_metadata.file_path").mapInArrow(read, "head binary, payload binary")
 
 
 def write_warc_files(records: DataFrame, folder: str) -> None:
