@@ -8,7 +8,7 @@ from threadmill.operators.joins import broadcast_bytes, lookup
 from threadmill.operators.overlap import Sets
 from threadmill.operators.sequences import number_rows
 from threadmill.reports.communities import author_sets
-from threadmill.sources.scratch import Frozen
+from threadmill.sources.scratch import Frozen, keeping_only_result
 
 # Counted as further authors of every community, so that a tiny one casts weak votes.
 _UNSEEN_AUTHORS = 5
@@ -17,6 +17,7 @@ _UNSEEN_AUTHORS = 5
 _POPULARITY_VOTE = 0.05
 
 
+@keeping_only_result
 def suggest_communities(posts: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
     """For each author, the best ``count`` communities in which they have not posted.
 

@@ -6,6 +6,10 @@ nothing. Only folders made by this module are ever removed.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +19,8 @@ from threadmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_release: ContextVar[list["Frozen"] | None] = ContextVar("to_release", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -52,6 +58,8 @@ class Frozen:
     def __init__(self, rows: DataFrame, **metrics: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark)
+        if (copies := _to_release.get()) is not None:
+            copies.append(self)
         observation = Observation()
         named = (metric.alias(name) for name, metric in metrics.items())
         observed = rows.observe(observation, F.count("*").alias("count"), *named)
@@ -70,3 +78,33 @@ class Frozen:
 
     def __exit__(self, *_) -> None:
         self.discard()
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """At the end of the block, remove every copy that this thread froze within it."""
+    copies: list[Frozen] = []
+    token = _to_release.set(copies)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for copy in copies:
+            copy.discard()
+
+
+def keeping_only_result[**Arguments](
+    compute: Callable[Arguments, DataFrame],
+) -> Callable[Arguments, DataFrame]:
+    """Make a function freeze its result, and remove the copies that it took to get there."""
+
+    @wraps(compute)
+    def computed(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> DataFrame:
+        outer_copies = _to_release.get()
+        with releasing():
+            rows = compute(*arguments, **keywords)
+            # The result belongs to the caller's block, if there is one.
+            _to_release.set(outer_copies)
+            return Frozen(rows).rows
+
+    return computed

@@ -1,22 +1,38 @@
 """Session settings that hold for one step of a job."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+
+# For each session and setting, the values that open blocks have displaced, oldest first.
+_displaced: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings inside the ``with`` block, and put the earlier ones back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply the settings inside the ``with`` block, and put the earlier ones back after it.
+
+    Other threads of the session see them meanwhile, so they should change plans, never results.
+    In whatever order overlapping blocks end, the last one restores the session's own values.
+    """
+    with _lock:
+        for key, value in settings.items():
+            _displaced[spark, key].append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                earlier = _displaced[spark, key].pop()
+                if not _displaced[spark, key]:
+                    del _displaced[spark, key]
+                if earlier is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, earlier)

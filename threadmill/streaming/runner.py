@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from threadmill.sources.scratch import releasing
+
 
 def run_available(writer: DataStreamWriter, progress: str) -> None:
     """Resume from the saved progress, process what is available, save progress and stop."""
@@ -16,5 +18,13 @@ def run_available(writer: DataStreamWriter, progress: str) -> None:
 
 
 def drain(stream: DataFrame, progress: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Hand each micro-batch and its number to ``process``, which may be given a batch again."""
-    run_available(stream.writeStream.foreachBatch(process), progress)
+    """Hand each micro-batch and its number to ``process``, which may be given a batch again.
+
+    Whatever it freezes is removed when it returns.
+    """
+
+    def process_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing():
+            process(batch, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(process_and_release), progress)
