@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame, message, post, records, tuples, values
+from threadmill.operators.dumps import parse_dump_lines
 from threadmill.operators.messages import encode_posts, parse_messages
-from threadmill.reports.topic import schema_census
+from threadmill.reports.topic import conflicts, schema_census
 from threadmill.schemas import ENVELOPE, MESSAGE, POST_COLUMNS, POSTS
 
 VALUES_OF = {
@@ -114,3 +115,33 @@ def test_every_notation_of_a_time_gives_the_same_instant(spark):
     rows = parse(spark, [f'{{"created_utc": {notation}}}' for notation in same + unusable])
     instant = datetime(2025, 2, 3, 7, 5, 9, tzinfo=UTC)
     assert [row["created_utc"] for row in rows] == [instant] * len(same) + [None] * len(unusable)
+
+
+def parse_both_ways(spark, contents: list[str]) -> list[list[dict]]:
+    lines = frame(spark, "number int, raw_line string", list(enumerate(contents)))
+    return [parse(spark, contents), records(parse_dump_lines(lines).orderBy("number"))]
+
+
+def test_numbers_in_a_text_field_stay_as_they_were_written(spark):
+    written = ["1.10", "12e3", "12345678.5", "1e400", "2e400", "-0", "-1E-7", "9" * 1_200]
+    written += ['[1.10,{"a":2e3,"1.0":"7.0"}]']
+    contents = [f'{{"url": "x \\" 1.50", "id": {text}, "num_comments": -3}}' for text in written]
+    for rows in parse_both_ways(spark, contents):
+        assert [row["id"] for row in rows] == written
+        assert {(row["url"], row["num_comments"]) for row in rows} == {('x " 1.50', -3)}
+
+
+def test_an_overlong_number_rejects_nothing_but_a_malformed_one_does(spark):
+    fields = [f'"{key}": {"9" * 1_200}' for key in ("num_comments", "unknown")]
+    fields += ['"a": 01', '"a": 1.', '"a": -', '"a": 1e', "7: 1"]
+    contents = [f'{{{field}, "id": "a", "text": "t"}}' for field in fields]
+    for rows in parse_both_ways(spark, contents):
+        assert [row["reject_reason"] for row in rows] == [None] * 2 + ["malformed"] * 5
+        assert [(row["id"], row["num_comments"]) for row in rows[:2]] == [("a", None)] * 2
+
+
+def test_a_fraction_of_a_second_is_rounded_once(spark):
+    notations = ["1738566309.1234564", '"1738566309.1234564"', "1.7385663091234564e9"]
+    contents = [f'{{"id": "a", "text": "t", "created_utc": {time}}}' for time in notations]
+    assert {row["created_utc"].microsecond for row in parse(spark, contents)} == {123_456}
+    assert conflicts(as_topic(spark, contents)).isEmpty()

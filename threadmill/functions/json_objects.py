@@ -1,13 +1,28 @@
 """Reading and writing JSON objects, tolerating damage field by field."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from threadmill.functions.rows import using
+
 _DAMAGE = StructField("_damage", StringType())
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _REPORT_DAMAGE = {**_STANDARD_JSON, "columnNameOfCorruptRecord": _DAMAGE.name}
 
+# How Spark's text for a float, for -0 or for a nested value starts.
+_MAYBE_REWRITTEN = r'\A(?:[\[{]|(?:0|-?\d+\.[\dE-]+|"-?Infinity")\z)'
+
+# Groups: everything from the previous number on, whole strings included, and the next number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 # Variant types that hold fractions as well as integers beyond 64 bits.
 _WIDE_NUMBER = r"DOUBLE|DECIMAL\((19|[23]\d),0\)"
 
@@ -20,30 +35,68 @@ def encode_object(*columns: Column | str) -> Column:
 def parse_object(text: Column, schema: StructType) -> Column:
     """The JSON object in the text as a struct, or null if the text is anything else.
 
-    A field of the wrong type is null and leaves the others intact. Spark reports such a field and
-    broken syntax in the same way, so the few texts that it reports are read once more without any
-    field to convert: damage that remains is broken syntax.
+    Fields may be strings, integers or doubles. A string field takes any other value as its JSON
+    text, with numbers as they were written. Else a value of the wrong type is null and leaves the
+    other fields intact.
+
+    Spark reports a mistyped field, an overlong number and broken syntax in the same way, and it
+    rewrites the numbers that it puts into strings. The few texts that show a sign of either are
+    read once more with their numbers quoted, so that nothing is left to convert.
 
     The result is a generator of exactly one row, to be selected under an alias. Filters on its
     fields then stay above it, where a plain expression would be parsed again for each of them.
     """
-    is_well_formed = ~has_mistyped_field(F.from_json(text, StructType([_DAMAGE]), _REPORT_DAMAGE))
+    texts = [field.name for field in schema if field.dataType == StringType()]
+
+    def reviewed(attempt: Column) -> Column:
+        def converted(quoted: Column) -> Column:
+            fields = (_from_quoted(quoted, field).alias(field.name) for field in schema)
+            damage = attempt[_DAMAGE.name].alias(_DAMAGE.name)
+            return F.when(~has_mistyped_field(quoted), F.struct(*fields, damage))
 
-    def if_well_formed(parsed: Column) -> Column:
-        return F.when(~has_mistyped_field(parsed) | is_well_formed, parsed)
+        rewritten = (attempt[name].rlike(_MAYBE_REWRITTEN) for name in texts)
+        is_doubtful = reduce(or_, rewritten, has_mistyped_field(attempt))
+        exact = using(_read_quoted(text, schema.names), converted)
+        return F.when(is_doubtful, exact).otherwise(attempt)
 
     attempt = F.from_json(text, StructType([*schema, _DAMAGE]), _REPORT_DAMAGE)
-    return F.explode(F.transform(F.array(attempt), if_well_formed))
+    return F.explode(F.transform(F.array(attempt), reviewed))
 
 
 def has_mistyped_field(parsed: Column) -> Column:
-    """Whether ``parse_object`` left a field null because its value had another type."""
+    """Whether ``parse_object`` may have left a field null because its value had another type."""
     return parsed[_DAMAGE.name].isNotNull()
 
 
 def field_text(text: Column, key: str) -> Column:
     """One field of a JSON object as text, whatever its type. Numbers keep all their digits."""
-    return F.try_variant_get(F.try_parse_json(text), f"$.{key}", "string")
+    field = StructField(key, StringType())
+    return using(_read_quoted(text, [key]), lambda quoted: _from_quoted(quoted, field))
+
+
+def _read_quoted(text: Column, names: Sequence[str]) -> Column:
+    """The fields as strings, in which every number stands between two copies of the ``_mark``.
+
+    The mark is the text's own digest, which the text cannot contain.
+    """
+    schema = StructType([*(StructField(name, StringType()) for name in names), _DAMAGE])
+
+    def read(mark: Column) -> Column:
+        in_quotes = F.format_string('$1"m%s$2m%s"', mark, mark)
+        marked = F.regexp_replace(text, _NEXT_NUMBER, in_quotes)
+        parsed = F.from_json(marked, schema, _REPORT_DAMAGE)
+        return using(parsed, lambda fields: fields.withField("_mark", F.concat(F.lit("m"), mark)))
+
+    return using(F.md5(text), read)
+
+
+def _from_quoted(quoted: Column, field: StructField) -> Column:
+    value, mark, quote = quoted[field.name], quoted["_mark"], F.lit('"')
+    if field.dataType == StringType():
+        for marking in (F.concat(quote, mark), F.concat(mark, quote), mark):
+            value = F.replace(value, marking)
+        return value
+    return F.when(value.startswith(mark), F.replace(value, mark).try_cast(field.dataType))
 
 
 def object_entries(text: Column) -> Column:

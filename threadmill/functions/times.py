@@ -79,9 +79,18 @@ def utc_week(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """A time for people to read, such as ``2025-02-03 07:05:09 UTC``."""
+    return F.concat(_utc_clock(time), F.lit(" UTC"))
+
+
+def utc_clock_text(time: Column | str) -> Column:
+    """What a clock in UTC shows, such as ``2025-03-09 02:30:00.000000``."""
+    fraction = F.lpad(F.pmod(F.unix_micros(time), MICROS_PER_SECOND).cast("string"), 6, "0")
+    return F.concat(_utc_clock(time), F.lit("."), fraction)
+
+
+def _utc_clock(time: Column | str) -> Column:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), epoch)
-    return F.concat(wall_clock.cast("string"), F.lit(" UTC"))
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

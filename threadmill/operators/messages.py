@@ -78,10 +78,11 @@ def _wire_object(fields: Sequence[str]) -> Column:
 
 
 def _creation_time(wire_object: Column) -> Column:
-    """The time as a timestamp. Only text and very distant times are parsed a second time."""
+    """The time as a timestamp. A double is exact for whole seconds; the rest is read as text."""
     seconds = wire_object["created_utc"]
+    is_whole = (F.abs(seconds) < EXACT_DOUBLE_SECONDS) & (seconds == F.rint(seconds))
     is_unusual = seconds.isNotNull() | has_mistyped_field(wire_object)
-    return F.when(F.abs(seconds) < EXACT_DOUBLE_SECONDS, from_epoch_seconds(seconds)).when(
+    return F.when(is_whole, from_epoch_seconds(seconds)).when(
         is_unusual, using(field_text(message_text(), "created_utc"), from_text)
     )
 
