@@ -1,6 +1,7 @@
 """Models: their accuracy on posts that they did not learn from, and their manners on odd rows."""
 
 from collections import Counter, defaultdict
+from itertools import islice
 from math import isfinite
 from random import Random
 
@@ -160,3 +161,29 @@ def test_themes_follow_the_communities_that_they_never_saw(spark, data_root):
     by_community = pd.crosstab(rows["subreddit"], rows["theme"])
     assert by_community.max(axis=1).sum() > 0.7 * len(rows)
     assert by_community.sum().max() < 0.25 * len(rows)
+
+
+def test_planted_themes_are_found_among_very_many_words(spark):
+    draw, rare = Random(2), (f"rare{number}" for number in range(10**6))
+    subjects = {name: [f"{name}{number}" for number in range(15)] for name in ("sea", "sky", "ore")}
+    posts = [
+        post(f"{name} {n}", text=" ".join([*draw.sample(words, 5), *islice(rare, 15)]))
+        for name, words in subjects.items()
+        for n in range(3_000)
+    ]
+    model = ThemeModel.fit(frame(spark, POSTS, posts), themes=3)
+    assert model.uses.count == 45 + 9_000 * 15 > 2**17
+    found = [{word.rstrip("0123456789") for word in name.split()} for name in model.names]
+    assert sorted(map(sorted, found)) == [["ore"], ["sea"], ["sky"]]
+
+
+def test_popularity_has_a_weight_for_every_trait_of_its_examples(spark):
+    rows = [post(f"p{n}", text=f"w{n}", upvotes=n % 2 * 100) for n in range(400)]
+
+    def word_weights(**bound) -> dict[str, float]:
+        weights = PopularityModel.fit(frame(spark, POSTS, rows), **bound).weights.rows
+        return dict(tuples(weights.where("trait LIKE 'w%'")))
+
+    signs = {word: weight > 0 for word, weight in word_weights().items()}
+    assert signs == {f"w{n}": n % 2 == 1 for n in range(400)}
+    assert 70 < len(word_weights(max_examples=100)) < 130

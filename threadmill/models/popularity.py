@@ -3,25 +3,26 @@
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import link_host
+from threadmill.functions.rows import using
 from threadmill.functions.text import distinct_terms
 from threadmill.functions.times import utc_hour
+from threadmill.operators.joins import broadcast_bytes, lookup
 from threadmill.sources.scratch import Frozen
 
 POPULAR_UPVOTES = 100
 
-# Traits are hashed into at most this many weights, which bounds the model for any number of posts.
-_MOST_WEIGHTS = 2**20
-
 # How strongly weights are pulled to 0, in posts: a trait needs some dozens of posts to matter.
 _SHRINKAGE = 8.0
-_ITERATIONS = 20
+
+# Spark's largest setting, which stands for no limit.
+_UNLIMITED = 2**31 - 1
 
 
 def is_popular() -> Column:
@@ -32,56 +33,65 @@ def is_popular() -> Column:
 class PopularityModel:
     """A logistic regression on a post's community, author, cited site, hour and words.
 
-    Without both popular and other posts to learn from, it predicts the ``base_rate``.
+    ``weights`` is a table with the ``weight`` of every ``trait`` that was seen. Without both
+    popular and other posts to learn from, there is none and the ``base_rate`` is predicted.
     """
 
     base_rate: float
-    weights: DenseVector | None = None
+    weights: Frozen | None = None
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, posts: DataFrame) -> Self:
-        described = _with_traits(posts.where(F.isnotnull("upvotes")))
-        labelled = described.select("traits", is_popular().cast("int").alias("label"))
-        with Frozen(labelled, rate=F.avg("label")) as examples:
+    def fit(cls, posts: DataFrame, max_examples: int = 2_000_000, tolerance: float = 1e-6) -> Self:
+        """Learn until a step improves the loss by less than ``tolerance`` of it.
+
+        Of more labelled posts than ``max_examples``, about that many are drawn by the hash of
+        their id. This bounds the weights, which Spark's optimiser keeps in one process.
+        """
+        labelled = posts.where(F.isnotnull("upvotes"))
+        drawn = labelled.where(F.pmod(F.xxhash64("id"), labelled.count() + 1) <= max_examples)
+        described = drawn.select(_traits().alias("traits"), is_popular().cast("int").alias("label"))
+        with Frozen(described, rate=F.avg("label")) as examples:
             rate = examples.metrics["rate"] or 0.0
             if rate in (0, 1):
                 return cls(rate)
-            regression = LogisticRegression(
+            numbering = CountVectorizer(
+                inputCol="traits", outputCol="features", vocabSize=_UNLIMITED, binary=True
+            ).fit(examples.rows)
+            fitted = LogisticRegression(
                 regParam=_SHRINKAGE / examples.count,
                 standardization=False,
-                maxIter=_ITERATIONS,
+                maxIter=_UNLIMITED,
+                tol=tolerance,
                 aggregationDepth=3,
-            )
-            size = min(2 ** (examples.count.bit_length() + 2), _MOST_WEIGHTS)
-            fitted = regression.fit(_with_features(examples.rows, size))
-        # Spark's model keeps its weights sparse and would walk through all of them for each post.
-        return cls(rate, DenseVector(fitted.coefficients.toArray()), fitted.intercept)
+            ).fit(numbering.transform(examples.rows))
+        table = pa.table({"trait": numbering.vocabulary, "weight": fitted.coefficients.toArray()})
+        weights = Frozen(posts.sparkSession.createDataFrame(table), bytes=broadcast_bytes("trait"))
+        return cls(rate, weights, fitted.intercept)
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``p_popular``. A post's own counts are never looked at."""
         if self.weights is None:
             return posts.withColumn("p_popular", F.lit(self.base_rate))
-        weighing = ElementwiseProduct(scalingVec=self.weights, inputCol="features", outputCol="own")
-        weighed = weighing.transform(_with_features(_with_traits(posts), len(self.weights)))
-        own_weights = F.unwrap_udt("own")["values"]
-        log_odds = F.aggregate(own_weights, F.lit(self.intercept), lambda left, right: left + right)
+        traits = posts.select("id", F.explode(_traits()).alias("trait"))
+        known = lookup(traits, self.weights.rows, ["trait"], "inner", self.weights.metrics["bytes"])
+        # Summed as decimals, so that the order of addition cannot change the last digit.
+        evidence = F.sum(F.col("weight").cast("decimal(8,6)")).cast("double").alias("evidence")
+        log_odds = self.intercept + F.zeroifnull("evidence")
+        weighed = posts.join(known.groupBy("id").agg(evidence), "id", "left")
         return weighed.select(*posts.columns, (1 / (1 + F.exp(-log_odds))).alias("p_popular"))
 
 
-def _with_traits(posts: DataFrame) -> DataFrame:
-    traits = {
-        "community": F.col("subreddit"),
-        "author": F.col("author"),
-        "site": link_host("source_url"),
-        "hour": utc_hour("created_utc"),
-        "opening": F.get("words", 0),
-    }
-    named = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
-    described = posts.withColumn("words", distinct_terms("text"))
-    return described.withColumn("traits", F.concat(named, "words"))
-
+def _traits() -> Column:
+    def listed(words: Column) -> Column:
+        traits = {
+            "community": F.col("subreddit"),
+            "author": F.col("author"),
+            "site": link_host("source_url"),
+            "hour": utc_hour("created_utc"),
+            "opening": F.get(words, 0),
+        }
+        named = (F.concat_ws("=", F.lit(name), value) for name, value in traits.items())
+        return F.concat(F.array(*named), words)
 
-def _with_features(described: DataFrame, size: int) -> DataFrame:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(described)
+    return using(distinct_terms("text"), listed)

@@ -1,56 +1,64 @@
 """Discovering the themes of headlines without labels.
 
 A headline is too short to say much about several themes, so themes are learned as a mixture of
-unigrams: as if each headline drew all its words from one theme. Every pass of expectation
-maximisation reads all posts. Tasks share out their words among the themes, Spark adds up the
-shares, and only the model, whose size is fixed, is fetched.
+unigrams: as if each headline drew all its words from one theme. The model is a table with a row per
+word, however many there are. A pass of expectation maximisation joins it to the words of all posts,
+adds up per post to share the post out among the themes, and adds up those shares per word.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import distinct_terms
+from threadmill.operators.groups import top_n
+from threadmill.operators.joins import broadcast_bytes, lookup
 from threadmill.sources.scratch import Frozen
 
-# Words are hashed into at most this many slots: half a megabyte per theme, for any vocabulary.
-_MOST_SLOTS = 2**17
-
 # Counted as further uses of every known word in every theme, so that no word rules a theme out.
 _UNSEEN_USES = 0.1
 
 # Early passes trust the model only this far, lest a chance start lock two themes together.
-_FIRST_CONFIDENCE = 0.4
+_EARLY_CONFIDENCE = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+# Above the uses of a word that is in one headline only. Such a word says nothing about any other
+# headline, and would only hold its own in whatever theme that first fell into.
+_SHARED_USES = 1.5
 
-_MIXING_STEPS = 4
+_MIX_TOLERANCE = 1e-3
 _NAMING_WORDS = 8
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """``weights`` has a row of word probabilities per theme, ``names`` its most telling words."""
+    """``uses`` has a row per ``word``, with the array of its expected ``uses`` in each theme.
 
-    weights: np.ndarray
-    names: tuple[str, ...]
+    ``names`` holds the most telling words of each theme.
+    """
+
+    uses: Frozen
+    themes: int
+    names: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, posts: DataFrame, themes: int = 16, passes: int = 10, seed: int = 1) -> Self:
-        words = posts.select(distinct_terms("text").alias("words"))
-        with Frozen(words.withColumn("hashes", F.transform("words", _hash))) as headlines:
-            slots = min(2 ** (headlines.count.bit_length() + 4), _MOST_SLOTS)
-            weights = np.random.default_rng(seed).exponential(size=(themes, slots))
-            for confidence in np.linspace(_FIRST_CONFIDENCE, 1, passes):
-                uses = _expected_uses(headlines.rows, confidence * np.log(weights))
-                smoothed = uses + _UNSEEN_USES * uses.any(axis=0)
-                sizes = smoothed.sum(axis=1, keepdims=True) + 1
-                # A word that was never seen weighs the same in all themes.
-                weights = np.where(smoothed > 0, smoothed / sizes, 1 / slots)
-            return cls(weights.astype(np.float32), _names(headlines.rows, weights, uses))
+    def fit(cls, posts: DataFrame, themes: int = 16, tolerance: float = 1e-3, seed: int = 1) -> Self:
+        """Learn until a pass raises the log-likelihood by less than ``tolerance`` of its size."""
+        with Frozen(_headlines(posts)) as headlines:
+            draws = (f"pmod(xxhash64(word, {n}, {seed}), 65536) + 0.5D" for n in range(themes))
+            guess = F.array(*(F.expr(f"ln(-ln(({draw}) / 65536))") for draw in draws))
+            guessed = _words_of(headlines.rows).withColumn("evidence", guess)
+            model = cls._learn(guessed, themes, _EARLY_CONFIDENCE[0])
+            for confidence in _EARLY_CONFIDENCE[1:]:
+                model = model._improved(headlines.rows, confidence)
+            earlier_fit = -np.inf
+            while (fit := model.uses.metrics["fit"] or 0) - earlier_fit > tolerance * abs(fit):
+                earlier_fit, model = fit, model._improved(headlines.rows, 1.0)
+        return replace(model, names=model._telling_words())
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Each post's ``theme_mix``, the share of its words that each theme accounts for.
@@ -58,8 +66,12 @@ class ThemeModel:
         The mix adds up to 1. The ``theme`` with the greatest share is numbered from 0. A headline
         without words gets an even mix and no such theme.
         """
-        hashed = posts.select("id", F.transform(distinct_terms("text"), _hash).alias("hashes"))
-        mixed = hashed.mapInArrow(_mixer(self.weights), "id string, theme int, mix array<double>")
+        gathered = (
+            self._with_evidence(_words_of(_headlines(posts)))
+            .groupBy("id")
+            .agg(F.collect_list("evidence").alias("evidence"), F.count("word").alias("words"))
+        )
+        mixed = gathered.mapInArrow(_mixer(self.themes), "id string, theme int, mix array<double>")
         return mixed.select(
             "id",
             "theme",
@@ -68,79 +80,103 @@ class ThemeModel:
             F.col("mix").alias("theme_mix"),
         )
 
+    def _improved(self, headlines: DataFrame, confidence: float) -> Self:
+        with self.uses:
+            return self._learn(self._with_evidence(_words_of(headlines)), self.themes, confidence)
+
+    @classmethod
+    def _learn(cls, words: DataFrame, themes: int, confidence: float) -> Self:
+        """One pass, from words with their ``evidence``: a log-probability for each theme."""
+
+        def per_theme(term: str, joined_by: str = ", ") -> str:
+            return joined_by.join(term.format(n=number) for number in range(themes))
+
+        odds = per_theme(f"exp({confidence}D * (fits[{{n}}] - array_max(fits)))")
+        shared_out = (
+            words.groupBy("id", "words")
+            .agg(F.expr(f"array({per_theme('sum(evidence[{n}])')}) AS fits"))
+            .where("fits[0] IS NOT NULL")
+            .selectExpr("words", "array_max(fits) AS best", f"array({odds}) AS odds")
+            .withColumn("all_odds", F.expr(per_theme("odds[{n}]", " + ")))
+            .selectExpr(
+                "explode(words) AS word",
+                f"array({per_theme('odds[{n}] / all_odds')}) AS shares",
+                f"(best + ln(all_odds) / {confidence}D) / size(words) AS fit",
+            )
+        )
+        uses = (
+            shared_out.groupBy("word")
+            .agg(F.expr(f"array({per_theme('sum(shares[{n}])')}) AS uses"), F.sum("fit").alias("fit"))
+            .withColumn("is_shared", F.expr(per_theme("uses[{n}]", " + ")) > _SHARED_USES)
+        )
+        sizes = {
+            f"size{number}": F.sum(F.when(F.col("is_shared"), F.col("uses")[number] + _UNSEEN_USES))
+            for number in range(themes)
+        }
+        table_bytes = broadcast_bytes("word") + 8 * themes * F.count("*")
+        return cls(Frozen(uses, fit=F.sum("fit"), bytes=table_bytes, **sizes), themes)
+
+    def _chances(self) -> DataFrame:
+        """The words of several headlines, with their ``chances`` of being drawn from each theme."""
+        chances = (
+            (F.col("uses")[number] + _UNSEEN_USES) / (self.uses.metrics[f"size{number}"] or 1)
+            for number in range(self.themes)
+        )
+        return self.uses.rows.where("is_shared").withColumn("chances", F.array(*chances))
+
+    def _with_evidence(self, words: DataFrame) -> DataFrame:
+        table = self._chances().select("word", F.transform("chances", F.ln).alias("evidence"))
+        return lookup(words, table, ["word"], "left", self.uses.metrics["bytes"])
+
+    def _telling_words(self) -> tuple[str, ...]:
+        """For each theme, the words that it uses both often and far more than other themes do."""
+        usual = F.aggregate("chances", F.lit(0.0), lambda left, right: left + right) / self.themes
+        scored = (
+            self._chances()
+            .select("*", usual.alias("usual"))
+            .select("*", F.posexplode("chances").alias("theme", "chance"))
+            .selectExpr("theme", "word", "uses[theme] * ln(chance / usual) AS telling")
+            .where("telling > 0")
+        )
+        best = top_n(scored, ["theme"], [F.desc("telling"), "word"], _NAMING_WORDS, "rank")
+        ranked = sorted(best.select("theme", "rank", "word").collect())
+        return tuple(
+            " ".join(word for theme, _, word in ranked if theme == number)
+            for number in range(self.themes)
+        )
+
 
 def discover_themes(posts: DataFrame) -> DataFrame:
     """Learn the themes of these posts, and give each of them its mix."""
     return ThemeModel.fit(posts).assign(posts)
 
 
-def _hash(word: Column) -> Column:
-    return F.pmod(F.hash(word), _MOST_SLOTS)
+def _headlines(posts: DataFrame) -> DataFrame:
+    return posts.select("id", distinct_terms("text").alias("words"))
 
 
-def _expected_uses(headlines: DataFrame, log_weights: np.ndarray) -> np.ndarray:
-    """How often each theme uses each word, if headlines are shared out by the given model."""
-    themes, slots = log_weights.shape
-    columns = [f"theme{number}" for number in range(themes)]
-    log_weights = log_weights.astype(np.float32)
+def _words_of(headlines: DataFrame) -> DataFrame:
+    return headlines.withColumn("word", F.explode_outer("words"))
 
-    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros((themes, slots))
-        for batch in batches:
-            word = batch["hashes"].flatten().to_numpy().astype(np.intp) % slots
-            post = batch["hashes"].value_parent_indices().to_numpy()
-            fit = np.array([np.bincount(post, row[word], len(batch)) for row in log_weights])
-            odds = np.exp(fit - fit.max(axis=0))
-            for theme, chance in enumerate(odds / odds.sum(axis=0)):
-                uses[theme] += np.bincount(word, chance[post], slots)
-        used = np.flatnonzero(uses.any(axis=0))
-        yield pa.record_batch([used, *uses[:, used]], ["slot", *columns])
-
-    schema = ", ".join(["slot long", *(f"{name} double" for name in columns)])
-    shares = headlines.select("hashes").mapInArrow(share_out, schema)
-    slot, *sums = shares.groupBy("slot").sum(*columns).toArrow().columns
-    totals = np.zeros((themes, slots))
-    totals[:, slot.to_numpy()] = [column.to_numpy() for column in sums]
-    return totals
-
-
-def _mixer(weights: np.ndarray):
-    themes, slots = weights.shape
 
+def _mixer(themes: int):
     def mix_themes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word = batch["hashes"].flatten().to_numpy().astype(np.intp) % slots
-            post = batch["hashes"].value_parent_indices().to_numpy()
-            wordless = batch["hashes"].value_lengths().to_numpy() == 0
-            mix = np.ones((themes, len(batch)))
-            for _ in range(_MIXING_STEPS):
-                explained = sum(mix[theme][post] * weights[theme][word] for theme in range(themes))
-                mix *= [np.bincount(post, row[word] / explained, len(batch)) for row in weights]
-                mix[:, wordless] = 1
-                mix /= mix.sum(axis=0)
+            post = batch["evidence"].value_parent_indices().to_numpy()
+            chances = np.exp(batch["evidence"].flatten().flatten().to_numpy()).reshape(-1, themes)
+            mix = np.full((len(batch), themes), 1 / themes)
+            # Each post is stepped until its own mix has settled, whatever batch it is in.
+            while len(post):
+                moving, firsts, sizes = np.unique(post, return_index=True, return_counts=True)
+                shares = mix[post] * chances
+                shares /= shares.sum(axis=1, keepdims=True)
+                stepped = np.add.reduceat(shares, firsts) / sizes[:, None]
+                goes_on = np.abs(stepped - mix[moving]).max(axis=1) > _MIX_TOLERANCE
+                mix[moving] = stepped
+                post, chances = post[goes_on.repeat(sizes)], chances[goes_on.repeat(sizes)]
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * themes
-            main = pa.array(mix.argmax(axis=0), pa.int32(), mask=wordless)
-            mixes = pa.ListArray.from_arrays(offsets, mix.T.ravel())
+            main = pa.array(mix.argmax(axis=1), pa.int32(), mask=batch["words"].to_numpy() == 0)
+            mixes = pa.ListArray.from_arrays(offsets, mix.ravel())
             yield pa.record_batch([batch["id"], main, mixes], ["id", "theme", "mix"])
 
     return mix_themes
-
-
-def _names(headlines: DataFrame, weights: np.ndarray, uses: np.ndarray) -> tuple[str, ...]:
-    """For each theme, the words that it uses both often and far more than other themes do."""
-    telling = uses * np.log(weights / weights.mean(axis=0))
-    best = np.argsort(-telling, axis=1)[:, :_NAMING_WORDS]
-    slot = _hash(F.col("word")) % weights.shape[1]
-    commonest = dict(
-        headlines.select(F.explode("words").alias("word"))
-        .where(slot.isin(np.unique(best).tolist()))
-        .groupBy("word")
-        .count()
-        .groupBy(slot)
-        .agg(F.max_by("word", F.struct("count", "word")))
-        .take(best.size)
-    )
-    return tuple(
-        " ".join(commonest[slot] for slot in chosen if telling[theme, slot] > 0)
-        for theme, chosen in enumerate(best)
-    )
