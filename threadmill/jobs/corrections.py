@@ -1,7 +1,8 @@
 """Jobs that change stored posts, which the insert-only load never does.
 
-Each works out its changes from a few narrow columns, writes the table's next version, and returns
-the changes. With nothing to change it writes nothing, and if it fails the earlier version stays.
+Each works out its changes from a few narrow columns, rewrites only the files that hold a changed
+post, and returns the changes. With nothing to change it writes nothing, and if it fails the earlier
+version stays.
 """
 
 import logging
@@ -40,8 +41,11 @@ class Changes:
         self.id_bytes: int = frozen.metrics["id_bytes"]
         self.counts = {outcome: frozen.metrics[outcome] for outcome in outcomes}
 
-    def having(self, outcome: str) -> DataFrame:
-        return self.rows.where(F.col("outcome") == outcome)
+    def having(self, *outcomes: str) -> DataFrame:
+        return self.rows.where(F.col("outcome").isin(*outcomes))
+
+    def ids(self, *outcomes: str) -> DataFrame:
+        return broadcast_if_small(self.having(*outcomes).select("id"), self.id_bytes)
 
     def apply(self, posts: DataFrame, *columns: str) -> DataFrame:
         """The posts with the non-null new values set. Few changes leave the table unshuffled."""
@@ -61,7 +65,7 @@ class Changes:
 def erase_authors(table: ParquetPostsTable, sightings: DataFrame) -> Changes:
     """Remove the name from posts whose latest sighting shows no author; these are ``erased``.
 
-    The names remain in the table's superseded versions until the owner expires those.
+    The names remain in the table's superseded files until the owner expires those.
     """
     flagged = sightings.withColumn("deleted", F.isnull("author"))
     deleted = latest_sightings(flagged, "deleted").where("deleted")
@@ -70,7 +74,7 @@ def erase_authors(table: ParquetPostsTable, sightings: DataFrame) -> Changes:
     )
     changes = Changes(affected, ["erased"])
     if changes.counts["erased"]:
-        table.replace(changes.apply(table.read(), "author"))
+        table.revise(changes.ids("erased"), lambda posts: changes.apply(posts, "author"))
     log.info("Erased deleted authors: %s", changes.counts)
     return changes
 
@@ -100,7 +104,8 @@ def repair_times(table: ParquetPostsTable, messages: DataFrame, sightings: DataF
         )
         changes = Changes(repairs, ["topic", "submissions", "none"])
     if changes.counts["topic"] or changes.counts["submissions"]:
-        table.replace(changes.apply(table.read(), "created_utc"))
+        repaired = changes.ids("topic", "submissions")
+        table.revise(repaired, lambda posts: changes.apply(posts, "created_utc"))
     log.info("Repaired missing times from: %s", changes.counts)
     return changes
 
@@ -121,10 +126,14 @@ def merge_sightings(
         rejected = changes.having("rejected")
         quarantine.add(rejected.withColumn("reject_reason", F.lit("missing_text")))
     if changes.counts["updated"] or changes.counts["inserted"]:
-        refreshed = changes.apply(table.read(), "upvotes", "num_comments")
         new = changes.having("inserted").select(SIGHTING_KEY)
         added = with_stored_time(fetch_wire_posts(new, changes.id_bytes, sightings, forum_url))
-        table.replace(refreshed.unionByName(added.select(*POST_COLUMNS)))
+
+        def merged(posts: DataFrame) -> DataFrame:
+            refreshed = changes.apply(posts, "upvotes", "num_comments")
+            return refreshed.unionByName(added.select(*POST_COLUMNS))
+
+        table.revise(changes.ids("updated"), merged)
     log.info("Merged sightings: %s", changes.counts)
     return changes
 

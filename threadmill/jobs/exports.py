@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -36,8 +36,9 @@ def export_by_date(posts: DataFrame, path: str) -> VersionedFolder:
 
 def republish(posts: DataFrame, topic: Topic) -> int:
     """Send every post to the topic, so that a new consumer can catch up beyond retention."""
-    topic.publish(encode_posts(posts))
-    published = posts.count()
+    sent = Observation()
+    topic.publish(encode_posts(posts).observe(sent, F.count("*").alias("messages")))
+    published = sent.get["messages"]
     log.info("Republished %d posts", published)
     return published
 

@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach, and strict file readers."""
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -66,10 +69,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if there is one already."""
+def make_marker(spark: SparkSession, path: str, lines: Sequence[str] = ()) -> None:
+    """Create a text file, by default empty, and fail if there is one already."""
+    file_system, target = locate(spark, path)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write("\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
     file_system, target = locate(spark, path)
-    file_system.create(target, False).close()
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode().splitlines()
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:

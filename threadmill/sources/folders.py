@@ -1,10 +1,12 @@
-"""Three ways to keep a table in Parquet folders. None of them overwrites or deletes a file.
+"""Ways to keep a table in Parquet folders. None overwrites a file or deletes an earlier run's.
 
 Each assumes one writer at a time. Readers may run alongside it.
 """
 
 import uuid
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ from threadmill.sources import files
 # Not Spark's _SUCCESS file, which committers for object stores remove when an append starts.
 _MARKER = "_COMPLETE"
 
+# Lists the files of earlier versions that are also part of the version in whose folder it lies.
+_CARRIED = "_CARRIED"
+
+# So many neighbouring batches of a log are merged into one segment, and so many segments again.
+_MERGE_WIDTH = 4
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0, numPartitions=1).select().to(schema)
@@ -49,7 +57,7 @@ class AppendOnlyFolder:
 
 
 class _NumberedFolders:
-    """Subfolders named ``<number>-<attempt>``, which count once they are marked complete."""
+    """Subfolders ``<number>/<attempt>``, which count once they are marked complete."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -57,24 +65,37 @@ class _NumberedFolders:
         self.schema = schema
 
     def _complete(self, number: int | None = None) -> dict[int, str]:
-        """The complete folder of each number, or only of the given one."""
+        """The complete folder of each number, or only of the given one, which lists no others."""
         prefix = "[0-9]*" if number is None else f"{number:08d}"
-        markers = files.find(self.spark, f"{self.path}/{prefix}-*/{_MARKER}")
-        names = (marker.split("/")[-2] for marker in markers)
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
-
-    def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        markers = files.find(self.spark, f"{self.path}/{prefix}/*/{_MARKER}")
+        names = (marker.split("/")[-3:-1] for marker in markers)
+        return {int(name): f"{self.path}/{name}/{attempt}" for name, attempt in names}
+
+    def _write(
+        self,
+        number: int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        carried: Sequence[str] = (),
+    ) -> str:
+        folder = f"{self.path}/{number:08d}/{uuid.uuid4().hex[:8]}"
         writer = rows.select(*self.schema.names).to(self.schema).write
         writer.partitionBy(*partition_by).parquet(folder)
+        if carried:
+            files.make_marker(self.spark, f"{folder}/{_CARRIED}", carried)
         files.make_marker(self.spark, f"{folder}/{_MARKER}")
         return folder
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return files.read_parquet(self.spark, self.schema, *paths)
+
 
 class VersionedFolder(_NumberedFolders):
-    """A table that is replaced as a whole, by writing its next version beside the current one.
+    """A table that changes by writing its next version beside the current one.
 
-    Readers see the newest complete version, so a replacement that fails changes nothing.
+    Readers see the newest complete version, so a change that fails changes nothing.
     """
 
     def version(self) -> int:
@@ -82,26 +103,70 @@ class VersionedFolder(_NumberedFolders):
         return max(self._complete(), default=0)
 
     def location(self) -> str:
-        """The plain Parquet folder that holds the current version."""
+        """The current version's own folder. After ``replace`` it is the table, as plain Parquet."""
         versions = self._complete()
         if not versions:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return versions[max(versions)]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, which the owner may expire."""
-        return [folder for _, folder in sorted(self._complete().items())[:-1]]
+        """What the owner may expire: earlier versions, or their files that were not carried on."""
+        carried = set(self._carried(self.location()))
+        in_use = {f"{self.path}/{name.rpartition('/')[0]}" for name in carried}
+        expirable = []
+        for _, folder in sorted(self._complete().items())[:-1]:
+            if folder in in_use:
+                expirable += self._paths(set(self._own_files(folder)) - carried)
+            else:
+                expirable.append(folder)
+        return expirable
 
     def read(self) -> DataFrame:
-        rows = files.read_parquet(self.spark, self.schema, self.location())
+        location = self.location()
+        rows = self._read([location, *self._paths(self._carried(location))])
         return rows.select(*self.schema.names)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
     ) -> None:
-        """Write the next version, or a given later one."""
+        """Write all rows of the next version, or of a given later one."""
         self._write(version or self.version() + 1, rows, partition_by)
 
+    def revise(
+        self,
+        keys: DataFrame,
+        rewrite: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> None:
+        """Write a version in which only the files that hold any of the keys are replaced.
+
+        ``rewrite`` gets all rows of those files and returns what takes their place, new rows
+        included. Of the other files only the key columns are read, and they are carried on as they
+        are. The table must not be partitioned.
+        """
+        located = self.read().select(*keys.columns, "_metadata.file_path")
+        touched = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        stale = {_file_name(row.file_path) for row in touched.collect()}
+        location = self.location()
+        carried = sorted({*self._own_files(location), *self._carried(location)} - stale)
+        rows = rewrite(self._read(self._paths(stale)))
+        self._write(version or self.version() + 1, rows, carried=carried)
+
+    def _own_files(self, folder: str) -> list[str]:
+        return list(map(_file_name, files.find(self.spark, f"{folder}/*.parquet")))
+
+    def _carried(self, folder: str) -> list[str]:
+        listing = f"{folder}/{_CARRIED}"
+        return files.read_lines(self.spark, listing) if files.exists(self.spark, listing) else []
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in sorted(names)]
+
+
+def _file_name(path: str) -> str:
+    """A file's path within its table, which stays right if the table is moved."""
+    return "/".join(path.split("/")[-3:])
+
 
 class BatchLog(_NumberedFolders):
     """What a stream wrote, one folder per micro-batch, so that a redone batch is not kept twice."""
@@ -112,21 +177,95 @@ class BatchLog(_NumberedFolders):
     def batch_ids(self) -> list[int]:
         return sorted(self._complete())
 
-    def read(self, batch_ids: Container[int] | None = None) -> DataFrame:
+    def batch_ids_from(self, first: int) -> list[int]:
+        """The complete batches from this one on, found without listing the earlier ones."""
+        return list(takewhile(self.__contains__, count(first)))
+
+    def folders(self, batch_ids: Iterable[int]) -> list[str]:
+        """The folders of those of the batches that are complete."""
+        return [folder for batch_id in batch_ids for folder in self._complete(batch_id).values()]
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of all complete batches, or of the given ones."""
-        folders = [
-            folder
-            for batch_id, folder in self._complete().items()
-            if batch_ids is None or batch_id in batch_ids
-        ]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return files.read_parquet(self.spark, self.schema, *folders)
+        everything = batch_ids is None
+        return self._read([*self._complete().values()] if everything else self.folders(batch_ids))
 
     def record(self, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
         """The batch's rows as written, computing them only if no earlier attempt completed."""
-        folder = self._complete(batch_id).get(batch_id) or self._write(batch_id, compute())
-        return files.read_parquet(self.spark, self.schema, folder)
+        return self._read(self.folders([batch_id]) or [self._write(batch_id, compute())])
+
+
+class StagingLog(BatchLog):
+    """Batches that wait to be used together, once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._written_here: list[str] = []
+
+    def waiting(self) -> list[int]:
+        markers = files.find(self.spark, f"{self.path}/_settled/*")
+        settled = int(markers[-1].rpartition("/")[2]) if markers else -1
+        return self.batch_ids_from(settled + 1)
+
+    def settle(self, batch_ids: Sequence[int]) -> None:
+        """Record that the waiting batches were used, and remove the rows that this run staged."""
+        if batch_ids:
+            files.make_marker(self.spark, f"{self.path}/_settled/{batch_ids[-1]:08d}")
+        while self._written_here:
+            file_system, target = files.locate(self.spark, self._written_here.pop())
+            file_system.delete(target, True)
+
+    def _write(self, number: int, rows: DataFrame) -> str:
+        self._written_here.append(super()._write(number, rows))
+        return self._written_here[-1]
+
+
+class MergingLog:
+    """A batch log whose older batches are read from ever larger segments.
+
+    Of n batches, a reader opens at most three folders for each of log4(n) sizes, and finds them by
+    their numbers. ``merge`` turns the rows of four neighbours into those of their segment, so it
+    may add them up, or sort them so that later filters skip most files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self._level = lambda level: BatchLog(spark, f"{path}/level{level}", schema)
+        self._merge = merge
+
+    def record(self, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
+        """As ``BatchLog.record``, and also merge the segments that this batch completes."""
+        rows = self._level(0).record(batch_id, compute)
+        level, end = 0, batch_id + 1
+        while end % _MERGE_WIDTH == 0:
+            parts = self._level(level).read(range(end - _MERGE_WIDTH, end))
+            level, end = level + 1, end // _MERGE_WIDTH
+            self._level(level).record(end - 1, partial(self._merge, parts))
+        return rows
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the batches before this one, or of all."""
+        batches = self._level(0)
+        end = max(batches.batch_ids(), default=-1) + 1 if before is None else before
+        folders, level = [], 0
+        while end:
+            for number in range(end - end % _MERGE_WIDTH, end):
+                folders += self._folders(level, number)
+            level, end = level + 1, end // _MERGE_WIDTH
+        return batches._read(folders)
+
+    def _folders(self, level: int, number: int) -> list[str]:
+        """A segment's folder, or those of its parts if a stop came before they were merged."""
+        folders = self._level(level).folders([number])
+        if folders or not level:
+            return folders
+        parts = range(number * _MERGE_WIDTH, (number + 1) * _MERGE_WIDTH)
+        return [folder for part in parts for folder in self._folders(level - 1, part)]
 
 
 def save_table(rows: DataFrame, path: str) -> VersionedFolder:

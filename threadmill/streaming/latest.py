@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.groups import last_per_key
-from threadmill.operators.joins import fits_broadcast, measure
+from threadmill.operators.joins import broadcast_if_small, fits_broadcast, measure
 from threadmill.operators.messages import ARRIVAL, valid_messages
 from threadmill.schemas import ENVELOPE, POST_COLUMNS, POSTS
 from threadmill.sources.folders import BatchLog, VersionedFolder
@@ -27,38 +27,53 @@ class LatestPosts:
         self._progress = f"{folder}/progress"
 
     def run(self, messages: DataFrame, merge: bool = True) -> None:
-        """Frequent runs can leave out the merge, which rewrites the table; reads stay right."""
+        """Frequent runs can leave out the merge, which rewrites files; reads stay right."""
         drain(valid_messages(messages, POST_COLUMNS), self._progress, self._log_changes)
         if merge:
             self.merge()
 
     def merge(self) -> None:
+        """Rewrite the files that hold a changed post, and carry the others on."""
         waiting = self._waiting()
-        if waiting:
-            self._table.replace(self._merged(waiting), version=waiting[-1] + 1)
+        if not waiting:
+            return
+        if self._table.version():
+            changes = _Changes(self._changes.read(waiting))
+            self._table.revise(changes.ids, changes.apply, version=waiting[-1] + 1)
+        else:
+            self._table.replace(self._newest(waiting), version=waiting[-1] + 1)
 
     def read(self) -> DataFrame:
-        updated_at = F.col("msg_timestamp").alias("updated_at")
-        return self._merged(self._waiting()).select(*POST_COLUMNS, updated_at)
+        waiting = self._waiting()
+        if not self._table.version():
+            rows = self._newest(waiting)
+        elif waiting:
+            rows = _Changes(self._changes.read(waiting)).apply(self._table.read())
+        else:
+            rows = self._table.read()
+        return rows.select(*POST_COLUMNS, F.col("msg_timestamp").alias("updated_at"))
 
     def _log_changes(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.record(batch_id, lambda: last_per_key(batch, ["id"], ARRIVAL))
 
     def _waiting(self) -> list[int]:
-        merged_before = self._table.version()
-        return [batch_id for batch_id in self._changes.batch_ids() if batch_id >= merged_before]
+        return self._changes.batch_ids_from(self._table.version())
 
-    def _merged(self, batch_ids: list[int]) -> DataFrame:
+    def _newest(self, batch_ids: list[int]) -> DataFrame:
         changes = self._changes.read(batch_ids)
-        if not self._table.version():
-            return changes if len(batch_ids) < 2 else last_per_key(changes, ["id"], ARRIVAL)
-        stored = self._table.read()
-        if not batch_ids:
-            return stored
-        if not fits_broadcast(measure(changes, "id")):
-            return last_per_key(stored.unionByName(changes), ["id"], ARRIVAL)
-        # Few changes: the rest of the table is copied without a shuffle.
-        ids = F.broadcast(changes.select("id"))
-        contested = stored.join(ids, "id", "left_semi").unionByName(changes)
-        untouched = stored.join(ids, "id", "left_anti")
+        return changes if len(batch_ids) < 2 else last_per_key(changes, ["id"], ARRIVAL)
+
+
+class _Changes:
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._id_bytes = measure(rows, "id")
+        self.ids = broadcast_if_small(rows.select("id"), self._id_bytes)
+
+    def apply(self, stored: DataFrame) -> DataFrame:
+        if not fits_broadcast(self._id_bytes):
+            return last_per_key(stored.unionByName(self._rows), ["id"], ARRIVAL)
+        # Few changes: the other stored rows are copied without a shuffle.
+        contested = stored.join(self.ids, "id", "left_semi").unionByName(self._rows)
+        untouched = stored.join(self.ids, "id", "left_anti")
         return untouched.unionByName(last_per_key(contested, ["id"], ARRIVAL))

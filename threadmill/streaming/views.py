@@ -4,6 +4,10 @@ No message may be dropped for lateness, so no watermark could ever clear Spark's
 would grow with the whole topic on the executors. These views keep their state in Parquet instead.
 Each micro-batch is condensed to facts, which are logged. From those and the earlier facts about the
 same keys it logs its part of the result. Reading a view only combines the logged parts.
+
+Both logs merge their older batches, so the folders that a batch opens grow only with the logarithm
+of the history. Merged results are added up. Merged facts are sorted, and a batch reads only the
+files within its own range of that order.
 """
 
 from abc import ABC, abstractmethod
@@ -29,7 +33,8 @@ from threadmill.operators.joins import HotKeys, broadcast_bytes, lookup, measure
 from threadmill.operators.messages import ARRIVAL, valid_messages
 from threadmill.operators.sequences import OrderedGroups, least, over_groups, total
 from threadmill.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
-from threadmill.sources.folders import BatchLog
+from threadmill.sources.folders import MergingLog
+from threadmill.sources.scratch import Frozen
 from threadmill.streaming.runner import drain
 
 
@@ -40,12 +45,13 @@ class LiveView(ABC):
     RESULTS: StructType
     # Facts affect each other only if they share this column...
     KEY: str
-    # ...and, if this is set, lie within so many seconds of each other in their ``micros`` column.
-    REACH: int | None = None
+    # ...and are equal in this one, by which they are sorted, or so many seconds apart at most.
+    ORDER: str
+    REACH = 0
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._facts = BatchLog(spark, f"{folder}/facts", self.FACTS)
-        self._results = BatchLog(spark, f"{folder}/results", self.RESULTS)
+        self._facts = MergingLog(spark, f"{folder}/facts", self.FACTS, self._sort)
+        self._results = MergingLog(spark, f"{folder}/results", self.RESULTS, self._combine)
         self._progress = f"{folder}/progress"
 
     @abstractmethod
@@ -60,6 +66,14 @@ class LiveView(ABC):
     def _conclude(self, facts: DataFrame) -> DataFrame:
         """A batch's results, from its facts, marked ``is_new``, and at least those they affect."""
 
+    @abstractmethod
+    def _combine(self, results: DataFrame) -> DataFrame:
+        """The results of several batches as if they were those of one."""
+
+    def _sort(self, facts: DataFrame) -> DataFrame:
+        """The other columns let a cut between files fall within a hot value."""
+        return facts.orderBy(self.ORDER, F.hash(*facts.columns))
+
     def _follow(self, stream: DataFrame) -> None:
         drain(stream, self._progress, self._process)
 
@@ -71,17 +85,16 @@ class LiveView(ABC):
         facts = new.withColumn("is_new", F.lit(True))
         if batch_id == 0:
             return facts
-        earlier = self._affected(self._facts.read(range(batch_id)), new)
+        earlier = self._affected(self._facts.read(before=batch_id), new, batch_id)
         return facts.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
-    def _affected(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+    def _affected(self, earlier: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
         """At least those of the earlier facts that the new ones bear on."""
-        reach = (self.REACH or 0) * MICROS_PER_SECOND
-        bounds = [F.min("micros") - reach, F.max("micros") + reach] if reach else []
+        low, high, reach = F.min(self.ORDER), F.max(self.ORDER), self.REACH * MICROS_PER_SECOND
+        bounds = (low - reach, high + reach) if reach else (low, high)
         size, *span = new.agg(broadcast_bytes(self.KEY), *bounds).first()
-        if span:
-            earlier = earlier.where(F.col("micros").between(*span))
-        return prefilter(earlier, new.select(self.KEY), size)
+        nearby = earlier.where(F.col(self.ORDER).between(*span))
+        return prefilter(nearby, new.select(self.KEY), size)
 
 
 class HourlyActivity(LiveView):
@@ -105,15 +118,17 @@ class HourlyActivity(LiveView):
         num_comments=INT,
     )
     RESULTS = schema_of(subreddit=STRING, hour_start=TIMESTAMP, **dict.fromkeys(_TOTALS, LONG))
-    KEY = "id"
+    KEY = ORDER = "id"
 
     def run(self, messages: DataFrame) -> None:
         self._follow(valid_messages(messages, self._FIELDS))
 
     def read(self) -> DataFrame:
+        return self._combine(self._results.read()).where(F.col("posts") > 0)
+
+    def _combine(self, results: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._TOTALS)
-        hours = self._results.read().groupBy("subreddit", "hour_start").agg(*sums)
-        return hours.where(F.col("posts") > 0)
+        return results.groupBy("subreddit", "hour_start").agg(*sums)
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         return first_per_key(batch, ["id"], ARRIVAL)
@@ -144,6 +159,7 @@ class HostWatch(LiveView):
     FACTS = schema_of(id=STRING, host=STRING, micros=LONG, messages=LONG)
     RESULTS = schema_of(window_start=TIMESTAMP, host=STRING, posts=LONG, messages=LONG)
     KEY = "id"
+    ORDER = "micros"
     REACH = DAY - _SLIDE
 
     def run(self, messages: DataFrame) -> None:
@@ -153,12 +169,11 @@ class HostWatch(LiveView):
         self._follow(cited.select("id", host.alias("host"), slot.alias("micros")))
 
     def read(self, min_posts: int = 3) -> DataFrame:
-        return (
-            self._results.read()
-            .groupBy("window_start", "host")
-            .agg(F.sum("posts").alias("posts"), F.sum("messages").alias("messages"))
-            .where(F.col("posts") >= min_posts)
-        )
+        return self._combine(self._results.read()).where(F.col("posts") >= min_posts)
+
+    def _combine(self, results: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("posts", "messages"))
+        return results.groupBy("window_start", "host").agg(*sums)
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         hosted = batch.where(F.isnotnull("host"))
@@ -190,12 +205,16 @@ class AuthorSessions(LiveView):
     FACTS = schema_of(author=STRING, id=STRING, created_utc=TIMESTAMP)
     RESULTS = schema_of(author=STRING, first_post=TIMESTAMP, last_post=TIMESTAMP, posts=LONG)
     KEY = "author"
+    ORDER = "created_utc"
 
     def run(self, messages: DataFrame) -> None:
         posts = valid_messages(messages, ["author", "created_utc"]).select(self.FACTS.names)
         self._follow(posts.where(has_named_author() & F.isnotnull("created_utc")))
 
     def read(self) -> DataFrame:
+        return self._combine(self._results.read()).where("posts > 1")
+
+    def _combine(self, results: DataFrame) -> DataFrame:
         """Sessions only ever grow, so a logged one is out of date if another one covers it."""
         widest_first = ("first_post", F.desc("last_post"), F.desc("posts"))
         earlier = (
@@ -204,26 +223,28 @@ class AuthorSessions(LiveView):
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         return (
-            self._results.read()
-            .withColumn("covered_to", F.max("last_post").over(earlier))
-            .where("posts > 1 AND (covered_to IS NULL OR covered_to < last_post)")
+            results.withColumn("covered_to", F.max("last_post").over(earlier))
+            .where("covered_to IS NULL OR covered_to < last_post")
             .drop("covered_to")
         )
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
-    def _affected(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+    def _affected(self, earlier: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
         gap_before = F.unix_micros(F.min("created_utc")) - self._GAP * MICROS_PER_SECOND
         reach = new.groupBy("author").agg(F.timestamp_micros(gap_before).alias("since"))
         by_author = partial(lookup, keys=["author"], table_bytes=measure(reach, "author"))
-        touched = by_author(self._results.read(), reach).where("last_post >= since")
-        starts = (
+        touched = by_author(self._results.read(before=batch_id), reach).where("last_post >= since")
+        starts = Frozen(
             reach.unionByName(touched.selectExpr("author", "first_post AS since"))
             .groupBy("author")
-            .agg(F.min("since").alias("since"))
+            .agg(F.min("since").alias("since")),
+            earliest=F.unix_micros(F.min("since")),
         )
-        return by_author(earlier, starts).where("created_utc >= since").drop("since")
+        earliest = F.timestamp_micros(F.lit(starts.metrics["earliest"]).cast("long"))
+        recent = earlier.where(F.col("created_utc") >= earliest)
+        return by_author(recent, starts.rows).where("created_utc >= since").drop("since")
 
     def _conclude(self, facts: DataFrame) -> DataFrame:
         # No session can end inside a slot as long as the gap, so the window that finds the pauses
@@ -255,6 +276,7 @@ class DeliveryCheck(LiveView):
         id=STRING, fetched_at=TIMESTAMP, subreddit=STRING, messages=LONG, first_sent=TIMESTAMP
     )
     KEY = "id"
+    ORDER = "micros"
     REACH = HOUR
 
     def run(self, sightings: DataFrame, messages: DataFrame) -> None:
@@ -263,10 +285,11 @@ class DeliveryCheck(LiveView):
         self._follow(seen.unionByName(sent, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
-        return (
-            self._results.read()
-            .groupBy("id", "fetched_at", "subreddit")
-            .agg(F.max("messages").alias("messages"), F.min("first_sent").alias("first_sent"))
+        return self._combine(self._results.read())
+
+    def _combine(self, results: DataFrame) -> DataFrame:
+        return results.groupBy("id", "fetched_at", "subreddit").agg(
+            F.max("messages").alias("messages"), F.min("first_sent").alias("first_sent")
         )
 
     def _condense(self, batch: DataFrame) -> DataFrame:
