@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import frame, land, message, post, tuples, values
+from tests.builders import frame, land, message, post, tuples, values, write_dataset
 from threadmill.jobs.load import LoadReport
+from threadmill.plans import loading
 from threadmill.schemas import ENVELOPE, POSTS
-from threadmill.sources import scratch
-from threadmill.sources.database import DIALECTS, MAX_ID_BYTES, JdbcPostsTable, trial_table
+from threadmill.sources import database, scratch
+from threadmill.sources.database import JdbcPostsTable, UnfitTable, UnstorableValue, trial_table
+from threadmill.sources.dialects import DIALECTS
 from threadmill.sources.stores import open_table
 from threadmill.streaming.load import load_topic
 
@@ -44,15 +46,85 @@ def test_reads_use_several_connections(spark, table):
     assert max(values(sizes, "count")) <= 100 // table.connections + 1
 
 
-def test_a_load_breaks_no_constraint(spark, table, stores):
-    table.append(frame(spark, POSTS, [post("stored")]))
-    too_long = "x" * (MAX_ID_BYTES + 1)
-    sent = [post("stored"), post("new"), post("new"), {"id": "bare"}, post(too_long)]
+def load(stores, table, *sent: dict) -> LoadReport:
     land(Path(stores.topic.path), ENVELOPE, [message(*numbered) for numbered in enumerate(sent)])
-    report = load_topic(stores.topic, table, stores.quarantine, stores.progress)
-    assert report == LoadReport(inserted=1, repeated=1, already_stored=1, rejected=2)
-    assert values(table.read(), "id") == ["new", "stored"]
-    assert values(stores.quarantine.read(), "reject_reason") == ["missing_text", "unstorable"]
+    return load_topic(stores.topic, table, stores.quarantine, stores.progress)
+
+
+def owners_table(spark, **other_types: str | None) -> JdbcPostsTable:
+    """A table as its owner might have declared it: names in capitals, and times without zone."""
+    types = {"string": "VARCHAR(20)", "int": "INT", "timestamp": "TIMESTAMP"}
+    columns = {column.name: types[column.dataType.simpleString()] for column in POSTS} | other_types
+    declared = ", ".join(f"{name} {kind}" for name, kind in sorted(columns.items()) if kind)
+    table = trial_table(spark)
+    with table._statement() as statement:
+        statement.executeUpdate(f'CREATE TABLE "posts" ({declared}, PRIMARY KEY (id))')
+    return table
+
+
+@pytest.mark.parametrize("asked_id_bytes", [0, 10**6], ids=["scanning the key", "asking for ids"])
+def test_a_load_breaks_no_constraint(spark, table, stores, monkeypatch, asked_id_bytes):
+    monkeypatch.setattr(database, "ASKED_ID_BYTES", asked_id_bytes)
+    table.append(frame(spark, POSTS, [post("o'clock")]))
+    sent = [post("o'clock"), post("new"), post("new"), {"id": "bare"}, post("o'clock ")]
+    report = load(stores, table, *sent)
+    assert report == LoadReport(inserted=2, repeated=1, already_stored=1, rejected=1)
+    assert values(table.read(), "id") == ["new", "o'clock", "o'clock "]
+    assert values(stores.quarantine.read(), "reject_reason") == ["missing_text"]
+
+
+def test_long_ids_load_as_they_do_into_a_folder(spark, tmp_path):
+    sent = [message(0, post("x" * 2_001)), message(1, post("z" * 9_000))]
+    data = write_dataset(tmp_path, posts=[post("y" * 2_001)], topic_messages=sent)
+    in_database = tuples(loading.load_into_database(spark, data))
+    assert len(in_database) == 3
+    assert in_database == tuples(loading.consume_and_load(spark, data))
+
+
+def test_a_small_batch_fetches_only_its_own_ids(spark, table, monkeypatch):
+    table.append(frame(spark, POSTS, [post(f"p{number}") for number in range(100)]))
+    monkeypatch.setattr(database, "prefilter", lambda fetched, *_: fetched)
+    wanted = frame(spark, "id string", [("p7",), ("unknown",)])
+    assert values(table.stored_ids(wanted, 100), "id") == ["p7"]
+
+
+def test_times_without_zone_are_utc_clock_readings(spark, stores):
+    # The tests' zone skips the first of these clock readings and repeats the second.
+    times = [datetime(2025, 3, 9, 2, 30, 0, 1, UTC), datetime(2025, 11, 2, 1, 30, 59, 999_999, UTC)]
+    times += [datetime(1582, 10, 10, tzinfo=UTC), None]
+    posts = [post(f"p{number}", created_utc=time) for number, time in enumerate(times)]
+    table = owners_table(spark)
+    assert load(stores, table, *posts).inserted == len(posts)
+    assert tuples(table.read()) == tuples(frame(spark, POSTS, posts))
+    held = table._values('SELECT HOUR(created_utc) FROM "posts" ORDER BY id')
+    assert held == ["2", "1", "0", None]
+
+
+@pytest.mark.parametrize("fault", [{"url": None}, {"upvotes": "SMALLINT"}, {"created_utc": "DATE"}])
+def test_an_unfit_table_is_refused_before_any_write(spark, stores, fault):
+    table = owners_table(spark, **fault)
+    with pytest.raises(UnfitTable, match=next(iter(fault))):
+        load(stores, table, post("a"), {"id": "bare"})
+    assert not table._values('SELECT id FROM "posts"') and not stores.quarantine.exists()
+
+
+def test_a_value_that_does_not_fit_fails_the_run_and_waits_for_a_wider_column(spark, stores):
+    table = owners_table(spark)
+    with pytest.raises(UnstorableValue, match="author of post b"):
+        load(stores, table, post("a"), post("b", author="😀" * 10 + " "))
+    assert table.read().isEmpty()
+    with table._statement() as statement:
+        statement.executeUpdate('ALTER TABLE "posts" ALTER author SET DATA TYPE VARCHAR(21)')
+    assert load(stores, table).inserted == 2
+
+
+def test_postgresql_is_known_to_refuse_nul_and_gets_escape_strings(spark):
+    table = open_table(spark, "jdbc:postgresql://db.example/forum#posts#40")
+    assert table.connections == 40
+    refused = table._exceeds("text", database.StoredColumn("text", "text", 2**31 - 1, 0))
+    texts = frame(spark, "text string", [("a\0b",), ("x" * 50_000,)])
+    assert values(texts.where(refused), "text") == ["a\0b"]
+    assert table.dialect.literal("\\'") == r"E'\\'''"
 
 
 def test_an_insert_that_meets_its_own_committed_rows_adds_the_rest(spark, table):

@@ -3,18 +3,21 @@
 import gzip
 import json
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, frame, land, message, post, sighting, tuples, values
-from tests.conditions import add_damaged_file, break_next, lose_last_commit, session_settings
+from tests.conditions import Outage, add_damaged_file, break_next, lose_last_commit
 from threadmill.jobs.load import LoadReport, backfill, import_staged, recover_quarantined
 from threadmill.schemas import ENVELOPE, POSTS, SIGHTINGS, STAGED_POSTS
 from threadmill.sources.dumps import read_dump_files
 from threadmill.sources.quarantine import Quarantine
-from threadmill.sources.stores import Stores
+from threadmill.sources.settings import session_settings
+from threadmill.sources.stores import Stores, open_topic
 from threadmill.streaming.load import load_topic
 
 
@@ -77,7 +80,7 @@ def test_a_restart_completes_a_load_that_stopped_before_any_write(stores, stop):
         lose_last_commit(stores.progress)
     else:
         break_next(getattr(stores, stop), "append")
-        with pytest.raises(StreamingQueryException, match="Outage"):
+        with pytest.raises(Outage):
             load(stores)
     send(stores, message(2, post("a")), message(3, post("b")))
     load(stores)
@@ -85,6 +88,22 @@ def test_a_restart_completes_a_load_that_stopped_before_any_write(stores, stop):
     assert values(stores.quarantine.read(), "msg_offset") == [1]
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_limit_on_batches_does_not_change_which_version_is_stored(spark, stores, stopped):
+    for offset, day in enumerate((2, 0, 1)):
+        send(stores, message(offset, post("a", upvotes=day), msg_timestamp=at(days=day)))
+    limited = replace(stores, topic=open_topic(spark, f"{stores.topic.path}#1"))
+    if stopped:
+        break_next(stores.table, "append")
+        with pytest.raises(Outage):
+            load(limited)
+        lose_last_commit(stores.progress)
+    assert load(limited) == LoadReport(inserted=1, repeated=2)
+    assert tuples(stores.table.read(), "id", "upvotes") == [("a", 0)]
+    assert len(list(Path(stores.progress, "commits").glob("[0-9]*"))) == 3
+    assert stopped or not list(Path(stores.progress).rglob("*.parquet"))
+
+
 def test_a_missing_topic_or_table_fails_the_run(spark, stores, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing to stream"):
         load(stores)
@@ -99,7 +118,8 @@ def test_an_unreadable_store_never_counts_as_empty(spark, stores, damaged):
     send(stores, message(0, post("a")))
     add_damaged_file(stores.topic.path if damaged == "topic" else stores.table.location())
     lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
-    with session_settings(spark, lenient), pytest.raises(StreamingQueryException, match="damaged"):
+    failures = (StreamingQueryException, Py4JJavaError)
+    with session_settings(spark, lenient), pytest.raises(failures, match="damaged"):
         load(stores)
 
 

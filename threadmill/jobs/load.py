@@ -1,11 +1,11 @@
 """Inserting a batch of posts under the table's rules, wherever the batch comes from."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadmill.functions.links import FORUM_URL
@@ -45,25 +45,39 @@ def load_posts(
     damaged copy never blocks a sound one. Stored rows never change. Both writes skip what is
     there already, so after a stop at any point the same call completes the load.
     """
-    checked = _check(batch, table)
-    kept = dict.fromkeys((*POST_COLUMNS, *arrival, "reject_reason"))
-    evidence = (
-        F.when(~is_accepted(), F.col(name)).alias(name)
-        for name in quarantine.schema.names
-        if name not in kept
-    )
     # Frozen so that the source is read and parsed once, and both writes see the same rows.
-    with Frozen(
-        checked.select(*kept, *evidence),
-        rejected=F.count("reject_reason"),
-        id_bytes=broadcast_bytes("id"),
-    ) as staged:
-        rejected = staged.metrics["rejected"]
-        if rejected:
-            quarantine.add(staged.rows.where(~is_accepted()))
-        accepted = staged.rows.where(is_accepted()).select(*kept).drop("reject_reason")
-        inserted, copies = _insert_new(accepted, arrival, staged.metrics["id_bytes"], table)
-    report = LoadReport(inserted, copies - inserted, staged.count - rejected - copies, rejected)
+    with Frozen(_check(batch, arrival, quarantine), **load_metrics()) as checked:
+        return load_checked(checked.rows, checked.metrics, arrival, table, quarantine)
+
+
+def checked_messages(messages: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """A batch or stream of raw messages as the rows that ``load_checked`` takes."""
+    return _check(parse_messages(messages), ARRIVAL, quarantine)
+
+
+def load_metrics() -> dict[str, Column]:
+    """The aggregates that ``load_checked`` needs of its rows."""
+    return {
+        "total": F.count("*"),
+        "rejected": F.count("reject_reason"),
+        "id_bytes": broadcast_bytes("id"),
+    }
+
+
+def load_checked(
+    checked: DataFrame,
+    metrics: Mapping[str, int],
+    arrival: Sequence[str],
+    table: PostsTable,
+    quarantine: Quarantine,
+) -> LoadReport:
+    """The two writes of ``load_posts``, from checked rows that were written down."""
+    rejected = metrics["rejected"]
+    if rejected:
+        quarantine.add(checked.where(~is_accepted()))
+    accepted = checked.where(is_accepted()).select(*dict.fromkeys((*POST_COLUMNS, *arrival)))
+    inserted, copies = _insert_new(accepted, arrival, metrics["id_bytes"], table)
+    report = LoadReport(inserted, copies - inserted, metrics["total"] - rejected - copies, rejected)
     log.info("Loaded a batch: %s", report)
     return report
 
@@ -111,17 +125,24 @@ def recover_quarantined(
     return load_posts(mended, ARRIVAL, table, quarantine)
 
 
-def _check(batch: DataFrame, table: PostsTable) -> DataFrame:
+def _check(batch: DataFrame, arrival: Sequence[str], quarantine: Quarantine) -> DataFrame:
+    """Posts with their arrival and ``reject_reason``; only rejects keep their evidence."""
     given = ["reject_reason"] if "reject_reason" in batch.columns else []
-    reason = F.coalesce(*given, missing_required(), F.when(~table.can_store(), "unstorable"))
-    return align_to_table(batch).withColumn("reject_reason", reason)
+    reason = F.coalesce(*given, missing_required())
+    kept = dict.fromkeys((*POST_COLUMNS, *arrival, "reject_reason"))
+    evidence = (
+        F.when(~is_accepted(), F.col(name)).alias(name)
+        for name in quarantine.schema.names
+        if name not in kept
+    )
+    return align_to_table(batch).withColumn("reject_reason", reason).select(*kept, *evidence)
 
 
 def _insert_new(
     accepted: DataFrame, arrival: Sequence[str], id_bytes: int, table: PostsTable
 ) -> tuple[int, int]:
     """Returns the number of posts inserted, and of the rows that carried their ids."""
-    stored = prefilter(table.read().select("id"), accepted.select("id"), id_bytes)
+    stored = table.stored_ids(accepted.select("id"), id_bytes)
 
     def firsts(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["id"], arrival, F.count("*").alias("copies"))

@@ -3,10 +3,10 @@
 import logging
 import os
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import pairwise
+from dataclasses import dataclass, field, replace
+from itertools import batched, pairwise
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -14,18 +14,26 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.schemas import POST_COLUMNS, POSTS, STRING
+from threadmill.functions.times import utc_clock_text
+from threadmill.operators.joins import prefilter
+from threadmill.schemas import POST_COLUMNS, POSTS, STRING, TIMESTAMP
 from threadmill.sources import scratch
+from threadmill.sources.dialects import DIALECTS, Dialect, TimeForm, quoted
 from threadmill.sources.scratch import Frozen
 
 log = logging.getLogger(__name__)
 
 TRIAL_URL_SETTING = "spark.threadmill.trial.url"
+DEFAULT_CONNECTIONS = 8
 
-# Index entries are limited to a part of a page; ids of this size fit in both databases.
-MAX_ID_BYTES = 2_000
+# The database is asked for the ids of a batch up to this measured size. A larger batch is cheaper
+# to answer by one scan of the key.
+ASKED_ID_BYTES = 2**18
+_IDS_PER_QUERY = 500
 
 _WRITE_ATTEMPTS = 3
+_CLOCK_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+_MICROSECOND_DIGITS = 6
 
 _TRIAL_DERBY_SETTINGS = {
     # A large insert may lock the whole table; the other connections then wait instead of failing.
@@ -35,86 +43,43 @@ _TRIAL_DERBY_SETTINGS = {
 }
 
 
+class UnfitTable(Exception):
+    """The table lacks a column of the posts, or has one of a type that would alter them."""
+
+
+class UnstorableValue(Exception):
+    """A valid post has a value that this database cannot hold."""
+
+
 @dataclass(frozen=True)
-class Dialect:
-    """How one kind of database holds the posts without altering a value.
+class StoredColumn:
+    """A column as the database declares it."""
 
-    ``cuts_query`` lists, in the database's own order, ids that cut ``{table}`` into ``{parts}``.
-    """
+    name: str
+    type_name: str
+    precision: int
+    scale: int
 
-    jdbc_class: str
-    column_types: Mapping[str, str]
-    id_type: str
-    primary_key: str
-    table_exists_state: str
-    cuts_query: str
-    stores_nul: bool
-    write_time: Callable[[str], Column] = F.col
-    read_time: Callable[[str], Column] = F.col
-
-    def create_statement(self, table: str) -> str:
-        columns = []
-        for column in POSTS:
-            rules = column.metadata
-            sql_type = self.column_types[column.dataType.simpleString()]
-            parts = [_quoted(column.name), self.id_type if rules.get("key") else sql_type]
-            if rules.get("required"):
-                parts.append("NOT NULL")
-            if "default" in rules:
-                parts.append(f"DEFAULT {rules['default']}")
-            columns.append(" ".join(parts))
-        return f"CREATE TABLE {table} ({', '.join(columns)}, {self.primary_key})"
-
-
-DIALECTS = {
-    "postgresql": Dialect(
-        jdbc_class="org.postgresql.Driver",
-        column_types={"string": "TEXT", "int": "INT", "timestamp": "TIMESTAMP WITH TIME ZONE"},
-        id_type="TEXT",
-        primary_key='PRIMARY KEY ("id")',
-        table_exists_state="42P07",
-        cuts_query="""
-            SELECT MIN("id") FROM (
-                SELECT "id", NTILE({parts}) OVER (ORDER BY "id") AS part
-                FROM {table} TABLESAMPLE SYSTEM (1)
-            ) probe WHERE part > 1 GROUP BY part ORDER BY 1
-        """,
-        stores_nul=False,
-    ),
-    # Derby ignores trailing blanks when it compares, so the key includes the id's length. Its
-    # timestamps pass through the JVM's zone and lose an hour each autumn, so times are kept as
-    # epoch microseconds.
-    "derby": Dialect(
-        jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
-        column_types={"string": "CLOB", "int": "INT", "timestamp": "BIGINT"},
-        id_type=f"VARCHAR({MAX_ID_BYTES})",
-        primary_key='id_length GENERATED ALWAYS AS (LENGTH("id")), PRIMARY KEY ("id", id_length)',
-        table_exists_state="X0Y32",
-        cuts_query="""
-            SELECT "id" FROM (
-                SELECT "id", ROW_NUMBER() OVER () AS n FROM (SELECT "id" FROM {table} ORDER BY 1) s
-            ) numbered WHERE MOD(n, (SELECT COUNT(*) / {parts} + 1 FROM {table})) = 0 ORDER BY 1
-        """,
-        stores_nul=True,
-        write_time=F.unix_micros,
-        read_time=F.timestamp_micros,
-    ),
-}
+
+Definition = Mapping[str, StoredColumn]
 
 
 @dataclass(frozen=True)
 class JdbcPostsTable:
-    """Posts in PostgreSQL or Derby, with the table's rules as constraints.
+    """Posts in PostgreSQL or Derby: in a table made by ``create``, or in one that was there before.
 
     ``properties`` carry the user, the password and any option of Spark's JDBC source. Neither they
     nor the URL are ever logged. Reads and writes use at most ``connections`` connections.
+
+    A creation time without zone is taken to be a UTC clock reading. JDBC would pass it through the
+    zone of the machine, so it is written as text and read as separate numbers instead.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     name: str = "posts"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @property
     def dialect(self) -> Dialect:
@@ -123,48 +88,84 @@ class JdbcPostsTable:
                 return dialect
         raise ValueError(f"The JDBC URL must be for one of: {', '.join(DIALECTS)}")
 
-    def create(self) -> None:
+    def create(self, **other_types: str) -> None:
+        """Create the table unless it exists. Keywords give columns another SQL type than usual."""
         with self._statement() as statement:
             try:
-                statement.executeUpdate(self.dialect.create_statement(self._table))
+                statement.executeUpdate(self.dialect.create_statement(self._table, **other_types))
             except Py4JJavaError as error:
                 if error.java_exception.getSQLState() != self.dialect.table_exists_state:
                     raise
 
     def require(self) -> None:
-        self._values(f'SELECT "id" FROM {self._table} WHERE 1 = 0')
+        self.definition()
+
+    def definition(self) -> Definition:
+        """The stored column, in any case, for each column of the posts. Fails if one is unfit."""
+        with self._statement() as statement:
+            found = statement.executeQuery(f"SELECT * FROM {self._table} WHERE 1 = 0").getMetaData()
+            columns = [
+                StoredColumn(
+                    found.getColumnName(number),
+                    found.getColumnTypeName(number).lower(),
+                    found.getPrecision(number),
+                    found.getScale(number),
+                )
+                for number in range(1, found.getColumnCount() + 1)
+            ]
+        by_name = {column.name.lower(): column for column in columns}
+        faults = [fault for name in POST_COLUMNS if (fault := self._fault(name, by_name.get(name)))]
+        if faults:
+            raise UnfitTable(f"{self.name} cannot take posts: {'; '.join(faults)}")
+        return {name: by_name[name] for name in POST_COLUMNS}
 
     def read(self) -> DataFrame:
         """Read in parallel, one range of the primary key per connection."""
-        # Filters stay in Spark, because a database may compare text less exactly.
-        options = self._options(fetchsize="10000", pushDownPredicate="false")
-        stored = self.spark.read.jdbc(
-            self.url, self._table, predicates=self._key_ranges(), properties=options
-        )
-        stored = stored.withColumn("created_utc", self.dialect.read_time("created_utc"))
-        return stored.select(*POST_COLUMNS)
-
-    def can_store(self) -> Column:
-        fits = F.octet_length("id") <= MAX_ID_BYTES
-        if self.dialect.stores_nul:
-            return fits
-        texts = [column.name for column in POSTS if column.dataType == STRING]
-        return fits & ~F.concat_ws("", *texts).contains("\0")
+        definition = self.definition()
+        selected = {name: quoted(column.name) for name, column in definition.items()}
+        time, form = F.col("created_utc"), self._time_form(definition)
+        if form is TimeForm.EPOCH_MICROS:
+            time = F.timestamp_micros(time)
+        if form is TimeForm.UTC_CLOCK:
+            clock = selected.pop("created_utc")
+            for part in _CLOCK_PARTS:
+                selected[part] = self.dialect.clock_part.format(part=part, column=clock)
+            time = F.expr(
+                "make_timestamp(YEAR, MONTH, DAY, HOUR, MINUTE, SECOND::decimal(8, 6), 'UTC')"
+            )
+        stored = self._scan(selected, self._key_ranges(selected["id"]))
+        return stored.withColumn("created_utc", time).select(*POST_COLUMNS)
+
+    def stored_ids(self, wanted: DataFrame, wanted_bytes: int) -> DataFrame:
+        definition = self.definition()
+        only_id = {"id": quoted(definition["id"].name)}
+        if wanted_bytes > ASKED_ID_BYTES:
+            conditions = self._key_ranges(only_id["id"])
+        else:
+            storable = wanted.where(~self._exceeds("id", definition["id"]))
+            ids = sorted({self.dialect.literal(row.id) for row in storable.collect()})
+            conditions = [f'"id" IN ({", ".join(some)})' for some in batched(ids, _IDS_PER_QUERY)]
+        found = self._scan(only_id, conditions or ["1 = 0"]).coalesce(self.connections)
+        return prefilter(found, wanted, wanted_bytes)
 
     def append(self, posts: DataFrame) -> int:
-        """Insert the posts, one transaction per connection.
+        """Insert the posts. If the table's definition cannot hold a value, nothing is written.
 
         A task that is lost just after its commit is run again and then collides with its own rows.
         A failed write is therefore repeated with the posts that are still missing.
         """
-        rows = posts.select(*POST_COLUMNS)
-        rows = rows.withColumn("created_utc", self.dialect.write_time("created_utc"))
+        definition = self.definition()
+        texts = [column.name for column in POSTS if column.dataType == STRING]
+        refusal = F.coalesce(*(F.when(self._exceeds(n, definition[n]), n) for n in texts))
+        refused = F.min(F.concat(refusal, F.lit(" of post "), F.left("id", F.lit(100))))
         # The posts usually come from a read of this table, which has to end before the write.
-        with Frozen(rows) as frozen:
+        with Frozen(posts.select(*POST_COLUMNS), refused=refused) as frozen:
+            if frozen.metrics["refused"]:
+                raise UnstorableValue(f"{self.name} cannot hold the {frozen.metrics['refused']}")
             missing = frozen.rows
             for attempt in range(1, _WRITE_ATTEMPTS + 1):
                 try:
-                    self._insert(missing)
+                    self._insert(missing, definition)
                     break
                 except (Py4JJavaError, PySparkException):
                     if attempt == _WRITE_ATTEMPTS:
@@ -173,16 +174,79 @@ class JdbcPostsTable:
                     missing = frozen.rows.join(self.read().select("id"), "id", "left_anti")
             return frozen.count
 
-    def _insert(self, rows: DataFrame) -> None:
+    def _fault(self, name: str, column: StoredColumn | None) -> str | None:
+        if column is None:
+            return f"{name} is missing"
+        if POSTS[name].dataType == TIMESTAMP:
+            form = self.dialect.time_forms.get(column.type_name)
+            fits = form is TimeForm.EPOCH_MICROS or (form and column.scale >= _MICROSECOND_DIGITS)
+        else:
+            fits = column.type_name in self.dialect.fit_types[POSTS[name].dataType.simpleString()]
+        return None if fits else f"{name} has the unfit type {column.type_name}"
+
+    def _time_form(self, definition: Definition) -> TimeForm:
+        return self.dialect.time_forms[definition["created_utc"].type_name]
+
+    def _exceeds(self, name: str, column: StoredColumn) -> Column:
+        """Whether a text is more than its column can hold."""
+        length = F.length(name)
+        if self.dialect.counts_utf16_units:
+            length = F.octet_length(F.encode(name, "UTF-16BE")) / 2
+        too_long = (F.octet_length(name) > column.precision) & (length > column.precision)
+        return too_long if self.dialect.stores_nul else too_long | F.col(name).contains("\0")
+
+    def _insert(self, posts: DataFrame, definition: Definition) -> None:
+        conversions = {TimeForm.EPOCH_MICROS: F.unix_micros, TimeForm.UTC_CLOCK: utc_clock_text}
+        time = conversions.get(self._time_form(definition), F.col)("created_utc")
+        rows = posts.withColumn("created_utc", time)
+        types = {column.type_name for name, column in definition.items() if name != "id"}
+        if types.isdisjoint(self.dialect.staged_types):
+            self._write(rows)
+        else:
+            self._insert_staged(rows, definition)
+
+    def _write(self, rows: DataFrame) -> None:
         # Sorted, disjoint key ranges let each connection fill its own part of the index.
         ranges = rows.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
-        ranges.write.jdbc(self.url, self._table, "append", self._options(batchsize="5000"))
+        options = self._options(batchsize="5000", **self.dialect.write_options)
+        ranges.write.jdbc(self.url, self._table, "append", options)
+
+    def _insert_staged(self, rows: DataFrame, definition: Definition) -> None:
+        """Write to a passing table of texts, and let the database convert them in one statement."""
+
+        def converted(name: str, column: StoredColumn) -> str:
+            if column.type_name not in self.dialect.staged_types:
+                return quoted(name)
+            text = f"CAST({quoted(name)} AS VARCHAR({column.precision}))"
+            return f"TIMESTAMP({text})" if POSTS[name].dataType == TIMESTAMP else text
+
+        targets = ", ".join(quoted(column.name) for column in definition.values())
+        values = ", ".join(converted(name, column) for name, column in definition.items())
+        passing = replace(self, name=f"{self.name}_staged_{uuid.uuid4().hex[:12]}")
+        passing.create(created_utc=self.dialect.column_types["string"])
+        with self._statement() as statement:
+            try:
+                passing._write(rows)
+                statement.executeUpdate(
+                    f"INSERT INTO {self._table} ({targets}) SELECT {values} FROM {passing._table}"
+                )
+            finally:
+                statement.executeUpdate(f"DROP TABLE {passing._table}")
+
+    def _scan(self, selected: Mapping[str, str], conditions: list[str]) -> DataFrame:
+        """Named SQL expressions over the table, with one task for each condition."""
+        columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in selected.items())
+        # Other filters stay in Spark, because a database may compare text less exactly.
+        options = self._options(fetchsize="10000", pushDownPredicate="false")
+        query = f"(SELECT {columns} FROM {self._table}) stored"
+        return self.spark.read.jdbc(self.url, query, predicates=conditions, properties=options)
 
-    def _key_ranges(self) -> list[str]:
+    def _key_ranges(self, id_column: str) -> list[str]:
         """Conditions that split the table about evenly, and together cover every id once."""
-        query = self.dialect.cuts_query.format(table=self._table, parts=self.connections)
-        cuts = self._values(query)
-        below = ["1 = 0", *(f'"id" < {_literal(cut)}' for cut in cuts), "1 = 1"]
+        cuts = self._values(
+            self.dialect.cuts_query.format(table=self._table, id=id_column, parts=self.connections)
+        )
+        below = ["1 = 0", *(f'"id" < {self.dialect.literal(cut)}' for cut in cuts), "1 = 1"]
         return [f"NOT ({start}) AND {end}" for start, end in pairwise(below)]
 
     def _values(self, query: str) -> list[str]:
@@ -210,7 +274,7 @@ class JdbcPostsTable:
 
     @property
     def _table(self) -> str:
-        return ".".join(_quoted(part) for part in self.name.split("."))
+        return ".".join(quoted(part) for part in self.name.split("."))
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"driver": self.dialect.jdbc_class, **defaults, **self.properties}
@@ -237,11 +301,3 @@ def trial_table(spark: SparkSession) -> JdbcPostsTable:
     for key, value in settings.items():
         spark._jvm.java.lang.System.getProperties().putIfAbsent(key, value)
     return JdbcPostsTable(spark, f"jdbc:derby:{folder.path}/database;create=true")
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from threadmill.sources.database import JdbcPostsTable, credentials
+from threadmill.sources.database import DEFAULT_CONNECTIONS, JdbcPostsTable, credentials
 from threadmill.sources.marks import MarkLog
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.tables import (
@@ -21,9 +21,10 @@ KAFKA_OPTION_PREFIX = "spark.threadmill.topic."
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """``kafka://host:port[,host:port]/name`` is a Kafka topic; anything else is a folder."""
+    """Open ``kafka://host:port[,host:port]/name``, or else ``folder[#files per batch]``."""
     if not location.startswith("kafka://"):
-        return FileTopic(spark, location)
+        folder, _, limit = location.partition("#")
+        return FileTopic(spark, folder, files_per_batch=int(limit) if limit else None)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not (servers and name):
         raise ValueError(f"Expected kafka://host:port/name, not {location}")
@@ -36,10 +37,12 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 
 
 def open_table(spark: SparkSession, location: str) -> PostsTable:
-    """Open ``jdbc:...[#name]`` in a database, ``catalog:name[#buckets]``, or else a folder."""
+    """Open ``jdbc:...[#name[#connections]]``, ``catalog:name[#buckets]``, or else a folder."""
     address, _, detail = location.partition("#")
     if address.startswith("jdbc:"):
-        return JdbcPostsTable(spark, address, detail or "posts", credentials())
+        name, _, count = detail.partition("#")
+        connections = int(count or DEFAULT_CONNECTIONS)
+        return JdbcPostsTable(spark, address, name or "posts", credentials(), connections)
     if address.startswith("catalog:"):
         name = address.removeprefix("catalog:")
         return CatalogPostsTable(spark, name, int(detail or DEFAULT_BUCKETS))

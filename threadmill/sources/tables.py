@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.operators.joins import prefilter
 from threadmill.schemas import POST_COLUMNS, POSTS
 from threadmill.sources import files
 from threadmill.sources.folders import VersionedFolder, append_parquet, empty_table
@@ -25,8 +26,8 @@ class PostsTable(Protocol):
     def read(self) -> DataFrame:
         """The stored posts. A missing or unreadable table is an error, never an empty result."""
 
-    def can_store(self) -> Column:
-        """Whether a row that meets the table's rules is also within the limits of its storage."""
+    def stored_ids(self, wanted: DataFrame, wanted_bytes: int) -> DataFrame:
+        """The stored ids among the wanted ones, and maybe others if those cannot be broadcast."""
 
     def append(self, posts: DataFrame) -> int:
         """Add posts that meet the rules and are not stored yet, and return their number."""
@@ -55,8 +56,8 @@ class ParquetPostsTable(VersionedFolder):
         """The columns and rules that the table's own files declare."""
         return self.spark.read.parquet(self.location()).schema
 
-    def can_store(self) -> Column:
-        return F.lit(True)
+    def stored_ids(self, wanted: DataFrame, wanted_bytes: int) -> DataFrame:
+        return prefilter(self.read().select("id"), wanted, wanted_bytes)
 
     def append(self, posts: DataFrame) -> int:
         return append_parquet(posts, POSTS, self.location())
@@ -93,8 +94,8 @@ class CatalogPostsTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.read.options(**files.STRICT_READ).table(self.name).select(*POST_COLUMNS)
 
-    def can_store(self) -> Column:
-        return F.lit(True)
+    def stored_ids(self, wanted: DataFrame, wanted_bytes: int) -> DataFrame:
+        return prefilter(self.read().select("id"), wanted, wanted_bytes)
 
     def append(self, posts: DataFrame) -> int:
         written = Observation()

@@ -78,10 +78,11 @@ class FileTopic:
         return append_parquet(messages, ENVELOPE, self.path)
 
     def read(self) -> DataFrame:
-        return files.read_parquet(self.spark, ENVELOPE, self.path)
+        return files.read_parquet(self.spark, ENVELOPE, self.path).select(ENVELOPE.names)
 
     def read_stream(self) -> DataFrame:
-        return files.stream_parquet(self.spark, ENVELOPE, self.path, self.files_per_batch)
+        stream = files.stream_parquet(self.spark, ENVELOPE, self.path, self.files_per_batch)
+        return stream.select(ENVELOPE.names)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from threadmill.jobs.load import LoadReport, load_messages
+from threadmill.jobs.load import LoadReport, checked_messages, load_checked, load_metrics
+from threadmill.operators.messages import ARRIVAL
+from threadmill.sources.folders import StagingLog
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.tables import PostsTable
 from threadmill.sources.topics import Topic
@@ -16,23 +18,32 @@ def load_topic(
     table: PostsTable,
     quarantine: Quarantine,
     progress: str,
-    on_batch: Callable[[LoadReport], None] | None = None,
+    on_written: Callable[[LoadReport], None] | None = None,
 ) -> LoadReport:
     """Insert the new posts among the messages that ``progress`` has not seen yet, then stop.
 
-    The table itself says which ids are known, so no message is too late, and neither a redone
-    batch nor a replay with new progress stores anything twice. Everything available is one batch
-    unless the topic limits its batches; the first message of an id is then taken from the first
-    batch that has one. ``on_batch`` is called after each batch's writes, before progress is saved.
-    """
-    reports = []
-
-    def load_batch(messages: DataFrame, _: int) -> None:
-        reports.append(load_messages(messages, table, quarantine))
-        if on_batch is not None:
-            on_batch(reports[-1])
+    Micro-batches are only parsed and staged. Once the topic is drained, all staged messages are
+    loaded together, so no limit on the size of batches changes which version of a post is stored.
 
-    # A missing table fails the run even if no message is waiting.
+    The table itself says which ids are known, so no message is too late, and neither redone work
+    nor a replay with new progress stores anything twice. ``on_written`` is called after the writes
+    to table and quarantine, before progress records them.
+    """
+    # A missing or unfit table fails the run even if no message is waiting.
     table.require()
-    drain(topic.read_stream(), progress, load_batch)
-    return sum(reports, LoadReport())
+    checked = checked_messages(topic.read_stream(), quarantine)
+    staged = StagingLog(checked.sparkSession, f"{progress}/staged", checked.schema)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        staged.record(batch_id, lambda: batch)
+
+    drain(checked, progress, stage)
+    report, waiting = LoadReport(), staged.waiting()
+    if waiting:
+        rows = staged.read(waiting)
+        metrics = rows.agg(*(value.alias(name) for name, value in load_metrics().items())).first()
+        report = load_checked(rows, metrics.asDict(), ARRIVAL, table, quarantine)
+        if on_written is not None:
+            on_written(report)
+    staged.settle(waiting)
+    return report
