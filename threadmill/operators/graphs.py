@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import HotKeys, broadcast_bytes, fits_broadcast, lookup
-from threadmill.sources.scratch import Frozen
+from threadmill.sources.scratch import Frozen, keeping_only_result
+from threadmill.sources.settings import session_settings
 
 # A hop through broadcast pointers needs no shuffle, so a pass can afford several.
 _BROADCAST_HOPS = 7
 
-_RANK_STEPS_PER_PASS = 8
+_RANK_STEPS_PER_PASS = 12
+
+# Adaptive planning and broadcasts would each make a job of every step. Planned once, a pass is one
+# job whose steps all read the same shuffle of the edges.
+_PLANNED_ONCE = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 _HUB = "hub"
 _NODE_PREFIX = "node:"
 
@@ -53,6 +61,7 @@ def _hop(pointers: DataFrame, size: int) -> Frozen:
     )
 
 
+@keeping_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` in a graph of undirected edges between ``a`` and ``b``.
 
@@ -97,11 +106,14 @@ def page_rank(
     node_count = nodes.count()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    with Frozen(_transitions(nodes, edges, node_count, damping)) as transitions:
+    with (
+        Frozen(_transitions(nodes, edges, node_count, damping)) as transitions,
+        session_settings(nodes.sparkSession, _PLANNED_ONCE),
+    ):
         hot = HotKeys.find(transitions.rows, ["node"])
 
         def flows(ranks: DataFrame) -> DataFrame:
-            moves = hot.join(transitions.rows, ranks.select("node", "rank"))
+            moves = hot.join(transitions.rows, ranks.select("node", "rank").hint("shuffle_hash"))
             return moves.selectExpr("target AS node", "rank * share AS rank")
 
         def advance(ranks: DataFrame) -> Frozen:

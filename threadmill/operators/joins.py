@@ -22,7 +22,6 @@ PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 16
 _BLOCKS_PER_PARTITION = 4
 _MOST_SALTS = 1_024
-_MOST_HOT_KEYS = 1_024
 
 
 def broadcast_bytes(*text_columns: str) -> Column:
@@ -94,7 +93,7 @@ class HotKeys:
 
         Of n even shares, no more than n keys can exceed one, which bounds what is fetched here.
         """
-        shares = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_HOT_KEYS)
+        shares = _BLOCKS_PER_PARTITION * shuffle_partitions(rows)
         probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=1)
         sizes = probe.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         largest = dict(sizes.orderBy(F.desc("count")).take(shares + 1))

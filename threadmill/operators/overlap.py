@@ -2,8 +2,9 @@
 
 A self-join on the member would turn a member of n sets into n * n rows. Here members with the same
 sets are merged into one profile first, and only short profiles are counted up pair by pair. A long
-profile stays one row. It is sent to each tile of sets that it touches and added to the counts
-inside that task, from which only each set's best neighbours come out.
+profile stays one row, which is broadcast if all of them are small enough. Each tile of sets that it
+touches gets only its number, and adds it to the counts inside one task, from which only each set's
+best neighbours come out. Sets that no long profile touches never leave the JVM.
 """
 
 from collections.abc import Iterator
@@ -11,11 +12,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.groups import top_n
-from threadmill.operators.joins import broadcast_bytes, lookup, shuffle_partitions
+from threadmill.operators.joins import (
+    broadcast_bytes,
+    broadcast_if_small,
+    lookup,
+    shuffle_partitions,
+)
 from threadmill.operators.sequences import number_rows
 from threadmill.sources.scratch import Frozen
 
@@ -24,6 +30,9 @@ SHORT_PROFILE = 256
 
 # The counts that a task holds at once: 64 MB.
 TILE_CELLS = 2**23
+_FEWEST_TILES = 8
+
+_ENTRY_BYTES = 32
 
 _COUNTS = "number int, size bigint, other int, other_size bigint, shared bigint"
 
@@ -47,11 +56,13 @@ class Sets:
 
         Ties go to the smaller name, and sets with nothing in common are no neighbours.
         """
-        is_long = F.size("sets") > SHORT_PROFILE
-        profiles = Frozen(self._profiles(), long=F.count_if(is_long))
-        counts = _count_shared(profiles.rows.where(~is_long))
-        if profiles.metrics["long"]:
-            counts = self._add_long_profiles(counts, profiles.rows.where(is_long), k)
+        profiles = Frozen(
+            self._profiles().withColumn("profile", F.monotonically_increasing_id()),
+            long_bytes=F.sum(F.when(_is_long(), F.size("sets") * _ENTRY_BYTES)),
+        )
+        counts = _count_shared(profiles.rows.where(~_is_long()))
+        if profiles.metrics["long_bytes"]:
+            counts = self._add_long_profiles(counts, profiles, k)
         similar = counts.withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
         best = top_n(similar, ["number"], [F.desc("jaccard"), "other"], k, "rank")
         for number, name in (("number", "name"), ("other", "neighbour")):
@@ -73,19 +84,35 @@ class Sets:
             .agg(F.count("*").alias("members"))
         )
 
-    def _add_long_profiles(self, counts: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-        """The complete counts of each set's ``k`` best neighbours."""
+    def _add_long_profiles(self, counts: DataFrame, profiles: Frozen, k: int) -> DataFrame:
+        """The counts, completed at least for the ``k`` best neighbours of each set."""
         tasks = shuffle_partitions(counts)
-        tiles = min(max(ceil(self.count**2 / TILE_CELLS), tasks), self.count)
-        touched = F.array_distinct(F.transform("sets.number", lambda number: number % tiles))
-        return (
-            counts.withColumn("tile", F.col("number") % tiles)
-            .unionByName(profiles.withColumn("tile", F.explode(touched)), allowMissingColumns=True)
+        tiles = min(max(ceil(self.count**2 / TILE_CELLS), _FEWEST_TILES), self.count)
+        long = profiles.rows.where(_is_long())
+        touched = long.select(F.explode("sets.number").alias("number")).distinct()
+
+        def counts_of(how: str) -> DataFrame:
+            return lookup(counts, touched, ["number"], how, self.name_bytes)
+
+        its_tiles = F.array_distinct(F.transform("sets.number", lambda number: number % tiles))
+        references = long.select("profile", F.explode(its_tiles).alias("tile"))
+        completed = (
+            counts_of("left_semi")
+            .withColumn("tile", F.col("number") % tiles)
+            # A number that no profile has, and that spreads evenly if the join has to shuffle.
+            .withColumn("profile", -1 - F.col("number").cast("long"))
+            .unionByName(references, allowMissingColumns=True)
             # A fixed number of tasks, since a tile costs far more than its few bytes suggest.
             .repartition(tasks, "tile")
+            .join(broadcast_if_small(long, profiles.metrics["long_bytes"]), "profile", "left")
             .groupBy("tile")
             .applyInArrow(_tile_search(self.count, tiles, k), _COUNTS)
         )
+        return counts_of("left_anti").unionByName(completed)
+
+
+def _is_long() -> Column:
+    return F.size("sets") > SHORT_PROFILE
 
 
 def _count_shared(short_profiles: DataFrame) -> DataFrame:
