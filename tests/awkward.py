@@ -58,6 +58,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "dump_lines": draw.dump_lines(),
         "staged_posts": draw.staged_posts(),
         "marks": draw.marks(),
+        "consumer_offsets": draw.commits(),
         "feeds": [
             {"subreddit": name, "fetch_limit": limit}
             for name, limit in zip(
@@ -190,3 +191,15 @@ class _Draw(Random):
             for _ in range(24)
         ]
         return rows + rows[:4]
+
+    def commits(self) -> list[dict]:
+        return [
+            {
+                "commit_id": number,
+                "consumer": self.choice(["table_load", "table_load", "Table_Load", "", "😀"]),
+                "msg_partition": self.choice([0, 0, 1, 5, 9]),
+                "committed_offset": self.choice([0, 2, 4, 2**32 + 30, 2**32 + 90_000, 2**40]),
+                "committed_at": at(days=self.choice(DAYS[:3])),
+            }
+            for number in self.sample(range(1000), 40)
+        ]

@@ -18,6 +18,7 @@ START = datetime(2025, 3, 1, tzinfo=UTC)
 SCHEMAS = {
     "submissions": schemas.SIGHTINGS,
     "topic_messages": schemas.ENVELOPE,
+    "consumer_offsets": schemas.COMMITS,
     "posts": schemas.POSTS,
     "dump_lines": schemas.DUMP_LINES,
     "staged_posts": schemas.STAGED_POSTS,

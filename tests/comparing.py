@@ -7,13 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("submissions", "topic_messages", "posts", "dump_lines", "staged_posts", "marks", "feeds")
+from tests.builders import SCHEMAS
 
 
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             source = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")

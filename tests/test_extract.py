@@ -3,13 +3,14 @@
 import pytest
 
 from tests.builders import at, frame, post, sighting, tuples, values
-from tests.conditions import Outage, add_damaged_file, break_next, session_settings
+from tests.conditions import Outage, add_damaged_file, break_next
 from threadmill.jobs.extract import ExtractSettings, preview, run_extract
-from threadmill.jobs.marks import drop_future_marks, import_mark
+from threadmill.jobs.marks import drop_future_marks, import_mark, rebuild_marks
 from threadmill.operators.listings import by_hotness
 from threadmill.operators.messages import decode_wire_posts
 from threadmill.schemas import FEEDS, MARKS, POSTS, SIGHTINGS
 from threadmill.sources.marks import MarkLog
+from threadmill.sources.settings import session_settings
 
 
 @pytest.fixture
@@ -128,3 +129,38 @@ def test_future_marks_are_dropped_into_a_new_log_only(spark, tmp_path):
     assert values(target.read(), "last_processed") == [sound]
     with pytest.raises(FileExistsError):
         drop_future_marks(marks, target)
+
+
+def test_unblocking_lasts_while_the_post_with_the_wrong_clock_is_listed(
+    spark, extract, stores, tmp_path
+):
+    now = at().timestamp()
+    listed = [sighting("ahead", at(days=900).timestamp()), sighting("sound", now - 60)]
+    extract(listed)
+    marks = MarkLog(spark, str(tmp_path / "unblocked"))
+    drop_future_marks(stores.marks.read(), marks)
+    feeds, settings = frame(spark, FEEDS, [("a", 10)]), ExtractSettings(max_lead_seconds=3_600)
+    for rows in (listed, [*listed, sighting("new", now - 30)]):
+        run_extract(frame(spark, SIGHTINGS, rows), feeds, stores.topic, marks, settings)
+    assert published(stores).count("new") == 1
+    assert values(marks.read(), "last_processed") == [now - 60, now - 30]
+
+
+def test_rebuilt_marks_keep_the_next_extract_from_republishing(spark, extract, stores, tmp_path):
+    rows = [sighting("p", 100.25), sighting("untitled", 200.5, title=None)]
+    extract(rows)
+    marks, stored = MarkLog(spark, str(tmp_path / "rebuilt")), stores.table.read()
+    for _ in range(2):
+        assert tuples(rebuild_marks(stores.topic.read(), stored, marks)) == [("a", "topic")]
+    assert values(marks.read(), "last_processed") == [200.5]
+    inputs = frame(spark, SIGHTINGS, rows), frame(spark, FEEDS, [("a", 10)])
+    assert run_extract(*inputs, stores.topic, marks) == 0
+
+
+def test_no_mark_is_rebuilt_from_an_unreadable_table(spark, extract, stores, tmp_path):
+    extract([sighting("p")])
+    add_damaged_file(stores.table.location())
+    marks = MarkLog(spark, str(tmp_path / "rebuilt"))
+    with pytest.raises(Exception, match="damaged"):
+        rebuild_marks(stores.topic.read(), stores.table.read(), marks)
+    assert not marks.exists()

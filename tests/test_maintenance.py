@@ -3,14 +3,21 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, frame, message, post, sighting, tuples, values
+from tests.builders import at, frame, message, post, records, sighting, tuples, values
+from tests.comparing import assert_same_result, run_sql
+from tests.conditions import Outage, break_next
 from threadmill.jobs import corrections, exports
 from threadmill.jobs.load import load_messages
+from threadmill.jobs.reporting import DIMENSIONS, ReportingTables
+from threadmill.plans import maintenance
+from threadmill.plans.catalog import equivalent_sql
 from threadmill.schemas import ENVELOPE, POSTS, SIGHTINGS
 from threadmill.sources.datasets import ForumData
 from threadmill.sources.quarantine import Quarantine
 from threadmill.sources.stores import Stores
+from threadmill.sources.tables import ParquetPostsTable
 
 STORED = [
     post("a", author="ann", upvotes=1, num_comments=2, url="kept"),
@@ -57,6 +64,65 @@ def test_merging_again_changes_nothing(spark, table, tmp_path):
     assert values(rejects.read(), "id") == ["untitled"]
 
 
+def test_a_correction_rewrites_only_the_files_that_it_changes(spark, tmp_path, either_size):
+    table = ParquetPostsTable(spark, str(tmp_path / "a table"))
+    stored = [post(f"p{number}", author="ann") for number in range(40)]
+    table.replace(frame(spark, POSTS, stored).repartition(10))
+    for number in (3, 4):
+        before = set(table.read().inputFiles())
+        corrections.erase_authors(table, frame(spark, SIGHTINGS, [sighting(f"p{number}")]))
+        after = set(table.read().inputFiles())
+        assert len(before - after) == len(after - before) == 1
+        stored[number]["author"] = "None"
+    for expired in map(Path, table.superseded()):
+        for part in expired.glob("*.parquet") if expired.is_dir() else [expired]:
+            part.unlink()
+    assert len(list(tmp_path.rglob("*.parquet"))) == 10
+    assert_holds(table, stored)
+
+
+def test_a_failed_correction_leaves_the_earlier_table(table):
+    def failing(posts):
+        return posts.withColumn("text", F.raise_error("disk full").cast("string"))
+
+    with pytest.raises(Exception, match="disk full"):
+        table.revise(table.read().select("id"), failing)
+    assert_holds(table, STORED)
+
+
+def test_reporting_keys_are_stable_and_complete_even_after_a_failure(spark, tmp_path, either_size):
+    first = [post("a", author="ann", subreddit=""), post("b", author="None", source_url="x")]
+    second = [post("c", author="Ann", subreddit="", source_url="x "), post("d", author="ann")]
+    reporting = ReportingTables(spark, str(tmp_path))
+    assert reporting.extend(frame(spark, POSTS, first)) == 2
+    break_next(reporting.dimensions["source_url"], "append")
+    with pytest.raises(Outage):
+        reporting.extend(frame(spark, POSTS, first + second))
+    assert [reporting.extend(frame(spark, POSTS, first + second)) for _ in range(2)] == [2, 0]
+    assert tuples(reporting.read().drop("created_utc", "upvotes", "num_comments")) == [
+        ("a", 1, "", 1, "ann", None, None, 1),
+        ("b", None, None, None, None, 1, "x", 1),
+        ("c", 1, "", 2, "Ann", 2, "x ", 2),
+        ("d", None, None, 1, "ann", None, None, 2),
+    ]
+
+
+def test_reporting_tables_hold_every_loaded_post(spark, awkward_dir):
+    facts = maintenance.build_reporting_tables(spark, awkward_dir)
+    expected = run_sql(
+        awkward_dir,
+        f"""SELECT id, subreddit, nullif(author, 'None') AS author, source_url, created_utc,
+            upvotes, num_comments, if(id IN (SELECT id FROM posts), 1, 2) AS added_in_run
+        FROM ({equivalent_sql("consume_and_load")})""",
+    )
+    assert_same_result(facts.select(expected.column_names), expected)
+    rows = records(facts)
+    for _, key, value in DIMENSIONS:
+        pairs = {(row[key], row[value]) for row in rows}
+        assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
+        assert all((key is None) == (value is None) for key, value in pairs)
+
+
 def test_a_compacted_table_has_the_same_rows_in_one_file(table):
     assert len(table.read().inputFiles()) > 1
     exports.compact_table(table)

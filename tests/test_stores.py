@@ -1,5 +1,6 @@
 """Folders, working space and topics."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -7,17 +8,20 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.builders import at, frame, land, post, records, tuples, values
-from tests.conditions import session_settings
+from tests.conditions import Outage
 from threadmill.operators.messages import encode_posts
 from threadmill.reports.topic import offset_gaps
 from threadmill.schemas import ENVELOPE, FEEDS, POSTS
-from threadmill.sources import scratch
+from threadmill.sources import files, scratch
 from threadmill.sources.files import read_records
-from threadmill.sources.folders import BatchLog, save_table
+from threadmill.sources.folders import BatchLog, MergingLog, save_table
+from threadmill.sources.settings import session_settings
 from threadmill.sources.stores import open_topic
 from threadmill.sources.tables import ParquetPostsTable
+from threadmill.streaming.load import load_topic
 
 KAFKA_RECORD = """key binary, value binary, topic string, partition int, offset long,
     timestamp timestamp, timestampType int"""
@@ -67,6 +71,44 @@ def test_a_redone_batch_is_logged_once(spark, tmp_path):
     assert values(log.read([1]), "id") == [1]
 
 
+def test_a_long_log_is_read_without_listing_all_its_batches(spark, tmp_path, monkeypatch):
+    def opened() -> MergingLog:
+        return MergingLog(spark, str(tmp_path), spark.range(0).schema, lambda x: x.coalesce(1))
+
+    for number in range(50):
+        opened().record(number, partial(spark.range, number, number + 1, 1, 1))
+    patterns, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *given: patterns.append(given[1]) or find(*given))
+    earlier = opened().read(before=50)
+    assert len(patterns) == len(earlier.inputFiles()) == 5
+    assert not any("[0-9]" in pattern for pattern in patterns)
+    assert values(earlier, "id") == values(opened().read(), "id") == list(range(50))
+
+
+def test_a_log_whose_merge_was_cut_short_loses_nothing(spark, tmp_path):
+    def merge(_):
+        raise Outage
+
+    log = MergingLog(spark, str(tmp_path), spark.range(0).schema, merge)
+    with pytest.raises(Outage):
+        for number in range(4):
+            log.record(number, partial(spark.range, number, number + 1))
+    assert values(log.read(), "id") == [0, 1, 2, 3]
+
+
+def test_only_the_result_outlasts_the_copies_that_led_to_it(spark):
+    @scratch.keeping_only_result
+    def doubled(rows):
+        return scratch.Frozen(scratch.Frozen(rows).rows.selectExpr("2 * id AS id")).rows
+
+    shared = Path(urlsplit(scratch.shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    with scratch.releasing():
+        assert values(doubled(spark.range(2)), "id") == [0, 2]
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_frozen_rows_lie_in_the_shared_folder_until_discarded(spark):
     with scratch.Frozen(spark.range(4), top=F.max("id")) as frozen:
         assert (frozen.count, frozen.metrics) == (4, {"top": 3})
@@ -129,6 +171,24 @@ class TestKafka:
             ("startingOffsets", "earliest"),
         }
 
+    def test_a_load_streams_the_connectors_records(self, spark, monkeypatch, stores, tmp_path):
+        sent = (None, b'{"id": "a", "text": "t"}', "posts", 3, 17, at(), 0)
+        frame(spark, KAFKA_RECORD, [sent]).write.parquet(str(tmp_path / "records"))
+        consumed = spark.readStream.schema(KAFKA_RECORD).parquet(str(tmp_path / "records"))
+        given = {}
+
+        def remember(reader, source: str = "", **options):
+            given.update(options or {"format": source})
+            return reader
+
+        monkeypatch.setattr(DataStreamReader, "format", remember)
+        monkeypatch.setattr(DataStreamReader, "options", remember)
+        monkeypatch.setattr(DataStreamReader, "load", lambda _: consumed)
+        topic = open_topic(spark, "kafka://a:1/posts")
+        assert load_topic(topic, stores.table, stores.quarantine, stores.progress).inserted == 1
+        expected = {"format": "kafka", "subscribe": "posts", "startingOffsets": "earliest"}
+        assert given.items() >= expected.items()
+
     def test_messages_wait_for_all_replicas(self, spark, monkeypatch, options):
         monkeypatch.setattr(DataFrameWriter, "save", lambda _: None)
         messages = encode_posts(frame(spark, POSTS, [post("a")]))

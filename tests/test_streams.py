@@ -3,32 +3,36 @@
 from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import at, land, message, post, tuples, values
+from tests.builders import at, frame, land, message, post, tuples, values
 from tests.comparing import assert_same_result, run_sql
 from tests.conditions import large_data_paths, lose_last_commit
-from threadmill.operators.messages import decode_wire_posts
+from threadmill.operators.messages import decode_wire_posts, first_messages
 from threadmill.plans.catalog import equivalent_sql
 from threadmill.schemas import ENVELOPE, SIGHTINGS
 from threadmill.sources.datasets import ForumData
 from threadmill.sources.files import stream_parquet
+from threadmill.sources.scratch import shared_folder
 from threadmill.sources.topics import FileTopic
 from threadmill.streaming.alerts import RepostAlerts
+from threadmill.streaming.archive import TopicArchive
 from threadmill.streaming.extract import ContinuousExtract
 from threadmill.streaming.health import TopicHealth
 from threadmill.streaming.lateness import LateMessages
 from threadmill.streaming.latest import LatestPosts
+from threadmill.streaming.load import load_topic
 from threadmill.streaming.views import AuthorSessions, DeliveryCheck, HostWatch, HourlyActivity
 
 TABLES = awkward_tables()
 
 
-def in_thirds(rows: list[dict]) -> list[list[dict]]:
+def in_parts(rows: list[dict], count: int = 3) -> list[list[dict]]:
     """The rows keep their offset order, but their times are in no order at all."""
-    return [list(part) for part in batched(rows, len(rows) // 3 + 1)]
+    return [list(part) for part in batched(rows, len(rows) // count + 1)]
 
 
 def run_with_a_crash(state: Path, arrivals: list, run: Callable) -> None:
@@ -77,7 +81,8 @@ def expected(awkward_dir) -> Callable:
     ],
 )
 def test_views_of_the_topic(spark, state, send, expected, view, name):
-    arrivals = in_thirds(TABLES["topic_messages"])
+    # The fifth batch is the first that finds its history merged.
+    arrivals = in_parts(TABLES["topic_messages"], 5)
     run_with_a_crash(state, arrivals, lambda messages: view(spark, str(state)).run(send(messages)))
     assert_same_result(view(spark, str(state)).read(), expected(name))
 
@@ -86,7 +91,7 @@ def test_delivery_check_whichever_stream_is_ahead(spark, state, send, poll, expe
     def run(arrival):
         DeliveryCheck(spark, str(state)).run(poll(arrival[0]), send(arrival[1]))
 
-    sightings, messages = in_thirds(TABLES["submissions"]), in_thirds(TABLES["topic_messages"])
+    sightings, messages = in_parts(TABLES["submissions"], 5), in_parts(TABLES["topic_messages"], 5)
     run_with_a_crash(state, list(zip(sightings, messages, strict=True)), run)
     assert_same_result(DeliveryCheck(spark, str(state)).read(), expected("stream_delivery_check"))
 
@@ -95,7 +100,7 @@ def test_each_repost_alerts_once(spark, state, send, expected, awkward_dir):
     def run(messages):
         RepostAlerts(spark, str(state)).run(send(messages), ForumData(spark, awkward_dir).posts())
 
-    run_with_a_crash(state, in_thirds(TABLES["topic_messages"]), run)
+    run_with_a_crash(state, in_parts(TABLES["topic_messages"]), run)
     assert_same_result(RepostAlerts(spark, str(state)).read(), expected("stream_repost_alerts"))
 
 
@@ -116,7 +121,7 @@ def test_the_continuous_extract_keeps_its_marks(spark, state, poll, expected, aw
 
 def test_latest_posts_read_the_same_before_and_after_a_merge(spark, state, send, expected):
     latest = LatestPosts(spark, str(state))
-    for number, messages in enumerate(in_thirds(TABLES["topic_messages"])):
+    for number, messages in enumerate(in_parts(TABLES["topic_messages"])):
         latest.run(send(messages), merge=number == 0)
     assert_same_result(latest.read(), expected("stream_upsert_latest"))
     with large_data_paths(spark):
@@ -151,3 +156,26 @@ def test_a_batch_of_nothing_but_damage_changes_no_view(spark, state, send):
     hosts.run(send(cited))
     hosts.run(send([message(3, None)]))
     assert tuples(hosts.read(), "host", "posts", "messages") == [("site.example", 3, 3)] * 4
+
+
+def test_a_skewed_batch_leaves_no_frozen_copy(spark, state, send, poll, as_if_large):
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    streams = poll(TABLES["submissions"]), send(TABLES["topic_messages"])
+    DeliveryCheck(spark, str(state)).run(*streams)
+    assert set(shared.iterdir()) == before
+
+
+def test_the_archive_keeps_each_message_once_and_can_be_loaded(spark, send, stores, tmp_path):
+    archive = TopicArchive(spark, str(tmp_path / "archive"))
+    for number, messages in enumerate(in_parts(TABLES["topic_messages"])):
+        archive.run(send(messages))
+        if number == 1:
+            lose_last_commit(archive.progress)
+            min((tmp_path / "arrived").iterdir()).unlink()
+    archive.run(send([]))
+    sent = frame(spark, ENVELOPE, TABLES["topic_messages"])
+    assert tuples(archive.as_topic().read()) == tuples(sent)
+    assert (tmp_path / "archive" / "archive_date=2025-03-01").is_dir()
+    load_topic(archive.as_topic(), stores.table, stores.quarantine, stores.progress)
+    assert values(stores.table.read(), "id") == values(first_messages(sent), "id")

@@ -18,9 +18,9 @@ from threadmill.sources.folders import save_table
 _OPTIONS = {
     "sightings": {"help": "polled submissions: Parquet, or a path that ends in .jsonl"},
     "feeds": {"help": "followed communities and their fetch limits: Parquet, .csv or .jsonl"},
-    "topic": {"help": "a folder, or kafka://host:port/name"},
+    "topic": {"help": "folder[#files per batch], or kafka://host:port/name"},
     "marks": {"help": "folder of the high-water marks"},
-    "table": {"help": "a folder, catalog:name[#buckets], or jdbc:url[#name]"},
+    "table": {"help": "a folder, catalog:name[#buckets], or jdbc:url[#name[#connections]]"},
     "quarantine": {"help": "folder for this kind of rejected input"},
     "progress": {"help": "folder for the load's saved progress"},
     "state": {"help": "folder for this stream's progress, state and results"},
@@ -37,10 +37,12 @@ _OPTIONS = {
     "catch_up": {"action": "store_true", "help": "do one run for each day of the poll history"},
     "ranking": {"choices": RANKINGS, "default": "score", "help": "order of a listing"},
     "lookback": {"type": float, "default": 0, "help": "seconds to reach below the marks"},
+    "max_lead": {"type": float, "help": "seconds after its poll beyond which a post moves no mark"},
+    "commits": {"help": "the log of consumers' saved offsets: Parquet, .csv or .jsonl"},
     "forum_url": {"default": DEFAULTS.forum_url, "help": "address that permalinks start with"},
     "output": {"help": "folder whose table the rows replace; without it a few rows are shown"},
 }
-_SETTINGS_OPTIONS = ("ranking", "lookback", "forum_url")
+_SETTINGS_OPTIONS = ("ranking", "lookback", "forum_url", "max_lead")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -75,8 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     command, output = options.pop("command"), options.pop("output", None)
     if "ranking" in options:
-        ranking, lookback, forum_url = (options.pop(name) for name in _SETTINGS_OPTIONS)
-        options["settings"] = ExtractSettings(RANKINGS[ranking], lookback, forum_url)
+        ranking, *others = (options.pop(name) for name in _SETTINGS_OPTIONS)
+        options["settings"] = ExtractSettings(RANKINGS[ranking], *others)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("threadmill").setLevel(logging.INFO)

@@ -14,6 +14,7 @@ from threadmill.jobs import extract as extracting
 from threadmill.jobs import load as loading
 from threadmill.jobs import marks as marking
 from threadmill.jobs.extract import DEFAULTS, ExtractSettings
+from threadmill.jobs.reporting import ReportingTables
 from threadmill.operators.groups import last_per_key
 from threadmill.operators.listings import feed_limits
 from threadmill.operators.messages import valid_messages
@@ -28,6 +29,7 @@ from threadmill.sources.stores import Stores, open_table, open_topic
 from threadmill.sources.tables import ParquetPostsTable
 from threadmill.sources.topics import FileTopic
 from threadmill.streaming.alerts import RepostAlerts
+from threadmill.streaming.archive import TopicArchive
 from threadmill.streaming.extract import ContinuousExtract
 from threadmill.streaming.health import TopicHealth
 from threadmill.streaming.lateness import LateMessages
@@ -132,6 +134,12 @@ def unblock_marks(spark: SparkSession, marks: str, target: str) -> dict:
     return {"kept": marking.drop_future_marks(saved, MarkLog(spark, target))}
 
 
+def rebuild_marks(spark: SparkSession, topic: str, table: str, marks: str) -> dict:
+    """Restore lost marks from the newest posts in the topic and the table."""
+    evidence = open_topic(spark, topic).read(), open_table(spark, table).read()
+    return {"communities": marking.rebuild_marks(*evidence, MarkLog(spark, marks)).count()}
+
+
 def import_staged(spark: SparkSession, staged: str, table: str, quarantine: str) -> dict:
     """Append a parsed batch under the table's rules."""
     batch = read_records(spark, schemas.STAGED_POSTS, staged)
@@ -182,7 +190,7 @@ def repair_times(spark: SparkSession, table: str, topic: str, sightings: str) ->
 
 
 def erase_authors(spark: SparkSession, table: str, sightings: str) -> dict:
-    """Remove deleted authors' names from a Parquet table, and list the versions left to expire."""
+    """Remove deleted authors' names from a Parquet table, and list the files left to expire."""
     posts = _rewritable(spark, table)
     changes = corrections.erase_authors(posts, _sightings(spark, sightings))
     return {**changes.counts, "superseded": posts.superseded()}
@@ -201,6 +209,17 @@ def compact_topic(spark: SparkSession, topic: str, target: str) -> dict:
     return {"kept": kept.count}
 
 
+def archive_topic(spark: SparkSession, topic: str, target: str) -> dict:
+    """Add the topic's new messages, unchanged, to an archive that can be read as a topic."""
+    TopicArchive(spark, target).run(open_topic(spark, topic).read_stream())
+    return {"location": target}
+
+
+def update_reporting(spark: SparkSession, table: str, target: str) -> dict:
+    """Add the table's new posts to a fact table and its community, author and link dimensions."""
+    return {"added": ReportingTables(spark, target).extend(open_table(spark, table).read())}
+
+
 def export(spark: SparkSession, table: str, target: str) -> dict:
     """Export the table into one folder per creation date."""
     return {"location": exports.export_by_date(open_table(spark, table).read(), target).location()}
@@ -254,6 +273,7 @@ def report(
     marks: str | None = None,
     topic: str | None = None,
     table: str | None = None,
+    commits: str | None = None,
 ) -> DataFrame:
     """Run a report on live stores. Only the locations that it reads are needed."""
     sources = {
@@ -261,6 +281,7 @@ def report(
         "feeds": (feeds, lambda: _feeds(spark, feeds)),
         "marks": (marks, lambda: MarkLog(spark, marks).read()),
         "messages": (topic, lambda: open_topic(spark, topic).read()),
+        "commits": (commits, lambda: read_records(spark, schemas.COMMITS, commits)),
         "posts": (table, lambda: open_table(spark, table).read()),
     }
     inputs = {}

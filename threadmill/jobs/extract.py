@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from threadmill.functions.links import FORUM_URL
 from threadmill.operators.joins import broadcast_bytes, prefilter
@@ -22,11 +23,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExtractSettings:
-    """``lookback_seconds`` also publishes posts that far below the mark, to recover late ones."""
+    """``lookback_seconds`` also publishes posts that far below the mark, to recover late ones.
+
+    With ``max_lead_seconds``, a post dated further than that after its own sighting is published
+    but moves no mark, so one wrong clock cannot block its community.
+    """
 
     ranking: Ranking = by_score
     lookback_seconds: float = 0
     forum_url: str = FORUM_URL
+    max_lead_seconds: float | None = None
 
 
 DEFAULTS = ExtractSettings()
@@ -75,11 +81,18 @@ def publish_entries(
             keys, id_bytes = frozen.rows.select(SIGHTING_KEY), frozen.metrics["id_bytes"]
             posts = fetch_wire_posts(keys, id_bytes, sightings, settings.forum_url)
             topic.publish(encode_posts(posts, sent_at))
-            marks.advance(frozen.rows, sent_at)
+            marks.advance(_credible(frozen.rows, settings), sent_at)
     log.info("Published %d posts", frozen.count)
     return frozen.count
 
 
+def _credible(entries: DataFrame, settings: ExtractSettings) -> DataFrame:
+    if settings.max_lead_seconds is None:
+        return entries
+    lead = F.col("created_utc") - F.unix_seconds("fetched_at")
+    return entries.where(lead <= settings.max_lead_seconds)
+
+
 def preview(
     sightings: DataFrame,
     feeds: DataFrame,

@@ -1,14 +1,17 @@
-"""Jobs on the high-water marks themselves: taking them over, and clearing impossible ones."""
+"""Jobs on the high-water marks themselves: taking over, unblocking and rebuilding them."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.times import DAY
+from threadmill.functions.times import DAY, to_epoch_seconds
+from threadmill.operators.marks import with_marks
+from threadmill.operators.messages import parse_messages
 from threadmill.schemas import DOUBLE, schema_of
 from threadmill.sources.files import STRICT_READ
 from threadmill.sources.marks import MarkLog
+from threadmill.sources.scratch import Frozen
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +34,8 @@ def drop_future_marks(saved: DataFrame, target: MarkLog, tolerance_seconds: int
 
     The greatest mark counts, so one post with a wrong clock blocks its community until that time
     comes, and no later save can lower it. In the new log the community falls back to its greatest
-    sound mark. Returns the number of marks kept.
+    sound mark. While that post is still listed, the extract needs ``max_lead_seconds``, or it saves
+    the same mark again. Returns the number of marks kept.
     """
     if target.exists():
         raise FileExistsError(f"There are marks at {target.path} already")
@@ -39,3 +43,29 @@ def drop_future_marks(saved: DataFrame, target: MarkLog, tolerance_seconds: int
     kept = target.append(saved.where(lead <= tolerance_seconds))
     log.info("Kept %d marks", kept)
     return kept
+
+
+def rebuild_marks(messages: DataFrame, posts: DataFrame, marks: MarkLog) -> DataFrame:
+    """Save each community's newest published time, as the topic and the table show it.
+
+    Any message with an id counts, since posts without text are published too, unless it claims to
+    be newer than its sending. Both stores are read in full before anything is saved, and only marks
+    that rise are. Returns each ``subreddit`` with evidence, and where its mark was ``taken_from``.
+    """
+    sent = parse_messages(messages, ["subreddit", "created_utc"])
+    sent = sent.where(F.isnotnull("id") & (F.col("created_utc") <= F.col("msg_timestamp")))
+    evidence = sent.selectExpr("subreddit", "created_utc", "created_utc AS in_topic").unionByName(
+        posts.select("subreddit", "created_utc"), allowMissingColumns=True
+    )
+    newest = F.max("created_utc")
+    found = Frozen(
+        evidence.where(F.isnotnull("subreddit") & (F.unix_micros("created_utc") > 0))
+        .groupBy("subreddit")
+        .agg(
+            to_epoch_seconds(newest).cast("double").alias("last_processed"),
+            F.when(F.max("in_topic") == newest, "topic").otherwise("table").alias("taken_from"),
+        )
+    ).rows
+    rising = with_marks(found, marks.read()).where("last_processed > mark")
+    log.info("Saved %d marks", marks.append(rising.withColumn("saved_at", F.current_timestamp())))
+    return found.select("subreddit", "taken_from")

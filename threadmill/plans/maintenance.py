@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.jobs import corrections, exports
+from threadmill.jobs.reporting import ReportingTables
 from threadmill.operators.messages import message_text, parse_messages
 from threadmill.plans.sandbox import Sandbox
 from threadmill.reports.scores import score_history
 from threadmill.schemas import POST_COLUMNS
 from threadmill.sources.folders import save_table
 from threadmill.sources.quarantine import Quarantine
+from threadmill.streaming.archive import TopicArchive
 
 
 def upsert_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,28 @@ def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(
         "id", "msg_partition", "msg_offset", "msg_timestamp", value_bytes, "copies_dropped"
     )
+
+
+def archive_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every raw message by date; returns each archived one's envelope, sizes and digest."""
+    box = Sandbox(spark, data_dir)
+    archive = TopicArchive(spark, f"{box.folder}/archive")
+    archive.run(box.data.topic().read_stream())
+    return archive.read().select(
+        *("msg_partition", "msg_offset", "topic", "msg_timestamp", "timestamp_type"),
+        "archive_date",
+        F.octet_length("msg_key").alias("key_bytes"),
+        F.octet_length("msg_value").alias("value_bytes"),
+        F.sha2("msg_value", 256).alias("value_sha256"),
+    )
+
+
+def build_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build facts and dimensions, and extend them after a load; returns them joined."""
+    box = Sandbox(spark, data_dir)
+    table, reporting = box.copy_posts(), ReportingTables(spark, f"{box.folder}/reporting")
+    before = table.read()
+    reporting.extend(before, run=1)
+    box.load(box.data.topic())
+    reporting.extend(table.appended_since(before), run=2)
+    return reporting.read()

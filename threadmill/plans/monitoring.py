@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.reports import polling, scores, table, topic
+from threadmill.reports import communities, consumers, polling, scores, table, topic
 from threadmill.sources.datasets import ForumData
 
 
@@ -28,6 +28,17 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.offset_gaps(ForumData(spark, data_dir).messages())
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages and the time by which each consumer is behind in each topic partition."""
+    data = ForumData(spark, data_dir)
+    return consumers.lag(data.messages(), data.commits())
+
+
+def unusual_posting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each community's daily posts against its usual number, to catch floods and short loads."""
+    return communities.unusual_days(ForumData(spark, data_dir).posts())
+
+
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of the keys and value types in the messages."""
     return topic.schema_census(ForumData(spark, data_dir).messages())

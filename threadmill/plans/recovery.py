@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.jobs.extract import run_extract
 from threadmill.jobs.load import recover_quarantined
-from threadmill.jobs.marks import drop_future_marks
+from threadmill.jobs.marks import drop_future_marks, rebuild_marks
 from threadmill.operators.joins import broadcast_bytes, prefilter
 from threadmill.operators.listings import current_listing
 from threadmill.operators.marks import is_new, with_marks
@@ -79,7 +79,7 @@ def resume_load_after_stop(
 
     stores.topic.append(messages.where(is_early))
     with _expecting_stop():
-        load_topic(stores.topic, table, stores.quarantine, stores.progress, on_batch=_stop)
+        load_topic(stores.topic, table, stores.quarantine, stores.progress, on_written=_stop)
     first_run, at_stop = table.appended_since(at_start), table.read()
 
     stores.topic.append(messages.where(~is_early))
@@ -147,3 +147,12 @@ def unblock_future_marks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("subreddit", "blocking_mark", "mark")
         .agg(F.count_if(released).alias("released"))
     )
+
+
+def rebuild_lost_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild empty marks from topic and table; returns each community's mark and its origin."""
+    box = Sandbox(spark, data_dir)
+    origins = rebuild_marks(box.data.messages(), box.data.posts(), box.stores.marks)
+    communities = box.data.feeds().join(origins, "subreddit", "full")
+    marks = with_marks(communities, box.stores.marks.read())
+    return marks.select("subreddit", "mark", "taken_from").fillna({"taken_from": "none"})

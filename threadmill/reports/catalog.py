@@ -10,6 +10,7 @@ from threadmill.models.themes import discover_themes
 from threadmill.reports import (
     authors,
     communities,
+    consumers,
     headlines,
     links,
     polling,
@@ -36,6 +37,8 @@ REPORTS: dict[str, Report] = {
     "conflicting_duplicates": topic.conflicts,
     "reconcile_source_topic_table": topic.reconcile,
     "topic_offset_gaps": topic.offset_gaps,
+    "consumer_lag": consumers.lag,
+    "unusual_posting_days": communities.unusual_days,
     "wire_schema_drift": topic.schema_census,
     "publish_delay_percentiles": topic.publish_delays,
     "posts_column_profile": table.column_profile,
@@ -62,6 +65,6 @@ REPORTS: dict[str, Report] = {
 
 
 def inputs_of(report: Report) -> list[str]:
-    """Which of ``sightings``, ``feeds``, ``marks``, ``messages`` and ``posts`` a report takes."""
+    """Which of sightings, feeds, marks, messages, commits and posts a report takes."""
     parameters = inspect.signature(report).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -1,12 +1,14 @@
 """How communities post, and how they relate to each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.rows import using
 from threadmill.functions.text import has_named_author
 from threadmill.functions.times import utc_date, utc_hour, utc_week
 from threadmill.operators.graphs import page_rank
 from threadmill.operators.groups import top_n
+from threadmill.operators.joins import lookup
 from threadmill.operators.overlap import Sets
 from threadmill.operators.quantiles import nearest_rank, upper_middle, values_at
 from threadmill.sources.scratch import Frozen
@@ -36,6 +38,45 @@ def daily_activity(posts: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(posts: DataFrame, history_days: int = 14, deviations: float = 3) -> DataFrame:
+    """Each community's daily posts against the ``usual``, the median of the days before.
+
+    A day is a ``spike`` or a ``drop`` if it is more than so many median absolute deviations away,
+    taking that ``spread`` to be at least 1. Days without posts count as 0. A day is judged once
+    the community has a full history, up to the last day with any post, unless both numbers are 0.
+    """
+    day = F.unix_date(utc_date("created_utc")).alias("day")
+    counts = Frozen(placed(posts).groupBy("subreddit", day).count(), last_day=F.max("day"))
+    # Each count goes to the days that it bears on, so long silences make no rows.
+    later = F.col("later")
+    days = (
+        counts.rows.withColumn("first_day", F.min("day").over(Window.partitionBy("subreddit")))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(history_days))))
+        .withColumn("day", F.col("day") + later)
+        .where(F.col("day").between(F.col("first_day") + history_days, counts.metrics["last_day"]))
+        .groupBy("subreddit", F.date_from_unix_date("day").alias("created_date"))
+        .agg(
+            F.sum(F.when(later == 0, F.col("count")).otherwise(0)).alias("posts"),
+            F.collect_list(F.when(later > 0, F.col("count"))).alias("history"),
+        )
+    )
+    silent_days = F.array_repeat(F.lit(0), history_days - F.size("history"))
+    distances = F.transform("history", lambda count: F.abs(count - F.col("usual")))
+    excess, allowed = F.col("posts") - F.col("usual"), deviations * F.greatest("spread", F.lit(1))
+    status = F.when(excess > allowed, "spike").when(-excess > allowed, "drop").otherwise("normal")
+    return (
+        days.withColumn("history", F.concat("history", silent_days))
+        .withColumn("usual", _median(F.col("history"), history_days))
+        .where("posts > 0 OR usual > 0")
+        .withColumn("spread", _median(distances, history_days))
+        .select("subreddit", "created_date", "posts", "usual", "spread", status.alias("status"))
+    )
+
+
+def _median(values: Column, length: int) -> Column:
+    return using(F.sort_array(values), lambda x: (x[(length - 1) // 2] + x[length // 2]) / 2)
+
+
 def weekly_digest(posts: DataFrame, size: int = 10) -> DataFrame:
     """Each community's most upvoted posts of every week."""
     week_start = utc_week("created_utc").alias("week_start")
@@ -93,8 +134,7 @@ def citations(posts: DataFrame) -> DataFrame:
 
     # Counting first leaves a much-cited post one row per citing community to join with.
     return (
-        per_link("source_url", "source")
-        .join(per_link("url", "target"), "link")
+        lookup(per_link("source_url", "source"), per_link("url", "target"), ["link"])
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.sum(F.col("source_posts") * F.col("target_posts")).alias("weight"))

@@ -96,3 +96,12 @@ STAGED_POSTS = schema_of(
     source_url=STRING,
     text=STRING,
 )
+
+# A consumer's saved progress: the first offset of a partition that it has still to read.
+COMMITS = schema_of(
+    commit_id=LONG,
+    consumer=STRING,
+    msg_partition=INT,
+    committed_offset=LONG,
+    committed_at=TIMESTAMP,
+)

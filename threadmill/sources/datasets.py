@@ -38,6 +38,9 @@ class ForumData:
     def marks(self) -> DataFrame:
         return self._read("marks", schemas.MARKS)
 
+    def commits(self) -> DataFrame:
+        return self._read("consumer_offsets", schemas.COMMITS)
+
     def staged_posts(self) -> DataFrame:
         return self._read("staged_posts", schemas.STAGED_POSTS)
 
