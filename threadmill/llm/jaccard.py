@@ -7,46 +7,56 @@
 3. A leader's followers are joined in a prefix tree (``trie``). Many followers are cut into blocks,
    and each pair of blocks is a task's unit of work.
 4. A unit returns link counts and a spanning forest, never pairs. The forests give the components.
+
+Counting links takes every pair of blocks. For the components alone, each block is first joined only
+with itself. That connects most of a large group of near copies, and after it only the followers
+that are still outside their leader's largest component are compared with the others.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.chunks import CHUNK_BYTES
 from threadmill.llm.documents import IDENTITY, LAST_ID, Corpus
+from threadmill.llm.expressions import window_starts
 from threadmill.llm.ordered_sets import ordered_sets
 from threadmill.llm.staging import freeze
 from threadmill.llm.trie import SetBlock
 from threadmill.operators.graphs import connected_components
-from threadmill.operators.joins import broadcast_bytes, lookup
-from threadmill.sources.scratch import Frozen
+from threadmill.operators.joins import broadcast_bytes, lookup, shuffle_partitions
+from threadmill.sources.scratch import Frozen, keeping_only_result
 
 # A block holds about this many sets, or fewer if they have more than this many symbols together.
 BLOCK_SETS = 512
 BLOCK_SYMBOLS = 2**19
 
+_UNIT = ("leader", "stored_block", "probe_block")
 _LINKS = "node long, anchor long, links long"
 
 
 def similar_documents(
-    docs: DataFrame, n: int = 5, percent: int = 80, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    n: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Link documents whose n-gram sets have ``100 * intersection >= percent * union``.
 
     Returns for each input row ``doc_id``, ``n_shingles`` (its set's size), ``component_id`` (the
-    smallest id that links lead to, its own included) and ``n_links`` (the documents it is linked
-    with). Words are runs between ASCII white space, with A-Z in lower case. N-grams are compared
-    by 64-bit hashes. No link is missed, however many copies there are and however long they are.
+    smallest id that links lead to, its own included) and, with ``count_links``, ``n_links`` (the
+    documents it is linked with). Words are runs between ASCII white space, with A-Z in lower case.
+    N-grams are compared by 64-bit hashes. Results are exact for any number and length of copies.
 
     A text of fewer than ``n`` words is one n-gram. A null or blank text has an empty set and no
     links. Rows with equal id and text are one document and get equal results; a null id counts as
     the largest. An empty table gives no rows, and other columns are ignored.
     """
     corpus = Corpus.measure(docs)
-    classes = _classes(corpus, n, percent, chunk_bytes)
+    classes = _classes(corpus, n, percent, count_links, chunk_bytes)
     rows = classes.rows
     if corpus.ids_repeat:
         repeated = corpus.rows.select(IDENTITY)
@@ -55,7 +65,7 @@ def similar_documents(
         F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.nullif("head.doc", F.lit(LAST_ID)).alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -66,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     Of rows with equal id and text one stays. Texts without words are linked with nothing and stay.
     """
     corpus = Corpus.measure(docs)
-    with _classes(corpus, n, percent, CHUNK_BYTES) as classes:
+    with _classes(corpus, n, percent, count_links=False) as classes:
         surplus = classes.rows.where(F.struct(*IDENTITY) != F.col("head")).select(IDENTITY)
         dropped = freeze(surplus, bytes=broadcast_bytes(*IDENTITY))
     rows = corpus.rows.select(*IDENTITY, "row")
@@ -76,7 +86,9 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     return staying.select("row.*")
 
 
-def _classes(corpus: Corpus, n: int, percent: int, chunk_bytes: int) -> Frozen:
+def _classes(
+    corpus: Corpus, n: int, percent: int, count_links: bool, chunk_bytes: int = CHUNK_BYTES
+) -> Frozen:
     """Each document's set ``size``, ``n_links`` and the identity of its component's ``head``."""
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("n must be positive, and percent from 1 to 100")
@@ -84,11 +96,10 @@ def _classes(corpus: Corpus, n: int, percent: int, chunk_bytes: int) -> Frozen:
         freeze(_with_set_key(ordered_sets(corpus, n, percent, chunk_bytes))) as sets,
         freeze(_distinct_sets(sets.rows), bytes=2 * broadcast_bytes("set_key")) as nodes,
         freeze(_followers(nodes.rows)) as followers,
-        freeze(_link(nodes, followers.rows, percent)) as links,
-        freeze(_components(nodes, links.rows)) as components,
     ):
+        components = _components(nodes, followers.rows, percent, count_links)
         documents = sets.rows.select(*IDENTITY, "size", "set_key")
-        classes = lookup(documents, components.rows, ["set_key"], "left", nodes.metrics["bytes"])
+        classes = lookup(documents, components, ["set_key"], "left", nodes.metrics["bytes"])
         return freeze(
             classes.select(
                 *IDENTITY,
@@ -130,22 +141,87 @@ def _followers(nodes: DataFrame) -> DataFrame:
     return led.groupBy("node", "leader", "load").agg(F.collect_list("symbol").alias("owned"))
 
 
-def _link(nodes: Frozen, followers: DataFrame, percent: int) -> DataFrame:
+@keeping_only_result
+def _components(nodes: Frozen, followers: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """The ``head`` of the component of each ``set_key``, and the ``n_links`` of its documents."""
+    size = nodes.metrics["bytes"]
+    blocked, is_crowded = _in_blocks(followers.withColumn("joined", F.lit(False)), size)
+    links = _link(nodes, blocked, _partners() if count_links else F.col("block"), percent)
+    members = _with_component(nodes, links)
+    if is_crowded and not count_links:
+        crowds = blocked.where("open_blocks > 1").select(followers.columns)
+        regrouped, _ = _in_blocks(_mark_joined(crowds, members, size), size)
+        links = links.unionByName(_link(nodes, regrouped, _partners(), percent))
+        members = _with_component(nodes, links)
+    heads = members.groupBy("component").agg(F.min("first").alias("head"))
+    link_counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = lookup(members, link_counts, ["node"], "left", size)
+    return lookup(counted, heads, ["component"], table_bytes=size).select(
+        "set_key", "head", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    )
+
+
+def _with_component(nodes: Frozen, links: DataFrame) -> DataFrame:
+    components = connected_components(links.selectExpr("node AS a", "anchor AS b"))
+    sets = nodes.rows.select("node", "set_key", "copies", "first")
+    members = lookup(sets, components, ["node"], "left", nodes.metrics["bytes"])
+    return members.withColumn("component", F.coalesce("component", "node"))
+
+
+def _mark_joined(followers: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Mark the followers that are ``joined`` already, as their leader's largest component."""
+    placed = lookup(followers, members.select("node", "component"), ["node"], table_bytes=size)
+    largest = (
+        placed.groupBy("leader", "component")
+        .count()
+        .groupBy("leader")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    )
+    compared = lookup(placed, largest, ["leader"], table_bytes=size)
+    return freeze(compared.withColumn("joined", F.col("component") == F.col("largest"))).rows
+
+
+def _in_blocks(followers: DataFrame, size: int) -> tuple[DataFrame, bool]:
+    """Give each follower a ``block``, and tell whether any leader has several.
+
+    A leader's first ``open_blocks`` hold those not ``joined``, and its ``joined_blocks`` the rest.
+    """
+
+    def blocks_of(belongs: Column) -> Column:
+        return F.ceil(F.sum(F.when(belongs, F.col("load")).otherwise(0)))
+
+    joined, draw = F.col("joined"), F.xxhash64("node", "leader")
+    counts = freeze(
+        followers.groupBy("leader").agg(
+            blocks_of(~joined).alias("open_blocks"), blocks_of(joined).alias("joined_blocks")
+        ),
+        crowded=F.max("open_blocks") > 1,
+    )
+    late_block = F.col("open_blocks") + F.pmod(draw, "joined_blocks")
+    block = F.when(joined, late_block).otherwise(F.pmod(draw, "open_blocks"))
+    counted = lookup(followers, counts.rows, ["leader"], table_bytes=size)
+    return counted.withColumn("block", block), bool(counts.metrics["crowded"])
+
+
+def _partners() -> Column:
+    """A row for each block that a follower has to meet. Joined ones need not meet each other."""
+    others = F.when(F.col("joined"), 0).otherwise(F.col("joined_blocks"))
+    return F.explode(window_starts(F.col("open_blocks") + others, 1))
+
+
+def _link(nodes: Frozen, blocked: DataFrame, partner: Column, percent: int) -> DataFrame:
     """Rows that tie a ``node`` to an ``anchor`` of its component and count some of its links."""
-    block_counts = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
-    crowds = block_counts.where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
     units = (
-        lookup(followers, crowds, ["leader"], "left", nodes.metrics["bytes"])
-        .join(nodes.rows.select("node", "size", "copies", "symbols", "weights"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node", "leader"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        blocked.join(nodes.rows.select("node", "size", "copies", "symbols", "weights"), "node")
+        .withColumn("partner", partner)
         .withColumn("stored_block", F.least("block", "partner"))
         .withColumn("probe_block", F.greatest("block", "partner"))
-        .drop("load", "blocks", "partner")
-        .groupBy("leader", "stored_block", "probe_block")
+        .select(*_UNIT, "block", "node", "size", "copies", "symbols", "weights", "owned")
+        # A fixed number of tasks, since a unit costs far more than its few bytes suggest.
+        .repartition(shuffle_partitions(blocked), *_UNIT)
+        .groupBy(*_UNIT)
     )
-    return units.applyInArrow(lambda unit: _join_blocks(unit, percent), _LINKS)
+    return freeze(units.applyInArrow(lambda unit: _join_blocks(unit, percent), _LINKS)).rows
 
 
 def _join_blocks(unit: pa.Table, percent: int) -> pa.Table:
@@ -178,19 +254,3 @@ def _join_blocks(unit: pa.Table, percent: int) -> pa.Table:
     anchors = nodes.copy()
     np.minimum.at(anchors, trees, nodes)
     return pa.table({"node": nodes, "anchor": anchors[trees], "links": links}).filter(links > 0)
-
-
-def _components(nodes: Frozen, links: DataFrame) -> DataFrame:
-    """The ``head`` of the component of each ``set_key``, and the ``n_links`` of its documents."""
-    components = connected_components(links.selectExpr("node AS a", "anchor AS b"))
-    members = (
-        nodes.rows.select("node", "set_key", "copies", "first")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    heads = members.groupBy("component").agg(F.min("first").alias("head"))
-    link_counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = members.join(link_counts, "node", "left")
-    return lookup(counted, heads, ["component"], table_bytes=nodes.metrics["bytes"]).select(
-        "set_key", "head", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    )

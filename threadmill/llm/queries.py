@@ -63,7 +63,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85 percent alike."""
-    return similar_documents(CorpusData(spark, data_dir).documents(), n=4, percent=85)
+    docs = CorpusData(spark, data_dir).documents()
+    return similar_documents(docs, n=4, percent=85, count_links=False)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
