@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from threadmill.llm.chunks import Words, chunks, lists_of, rabin_karp, scramble
+from threadmill.llm.chunks import Words, chunks, lists_of, rabin_karp
 from threadmill.llm.documents import IDENTITY, Corpus
 from threadmill.llm.parcels import (
     PARCELS,
