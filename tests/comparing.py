@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from tests.builders import SCHEMAS
 
 
-def run_sql(data_dir: Path, sql: str) -> pa.Table:
+def run_sql(data_dir: Path, sql: str, *further_tables: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, *further_tables):
             path = Path(data_dir) / f"{table}.parquet"
             source = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")

@@ -46,7 +46,9 @@ class ThemeModel:
     names: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, posts: DataFrame, themes: int = 16, tolerance: float = 1e-3, seed: int = 1) -> Self:
+    def fit(
+        cls, posts: DataFrame, themes: int = 16, tolerance: float = 1e-3, seed: int = 1
+    ) -> Self:
         """Learn until a pass raises the log-likelihood by less than ``tolerance`` of its size."""
         with Frozen(_headlines(posts)) as headlines:
             draws = (f"pmod(xxhash64(word, {n}, {seed}), 65536) + 0.5D" for n in range(themes))
@@ -106,7 +108,7 @@ class ThemeModel:
         )
         uses = (
             shared_out.groupBy("word")
-            .agg(F.expr(f"array({per_theme('sum(shares[{n}])')}) AS uses"), F.sum("fit").alias("fit"))
+            .agg(F.expr(f"array({per_theme('sum(shares[{n}])')}) uses"), F.sum("fit").alias("fit"))
             .withColumn("is_shared", F.expr(per_theme("uses[{n}]", " + ")) > _SHARED_USES)
         )
         sizes = {

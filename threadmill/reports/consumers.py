@@ -24,7 +24,8 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     # One number per topic partition.
     known = messages.select("msg_partition").union(commits.select("msg_partition")).distinct()
     partitions = F.lit([row.msg_partition for row in known.collect()]).cast("array<int>")
-    pairs = progress.select("consumer").distinct().withColumn("msg_partition", F.explode(partitions))
+    consumers = progress.select("consumer").distinct()
+    pairs = consumers.withColumn("msg_partition", F.explode(partitions))
 
     committed = F.col("committed_offset")
     is_pending = committed.isNull() | (F.col("first_offset") >= committed)
