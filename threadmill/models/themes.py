@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import distinct_terms
 from threadmill.operators.groups import top_n
-from threadmill.operators.joins import broadcast_bytes, lookup
+from threadmill.operators.joins import broadcast_bytes, lookup, shuffle_partitions
 from threadmill.sources.scratch import Frozen
 
 # Counted as further uses of every known word in every theme, so that no word rules a theme out.
 _UNSEEN_USES = 0.1
 
 # Early passes trust the model only this far, lest a chance start lock two themes together.
-_EARLY_CONFIDENCE = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+_EARLY_CONFIDENCE = (0.4, 0.5, 0.6, 0.7, 0.85)
 
 # Above the uses of a word that is in one headline only. Such a word says nothing about any other
 # headline, and would only hold its own in whatever theme that first fell into.
@@ -50,16 +50,20 @@ class ThemeModel:
         cls, posts: DataFrame, themes: int = 16, tolerance: float = 1e-3, seed: int = 1
     ) -> Self:
         """Learn until a pass raises the log-likelihood by less than ``tolerance`` of its size."""
-        with Frozen(_headlines(posts)) as headlines:
+        # Partitioned by post once, so that a pass shuffles only its sums per word.
+        texts = posts.select("id", "text").repartition(shuffle_partitions(posts), "id")
+        headlines = _headlines(texts).persist()
+        try:
             draws = (f"pmod(xxhash64(word, {n}, {seed}), 65536) + 0.5D" for n in range(themes))
-            guess = F.array(*(F.expr(f"ln(-ln(({draw}) / 65536))") for draw in draws))
-            guessed = _words_of(headlines.rows).withColumn("evidence", guess)
-            model = cls._learn(guessed, themes, _EARLY_CONFIDENCE[0])
+            guess = (_EARLY_CONFIDENCE[0] * F.expr(f"ln(-ln(({draw}) / 65536))") for draw in draws)
+            model = cls._learn(_words_of(headlines).withColumn("evidence", F.array(*guess)), themes)
             for confidence in _EARLY_CONFIDENCE[1:]:
-                model = model._improved(headlines.rows, confidence)
-            earlier_fit = -np.inf
+                model = model._improved(headlines, confidence)
+            earlier_fit, model = -np.inf, model._improved(headlines, 1.0)
             while (fit := model.uses.metrics["fit"] or 0) - earlier_fit > tolerance * abs(fit):
-                earlier_fit, model = fit, model._improved(headlines.rows, 1.0)
+                earlier_fit, model = fit, model._improved(headlines, 1.0)
+        finally:
+            headlines.unpersist()
         return replace(model, names=model._telling_words())
 
     def assign(self, posts: DataFrame) -> DataFrame:
@@ -84,26 +88,27 @@ class ThemeModel:
 
     def _improved(self, headlines: DataFrame, confidence: float) -> Self:
         with self.uses:
-            return self._learn(self._with_evidence(_words_of(headlines)), self.themes, confidence)
+            return self._learn(self._with_evidence(_words_of(headlines), confidence), self.themes)
 
     @classmethod
-    def _learn(cls, words: DataFrame, themes: int, confidence: float) -> Self:
+    def _learn(cls, words: DataFrame, themes: int) -> Self:
         """One pass, from words with their ``evidence``: a log-probability for each theme."""
 
         def per_theme(term: str, joined_by: str = ", ") -> str:
             return joined_by.join(term.format(n=number) for number in range(themes))
 
-        odds = per_theme(f"exp({confidence}D * (fits[{{n}}] - array_max(fits)))")
+        odds = per_theme("exp(fits[{n}] - best)")
         shared_out = (
             words.groupBy("id", "words")
             .agg(F.expr(f"array({per_theme('sum(evidence[{n}])')}) AS fits"))
             .where("fits[0] IS NOT NULL")
-            .selectExpr("words", "array_max(fits) AS best", f"array({odds}) AS odds")
+            .withColumn("best", F.array_max("fits"))
+            .withColumn("odds", F.expr(f"array({odds})"))
             .withColumn("all_odds", F.expr(per_theme("odds[{n}]", " + ")))
             .selectExpr(
                 "explode(words) AS word",
                 f"array({per_theme('odds[{n}] / all_odds')}) AS shares",
-                f"(best + ln(all_odds) / {confidence}D) / size(words) AS fit",
+                "(best + ln(all_odds)) / size(words) AS fit",
             )
         )
         uses = (
@@ -126,8 +131,9 @@ class ThemeModel:
         )
         return self.uses.rows.where("is_shared").withColumn("chances", F.array(*chances))
 
-    def _with_evidence(self, words: DataFrame) -> DataFrame:
-        table = self._chances().select("word", F.transform("chances", F.ln).alias("evidence"))
+    def _with_evidence(self, words: DataFrame, confidence: float = 1.0) -> DataFrame:
+        evidence = F.transform("chances", lambda chance: confidence * F.ln(chance))
+        table = self._chances().select("word", evidence.alias("evidence"))
         return lookup(words, table, ["word"], "left", self.uses.metrics["bytes"])
 
     def _telling_words(self) -> tuple[str, ...]:
