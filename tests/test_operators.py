@@ -99,6 +99,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
+def test_a_salted_lookup_carries_columns_that_cannot_be_hashed(spark, skewed, as_if_large):
+    rows = frame(spark, SCHEMA, skewed).selectExpr("*", "map(1, value) m", "parse_json('1') v")
+    table = frame(spark, "key string", [("hot",)])
+    assert lookup(rows, table, ["key"]).count() == len(groups_of(skewed)["hot"])
+
+
 def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
     table = frame(spark, "key string, label int", [("hot", 1)])
     with session_settings(spark, NO_MERGED_TASKS):

@@ -14,7 +14,7 @@ from tests.builders import at, frame, land, post, records, tuples, values
 from tests.conditions import Outage
 from threadmill.operators.messages import encode_posts
 from threadmill.reports.topic import offset_gaps
-from threadmill.schemas import ENVELOPE, FEEDS, POSTS
+from threadmill.schemas import ENVELOPE, FEEDS, LONG, POSTS, schema_of
 from threadmill.sources import files, scratch
 from threadmill.sources.files import read_records
 from threadmill.sources.folders import BatchLog, MergingLog, save_table
@@ -73,7 +73,7 @@ def test_a_redone_batch_is_logged_once(spark, tmp_path):
 
 def test_a_long_log_is_read_without_listing_all_its_batches(spark, tmp_path, monkeypatch):
     def opened() -> MergingLog:
-        return MergingLog(spark, str(tmp_path), spark.range(0).schema, lambda x: x.coalesce(1))
+        return MergingLog(spark, str(tmp_path), schema_of(id=LONG), lambda x: x.coalesce(1))
 
     for number in range(50):
         opened().record(number, partial(spark.range, number, number + 1, 1, 1))
@@ -89,7 +89,7 @@ def test_a_log_whose_merge_was_cut_short_loses_nothing(spark, tmp_path):
     def merge(_):
         raise Outage
 
-    log = MergingLog(spark, str(tmp_path), spark.range(0).schema, merge)
+    log = MergingLog(spark, str(tmp_path), schema_of(id=LONG), merge)
     with pytest.raises(Outage):
         for number in range(4):
             log.record(number, partial(spark.range, number, number + 1))

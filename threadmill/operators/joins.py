@@ -1,5 +1,6 @@
 """Joins that hold at scale: broadcasts behind a measured size, and salt for hot keys."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -23,6 +24,8 @@ _SALTS_PER_PARTITION = 16
 _BLOCKS_PER_PARTITION = 4
 _MOST_SALTS = 1_024
 
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 def broadcast_bytes(*text_columns: str) -> Column:
     """An aggregate: the memory that rows with these text columns would take when broadcast."""
@@ -72,7 +75,8 @@ def salt_count(rows: DataFrame) -> int:
 
 def _salt(rows: DataFrame) -> Column:
     """A slice number that a retried task gives again. The task's number spreads exact copies."""
-    number = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
+    number = F.hash(*hashable).cast("long") + F.spark_partition_id()
     return F.pmod(number, salt_count(rows)).cast("int")
 
 

@@ -79,8 +79,9 @@ class _NumberedFolders:
         carried: Sequence[str] = (),
     ) -> str:
         folder = f"{self.path}/{number:08d}/{uuid.uuid4().hex[:8]}"
-        writer = rows.select(*self.schema.names).to(self.schema).write
-        writer.partitionBy(*partition_by).parquet(folder)
+        if rows.schema != self.schema:
+            rows = rows.select(*self.schema.names).to(self.schema)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         if carried:
             files.make_marker(self.spark, f"{folder}/{_CARRIED}", carried)
         files.make_marker(self.spark, f"{folder}/{_MARKER}")
@@ -273,3 +274,11 @@ def save_table(rows: DataFrame, path: str) -> VersionedFolder:
     table = VersionedFolder(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table
+
+
+def open_saved_table(spark: SparkSession, path: str) -> VersionedFolder | None:
+    """The table that ``save_table`` left at the path, or None if no version is complete."""
+    table = VersionedFolder(spark, path, StructType())
+    if not table.version():
+        return None
+    return VersionedFolder(spark, path, spark.read.parquet(table.location()).schema)
