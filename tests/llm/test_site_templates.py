@@ -68,6 +68,9 @@ def test_an_empty_table(spark):
         ('<div><a href="/">Home</a> | <a href="/a">About</a></div><p>x and <a>y</a>', "x and y"),
         ("<p>o</p><article><header><h1>T</h1></header><p>x<footer>f</article><p>o", "T\nx"),
         ('<article>x<div class="comments"><article>c</article></div></article>', "x"),
+        ("<article><h1>T</h1>x<article>c</article></article><article>teaser", "T\nx"),
+        ("<form>f<main>x</main></form>", "x"),
+        ("<section><h1>T</h1>a long part</section><section>b</section>", "T\na long part\nb"),
         ("<p>o</p><main><p>x</p></main>", "x"),
         ("<div>o</div><div><h1>Title</h1><p>body</p></div><div>else</div>", "Title\nbody"),
         ('<h1>T</h1><div class="entry-content"><p>x</div><div>else</div>', "T\nx"),

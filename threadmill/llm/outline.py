@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 
@@ -43,6 +44,9 @@ _ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)[-_]*(?:body|content|
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# An element around the headline is taken for the article if it holds this much of the page's text.
+_ARTICLE_SHARE = 1 / 3
+
 
 @dataclass
 class Block:
@@ -84,27 +88,30 @@ def outline(html: str) -> tuple[list[Block], list[Subtree]]:
 
 
 def _article_blocks(blocks: list[Block], subtrees: list[Subtree]) -> set[int]:
-    """The blocks in articles; else in the main element; else around the headline; else all."""
-    sizes = [0]
-    for block in blocks:
-        sizes.append(sizes[-1] + block.is_content * len(block.text))
+    """The headline, and the blocks of the first of these that the page has.
+
+    The article with the headline; any articles; the smallest element with the headline and a good
+    part of the text; the main element; the whole page.
+    """
+    sizes = list(accumulate((block.is_content * len(block.text) for block in blocks), initial=0))
     filled = [tree for tree in subtrees if sizes[tree.stop] > sizes[tree.first]]
-    headline = next((tree for tree in filled if tree.tag == "h1"), None)
-    around_headline = (
+    articles = [tree for tree in filled if tree.is_article]
+    headlines = sorted((t for t in filled if t.tag == "h1"), key=lambda t: not t.in_article)[:1]
+    headed = [t for h in headlines for t in filled if t.first <= h.first and h.stop < t.stop]
+    bodies = [
         tree
-        for tree in filled
-        if headline
-        and tree.first <= headline.first < headline.stop < tree.stop
-        and 2 * (sizes[tree.stop] - sizes[tree.first]) > sizes[-1]
-    )
+        for tree in headed
+        if tree.tag not in ("header", "section")
+        and sizes[tree.stop] - sizes[tree.first] > _ARTICLE_SHARE * sizes[-1]
+    ]
     chosen = (
-        [tree for tree in filled if tree.is_article]
+        [tree for tree in headed if tree.is_article]
+        or articles
+        or bodies[:1]
         or [tree for tree in filled if tree.tag == "main"]
-        or [next(around_headline, Subtree("", 0, 0, stop=len(blocks)))]
+        or filled[-1:]
     )
-    if headline and not any(tree.tag == "h1" and tree.in_article for tree in filled):
-        chosen.append(headline)
-    return {number for tree in chosen for number in range(tree.first, tree.stop)}
+    return {number for tree in chosen + headlines for number in range(tree.first, tree.stop)}
 
 
 class _Reader(HTMLParser):
@@ -129,8 +136,10 @@ class _Reader(HTMLParser):
             while self._open[self._block_depths[-1]].tag in ("p", *_ENDS.get(tag, ())):
                 self._close_to(self._block_depths[-1])
             self._block_depths.append(len(self._open))
-        self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_element(tag, dict(attributes), self._open[-1], len(self.blocks)))
+        depths = self._depths.setdefault(tag, [])
+        element = _element(tag, dict(attributes), self._open[-1], len(self.blocks), bool(depths))
+        depths.append(len(self._open))
+        self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if self._depths.get(tag):
@@ -179,20 +188,22 @@ class _Reader(HTMLParser):
                 self._open[self._block_depths[-1]].parts.append(digest)
 
 
-def _element(tag: str, attributes: dict, parent: Subtree, first: int) -> Subtree:
+def _element(tag: str, attributes: dict, parent: Subtree, first: int, nested: bool) -> Subtree:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
     names = names and _CAMEL_HUMP.sub("-", names).lower()
     is_article = tag == "article" or bool(names and _ARTICLE_NAME.search(names))
     is_furniture = tag in _FURNITURE and not (tag == "header" and parent.in_article)
     if names and tag not in ("html", "body", "main"):
         is_furniture |= any(_names_furniture(name, parent.in_article) for name in names.split())
+    # An article within an article is how HTML marks a comment.
+    is_furniture |= tag == "article" and nested
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     return Subtree(
         tag,
         first,
         place=xxhash.xxh3_64_intdigest(tag.encode(), parent.place),
         in_article=parent.in_article or is_article,
-        in_furniture=parent.in_furniture or is_furniture,
+        in_furniture=(parent.in_furniture and tag != "main") or is_furniture,
         in_link=parent.in_link or tag == "a",
         unread=parent.unread or tag in _UNREAD or bool(hidden),
         is_article=is_article,
