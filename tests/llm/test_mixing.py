@@ -8,7 +8,7 @@ from tests.builders import records
 from tests.llm.samples import documents, numbered, odd_rows, prose, rows_of, split
 from threadmill.llm.mixing import MixRules, cycling_weights, fixed_weights, mix_documents, plan_mix
 
-RULES = MixRules(block_tokens=50, blocks_per_shard=7)
+RULES = MixRules(block_tokens=50, min_blocks=1, blocks_per_shard=7)
 
 
 def corpus() -> list:

@@ -11,11 +11,10 @@
 Texts are read once, for their size. All else works on a few numbers per document.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.documents import IDENTITY, identify
@@ -29,6 +28,8 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 _DOCUMENT = [*IDENTITY, "party"]
 _SLICES_PER_PARTITION = 16
+_BIDS_PER_LOT = 2**10
+_BIDS_PER_TASK = 2**22
 
 # A prime above any number of blocks, so that stepping by it visits every block once.
 _BLOCK_STEP = 2**61 - 1
@@ -36,17 +37,17 @@ _BLOCK_STEP = 2**61 - 1
 
 @dataclass(frozen=True)
 class MixRules:
-    """The mix has ``budget`` times the tokens of the corpus, in at most ``shards`` shards.
+    """The mix has ``budget`` times the tokens of the corpus.
 
-    The size of a block follows from these, unless ``block_tokens`` fixes it; then the number of
-    shards follows instead. A source gets its target to within about one block.
+    A source gets its target to within about one block. So that this is close in a small mix too,
+    blocks are shortened from ``block_tokens`` until there are about ``min_blocks``.
     """
 
     budget: float = 1.0
     max_epochs: int = 3
-    shards: int = 64
-    blocks_per_shard: int = 1_024
-    block_tokens: int | None = None
+    block_tokens: int = 2_048
+    min_blocks: int = 65_536
+    blocks_per_shard: int = 4_096
     seed: int = 0
 
 
@@ -81,8 +82,9 @@ def cycling_weights(*weights: float) -> Weigher:
     """Give these weights, over and over, to the sources in code point order with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return sources.withColumn("weight", F.get(F.lit(list(weights)), rank % len(weights)))
+        numbered, _ = number_rows(sources, [F.asc_nulls_last("source")])
+        weight = F.get(F.lit(list(weights)), (F.col("number") % len(weights)).cast("int"))
+        return numbered.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -107,15 +109,10 @@ def plan_mix(
     size = count_tokens(F.col("text")).cast("long").alias("size")
     with freeze(_with_party(docs).select(*_DOCUMENT, "doc_id", "source", size)) as sized:
         totals = sized.rows.groupBy("party", "source").agg(F.sum("size").alias("source_size"))
-        sources = freeze(
-            _with_targets(weigh(totals), rules),
-            tokens=F.sum("target"),
-            bytes=2 * broadcast_bytes("source"),
-        )
+        sources = _with_targets(weigh(totals), rules)
         streams = freeze(_with_offsets(sized.rows, rules.seed)).rows
     tokens = round(sources.metrics["tokens"] or 0)
-    block_tokens = rules.block_tokens or math.ceil(tokens / rules.shards / rules.blocks_per_shard)
-    block_tokens = max(block_tokens, 1)
+    block_tokens = min(rules.block_tokens, tokens // rules.min_blocks + 1)
     seats = _seats(sources, round(tokens / block_tokens), block_tokens, rules)
     won = seats.groupBy("party").agg((F.count("*") * block_tokens).alias("won"))
     shares = sources.rows.drop("source").join(won, "party", "left").fillna(0, "won")
@@ -151,26 +148,23 @@ def _with_party(docs: DataFrame) -> DataFrame:
     return identify(docs).withColumns({"source": source, "party": F.xxhash64(source)})
 
 
-def _with_targets(sources: DataFrame, rules: MixRules) -> DataFrame:
-    """Share the budget by weight, resharing what exceeds a source's ``capacity``.
-
-    Sources fill up in order of capacity per weight. Supposing that just those before a source are
-    full gives a level of tokens per weight, and the highest of these levels is the true one. This
-    table has one row per source, so it is worked on in one task.
-    """
+def _with_targets(sources: DataFrame, rules: MixRules) -> Frozen:
+    """Share the budget by weight, and reshare what exceeds a ``capacity`` until nothing does."""
     weight = F.col("weight")
     capacity = F.when(weight > 0, F.col("source_size") * rules.max_epochs).otherwise(0)
-    in_order = Window.orderBy(F.try_divide("capacity", weight), "party")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = Window.partitionBy()
-    tokens = F.sum("source_size").over(everyone) * rules.budget
-    tokens_left = tokens - F.zeroifnull(F.sum("capacity").over(before))
-    weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(before))
-    return (
-        sources.withColumn("capacity", capacity)
-        .withColumn("level", F.when(weight > 0, F.try_divide(tokens_left, weight_left)))
-        .withColumn("target", F.least("capacity", weight * F.max("level").over(everyone)))
-        .drop("level")
+
+    def reshared(tokens_per_weight: float) -> float:
+        is_full = capacity <= weight * tokens_per_weight
+        left = F.sum("source_size") * rules.budget - F.sum(F.when(is_full, capacity).otherwise(0))
+        return sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0] or 0.0
+
+    level = 0.0
+    while (higher := reshared(level)) > level:
+        level = higher
+    return freeze(
+        sources.withColumns({"capacity": capacity, "target": F.least(capacity, weight * level)}),
+        tokens=F.sum("target"),
+        bytes=2 * broadcast_bytes("source"),
     )
 
 
@@ -187,13 +181,16 @@ def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
 
 def _seats(sources: Frozen, seat_count: int, block_tokens: int, rules: MixRules) -> DataFrame:
     """The ``shard`` and ``slot`` of every seat, the source that won it, and its ``block``."""
+    # Rounding frees less than one seat per source, which bounds what any source can win.
+    share = F.try_divide("target", F.lit(sources.metrics["tokens"]))
+    hopes = F.ceil(share * (seat_count + sources.count)) + 1
+    last_turn = F.least(F.ceil(F.col("capacity") / block_tokens), hopes) - 1
     # A source's bids are made in lots, so that no task has to list all of a large one's.
-    lot_size, lot = rules.blocks_per_shard, F.col("lot")
-    last_turn = F.least(F.ceil(F.col("capacity") / block_tokens), F.lit(seat_count + 1)) - 1
+    lot_size, lot = _BIDS_PER_LOT, F.col("lot")
     bids = (
         sources.rows.where("target > 0")
         .withColumn("lot", F.explode(F.sequence(F.lit(0), last_turn, F.lit(lot_size))))
-        .repartition(rules.max_epochs * seat_count // 2**20 + 1, "party", "lot")
+        .repartition(seat_count // _BIDS_PER_TASK + 1, "party", "lot")
         .withColumn("turn", F.explode(F.sequence(lot, F.least(lot + lot_size - 1, last_turn))))
         .select("party", "source", "turn", F.expr("target / (2 * turn + 1) AS quotient"))
     )
