@@ -20,7 +20,8 @@ from threadmill.llm.quality import filter_documents
 from threadmill.llm.queries import write_and_verify_tokens
 from threadmill.llm.tables import CorpusData
 from threadmill.sources import files
-from threadmill.sources.scratch import new_folder
+from threadmill.sources.folders import open_saved_table, save_table
+from threadmill.sources.scratch import new_folder, releasing
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,11 +83,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or new_folder(spark)
     docs = CorpusData(spark, sf_dir).documents()
     for name, stage in STAGES:
-        table = f"{output}/{name}"
-        if not files.exists(spark, f"{table}/_SUCCESS"):
+        table = open_saved_table(spark, f"{output}/{name}")
+        if table is None:
             target = {"folder": f"{output}/shards"} if stage is write_tokens else {}
-            stage(spark, docs, sf_dir, **target).write.parquet(table)
-        docs = spark.read.options(**files.STRICT_READ).parquet(table)
+            with releasing():
+                table = save_table(stage(spark, docs, sf_dir, **target), f"{output}/{name}")
+        docs = spark.read.options(**files.STRICT_READ).parquet(table.location())
     return docs
 
 

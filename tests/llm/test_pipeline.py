@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.builders import land
 from tests.conditions import losing_shuffle_outputs
 from tests.llm.samples import documents, edited, numbered, odd_rows, prose, rows_of
+from threadmill.sources.folders import open_saved_table
 
 ITEM = prose(30, seed=1_000)
 BOILERPLATE = "Subscribe to our made-up letter"
@@ -28,6 +29,10 @@ def dataset(spark, folder: Path, rows) -> str:
     return str(folder)
 
 
+def stage_table(spark, output: Path | str, stage: str):
+    return spark.read.parquet(open_saved_table(spark, f"{output}/{stage}").location())
+
+
 def test_each_stage_removes_its_own_faults_while_shuffle_outputs_get_lost(spark, tmp_path):
     rows = [(doc_id, f"{text}\n{BOILERPLATE}", source) for doc_id, text, source in CLEAN]
     tables, output = dataset(spark, tmp_path, sum(PLANTED.values(), rows)), str(tmp_path / "out")
@@ -35,7 +40,7 @@ def test_each_stage_removes_its_own_faults_while_shuffle_outputs_get_lost(spark,
         tokens = corpus_pipeline.run(spark, tables, output)
 
     def written(stage: str) -> Counter:
-        return rows_of(spark.read.parquet(f"{output}/{stage}"), "doc_id", "text", "source")
+        return rows_of(stage_table(spark, output, stage), "doc_id", "text", "source")
 
     remaining = Counter(sum(PLANTED.values(), CLEAN))
     for stage, faults in PLANTED.items():
@@ -51,6 +56,5 @@ def test_each_stage_removes_its_own_faults_while_shuffle_outputs_get_lost(spark,
 def test_odd_rows_and_no_rows_pass_all_stages_with_their_columns(spark, tmp_path, rows, ids):
     tokens = corpus_pipeline.run(spark, dataset(spark, tmp_path, rows), str(tmp_path / "out"))
     for stage, _ in corpus_pipeline.STAGES[:-1]:
-        table = spark.read.parquet(str(tmp_path / "out" / stage))
-        assert table.dtypes == documents(spark, []).dtypes
+        assert stage_table(spark, tmp_path / "out", stage).dtypes == documents(spark, []).dtypes
     assert {doc_id for (doc_id,) in rows_of(tokens, "doc_id")} == ids

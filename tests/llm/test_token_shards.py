@@ -3,6 +3,7 @@
 import io
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.builders import frame, records
+from tests.conditions import Outage
 from tests.llm.samples import documents, numbered, odd_rows, prose, rows_of
 from threadmill.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from threadmill.llm.token_shards import TokenShards, default_tokenizer_file
 from threadmill.llm.tokenizing import Encoder
+from threadmill.sources import files
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　'é😀-7", "  ", "the", "s", "ll", "<|endoftext|>"]
 
@@ -60,7 +63,7 @@ def test_every_row_comes_back_in_order_of_id(spark, shards, encode, end_id):
     expected = [(doc_id, [*encode(text), end_id]) for doc_id, text, _ in rows]
     assert sorted(zip(order, ids), key=str) == sorted(expected, key=str)
 
-    parts = sorted(Path(shards.folder).glob("tokens-*.zst"))
+    parts = sorted(Path(shards.folder).rglob("tokens-*.zst"))
     whole = io.BytesIO(b"".join(part.read_bytes() for part in parts))
     stream = zstandard.ZstdDecompressor().stream_reader(whole, read_across_frames=True).read()
     assert len(parts) > 3
@@ -70,7 +73,7 @@ def test_every_row_comes_back_in_order_of_id(spark, shards, encode, end_id):
 def test_only_the_wanted_frames_are_unpacked(spark, shards, encode):
     rows = numbered(prose(200, seed) for seed in range(3))
     shards.write(documents(spark, rows), default_tokenizer_file())
-    (part,) = Path(shards.folder).glob("tokens-*.zst")
+    (part,) = Path(shards.folder).rglob("tokens-*.zst")
     # Made-up damage within the first frame.
     part.write_bytes(part.read_bytes()[:60] + bytes(8) + part.read_bytes()[68:])
     wanted = frame(spark, "doc_id long", [(1,), (1,), (77,), (None,)])
@@ -99,4 +102,14 @@ def test_an_empty_table_gives_empty_shards_that_are_not_overwritten(spark, shard
     assert not rows_of(shards.read())
     with pytest.raises(Exception, match="already exists"):
         shards.write(documents(spark, numbered(["a"])), default_tokenizer_file())
-    assert not list(Path(shards.folder).glob("tokens-*"))
+    assert not list(Path(shards.folder).rglob("tokens-*"))
+
+
+def test_a_failed_write_can_be_repeated_and_bad_bytes_are_replaced(spark, shards, encode):
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(files, "make_marker", Mock(side_effect=Outage))
+        shards.write(docs, default_tokenizer_file())
+    shards.write(docs, default_tokenizer_file())
+    (row,) = records(shards.read())
+    assert np.frombuffer(row["ids"], "<u4").tolist() == [*encode("a\ufffdb"), 0]

@@ -26,6 +26,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The text for Python to read: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def identify(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` (null as empty) and the ``IDENTITY`` of each row.
 

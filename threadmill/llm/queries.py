@@ -78,9 +78,10 @@ def token_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_and_verify_tokens(docs: DataFrame, folder: str) -> DataFrame:
-    """Write token shards with the default tokenizer, and digest every frame that is read back."""
+    """Write token shards unless the folder has them, and digest every frame that is read back."""
     shards = TokenShards(docs.sparkSession, folder)
-    shards.write(docs, default_tokenizer_file())
+    if not shards.exists():
+        shards.write(docs, default_tokenizer_file())
     return shards.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

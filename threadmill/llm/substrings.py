@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.chunks import CHUNK_BYTES, Words, chunks, lists_of, rabin_karp
-from threadmill.llm.documents import IDENTITY, Corpus
+from threadmill.llm.documents import IDENTITY, Corpus, readable_text
 from threadmill.llm.parcels import (
     PARCELS,
     Route,
@@ -73,7 +73,7 @@ def remove_repeated_passages(
         for chunk in chunks(batches, size=chunk_bytes):
             yield _trim(chunk, window)
 
-    return marked.select("doc_id", "text", "runs").mapInArrow(trim, _TRIMMED)
+    return marked.select("doc_id", readable_text(), "runs").mapInArrow(trim, _TRIMMED)
 
 
 def _repeated_runs(corpus: Corpus, window: int, chunk_bytes: int) -> DataFrame:

@@ -1,11 +1,12 @@
 """Tokenized documents in seekable Zstandard files, with one checksummed frame per document.
 
-A folder holds ``tokens-<shard>.zst`` files and the Parquet table ``index``, which says in which
-frame of which shard each document is. Frames hold little-endian ids of 16 bits, or of 32 bits if
+A folder holds ``<attempt>/tokens-<shard>.zst`` files and the table ``index``, which says in which
+frame of which file each document is. Frames hold little-endian ids of 16 bits, or of 32 bits if
 the vocabulary needs them. The shards in order, and their frames in order, ascend by document id.
 """
 
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -20,11 +21,12 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from threadmill.llm.chunks import CHUNK_BYTES, chunks
-from threadmill.llm.documents import IDENTITY, id_order, identify
+from threadmill.llm.documents import IDENTITY, id_order, identify, readable_text
 from threadmill.llm.seekable import FrameReader, FrameWriter
 from threadmill.llm.task_files import full_address, new_file, open_file
 from threadmill.llm.tokenizing import Encoder
 from threadmill.sources import files
+from threadmill.sources.folders import VersionedFolder
 
 SHARD_TEXT_BYTES = 64 * 2**20
 
@@ -32,7 +34,7 @@ SHARD_TEXT_BYTES = 64 * 2**20
 _SMALLEST_SHARD_BYTES = 2**20
 _ROW_BYTES = 32
 
-_INDEX = "doc_id long, shard int, frame int, n_tokens long, id_bytes int"
+_INDEX = "doc_id long, shard int, file string, frame int, n_tokens long, id_bytes int"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -41,10 +43,6 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def shard_name(shard: int) -> str:
-    return f"tokens-{shard:07d}.zst"
-
-
 @dataclass(frozen=True)
 class TokenShards:
     spark: SparkSession
@@ -60,31 +58,37 @@ class TokenShards:
         """Encode each whole ``text``, append ``end_id`` and write it in order of ``doc_id``.
 
         Only the submitting process reads the tokenizer file. A shard gets its name when it is
-        complete and the index is committed last, so tasks may be lost and retried. A folder that
-        already has an index is refused.
+        complete and the index is committed last, so tasks may be lost and a failed write may be
+        repeated. A folder with a complete index is refused.
 
         A null or empty text gives just the end id, and a long one is never cut. Null ids come
         last, and equal ids are ordered by the hash of their text. Repeated rows are all written,
         over as many shards as they fill. An empty table gives an empty index. Other columns are
         ignored.
         """
+        if self.exists():
+            raise FileExistsError(f"An index of token shards already exists in {self.folder}")
         definition = Path(tokenizer_file).read_text("utf-8")
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
+        end = np.array([end_id], "<u2" if largest_id < 2**16 else "<u4")
         tokenizer = self.spark.sparkContext.broadcast(definition)
-        address = full_address(self.spark, self.folder)
+        address, attempt = full_address(self.spark, self.folder), uuid.uuid4().hex[:8]
+        files.make_folder(self.spark, f"{self.folder}/{attempt}")
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
                 encoder = Encoder(tokenizer.value)
-                yield from _write_shard(chain([first], batches), address, encoder, end_id, id_type)
+                yield from _write_shard(chain([first], batches), address, attempt, encoder, end)
+
+        self.index.replace(_in_shards(docs, shard_text_bytes).mapInArrow(write, _INDEX))
+        tokenizer.unpersist()
 
-        index = _in_shards(docs, shard_text_bytes).mapInArrow(write, _INDEX)
-        index.write.parquet(f"{self.folder}/index")
-        tokenizer.destroy()
+    @property
+    def index(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/index", StructType.fromDDL(_INDEX))
 
-    def index(self) -> DataFrame:
-        return files.read_parquet(self.spark, StructType.fromDDL(_INDEX), f"{self.folder}/index")
+    def exists(self) -> bool:
+        return self.index.version() > 0
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """Read all documents from the files, or only those whose ``doc_id`` is in ``wanted``.
@@ -93,7 +97,7 @@ class TokenShards:
         ``ids`` as little-endian unsigned 32-bit integers. No other frame is fetched or unpacked,
         and a frame that does not match its checksum fails the job.
         """
-        index, address = self.index(), full_address(self.spark, self.folder)
+        index, address = self.index.read(), full_address(self.spark, self.folder)
         shard_count = (index.agg(F.max("shard")).first()[0] or 0) + 1
         # One row per shard, so one task can add them up.
         earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,27 +123,29 @@ def _in_shards(docs: DataFrame, shard_text_bytes: int) -> DataFrame:
     shard_count = max(size // shard_text_bytes + 1, min(cores, size // _SMALLEST_SHARD_BYTES))
     # The number of the task that read a row lets a cut fall between equal rows.
     shards = rows.repartitionByRange(shard_count, *IDENTITY, "copy")
-    return shards.sortWithinPartitions(IDENTITY).select("doc_id", "text")
+    return shards.sortWithinPartitions(IDENTITY).select("doc_id", readable_text())
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, end_id: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], folder: str, attempt: str, encoder: Encoder, end: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    shard, end = TaskContext.get().partitionId(), np.array([end_id], id_type).tobytes()
-    with new_file(folder, shard_name(shard)) as file:
+    shard = TaskContext.get().partitionId()
+    name = f"tokens-{shard:07d}.zst"
+    with new_file(f"{folder}/{attempt}", name) as file:
         frames = FrameWriter(file)
         for chunk in chunks(batches):
             ids, offsets = encoder.encode(chunk["text"])
-            ids, first_frame = ids.astype(id_type), len(frames)
+            ids, first_frame = ids.astype(end.dtype), len(frames)
             for start, stop in pairwise(offsets.tolist()):
-                frames.add(ids[start:stop].tobytes() + end)
+                frames.add(ids[start:stop].tobytes() + end.tobytes())
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "shard": np.full(len(chunk), shard, np.int32),
+                    "file": pa.repeat(f"{attempt}/{name}", len(chunk)),
                     "frame": np.arange(first_frame, len(frames), dtype=np.int32),
                     "n_tokens": np.diff(offsets).astype(np.int64) + 1,
-                    "id_bytes": np.full(len(chunk), id_type.itemsize, np.int32),
+                    "id_bytes": np.full(len(chunk), end.itemsize, np.int32),
                 }
             )
         frames.finish()
@@ -147,12 +153,12 @@ def _write_shard(
 
 def _read_shard(entries: pa.Table, folder: str) -> Iterator[pa.RecordBatch]:
     entries = entries.sort_by("frame")
-    shard, shard_start, id_bytes = (
-        entries[name][0].as_py() for name in ("shard", "shard_start", "id_bytes")
+    path, shard_start, id_bytes = (
+        entries[name][0].as_py() for name in ("file", "shard_start", "id_bytes")
     )
     portion = np.cumsum(entries["n_tokens"].to_numpy()) * 4 // CHUNK_BYTES
     cuts = [0, *np.flatnonzero(np.diff(portion)) + 1, len(entries)]
-    with open_file(f"{folder}/{shard_name(shard)}") as file:
+    with open_file(f"{folder}/{path}") as file:
         frames = FrameReader(file)
         token_offsets = frames.content_offsets // id_bytes
         for start, stop in pairwise(cuts):
