@@ -88,6 +88,21 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark, crowded):
     assert rows_of(kept, "doc_id") == Counter(heads)
 
 
+def test_a_large_group_of_near_copies_is_connected_with_linear_work(spark, monkeypatch):
+    link, sent = jaccard._link, []
+
+    def counting_link(nodes, blocked, partner, percent):
+        sent.append(blocked.withColumn("partner", partner).count())
+        return link(nodes, blocked, partner, percent)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 32)
+    monkeypatch.setattr(jaccard, "_link", counting_link)
+    rows = numbered(f"{prose(40, seed=1)} stamp{number}" for number in range(2_000))
+    found = similar_documents(documents(spark, rows), count_links=False)
+    assert rows_of(found, "component_id") == {(0,): len(rows)}
+    assert sum(sent) <= 3 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert not rows_of(similar_documents(documents(spark, [])))
 

@@ -9,8 +9,8 @@
 4. A unit returns link counts and a spanning forest, never pairs. The forests give the components.
 
 Counting links takes every pair of blocks. For the components alone, each block is first joined only
-with itself. That connects most of a large group of near copies, and after it only the followers
-that are still outside their leader's largest component are compared with the others.
+with itself and its neighbours. That connects most of a large group of near copies, and after it
+only the followers that are still outside their leader's largest component meet all the others.
 """
 
 import numpy as np
@@ -146,10 +146,10 @@ def _components(nodes: Frozen, followers: DataFrame, percent: int, count_links:
     """The ``head`` of the component of each ``set_key``, and the ``n_links`` of its documents."""
     size = nodes.metrics["bytes"]
     blocked, is_crowded = _in_blocks(followers.withColumn("joined", F.lit(False)), size)
-    links = _link(nodes, blocked, _partners() if count_links else F.col("block"), percent)
+    links = _link(nodes, blocked, _partners() if count_links else _neighbours(), percent)
     members = _with_component(nodes, links)
     if is_crowded and not count_links:
-        crowds = blocked.where("open_blocks > 1").select(followers.columns)
+        crowds = blocked.where("open_blocks > 2").select(followers.columns)
         regrouped, _ = _in_blocks(_mark_joined(crowds, members, size), size)
         links = links.unionByName(_link(nodes, regrouped, _partners(), percent))
         members = _with_component(nodes, links)
@@ -182,7 +182,7 @@ def _mark_joined(followers: DataFrame, members: DataFrame, size: int) -> DataFra
 
 
 def _in_blocks(followers: DataFrame, size: int) -> tuple[DataFrame, bool]:
-    """Give each follower a ``block``, and tell whether any leader has several.
+    """Give each follower a ``block``, and tell whether any two blocks are no neighbours.
 
     A leader's first ``open_blocks`` hold those not ``joined``, and its ``joined_blocks`` the rest.
     """
@@ -195,7 +195,7 @@ def _in_blocks(followers: DataFrame, size: int) -> tuple[DataFrame, bool]:
         followers.groupBy("leader").agg(
             blocks_of(~joined).alias("open_blocks"), blocks_of(joined).alias("joined_blocks")
         ),
-        crowded=F.max("open_blocks") > 1,
+        crowded=F.max("open_blocks") > 2,
     )
     late_block = F.col("open_blocks") + F.pmod(draw, "joined_blocks")
     block = F.when(joined, late_block).otherwise(F.pmod(draw, "open_blocks"))
@@ -203,6 +203,12 @@ def _in_blocks(followers: DataFrame, size: int) -> tuple[DataFrame, bool]:
     return counted.withColumn("block", block), bool(counts.metrics["crowded"])
 
 
+def _neighbours() -> Column:
+    block = F.col("block")
+    last = F.least(block + 1, F.col("open_blocks") - 1)
+    return F.explode(F.sequence(F.greatest(block - 1, F.lit(0)), last))
+
+
 def _partners() -> Column:
     """A row for each block that a follower has to meet. Joined ones need not meet each other."""
     others = F.when(F.col("joined"), 0).otherwise(F.col("joined_blocks"))
