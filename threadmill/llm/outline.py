@@ -1,6 +1,7 @@
 """One web page as its blocks of text and the hashes of the subtrees that hold them."""
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -50,10 +51,14 @@ _ARTICLE_SHARE = 1 / 3
 
 @dataclass
 class Block:
-    """A run of text between block boundaries. ``is_content`` is false in furniture and menus."""
+    """A run of text between block boundaries, and how many reasons speak against keeping it."""
 
     text: str
-    is_content: bool
+    objections: int
+
+    @property
+    def is_content(self) -> bool:
+        return not self.objections
 
 
 @dataclass
@@ -67,10 +72,11 @@ class Subtree:
     first: int
     place: int
     in_article: bool = False
-    in_furniture: bool = False
+    furniture_depth: int = 0
     in_link: bool = False
     unread: bool = False
     is_article: bool = False
+    is_furniture: bool = False
     parts: list[bytes] = field(default_factory=list)
     stop: int = 0
     hash: int = 0
@@ -81,12 +87,28 @@ def outline(html: str) -> tuple[list[Block], list[Subtree]]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
+    _excuse_wrappers(reader.blocks, reader.subtrees)
     article = _article_blocks(reader.blocks, reader.subtrees)
     for number, block in enumerate(reader.blocks):
-        block.is_content &= number in article
+        block.objections += number not in article
     return reader.blocks, reader.subtrees
 
 
+def _excuse_wrappers(blocks: list[Block], subtrees: list[Subtree]) -> None:
+    """A form or oddly named element around the headline and most of the text is no furniture."""
+    sizes = list(accumulate((len(block.text) for block in blocks), initial=0))
+    landmarks = sorted(tree.first for tree in subtrees if tree.tag in ("h1", "main"))
+    for tree in subtrees:
+        if (
+            tree.is_furniture
+            and (tree.tag == "form" or tree.tag not in _FURNITURE)
+            and 2 * (sizes[tree.stop] - sizes[tree.first]) > sizes[-1]
+            and bisect_left(landmarks, tree.first) < bisect_left(landmarks, tree.stop)
+        ):
+            for block in blocks[tree.first : tree.stop]:
+                block.objections -= 1
+
+
 def _article_blocks(blocks: list[Block], subtrees: list[Subtree]) -> set[int]:
     """The headline, and the blocks of the first of these that the page has.
 
@@ -164,11 +186,12 @@ class _Reader(HTMLParser):
             return
         pieces, self._pieces = self._pieces, []
         holder = self._open[self._block_depths[-1]]
-        pieces = [(data, tree) for data, tree in pieces if tree.in_furniture == holder.in_furniture]
+        depth = holder.furniture_depth
+        pieces = [(data, tree) for data, tree in pieces if tree.furniture_depth == depth]
         if text := " ".join("".join(data for data, _ in pieces).split()):
             linked = sum(len(data.strip()) for data, tree in pieces if tree.in_link)
             is_menu = 2 * linked > len(text) and not holder.in_article and holder.tag != "h1"
-            self.blocks.append(Block(text, not (holder.in_furniture or is_menu)))
+            self.blocks.append(Block(text, depth + is_menu))
             holder.parts.append(text.encode())
 
     def _close_to(self, depth: int) -> None:
@@ -203,10 +226,11 @@ def _element(tag: str, attributes: dict, parent: Subtree, first: int, nested: bo
         first,
         place=xxhash.xxh3_64_intdigest(tag.encode(), parent.place),
         in_article=parent.in_article or is_article,
-        in_furniture=(parent.in_furniture and tag != "main") or is_furniture,
+        furniture_depth=parent.furniture_depth + is_furniture,
         in_link=parent.in_link or tag == "a",
         unread=parent.unread or tag in _UNREAD or bool(hidden),
         is_article=is_article,
+        is_furniture=is_furniture,
     )
 
 
