@@ -9,8 +9,8 @@
    of such a fingerprint must differ in no more than ``radius // blocks`` bits.
 4. The exact weighted Jaccard similarity of the two multisets of shingles decides.
 
-Everything here is a built-in Spark function. Texts are scanned once, and only the shingles that
-occur in the benchmark are shuffled.
+Everything here is a built-in Spark function. Shingles that the benchmark lacks are dropped during
+the scan, by its broadcast vocabulary or, up to about 13 million shingles, a Bloom filter of it.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from threadmill.functions.rows import using
 from threadmill.llm.documents import IDENTITY, identify, or_empty
 from threadmill.llm.expressions import window_at, window_starts, words
 from threadmill.llm.staging import freeze
-from threadmill.operators.joins import broadcast_bytes, lookup
+from threadmill.operators.joins import broadcast_bytes, fits_broadcast, lookup, prefilter
 from threadmill.sources.scratch import Frozen
 
 _BITS = 64
@@ -178,7 +178,10 @@ def _weights(item_shingles: DataFrame, item_count: int) -> DataFrame:
 
 def _weighed(shingles: DataFrame, vocabulary: Frozen) -> DataFrame:
     """The shingles that the benchmark has, with their ``weight``."""
-    return lookup(shingles, vocabulary.rows, ["shingle"], table_bytes=vocabulary.metrics["bytes"])
+    size = vocabulary.metrics["bytes"]
+    if not fits_broadcast(size):
+        shingles = prefilter(shingles, vocabulary.rows.select("shingle"), size)
+    return lookup(shingles, vocabulary.rows, ["shingle"], table_bytes=size)
 
 
 def _items(weighed: DataFrame) -> Frozen:
