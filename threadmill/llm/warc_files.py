@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
@@ -50,12 +51,12 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
     The table ``_manifest`` in the folder lists each ``file`` and its number of ``records``. It is
     committed last, and a folder that already has one is refused.
     """
-    address = full_address(records.sparkSession, folder)
+    address, export = full_address(records.sparkSession, folder), uuid.uuid4().hex[:8]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        name, count = f"records-{TaskContext.get().partitionId():06d}.warc.gz", 0
+        name, count = f"{export}-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with new_file(address, name) as file:
             for batch in chain([first], batches):
                 count += len(batch)
