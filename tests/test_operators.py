@@ -1,5 +1,6 @@
 """The general operators against brute force, on rows of which one key holds over a third."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 from math import ceil
@@ -206,3 +207,13 @@ def test_nearest_sets_are_exact_however_profiles_are_handled(spark, monkeypatch,
         for rank, (negated, other) in enumerate(sorted(similar)[:3], start=1):
             expected.append((name, rank, other, len(own & sets[other]), -negated))
     assert tuples(nearest, "name", "rank", "neighbour", "shared", "jaccard") == expected
+
+
+def test_a_long_profile_is_not_shuffled_to_its_tiles(spark, capsys, monkeypatch):
+    monkeypatch.setattr(overlap, "SHORT_PROFILE", 4)
+    rows = [(f"s{number}", "bot") for number in range(40)]
+    nearest = overlap.Sets(frame(spark, "name string, member string", rows)).nearest(3)
+    nearest.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert any("tile" in columns for columns in shuffled)
+    assert not any("sets" in columns for columns in shuffled)

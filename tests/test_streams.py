@@ -172,8 +172,9 @@ def test_the_archive_keeps_each_message_once_and_can_be_loaded(spark, send, stor
         archive.run(send(messages))
         if number == 1:
             lose_last_commit(archive.progress)
-            min((tmp_path / "arrived").iterdir()).unlink()
-    archive.run(send([]))
+    stream = send([])
+    min((tmp_path / "arrived").iterdir()).unlink()
+    archive.run(stream)
     sent = frame(spark, ENVELOPE, TABLES["topic_messages"])
     assert tuples(archive.as_topic().read()) == tuples(sent)
     assert (tmp_path / "archive" / "archive_date=2025-03-01").is_dir()

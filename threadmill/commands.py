@@ -206,7 +206,7 @@ def compact_table(spark: SparkSession, table: str) -> dict:
 def compact_topic(spark: SparkSession, topic: str, target: str) -> dict:
     """Write a new topic folder with one message per post."""
     kept = exports.compact_topic(open_topic(spark, topic).read(), FileTopic(spark, target))
-    return {"kept": kept.count}
+    return {"kept": kept.count()}
 
 
 def archive_topic(spark: SparkSession, topic: str, target: str) -> dict:

@@ -11,8 +11,7 @@ from threadmill.operators.groups import first_per_key
 from threadmill.operators.messages import ARRIVAL, encode_posts, parse_messages
 from threadmill.operators.rules import is_accepted
 from threadmill.schemas import ENVELOPE, POSTS, STRING
-from threadmill.sources.folders import VersionedFolder
-from threadmill.sources.scratch import Frozen
+from threadmill.sources.folders import AppendOnlyFolder, VersionedFolder
 from threadmill.sources.tables import ParquetPostsTable
 from threadmill.sources.topics import FileTopic, Topic
 
@@ -52,16 +51,17 @@ def compact_table(table: ParquetPostsTable) -> None:
     table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
 
 
-def compact_topic(messages: DataFrame, target: FileTopic) -> Frozen:
+def compact_topic(messages: DataFrame, target: FileTopic) -> DataFrame:
     """Write a new topic with only the message that a load would use for each post, unchanged.
 
     Returns the kept messages, each with its ``id`` and the number of valid ``copies_dropped``.
+    These two are stored beside the envelope, where readers of the topic ignore them.
     """
     target.create()
     if not target.read().isEmpty():
         raise FileExistsError(f"The topic at {target.path} already holds messages")
     valid = parse_messages(messages, ()).where(is_accepted()).select("id", *ENVELOPE.names)
-    kept = Frozen(first_per_key(valid, ["id"], ARRIVAL, (F.count("*") - 1).alias("copies_dropped")))
-    target.append(kept.rows)
-    log.info("Kept %d messages", kept.count)
-    return kept
+    firsts = first_per_key(valid, ["id"], ARRIVAL, (F.count("*") - 1).alias("copies_dropped"))
+    kept = AppendOnlyFolder(target.spark, target.path, firsts.schema)
+    log.info("Kept %d messages", kept.append(firsts))
+    return kept.read()

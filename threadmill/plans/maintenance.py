@@ -64,7 +64,7 @@ def republish_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a topic with one message per post; returns the position and size of each kept one."""
     box = Sandbox(spark, data_dir)
-    kept = exports.compact_topic(box.data.messages(), box.stores.topic).rows
+    kept = exports.compact_topic(box.data.messages(), box.stores.topic)
     value_bytes = F.octet_length("msg_value").alias("value_bytes")
     return kept.select(
         "id", "msg_partition", "msg_offset", "msg_timestamp", value_bytes, "copies_dropped"

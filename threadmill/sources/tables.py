@@ -45,7 +45,7 @@ class ParquetPostsTable(VersionedFolder):
     def create(self) -> None:
         if self.version():
             return
-        if files.find(self.spark, self.path + "/{*.parquet,*=*}"):
+        if files.find(self.spark, self.path + "/{*.parquet,*=*,*/*.parquet}"):
             raise FileExistsError(f"{self.path} holds other data; import that into a new table")
         self.replace(empty_table(self.spark, POSTS))
 
