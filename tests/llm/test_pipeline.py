@@ -52,9 +52,12 @@ def test_each_stage_removes_its_own_faults_while_shuffle_outputs_get_lost(spark,
     assert rows_of(corpus_pipeline.run(spark, tables, output)) == rows_of(tokens)
 
 
-@pytest.mark.parametrize("rows, ids", [(odd_rows(), {-5, 9_005, 9_010, None}), ([], set())])
+@pytest.mark.parametrize("rows, ids", [(odd_rows(), [-5, 9_005, 9_010, 9_010, None]), ([], [])])
 def test_odd_rows_and_no_rows_pass_all_stages_with_their_columns(spark, tmp_path, rows, ids):
     tokens = corpus_pipeline.run(spark, dataset(spark, tmp_path, rows), str(tmp_path / "out"))
     for stage, _ in corpus_pipeline.STAGES[:-1]:
         assert stage_table(spark, tmp_path / "out", stage).dtypes == documents(spark, []).dtypes
-    assert {doc_id for (doc_id,) in rows_of(tokens, "doc_id")} == ids
+    clean = stage_table(spark, tmp_path / "out", "decontamination")
+    assert rows_of(clean, "doc_id") == Counter((doc_id,) for doc_id in ids)
+    mixed = stage_table(spark, tmp_path / "out", "source_mix")
+    assert rows_of(tokens, "doc_id") == rows_of(mixed, "doc_id")
