@@ -70,6 +70,7 @@ def test_an_empty_table(spark):
         ('<article>x<div class="comments"><article>c</article></div></article>', "x"),
         ("<article><h1>T</h1>x<article>c</article></article><article>teaser", "T\nx"),
         ('<div id="sidebar-wrap"><h1>Title</h1>x<p class="sidebar">s</div>', "Title\nx"),
+        ('<h1>T</h1>x<div id="comments"><h1>Comments</h1>very many</div>', "T\nx"),
         ("<form>f<main>x</main></form>", "x"),
         ("<section><h1>T</h1>a long part</section><section>b</section>", "T\na long part\nb"),
         ("<p>o</p><main><p>x</p></main>", "x"),

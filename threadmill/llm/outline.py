@@ -96,8 +96,11 @@ def outline(html: str) -> tuple[list[Block], list[Subtree]]:
 
 def _excuse_wrappers(blocks: list[Block], subtrees: list[Subtree]) -> None:
     """A form or oddly named element around the headline and most of the text is no furniture."""
+    marked = [tree for tree in subtrees if tree.tag in ("h1", "main")]
+    if not all(tree.furniture_depth for tree in marked):
+        return
     sizes = list(accumulate((len(block.text) for block in blocks), initial=0))
-    landmarks = sorted(tree.first for tree in subtrees if tree.tag in ("h1", "main"))
+    landmarks = sorted(tree.first for tree in marked)
     for tree in subtrees:
         if (
             tree.is_furniture
