@@ -18,7 +18,7 @@ from tests.conditions import Outage
 from tests.llm.samples import documents, numbered, odd_rows, prose, rows_of
 from threadmill.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from threadmill.llm.token_shards import TokenShards, default_tokenizer_file
-from threadmill.llm.tokenizing import Encoder
+from threadmill.llm.tokenizing import encoder_for
 from threadmill.sources import files
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　'é😀-7", "  ", "the", "s", "ll", "<|endoftext|>"]
@@ -38,7 +38,7 @@ def shards(spark, tmp_path) -> TokenShards:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_piece_by_piece_equals_encoding_whole_texts(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = encoder_for(definition), Tokenizer.from_str(definition)
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))

@@ -24,7 +24,7 @@ from threadmill.llm.chunks import CHUNK_BYTES, chunks
 from threadmill.llm.documents import IDENTITY, id_order, identify, readable_text
 from threadmill.llm.seekable import FrameReader, FrameWriter
 from threadmill.llm.task_files import full_address, new_file, open_file
-from threadmill.llm.tokenizing import Encoder
+from threadmill.llm.tokenizing import Encoder, encoder_for
 from threadmill.sources import files
 from threadmill.sources.folders import VersionedFolder
 
@@ -77,7 +77,7 @@ class TokenShards:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
-                encoder = Encoder(tokenizer.value)
+                encoder = encoder_for(tokenizer.value)
                 yield from _write_shard(chain([first], batches), address, attempt, encoder, end)
 
         self.index.replace(_in_shards(docs, shard_text_bytes).mapInArrow(write, _INDEX))

@@ -1,12 +1,12 @@
 """Token ids for chunks of text, from a tokenizer of the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from threadmill.llm.chunks import offsets_of
 
@@ -14,76 +14,113 @@ from threadmill.llm.chunks import offsets_of
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SPACE = ord(" ")
 
-_REMEMBERED_BYTES = 32 * 2**20
-_TEXTS_PER_CALL = 4_096
+_REMEMBERED_BYTES = 48 * 2**20
+_PIECES_PER_CALL = 128
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode`` without special tokens, truncation or padding.
+    """Gives the ids of ``Tokenizer.encode`` without special tokens, truncation or padding."""
 
-    A byte-level tokenizer never merges across the space before a word. For those, texts are cut
-    there and each distinct piece is encoded once, which is several times faster.
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, which must not be null, and the offsets of each text among them."""
+        ids = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class PiecewiseEncoder(Encoder):
+    """The same ids, several times faster, from a byte-level tokenizer.
+
+    Such a tokenizer never merges across the space before a word. So texts are cut there, each
+    distinct piece is encoded once, and new pieces can be strung together to be encoded in one call.
     """
 
-    def __init__(self, tokenizer_json: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._opens_piece = _bytes_that_open_a_piece(self._tokenizer)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        added = {n: t.content.encode() for n, t in tokenizer.get_added_tokens_decoder().items()}
+        # A byte-level token is spelled with one character per byte.
+        spellings = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.zeros(max(spellings) + 1, np.int64)
+        self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
+        self._starts_word = np.arange(256) > _SPACE
+        self._starts_word[[*_WHITE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, which must not be null, and the offsets of each text among them."""
-        pieces, first_pieces = self._cut(texts)
-        coded = pieces.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_pieces]
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pieces of all texts, and the offsets of each text among them."""
-        contents = texts.cast(pa.large_binary()).to_pylist()
-        data = np.frombuffer(b"".join(contents), np.uint8)
-        text_offsets = offsets_of(list(map(len, contents)))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == _SPACE) & self._opens_piece[data[1:]]
+        data, text_offsets = _bytes_of(texts)
+        is_cut = self._may_cut(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        return pieces, np.searchsorted(cuts, text_offsets)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._recall(coded.dictionary).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each offset, the end included, whether a space and then a word start there."""
+        allowed = np.zeros(len(data) + 1, bool)
+        allowed[:-2] = (data[:-1] == _SPACE) & self._starts_word[data[1:]]
+        return allowed
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece. Those not met lately are encoded and remembered."""
+        if self._pieces.nbytes + self._piece_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
         unseen = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(unseen))
         self._pieces = pa.concat_arrays([self._pieces, unseen])
-        encoded = map(self._tokenize, batched(unseen.to_pylist(), _TEXTS_PER_CALL))
-        self._ids = pa.concat_arrays(list(chain([self._ids], encoded)))
-        return self._ids.take(places)
-
-    def _tokenize(self, texts: tuple[str, ...]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(unseen)])
+        return self._piece_ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = _bytes_of(pieces)
+        starts_call = ~self._may_cut(data)[offsets]
+        # A lone space only seems to have a word after it, which belongs to the next piece.
+        starts_call[:-1] |= np.diff(offsets) == 1
+        starts_call[::_PIECES_PER_CALL] = True
+        strung = (data[start:stop].tobytes() for start, stop in pairwise(offsets[starts_call]))
+        ids = np.fromiter(chain.from_iterable(self._ids(text.decode()) for text in strung), "u4")
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(id_offsets, ids)
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-
-def _bytes_that_open_a_piece(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    may_cut = (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        self._pieces = pa.array([], pa.large_binary())
+        self._piece_ids = pa.array([], pa.list_(pa.uint32()))
+
+
+def encoder_for(tokenizer_json: str) -> Encoder:
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PiecewiseEncoder(tokenizer) if _is_plain_byte_level(tokenizer) else Encoder(tokenizer)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of any text spell out exactly its bytes, word by word."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
-        and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(token.rstrip or token.single_word or " " in token.content for token in added)
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
     )
-    opens = (np.arange(256) > _SPACE) & may_cut
-    opens[[*_WHITE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return opens
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the offsets of each text among them."""
+    _, offset_buffer, data = (wide := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
