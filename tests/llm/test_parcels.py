@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.samples import split
 from threadmill.llm import ordered_sets, substrings
 from threadmill.llm.chunks import Words, chunks, rabin_karp, scramble
 from threadmill.llm.parcels import Buckets, Route, buckets_for, records_of
+from threadmill.llm.staging import freeze
 
 
 def travel(route: Route, senders: list[np.ndarray]) -> dict[int, np.ndarray]:
@@ -80,3 +82,12 @@ def test_a_passage_in_every_document_overloads_no_bucket():
         held = travel(route, [records(chunk(1_000 * number), 4) for number in range(16)])
         loads = [len(bucket) for bucket in held.values()]
         assert len(loads) == 16 and max(loads) < 1.3 * np.mean(loads)
+
+
+def test_texts_reach_python_in_small_batches_while_a_result_is_frozen(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(2_000, numPartitions=1).selectExpr("repeat(string(id), 2500) AS text")
+    with freeze(texts.mapInArrow(sizes, "bytes long"), largest=F.max("bytes")) as frozen:
+        assert frozen.metrics["largest"] < 3 * 2**20

@@ -35,6 +35,8 @@ def chunks(
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], size
+                # Arrow would keep what it has freed, and that counts against the executor's memory.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

@@ -5,11 +5,13 @@ from pyspark.sql import Column, DataFrame
 from threadmill.sources.scratch import Frozen
 from threadmill.sources.settings import session_settings
 
-# Once a result is written, the shuffles that led to it are of no more use. Spark would keep their
-# files until its next garbage collection, so the steps of a job would add up on the local disks.
 LEAN_WRITES = {
+    # Once a result is written, the shuffles that led to it are of no more use. Spark would keep
+    # their files until its next garbage collection, so the steps of a job would add up on disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch on its way to Python is held several times over, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 

@@ -23,16 +23,19 @@ from tokenizers import Tokenizer
 from threadmill.llm.chunks import CHUNK_BYTES, chunks
 from threadmill.llm.documents import IDENTITY, id_order, identify, readable_text
 from threadmill.llm.seekable import FrameReader, FrameWriter
+from threadmill.llm.staging import LEAN_WRITES
 from threadmill.llm.task_files import full_address, new_file, open_file
 from threadmill.llm.tokenizing import Encoder, encoder_for
 from threadmill.sources import files
 from threadmill.sources.folders import VersionedFolder
+from threadmill.sources.settings import session_settings
 
 SHARD_TEXT_BYTES = 64 * 2**20
 
 # A small corpus is cut into more shards, down to this size, so that all cores have one.
 _SMALLEST_SHARD_BYTES = 2**20
 _ROW_BYTES = 32
+_ENCODED_AT_ONCE = 2 * 2**20
 
 _INDEX = "doc_id long, shard int, file string, frame int, n_tokens long, id_bytes int"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -80,7 +83,8 @@ class TokenShards:
                 encoder = encoder_for(tokenizer.value)
                 yield from _write_shard(chain([first], batches), address, attempt, encoder, end)
 
-        self.index.replace(_in_shards(docs, shard_text_bytes).mapInArrow(write, _INDEX))
+        with session_settings(self.spark, LEAN_WRITES):
+            self.index.replace(_in_shards(docs, shard_text_bytes).mapInArrow(write, _INDEX))
         tokenizer.unpersist()
 
     @property
@@ -133,7 +137,7 @@ def _write_shard(
     name = f"tokens-{shard:07d}.zst"
     with new_file(f"{folder}/{attempt}", name) as file:
         frames = FrameWriter(file)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, size=_ENCODED_AT_ONCE):
             ids, offsets = encoder.encode(chunk["text"])
             ids, first_frame = ids.astype(end.dtype), len(frames)
             for start, stop in pairwise(offsets.tolist()):

@@ -8,13 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from threadmill.llm.chunks import offsets_of
+from threadmill.llm.chunks import offsets_of, rabin_karp
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SPACE = ord(" ")
 
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 40 * 2**20
 _PIECES_PER_CALL = 128
 
 
@@ -49,7 +49,7 @@ class PiecewiseEncoder(Encoder):
         self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
         self._starts_word = np.arange(256) > _SPACE
         self._starts_word[[*_WHITE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
-        self._forget()
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = _bytes_of(texts)
@@ -69,14 +69,12 @@ class PiecewiseEncoder(Encoder):
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece. Those not met lately are encoded and remembered."""
-        if self._pieces.nbytes + self._piece_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
+        if self._memory.nbytes() > _REMEMBERED_BYTES:
+            self._memory = _Memory()
+        places = self._memory.find(distinct)
         unseen = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(unseen))
-        self._pieces = pa.concat_arrays([self._pieces, unseen])
-        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(unseen)])
-        return self._piece_ids.take(places)
+        places[places < 0] = self._memory.add(unseen, self._encode_pieces(unseen))
+        return self._memory.ids.take(places)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         data, offsets = _bytes_of(pieces)
@@ -89,9 +87,40 @@ class PiecewiseEncoder(Encoder):
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.ListArray.from_arrays(id_offsets, ids)
 
-    def _forget(self) -> None:
+
+class _Memory:
+    """Pieces and their ids in flat arrays, found through their sorted hashes."""
+
+    def __init__(self):
+        self.ids = pa.array([], pa.list_(pa.uint32()))
         self._pieces = pa.array([], pa.large_binary())
-        self._piece_ids = pa.array([], pa.list_(pa.uint32()))
+        self._hashes = np.empty(0, np.uint64)
+        self._places = np.empty(0, np.int32)
+
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self.ids, self._pieces, self._hashes, self._places))
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each piece, or -1. The hash only suggests a place; the bytes decide."""
+        if not len(self._pieces):
+            return np.full(len(pieces), -1)
+        places = self._places.take(np.searchsorted(self._hashes, _hash(pieces)), mode="clip")
+        return np.where(pc.equal(self._pieces.take(places), pieces), places, -1)
+
+    def add(self, pieces: pa.Array, ids: pa.Array) -> np.ndarray:
+        hashes, places = _hash(pieces), len(self._pieces) + np.arange(len(pieces))
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, places[order])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        return places
+
+
+def _hash(pieces: pa.Array) -> np.ndarray:
+    data, offsets = _bytes_of(pieces)
+    return rabin_karp(data, offsets[:-1], offsets[1:])
 
 
 def encoder_for(tokenizer_json: str) -> Encoder:
