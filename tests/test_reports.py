@@ -65,6 +65,21 @@ def test_missed_polls(report):
     ]
 
 
+def test_unfollowed_communities(report):
+    sightings = [seen("p", 0), *(seen("q", n, subreddit="A") for n in (0, 1))]
+    expected = [("A", 1, at(days=1), "a")]
+    assert report("unfollowed_communities", sightings=sightings, feeds=[("a", 1)]) == expected
+
+
+def test_rank_by_hot_order(report):
+    origin = 1_134_028_003
+    sightings = [sighting("old", origin, score=100), sighting("new", origin + 67_500, score=10)]
+    assert report("rank_by_hot_order", sightings=sightings, feeds=[("a", 1)]) == [
+        ("a", 1, "new", 10, origin + 67_500, 2.5, True),
+        ("a", 2, "old", 100, origin, 2, False),
+    ]
+
+
 def test_listing_turnover(report):
     listed = {0: "pqz", 3: "qr", 4: "p"}
     sightings = [seen(post_id, number) for number, ids in listed.items() for post_id in ids]
