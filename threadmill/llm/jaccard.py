@@ -95,7 +95,7 @@ def _classes(
     with (
         freeze(_with_set_key(ordered_sets(corpus, n, percent, chunk_bytes))) as sets,
         freeze(_distinct_sets(sets.rows), bytes=2 * broadcast_bytes("set_key")) as nodes,
-        freeze(_followers(nodes.rows)) as followers,
+        _followers(nodes.rows) as followers,
     ):
         components = _components(nodes, followers.rows, percent, count_links)
         documents = sets.rows.select(*IDENTITY, "size", "set_key")
@@ -129,16 +129,18 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _followers(nodes: DataFrame) -> DataFrame:
+def _followers(nodes: DataFrame) -> Frozen:
     """Each ``node`` once per ``leader``, with the symbols of its prefix that the leader owns."""
     prefixes = nodes.select(
         "node",
         F.greatest(F.size("symbols") / BLOCK_SYMBOLS, F.lit(1 / BLOCK_SETS)).alias("load"),
         F.explode(F.slice("symbols", 1, "prefix")).alias("symbol"),
     )
-    leaders = prefixes.groupBy("symbol").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    led = lookup(prefixes, leaders.where("n > 1").drop("n"), ["symbol"])
-    return led.groupBy("node", "leader", "load").agg(F.collect_list("symbol").alias("owned"))
+    firsts = prefixes.groupBy("symbol").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    with freeze(firsts.where("n > 1").drop("n"), bytes=broadcast_bytes()) as leaders:
+        led = lookup(prefixes, leaders.rows, ["symbol"], table_bytes=leaders.metrics["bytes"])
+        owned = F.collect_list("symbol").alias("owned")
+        return freeze(led.groupBy("node", "leader", "load").agg(owned))
 
 
 @keeping_only_result
