@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from threadmill.llm.decontamination import (
     find_benchmark_items,
     hamming_join,
 )
+from threadmill.operators import bloom, joins
 
 STOCK_PHRASE = "which of the following is true"
 ITEMS = [prose(words, seed=words) for words in (3, 14, 25, 40, 300)]
@@ -81,6 +83,23 @@ def test_reformatted_and_lightly_edited_items_go_and_clean_rows_stay(spark):
     assert rows_of(kept, "doc_id", "matches") == Counter((n, "theirs") for n in range(len(clean)))
 
 
+def test_an_item_as_long_as_an_article_is_found_at_its_place(spark):
+    article = prose(1_500, seed=7)
+    docs = documents(spark, numbered([f"{prose(80, 8)} {article} {prose(80, 9)}", prose(1_500, 6)]))
+    found = find_benchmark_items(docs, benchmark(spark, [article]))
+    assert sorted(rows_of(found, "doc_id", "matches")) == [(0, ((0, 80, 1_500, 1.0, 0),)), (1, ())]
+
+
+def test_a_vocabulary_that_only_fits_as_a_bloom_filter_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4_096)
+    texts = [f"{prose(90, n)} {edited(item, 1, n)}" for n, item in enumerate(ITEMS[1:7])]
+    rows = numbered(texts) + odd_rows()
+    with patch.object(bloom, "summarise", wraps=bloom.summarise) as summarise:
+        found = find_benchmark_items(documents(spark, rows), benchmark(spark))
+    assert summarise.called
+    assert rows_of(found, "doc_id", "matches") == brute_force(spark, rows, SimHashSearch())
+
+
 @pytest.mark.parametrize("radius, blocks", [(14, 5), (3, 4), (9, 8)])
 def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, blocks):
     draw = random.Random(radius)

@@ -300,13 +300,8 @@ def _stretches(
 
 def _verify(candidates: DataFrame, search: SimHashSearch) -> DataFrame:
     """Each document's best window for each item, if it is similar enough."""
-
-    def add_shared(total: Column, entry: Column) -> Column:
-        copies = F.size("shingles") - F.size(F.array_remove("shingles", entry["shingle"]))
-        return total + entry["weight"] * F.least(entry["count"], copies)
-
     similarity = using(
-        F.aggregate("item_shingles", F.lit(0), add_shared),
+        _shared_weight(F.col("shingles"), F.col("item_shingles")),
         lambda shared: shared / (F.col("weight") + F.col("item_weight") - shared),
     )
     n_words = F.size("shingles") + search.shingle_words - 1
@@ -319,6 +314,27 @@ def _verify(candidates: DataFrame, search: SimHashSearch) -> DataFrame:
     )
 
 
+def _shared_weight(window: Column, item_entries: Column) -> Column:
+    """The weight of the multiset intersection, in n log n.
+
+    Sorted together, a window's weightless copies of a shingle come just before the item's entry.
+    """
+
+    def copy(shingle: Column) -> Column:
+        return F.struct(shingle.alias("shingle"), F.lit(0).alias("weight"), F.lit(0).alias("count"))
+
+    def tally(shingle: Column, copies: Column, shared: Column) -> Column:
+        return F.struct(shingle.alias("shingle"), copies.alias("copies"), shared.alias("shared"))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        copies = F.when(entry["shingle"] == so_far["shingle"], so_far["copies"]).otherwise(0)
+        shared = so_far["shared"] + entry["weight"] * F.least(entry["count"], copies)
+        return tally(entry["shingle"], copies + 1, shared)
+
+    merged = F.sort_array(F.concat(F.transform(F.array_compact(window), copy), item_entries))
+    return F.aggregate(merged, tally(F.lit(0).cast("long"), F.lit(0), F.lit(0)), add)["shared"]
+
+
 def _no_votes() -> Column:
     return F.array_repeat(F.lit(0), _BITS)
 
