@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.builders import frame, records
 from tests.conditions import Outage
 from tests.llm.samples import documents, numbered, odd_rows, prose, rows_of
+from threadmill.llm import token_shards
 from threadmill.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from threadmill.llm.token_shards import TokenShards, default_tokenizer_file
 from threadmill.llm.tokenizing import encoder_for
@@ -83,6 +84,17 @@ def test_only_the_wanted_frames_are_unpacked(spark, shards, encode):
         shards.read().collect()
 
 
+def test_documents_of_many_shards_are_fetched_by_few_tasks(spark, shards, encode, monkeypatch):
+    monkeypatch.setattr(token_shards, "SHARDS_PER_SUM", 3)
+    rows = numbered(prose(200, seed) for seed in range(24))
+    shards.write(documents(spark, rows), default_tokenizer_file(), shard_text_bytes=2_000)
+    starts = np.cumsum([0, *(len(encode(text)) + 1 for _, text, _ in rows)])
+    wanted = range(1, 24, 2)
+    found = shards.read(frame(spark, "doc_id long", [(number,) for number in wanted]))
+    assert rows_of(found, "doc_id", "start") == {(number, starts[number]): 1 for number in wanted}
+    assert found.rdd.getNumPartitions() < len(list(Path(shards.folder).rglob("tokens-*.zst")))
+
+
 def test_the_seek_table_reveals_damage():
     file, noise = io.BytesIO(), np.random.default_rng(0).bytes(500)
     frames = FrameWriter(file)

@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -26,6 +26,8 @@ from threadmill.llm.seekable import FrameReader, FrameWriter
 from threadmill.llm.staging import LEAN_WRITES
 from threadmill.llm.task_files import full_address, new_file, open_file
 from threadmill.llm.tokenizing import Encoder, encoder_for
+from threadmill.operators.joins import shuffle_partitions
+from threadmill.operators.sequences import OrderedGroups, total
 from threadmill.sources import files
 from threadmill.sources.folders import VersionedFolder
 from threadmill.sources.settings import session_settings
@@ -37,6 +39,9 @@ _SMALLEST_SHARD_BYTES = 2**20
 _ROW_BYTES = 32
 _ENCODED_AT_ONCE = 2 * 2**20
 
+# One task adds up the lengths of so many shards. The result is the same for any value.
+SHARDS_PER_SUM = 4_096
+
 _INDEX = "doc_id long, shard int, file string, frame int, n_tokens long, id_bytes int"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -102,23 +107,28 @@ class TokenShards:
         and a frame that does not match its checksum fails the job.
         """
         index, address = self.index.read(), full_address(self.spark, self.folder)
-        shard_count = (index.agg(F.max("shard")).first()[0] or 0) + 1
-        # One row per shard, so one task can add them up.
-        earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-        shard_starts = index.groupBy("shard").agg(F.sum("n_tokens").alias("tokens")).select(
-            "shard", F.zeroifnull(F.sum("tokens").over(earlier)).alias("shard_start")
-        )
+        tasks = (index.agg(F.max("shard")).first()[0] or 0) + 1
+        shard_starts = _shard_starts(index)
         if wanted is not None:
+            # A task per shard would start millions of them for a handful of documents.
+            tasks = min(tasks, shuffle_partitions(index))
             ids = wanted.select(id_order("doc_id").alias("wanted"))
             index = index.join(ids, id_order("doc_id") == F.col("wanted"), "left_semi")
 
         def read(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _read_shard(pa.Table.from_batches(entries), address)
 
-        entries = index.join(shard_starts, "shard").repartitionById(shard_count, "shard")
+        entries = index.join(shard_starts, "shard").repartitionById(tasks, "shard")
         return entries.groupBy("shard").applyInArrow(read, _DOCUMENTS)
 
 
+def _shard_starts(index: DataFrame) -> DataFrame:
+    """Each ``shard`` with its ``shard_start``, the ids in all shards before it."""
+    lengths = index.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
+    in_order = OrderedGroups([], ["shard"], F.floor(F.col("shard") / SHARDS_PER_SUM))
+    return in_order.preceding(lengths, shard_start=total("tokens")).drop("tokens")
+
+
 def _in_shards(docs: DataFrame, shard_text_bytes: int) -> DataFrame:
     """One sorted partition per shard. Texts are sorted, not ids, so that each is encoded once."""
     rows = identify(docs).select(*IDENTITY, "doc_id", "text", F.spark_partition_id().alias("copy"))
