@@ -150,6 +150,18 @@ def test_a_late_post_joins_two_sessions(spark, state, send):
     assert tuples(sessions.read()) == [("ann", at(), at(minutes=100), 5)]
 
 
+def test_the_sessions_of_a_busy_author_reach_across_blocks(spark, state, send, as_if_large):
+    sessions = AuthorSessions(spark, str(state))
+    bursts = [(start, start + 180) for start in range(0, 2_400, 240)]
+    minutes = [minute for first, last in bursts for minute in range(first, last + 1, 30)]
+    sessions.run(send([posted(minute) for minute in minutes]))
+    sessions.run(send([posted(210)]))
+    assert tuples(sessions.read()) == [
+        ("ann", at(), at(minutes=420), 15),
+        *(("ann", at(minutes=first), at(minutes=last), 7) for first, last in bursts[2:]),
+    ]
+
+
 def test_a_batch_of_nothing_but_damage_changes_no_view(spark, state, send):
     cited = [message(n, post(f"p{n}", source_url="http://site.example")) for n in range(3)]
     hosts = HostWatch(spark, str(state))

@@ -13,7 +13,7 @@ files within its own range of that order.
 from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ from threadmill.functions.times import (
 from threadmill.operators.groups import first_per_key
 from threadmill.operators.joins import HotKeys, broadcast_bytes, lookup, measure, prefilter
 from threadmill.operators.messages import ARRIVAL, valid_messages
-from threadmill.operators.sequences import OrderedGroups, least, over_groups, total
+from threadmill.operators.sequences import OrderedGroups, greatest, least, over_groups, total
 from threadmill.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
 from threadmill.sources.folders import MergingLog
 from threadmill.sources.scratch import Frozen
@@ -216,17 +216,13 @@ class AuthorSessions(LiveView):
 
     def _combine(self, results: DataFrame) -> DataFrame:
         """Sessions only ever grow, so a logged one is out of date if another one covers it."""
+
+        def uncovered(sessions: DataFrame, by_author: OrderedGroups) -> DataFrame:
+            compared = by_author.preceding(sessions, covered_to=greatest("last_post"))
+            return compared.where("covered_to IS NULL OR covered_to < last_post").drop("covered_to")
+
         widest_first = ("first_post", F.desc("last_post"), F.desc("posts"))
-        earlier = (
-            Window.partitionBy("author")
-            .orderBy(*widest_first)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return (
-            results.withColumn("covered_to", F.max("last_post").over(earlier))
-            .where("covered_to IS NULL OR covered_to < last_post")
-            .drop("covered_to")
-        )
+        return over_groups(results, HotKeys.find(results, ["author"]), widest_first, uncovered)
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
@@ -251,14 +247,8 @@ class AuthorSessions(LiveView):
         # needs only one row per slot, however much an author posts.
         slotted = facts.withColumn("slot", period_number("created_utc", self._GAP))
         span = (F.min("created_utc").alias("first_post"), F.max("created_utc").alias("last_post"))
-        in_order = Window.partitionBy("author").orderBy("slot")
-        pause = micros_between(F.lag("last_post").over(in_order), "first_post")
-        sessions = (
-            slotted.groupBy("author", "slot")
-            .agg(*span)
-            .withColumn("starts", pause > self._GAP * MICROS_PER_SECOND)
-            .select("author", "slot", F.count_if("starts").over(in_order).alias("session"))
-        )
+        slots = slotted.groupBy("author", "slot").agg(*span)
+        sessions = over_groups(slots, HotKeys.find(facts, ["author"]), ["slot"], self._numbered)
         return (
             lookup(slotted, sessions, ["author", "slot"])
             .groupBy("author", "session")
@@ -267,6 +257,14 @@ class AuthorSessions(LiveView):
             .where("grew AND (posts > 1 OR first_post < last_post)")
         )
 
+    def _numbered(self, slots: DataFrame, by_author: OrderedGroups) -> DataFrame:
+        """Each slot's ``session``: the number of long pauses that its author has made so far."""
+        pause = micros_between("previous_post", "first_post")
+        starts = F.when(pause > self._GAP * MICROS_PER_SECOND, 1).otherwise(0)
+        paused = by_author.preceding(slots, previous_post=greatest("last_post"))
+        counted = by_author.preceding(paused, pauses=total(starts))
+        return counted.select("author", "slot", (F.col("pauses") + starts).alias("session"))
+
 
 class DeliveryCheck(LiveView):
     """For every sighting, the messages about its post that were sent within the following hour."""
