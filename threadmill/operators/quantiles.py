@@ -23,14 +23,20 @@ def upper_middle(n: Column) -> Column:
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, **positions: Position
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    copies: str | None = None,
+    **positions: Position,
 ) -> DataFrame:
     """One row per group with each ``value`` at the given positions of its ascending order.
 
     Positions count from 1 and skip nulls. Equal values are merged into one row before anything is
     sorted, so further aggregates see each distinct ``value`` once, with its ``weight`` in rows.
+    If the rows were counted before, ``copies`` names the column of how many each stands for.
     """
-    histogram = Frozen(rows.groupBy(*keys, "value").agg(F.count("*").alias("weight"))).rows
+    weight = F.sum(copies) if copies else F.count("*")
+    histogram = Frozen(rows.groupBy(*keys, "value").agg(weight.alias("weight"))).rows
     known = F.when(F.isnotnull("value"), F.col("weight"))
     reached = F.col("before") + known
     found = [

@@ -89,7 +89,7 @@ def weekly_digest(posts: DataFrame, size: int = 10) -> DataFrame:
 
 def hour_profile(posts: DataFrame) -> DataFrame:
     """Posts and exact median upvotes per community and UTC hour, with totals over each."""
-    community, hour = F.col("subreddit"), utc_hour("created_utc")
+    community, hour = F.col("subreddit"), F.col("utc_hour")
     grains = {
         "community_hour": (community, hour),
         "community": (community, F.lit(ALL_HOURS)),
@@ -100,11 +100,13 @@ def hour_profile(posts: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), where.alias("subreddit"), when.alias("utc_hour"))
         for grain, (where, when) in grains.items()
     )
-    scores = placed(posts).select(F.inline(F.array(*groups)), F.col("upvotes").alias("value"))
+    # Counting first lets each distinct score, not each post, go to all four grains.
+    finest = (community, utc_hour("created_utc").alias("utc_hour"), F.col("upvotes").alias("value"))
+    counted = placed(posts).groupBy(*finest).count()
+    scores = counted.select(F.inline(F.array(*groups)), "value", "count")
     keys = ["grain", "subreddit", "utc_hour"]
-    middle = values_at(
-        scores, keys, F.sum("weight").alias("posts"), lower=nearest_rank(50), upper=upper_middle
-    )
+    positions = {"lower": nearest_rank(50), "upper": upper_middle}
+    middle = values_at(scores, keys, F.sum("weight").alias("posts"), copies="count", **positions)
     median = (F.col("lower").cast("double") + F.col("upper")) / 2
     return middle.select(*keys, "posts", median.alias("median_upvotes"))
 
