@@ -135,7 +135,7 @@ def test_feeds_may_be_text_files_but_must_fit_the_schema(spark, tmp_path):
         read_records(spark, FEEDS, str(feeds)).collect()
 
 
-def test_publishing_continues_each_partition_without_gaps(spark, stores):
+def test_publishing_continues_each_partition_without_gaps(spark, stores, either_size):
     messages = encode_posts(frame(spark, POSTS, [post(f"p{number}") for number in range(30)]))
     for tasks in (3, 5, 1):
         stores.topic.publish(messages.repartition(tasks))

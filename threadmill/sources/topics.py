@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.rows import row_in_task
+from threadmill.operators.joins import broadcast_bytes, broadcast_if_small
 from threadmill.schemas import ENVELOPE
 from threadmill.sources import files
 from threadmill.sources.folders import append_parquet
+from threadmill.sources.scratch import Frozen
 
 DEFAULT_TOPIC = "forum_posts"
 
@@ -55,9 +57,11 @@ class FileTopic:
         files.make_folder(self.spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Each writing task continues the topic partition of its own number, with no shuffle."""
+        """Each task continues the topic partition of its own number.
+
+        The messages are shuffled only if the topic has too many partitions to broadcast their ends.
+        """
         self.create()
-        # One row per topic partition, so never more than the tasks of an earlier write.
         ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
         numbered = messages.select(
             "msg_value",
@@ -71,7 +75,9 @@ class FileTopic:
             "msg_key": F.lit(None).cast("binary"),
             "timestamp_type": F.lit(_SENDER_CLOCK),
         }
-        self.append(numbered.join(F.broadcast(ends), "msg_partition", "left").withColumns(envelope))
+        with Frozen(ends, bytes=broadcast_bytes()) as measured:
+            known_ends = broadcast_if_small(measured.rows, measured.metrics["bytes"])
+            self.append(numbered.join(known_ends, "msg_partition", "left").withColumns(envelope))
 
     def append(self, messages: DataFrame) -> int:
         """Add messages that already have their envelopes, and return their number."""
