@@ -51,6 +51,20 @@ def test_within_articles_only_what_most_pages_have_is_template(spark):
     assert [text for _, _, text, _ in sorted(found)] == bodies
 
 
+def test_a_deeply_nested_template_has_each_block_removed_once(spark):
+    depth = 20_000
+    template = "<div>again" * depth + "</div>" * depth
+    rows = [(n, "http://a.example/", f"{template}<p>{prose(30, n)}") for n in range(5)]
+    found = extract_main_text(frame(spark, "page_id long, url string, html string", rows))
+    expected = Counter((prose(30, n), depth) for n in range(5))
+    assert rows_of(found, "text", "n_template_blocks") == expected
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="post-content">', '<div class="share">'])
+def test_an_article_in_very_many_wrappers_is_read_whole(wrapper):
+    assert content_of(wrapper * 20_000 + "<h1>T</h1>" + "<p>x" * 20_000) == "T" + "\nx" * 20_000
+
+
 def test_an_empty_table(spark):
     assert not extracted(spark, [])
 

@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -88,9 +89,8 @@ def outline(html: str) -> tuple[list[Block], list[Subtree]]:
     reader.feed(html)
     reader.close()
     _excuse_wrappers(reader.blocks, reader.subtrees)
-    article = _article_blocks(reader.blocks, reader.subtrees)
-    for number, block in enumerate(reader.blocks):
-        block.objections += number not in article
+    for block, depth in _with_depth(reader.blocks, _article_parts(reader.blocks, reader.subtrees)):
+        block.objections += depth == 0
     return reader.blocks, reader.subtrees
 
 
@@ -101,19 +101,29 @@ def _excuse_wrappers(blocks: list[Block], subtrees: list[Subtree]) -> None:
         return
     sizes = list(accumulate((len(block.text) for block in blocks), initial=0))
     landmarks = sorted(tree.first for tree in marked)
-    for tree in subtrees:
-        if (
-            tree.is_furniture
-            and (tree.tag == "form" or tree.tag not in _FURNITURE)
-            and 2 * (sizes[tree.stop] - sizes[tree.first]) > sizes[-1]
-            and bisect_left(landmarks, tree.first) < bisect_left(landmarks, tree.stop)
-        ):
-            for block in blocks[tree.first : tree.stop]:
-                block.objections -= 1
+    wrappers = [
+        tree
+        for tree in subtrees
+        if tree.is_furniture
+        and (tree.tag == "form" or tree.tag not in _FURNITURE)
+        and 2 * (sizes[tree.stop] - sizes[tree.first]) > sizes[-1]
+        and bisect_left(landmarks, tree.first) < bisect_left(landmarks, tree.stop)
+    ]
+    for block, depth in _with_depth(blocks, wrappers):
+        block.objections -= depth
+
+
+def _with_depth(blocks: list[Block], trees: list[Subtree]) -> Iterator[tuple[Block, int]]:
+    """Each block with the number of these trees that hold it, in one pass however they nest."""
+    steps = [0] * (len(blocks) + 1)
+    for tree in trees:
+        steps[tree.first] += 1
+        steps[tree.stop] -= 1
+    return zip(blocks, accumulate(steps))
 
 
-def _article_blocks(blocks: list[Block], subtrees: list[Subtree]) -> set[int]:
-    """The headline, and the blocks of the first of these that the page has.
+def _article_parts(blocks: list[Block], subtrees: list[Subtree]) -> list[Subtree]:
+    """The headline, and the first of these that the page has.
 
     The article with the headline; any articles; the smallest element with the headline and a good
     part of the text; the main element; the whole page.
@@ -136,7 +146,7 @@ def _article_blocks(blocks: list[Block], subtrees: list[Subtree]) -> set[int]:
         or [tree for tree in filled if tree.tag == "main"]
         or filled[-1:]
     )
-    return {number for tree in chosen + headlines for number in range(tree.first, tree.stop)}
+    return chosen + headlines
 
 
 class _Reader(HTMLParser):

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -78,9 +78,9 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
     with recurring_parts(subtrees.withColumn("max_share", share), limits.max_pages) as template:
         size = template.metrics["bytes"]
         doomed = lookup(subtrees, template.rows, ["host", "part"], "left_semi", size)
-        numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
+        numbers = F.flatten(F.collect_list(F.sequence("first", "last")))
         cuts = freeze(
-            doomed.groupBy("page").agg(numbers.alias("cut")),
+            _outermost(doomed).groupBy("page").agg(numbers.alias("cut")),
             bytes=broadcast_bytes() + F.zeroifnull(F.sum(4 * F.size("cut") + 32)),
         )
     cut = F.coalesce("cut", F.array())
@@ -100,6 +100,14 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
     )
 
 
+def _outermost(subtrees: DataFrame) -> DataFrame:
+    """The subtrees that lie in no other of their page, so that no block is listed twice."""
+    in_order = Window.partitionBy("page").orderBy("first", F.desc("last"))
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ranges = subtrees.select("page", "first", "last", reach.alias("reach"))
+    return ranges.where(F.isnull("reach") | (F.col("last") > F.col("reach")))
+
+
 def _host_hash(url: Column) -> Column:
     host = F.regexp_extract(F.lower(url), _HOST, 1)
     return F.when(host != "", F.xxhash64(host))
