@@ -73,6 +73,21 @@ def test_matches_brute_force(spark, either_size):
     assert rows_of(found, "doc_id", "matches") == brute_force(spark, rows, SimHashSearch())
 
 
+def test_the_radius_keeps_nine_in_ten_of_the_edited_items_that_are_similar_enough(spark):
+    items = [item for item in ITEMS[1:4] + ITEMS[5:11] for _ in range(30)]
+    planted = [edited(item, 1 + seed % 5, seed + 1_000) for seed, item in enumerate(items)]
+    rows = numbered(f"{prose(9, n + 2_000)} {text} {prose(9, 1)}" for n, text in enumerate(planted))
+
+    def pairs(results: Counter) -> set[tuple]:
+        return {(doc_id, match[0]) for doc_id, matches in results for match in matches}
+
+    similar = pairs(brute_force(spark, rows, SimHashSearch(radius=64)))
+    searched = find_benchmark_items(documents(spark, rows), benchmark(spark))
+    found = pairs(rows_of(searched, "doc_id", "matches"))
+    assert found <= similar and len(similar) > 100
+    assert len(found) >= 0.9 * len(similar)
+
+
 def test_reformatted_and_lightly_edited_items_go_and_clean_rows_stay(spark):
     reformatted = ITEMS[3].upper().replace(" ", ",\n ")
     leaks = [f"{prose(50_000, 1)} {ITEMS[1]}", f"({reformatted})", edited(ITEMS[3], 1, 2)]

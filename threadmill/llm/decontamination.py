@@ -143,13 +143,15 @@ def _search(rows: DataFrame, benchmark: DataFrame, search: SimHashSearch) -> Fro
         item_count = round(shingles.metrics["items"] or 0)
         vocabulary = freeze(_weights(shingles.rows, item_count), bytes=broadcast_bytes())
         items = _items(_weighed(shingles.rows, vocabulary))
-    with vocabulary, items:
+    names = freeze(texts.drop("text").distinct(), bytes=broadcast_bytes("item_id"))
+    with vocabulary, items, names:
         hits = _weighed(_shingles(rows, IDENTITY, search), vocabulary)
         windows = _windows(hits, _item_spans(items.rows), item_count.bit_length(), search)
         near = hamming_join(windows, items.rows, item_count, search)
         contents = items.rows.select("item", "item_weight", "item_shingles")
         candidates = lookup(near, contents, ["item"], table_bytes=items.metrics["bytes"])
-        named = _verify(candidates, search).join(texts.drop("text").distinct(), "item")
+        verified = _verify(candidates, search)
+        named = lookup(verified, names.rows, ["item"], table_bytes=names.metrics["bytes"])
         match = F.struct("item_id", "start", "n_words", "similarity", "distance")
         matches = named.groupBy(IDENTITY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
         return freeze(matches, bytes=F.zeroifnull(F.sum(64 * F.size("matches") + 96)))
