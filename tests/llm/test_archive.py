@@ -60,6 +60,40 @@ def test_payloads_are_stored_once_and_every_page_comes_back(spark, archive, eith
     assert rows_of(found) == expected
 
 
+def test_a_later_crawl_stores_only_its_new_payloads(spark, archive, either_size):
+    later = [(20, "http://b.example/", SHARED), (21, "http://b.example/n", "new"), (22, None, None)]
+    crawls = [warc.page_records(pages(spark, rows)) for rows in (PAGES[:-1], [], later)]
+    for records in crawls:
+        archive.append(records)
+    stored = [SHARED.encode(), b"x" * 99, b"", b"new"]
+    assert rows_of(archive.payloads(), "payload") == Counter((payload,) for payload in stored)
+    assert rows_of(archive.read(), "head", "payload") == sum(map(rows_of, crawls), Counter())
+
+
+def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, archive):
+    records = warc.page_records(pages(spark, PAGES[:-1]))
+    # The stop between the payloads and the heads is made up for the test.
+    stopping = records.selectExpr("CAST(raise_error('stopped') AS BINARY) AS head", "payload")
+    with pytest.raises(Exception, match="stopped"):
+        archive.write(stopping)
+    assert archive.payloads().count() == 3 and not rows_of(archive.read())
+    archive.write(records)
+    assert archive.payloads().count() == 3
+    assert rows_of(archive.read(), "head", "payload") == rows_of(records)
+
+
+def test_chosen_records_are_rebuilt_without_the_others(spark, archive, either_size):
+    archive.write(warc.page_records(pages(spark)))
+    revisits = rows_of(archive.read(where=warc.is_revisit("head")))
+    assert revisits == rows_of(archive.read().where(warc.is_revisit("head")))
+    assert [payload for _, payload, _, _ in revisits] == [SHARED.encode()] * 2
+
+
+def test_a_folder_without_an_archive_is_not_read_as_an_empty_one(archive):
+    with pytest.raises(FileNotFoundError):
+        archive.read()
+
+
 def test_exported_files_import_to_the_same_records(spark, archive, tmp_path):
     archive.write(warc.page_records(pages(spark)))
     write_warc_files(archive.read(), str(tmp_path / "warc files"))
@@ -94,7 +128,7 @@ def test_damage_fails_the_job(spark, archive, tmp_path):
         altered = records.selectExpr("head", "X'00' AS payload")
         WarcArchive(spark, str(tmp_path / "refused")).write(altered)
     archive.write(records)
-    for part in (tmp_path / "an archive" / "payloads").glob("*.parquet"):
+    for part in (tmp_path / "an archive" / "payloads").rglob("*.parquet"):
         stored = pq.read_table(part)
         rotten = pa.array([b"rot"] * len(stored), pa.binary())
         pq.write_table(pa.table({"digest": stored["digest"], "payload": rotten}), part)

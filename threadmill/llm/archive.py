@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.llm import warc
-from threadmill.llm.staging import LEAN_WRITES
-from threadmill.operators.joins import lookup
+from threadmill.llm.staging import LEAN_WRITES, freeze
+from threadmill.operators.joins import broadcast_bytes, lookup, prefilter
 from threadmill.sources import files
+from threadmill.sources.folders import BatchLog
 from threadmill.sources.settings import session_settings
 
 _HEADS = StructType().add("head", "binary").add("digest", "binary")
@@ -20,48 +21,80 @@ _PAYLOADS = StructType().add("digest", "binary").add("payload", "binary")
 class WarcArchive:
     """Two Parquet tables in a folder: ``payloads`` by digest, and the exact ``heads`` of records.
 
-    Questions about addresses, dates and types need only the small table of heads.
+    Questions about addresses, dates and types need only the small table of heads. Both tables grow
+    by a part per crawl, which counts once it is complete. There may be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
 
     def write(self, records: DataFrame) -> None:
-        """Store records of ``head`` and ``payload`` (see ``warc``) in a folder not used before.
+        """Start the archive with its first crawl, as ``append`` does. A second start is refused."""
+        if self._heads.batch_ids():
+            raise FileExistsError(f"An archive already exists in {self.folder}")
+        self.append(records)
+
+    def append(self, records: DataFrame) -> None:
+        """Add records of ``head`` and ``payload`` (see ``warc``), storing only unknown payloads.
 
         Payloads are merged by their bytes, first within each task, so a hot one is shuffled once
-        per task. A payload that contradicts the hexadecimal SHA-256 in its header fails the job.
-        Repeated records are all kept, and no records make an empty archive. The heads are written
-        last, so a head never refers to a payload that was lost in a failed write.
+        per task; of those stored before, only the digests are read. A payload that contradicts the
+        hexadecimal SHA-256 in its header fails the job. Repeated records are all kept, and no
+        records add nothing. The heads are committed last, so a failed call shows no record, and
+        repeating it stores no payload twice.
         """
         digest, declared = _sha256("payload"), _declared_sha256()
         checked = F.when(digest != declared, _fail("contradicts its declared digest"))
         heads = records.select("head", F.coalesce(checked, digest, declared).alias("digest"))
-        payloads = records.select("payload").dropna().distinct()
+        payloads = records.select("payload").dropna().distinct().withColumn("digest", digest)
+        if self._payloads.batch_ids():
+            payloads = payloads.join(self.payloads().select("digest"), "digest", "left_anti")
         with session_settings(self.spark, LEAN_WRITES):
-            payloads.withColumn("digest", digest).write.parquet(f"{self.folder}/payloads")
-            heads.write.parquet(f"{self.folder}/heads")
+            _add_part(self._payloads, payloads)
+            _add_part(self._heads, heads)
 
     def heads(self) -> DataFrame:
-        return files.read_parquet(self.spark, _HEADS, f"{self.folder}/heads")
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"There is no archive in {self.folder}")
+        return self._heads.read()
 
     def payloads(self) -> DataFrame:
-        return files.read_parquet(self.spark, _PAYLOADS, f"{self.folder}/payloads")
+        return self._payloads.read()
 
-    def read(self) -> DataFrame:
+    def read(self, where: Column | None = None) -> DataFrame:
         """Each record's ``head``, full ``payload``, its ``digest`` and the original ``record``.
 
         Every payload is hashed again, and one that is damaged or missing fails the job. Only a
         revisit may lack its payload: if the original is not in this archive, or if it was imported
         with another kind of digest. Heads that share a hot payload are spread over many tasks.
+
+        ``where`` chooses records by ``head`` or ``digest``. If they are few enough to broadcast,
+        all other payloads are dropped during the scan instead of being shuffled.
         """
-        joined = lookup(self.heads(), self.payloads(), ["digest"], "left")
+        heads, payloads = self.heads(), self.payloads()
+        if where is not None:
+            chosen = freeze(heads.where(where), bytes=2 * broadcast_bytes())
+            heads = chosen.rows
+            payloads = prefilter(payloads, heads.select("digest"), chosen.metrics["bytes"])
+        joined = lookup(heads, payloads, ["digest"], "left")
         intact = F.coalesce(_sha256("payload") == F.col("digest"), warc.is_revisit("head"))
         payload = F.when(intact, F.col("payload")).otherwise(_fail("is damaged or missing"))
         return joined.select("head", payload.alias("payload"), "digest").withColumn(
             "record", warc.record_bytes("head", F.col("payload"))
         )
 
+    @property
+    def _heads(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/heads", _HEADS)
+
+    @property
+    def _payloads(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/payloads", _PAYLOADS)
+
+
+def _add_part(table: BatchLog, rows: DataFrame) -> None:
+    table.record(max(table.batch_ids(), default=-1) + 1, lambda: rows)
+
 
 def _sha256(payload: str) -> Column:
     return F.unhex(F.sha2(payload, 256))
