@@ -28,29 +28,41 @@ def suggest_communities(posts: DataFrame, count: int = 5, neighbours: int = 20)
     Authors of the same communities share a ``taste``, whose suggestions are worked out only once.
     """
     communities = author_sets(posts)
-    authors = Frozen(
-        communities.memberships.groupBy(F.col("member").alias("author"))
-        .agg(F.sort_array(F.collect_list("name")).alias("own"))
-        .withColumn("taste", F.unhex(F.sha2(F.to_json("own"), 256)))
-    ).rows
-    tastes = authors.select("taste", "own").distinct()
-    own = tastes.select("taste", F.explode("own").alias("name"))
+    authors = Frozen(_with_taste(communities.memberships)).rows
+    tastes = Frozen(
+        authors.groupBy("taste", "known").agg(F.min("author").alias("member")),
+        bytes=broadcast_bytes("taste", "member"),
+    )
+    own = lookup(
+        communities.memberships, tastes.rows, ["member"], table_bytes=tastes.metrics["bytes"]
+    ).select("taste", "name")
 
     # Summed as decimals, so that the order of addition cannot break a tie.
     exact_vote = F.col("vote").cast("decimal(8,7)")
     candidates = (
         _neighbour_votes(own, communities, neighbours)
-        .unionByName(_popularity_votes(tastes, communities, count))
+        .unionByName(_popularity_votes(tastes.rows, communities, count))
         .unionByName(own.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
         .groupBy("taste", F.col("name").alias("subreddit"))
         .agg(F.sum(exact_vote).alias("votes"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)
     )
     best = top_n(candidates, ["taste"], [F.desc("votes"), "subreddit"], count, "suggestion_rank")
-    suggested = lookup(authors.drop("own"), best, ["taste"])
+    suggested = lookup(authors.drop("known"), best, ["taste"])
     return suggested.select("author", "suggestion_rank", "subreddit")
 
 
+def _with_taste(memberships: DataFrame) -> DataFrame:
+    """Each ``author`` with the number of communities ``known`` to them, and their 128-bit digest.
+
+    The digest does not depend on order, so every task folds its own share of a busy author's rows.
+    """
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "name"))) for seed in (1, 2))
+    return memberships.groupBy(F.col("member").alias("author")).agg(
+        F.count("*").alias("known"), F.concat_ws(" ", *halves).alias("taste")
+    )
+
+
 def _neighbour_votes(own: DataFrame, communities: Sets, neighbours: int) -> DataFrame:
     vote = F.col("shared") / (F.col("size") + _UNSEEN_AUTHORS)
     model = Frozen(
@@ -63,7 +75,7 @@ def _neighbour_votes(own: DataFrame, communities: Sets, neighbours: int) -> Data
 
 def _popularity_votes(tastes: DataFrame, communities: Sets, count: int) -> DataFrame:
     by_size, _ = number_rows(communities.sizes(), [F.desc("size"), "name"])
-    last_place = F.least(F.size("own") + count, F.lit(communities.count)).cast("long") - 1
+    last_place = F.least(F.col("known") + count, F.lit(communities.count)).cast("long") - 1
     places = tastes.select("taste", F.explode(F.sequence(F.lit(0), last_place)).alias("number"))
     votes = lookup(places, by_size, ["number"], table_bytes=communities.name_bytes)
     return votes.select("taste", "name", (_POPULARITY_VOTE / (F.col("number") + 1)).alias("vote"))
