@@ -67,7 +67,7 @@ class Sets:
         best = top_n(similar, ["number"], [F.desc("jaccard"), "other"], k, "rank")
         for number, name in (("number", "name"), ("other", "neighbour")):
             names = self._numbered.select(F.col("number").alias(number), F.col("name").alias(name))
-            best = best.join(names, number)
+            best = lookup(best, names, [number], table_bytes=self.name_bytes)
         return best.select("name", "size", "neighbour", "rank", "shared", "jaccard")
 
     def _profiles(self) -> DataFrame:
