@@ -8,10 +8,13 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import at, frame, post, records, sighting, tuples, values
+from threadmill.models import logistic, popularity
 from threadmill.models.later_score import LaterScoreModel, first_and_later
 from threadmill.models.popularity import PopularityModel
 from threadmill.models.routing import CommunityClassifier
@@ -187,3 +190,41 @@ def test_popularity_has_a_weight_for_every_trait_of_its_examples(spark):
     signs = {word: weight > 0 for word, weight in word_weights().items()}
     assert signs == {f"w{n}": n % 2 == 1 for n in range(400)}
     assert 70 < len(word_weights(max_examples=100)) < 130
+
+
+def test_very_many_traits_are_weighed_without_fetching_them(spark, monkeypatch):
+    def fetch(estimator, examples):
+        pytest.fail(f"{type(estimator).__name__} gathers all traits in one process")
+
+    monkeypatch.setattr(CountVectorizer, "fit", fetch)
+    monkeypatch.setattr(LogisticRegression, "fit", fetch)
+    words = {n: [f"w{n}x{place}" for place in range(100)] for n in range(500)}
+    rows = [post(f"p{n}", text=" ".join(own), upvotes=n % 2 * 100) for n, own in words.items()]
+    weights = PopularityModel.fit(frame(spark, POSTS, rows)).weights.rows
+    signs = {word: weight > 0 for word, weight in tuples(weights.where("trait LIKE 'w%'"))}
+    assert signs == {word: n % 2 == 1 for n, own in words.items() for word in own}
+
+
+@pytest.mark.parametrize(("count", "uses", "traits"), [(300, 1_000, 20), (2, 2, 1)])
+def test_sharded_weights_equal_those_of_sparks_optimiser(spark, monkeypatch, count, uses, traits):
+    draw, words = Random(3), ["sea", "sky", "ore", "été", "海"]
+    rows = [
+        post(
+            f"p{n // 2}",
+            text=" ".join(draw.sample(words, n % 3)),
+            author=draw.choice([None, "", f"a{n % 40}"]),
+            upvotes=100 * (n % 4 == 0),
+        )
+        for n in range(count)
+    ]
+    posts = frame(spark, POSTS, rows)
+    whole = PopularityModel.fit(posts, tolerance=1e-10)
+    monkeypatch.setattr(popularity, "FETCHED_TRAITS", 0)
+    monkeypatch.setattr(logistic, "_USES_PER_BLOCK", uses)
+    monkeypatch.setattr(logistic, "_TRAITS_PER_SHARD", traits)
+    sharded = PopularityModel.fit(posts, tolerance=1e-10)
+
+    expected = dict(tuples(whole.weights.rows))
+    assert sharded.weights.count == len(expected)
+    assert dict(tuples(sharded.weights.rows)) == pytest.approx(expected, abs=1e-5)
+    assert sharded.intercept == pytest.approx(whole.intercept, abs=1e-5)

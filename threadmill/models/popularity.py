@@ -13,11 +13,16 @@ from threadmill.functions.links import link_host
 from threadmill.functions.rows import using
 from threadmill.functions.text import distinct_terms
 from threadmill.functions.times import utc_hour
+from threadmill.models.logistic import fit_in_shards
 from threadmill.operators.joins import broadcast_bytes, lookup
 from threadmill.sources.scratch import Frozen
 
 POPULAR_UPVOTES = 100
 
+# Spark's own optimiser fetches a number per trait in every step. Beyond about this many traits,
+# the same model is fitted with its weights spread over tasks.
+FETCHED_TRAITS = 2**15
+
 # How strongly weights are pulled to 0, in posts: a trait needs some dozens of posts to matter.
 _SHRINKAGE = 8.0
 
@@ -42,32 +47,28 @@ class PopularityModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, posts: DataFrame, max_examples: int = 2_000_000, tolerance: float = 1e-6) -> Self:
-        """Learn until a step improves the loss by less than ``tolerance`` of it.
+    def fit(
+        cls, posts: DataFrame, max_examples: int | None = None, tolerance: float = 1e-6
+    ) -> Self:
+        """Learn until steps improve the loss by less than ``tolerance`` of it.
 
-        Of more labelled posts than ``max_examples``, about that many are drawn by the hash of
-        their id. This bounds the weights, which Spark's optimiser keeps in one process.
+        All labelled posts are learned from. If ``max_examples`` is given and there are more, about
+        that many are drawn by the hash of their id.
         """
-        labelled = posts.where(F.isnotnull("upvotes"))
-        drawn = labelled.where(F.pmod(F.xxhash64("id"), labelled.count() + 1) <= max_examples)
-        described = drawn.select(_traits().alias("traits"), is_popular().cast("int").alias("label"))
-        with Frozen(described, rate=F.avg("label")) as examples:
+        drawn = posts.where(F.isnotnull("upvotes"))
+        if max_examples is not None:
+            drawn = drawn.where(F.pmod(F.xxhash64("id"), drawn.count() + 1) <= max_examples)
+        label = is_popular().cast("int").alias("label")
+        described = drawn.select("id", _traits().alias("traits"), label)
+        with Frozen(described, rate=F.avg("label"), uses=F.sum(F.array_size("traits"))) as examples:
             rate = examples.metrics["rate"] or 0.0
             if rate in (0, 1):
                 return cls(rate)
-            numbering = CountVectorizer(
-                inputCol="traits", outputCol="features", vocabSize=_UNLIMITED, binary=True
-            ).fit(examples.rows)
-            fitted = LogisticRegression(
-                regParam=_SHRINKAGE / examples.count,
-                standardization=False,
-                maxIter=_UNLIMITED,
-                tol=tolerance,
-                aggregationDepth=3,
-            ).fit(numbering.transform(examples.rows))
-        table = pa.table({"trait": numbering.vocabulary, "weight": fitted.coefficients.toArray()})
-        weights = Frozen(posts.sparkSession.createDataFrame(table), bytes=broadcast_bytes("trait"))
-        return cls(rate, weights, fitted.intercept)
+            uses = examples.rows.select(F.explode("traits").alias("trait"))
+            traits = uses.agg(F.approx_count_distinct("trait")).first()[0]
+            if traits > FETCHED_TRAITS:
+                return cls(rate, *fit_in_shards(examples, traits, _SHRINKAGE, tolerance))
+            return cls(rate, *_fit_few_traits(examples, tolerance))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``p_popular``. A post's own counts are never looked at."""
@@ -82,6 +83,22 @@ class PopularityModel:
         return weighed.select(*posts.columns, (1 / (1 + F.exp(-log_odds))).alias("p_popular"))
 
 
+def _fit_few_traits(examples: Frozen, tolerance: float) -> tuple[Frozen, float]:
+    numbering = CountVectorizer(
+        inputCol="traits", outputCol="features", vocabSize=_UNLIMITED, binary=True
+    ).fit(examples.rows)
+    fitted = LogisticRegression(
+        regParam=_SHRINKAGE / examples.count,
+        standardization=False,
+        maxIter=_UNLIMITED,
+        tol=tolerance,
+        aggregationDepth=3,
+    ).fit(numbering.transform(examples.rows))
+    table = pa.table({"trait": numbering.vocabulary, "weight": fitted.coefficients.toArray()})
+    weights = examples.rows.sparkSession.createDataFrame(table)
+    return Frozen(weights, bytes=broadcast_bytes("trait")), fitted.intercept
+
+
 def _traits() -> Column:
     def listed(words: Column) -> Column:
         traits = {
